@@ -13,6 +13,7 @@ from reportsync.analytics.factors import Effect, FactorModel
 from reportsync.analytics.shows import SHOW_KEY, latest_shows
 from reportsync.functions.cells import number, or_zero
 from reportsync.functions.times import minute_of_day, moment, parse_date, plus_minutes, seconds_between
+from reportsync.operators.joins import skew_join
 from reportsync.operators.selection import timed, with_time
 from reportsync.scratch import materialize
 from reportsync.specs import TICKETS
@@ -114,19 +115,16 @@ def _labelled_sales(tickets: DataFrame, cutoff: datetime) -> DataFrame:
     )
     show_at = plus_minutes(parse_date("show_date"), minute_of_day("show_time"))
     lead_minutes = seconds_between("event_time", show_at).cast("double") / 60
-    return (
-        timed(numbered.where(number("ticket_count") > 0), TICKETS)
-        .join(refunds, ticket, "left")
-        .select(
-            "record_id",
-            "channel",
-            _log_step(lead_minutes).alias("lead"),
-            lead_minutes.isNull().cast("double").alias("lead_unknown"),
-            _log_step(number("ticket_price").cast("double")).alias("price"),
-            is_past.alias("is_past"),
-            F.col("before_cutoff").isNotNull().alias("refunded"),
-            F.col("before_cutoff").eqNullSafe(True).cast("double").alias("label"),
-        )
+    sales = timed(numbered.where(number("ticket_count") > 0), TICKETS)
+    return skew_join(sales, refunds, ticket, "left", spread_by="record_id").select(
+        "record_id",
+        "channel",
+        _log_step(lead_minutes).alias("lead"),
+        lead_minutes.isNull().cast("double").alias("lead_unknown"),
+        _log_step(number("ticket_price").cast("double")).alias("price"),
+        is_past.alias("is_past"),
+        F.col("before_cutoff").isNotNull().alias("refunded"),
+        F.col("before_cutoff").eqNullSafe(True).cast("double").alias("label"),
     )
 
 

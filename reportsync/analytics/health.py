@@ -8,15 +8,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportsync.functions.cells import number, or_zero, total
+from reportsync.functions.cells import cell_array, number, or_zero, total
 from reportsync.functions.envelopes import manifest_entries
 from reportsync.functions.literals import each_of, lookup
 from reportsync.functions.times import business_day, month_start, plus_minutes
 from reportsync.operators.changes import union_all
+from reportsync.operators.joins import skew_join
 from reportsync.operators.requests import valid_requests
+from reportsync.operators.selection import HOSTED_TABLE
 from reportsync.periods import MONTH
 from reportsync.scratch import materialize
-from reportsync.sources.exports import ExportArchive, days_of, good, made_by, newest, of_reports
+from reportsync.sources.exports import GOOD, REQUEST_ORDER, ExportArchive, days_of, good, made_by, newest, of_reports
+from reportsync.sources.pages import newest_copies
 from reportsync.specs import BUILT_IN, TICKETS, ReportSpec
 
 # How often each category is synced.
@@ -28,7 +31,8 @@ _REPORT = ["cinema_id", "category"]
 def table_freshness(cinemas: DataFrame, requests: DataFrame, now: datetime) -> DataFrame:
     """When each cinema's reports were last answered, the failures since, and whether that is too long ago."""
     made = valid_requests(requests).where(made_by(now) & F.col("category").isin(*SYNC_INTERVALS))
-    outcomes = materialize(made.select(*_REPORT, "requested_at", manifest_entries("response").isNull().alias("failed")))
+    failed = manifest_entries("response").isNull().alias("failed")
+    outcomes = materialize(made.select(*_REPORT, "request_id", "requested_at", failed))
     last_answer = F.col("last_answered_at")
     totals = outcomes.groupBy(*_REPORT).agg(
         F.max(F.when(~F.col("failed"), F.col("requested_at"))).alias("last_answered_at"),
@@ -36,8 +40,7 @@ def table_freshness(cinemas: DataFrame, requests: DataFrame, now: datetime) -> D
         F.count_if("failed").alias("failures"),
     )
     recent = (
-        outcomes.where("failed")
-        .join(totals, _REPORT)
+        skew_join(outcomes.where("failed"), totals, _REPORT, spread_by="request_id")
         .where(last_answer.isNull() | (F.col("requested_at") > last_answer))
         .groupBy(*_REPORT)
         .agg(F.count("*").alias("failures_since"))
@@ -59,6 +62,62 @@ def table_freshness(cinemas: DataFrame, requests: DataFrame, now: datetime) -> D
     )
 
 
+def retry_list(archive: ExportArchive, now: datetime) -> DataFrame:
+    """The periods to request again because their last export is bad, with the reason.
+
+    ``last_good_at`` is when the export that stands in meanwhile was requested; null if there is none.
+    """
+    verdicts = archive.judge(of_reports(archive.specs.values()) & F.col("period").isNotNull() & made_by(now))
+    return (
+        verdicts.groupBy(*_REPORT, "span", "period")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max("requested_at").alias("last_tried_at"),
+            F.max_by("status", F.struct(*REQUEST_ORDER)).alias("reason"),
+            F.max(F.when(F.col("status") == GOOD, F.col("requested_at"))).alias("last_good_at"),
+        )
+        .where(F.col("reason") != GOOD)
+    )
+
+
+def table_inventory(tables: Sequence[tuple[ReportSpec, DataFrame]]) -> DataFrame:
+    """Each hosted table's size, the span of days that it covers and when it was last loaded."""
+    records = union_all(
+        records.select(F.lit(spec.category).alias("category"), *HOSTED_TABLE, "loaded_at", spec.day().alias("day"))
+        for spec, records in tables
+    )
+    return records.groupBy("category", *HOSTED_TABLE).agg(
+        F.count("*").alias("records"),
+        F.count_if(F.col("day").isNull()).alias("undated_records"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+
+
+def hand_edits(pages: DataFrame, tables: Sequence[tuple[ReportSpec, DataFrame]]) -> DataFrame:
+    """The cells in which a record's last dumped copy differs from what was loaded.
+
+    These were edited in the hosted service, and the next refresh of their day would undo that.
+    """
+    key = ["category", *HOSTED_TABLE, "record_id"]
+    dumped = materialize(newest_copies(pages, {spec.category: spec for spec, _ in tables}))
+    loaded = union_all(
+        records.select(F.lit(spec.category).alias("category"), *key[1:], cell_array(spec.cells).alias("loaded"))
+        for spec, records in tables
+    )
+    names = lookup({spec.category: spec.cells for spec, _ in tables}, "category", "array<string>").alias("column_name")
+    cells = F.arrays_zip(names, F.col("loaded").alias("loaded_value"), F.col("cells").alias("dumped_value"))
+    # A page cannot tell an empty cell from a null one.
+    edited = F.concat_ws("", "loaded_value") != F.concat_ws("", "dumped_value")
+    return (
+        dumped.join(loaded, key)
+        .where(F.col("cells") != F.col("loaded"))
+        .select(*key, "page_id", F.inline(cells))
+        .where(edited)
+    )
+
+
 def coverage_gaps(tables: Sequence[tuple[ReportSpec, DataFrame]]) -> DataFrame:
     """The runs of days without a record that lie between days with one, per category and cinema."""
     covered = union_all(

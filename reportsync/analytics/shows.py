@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reportsync.functions.cells import number, or_zero, total
 from reportsync.functions.times import minute_of_day, parse_date, plus_minutes
+from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import last_per_group
 from reportsync.specs import SCREENINGS
 
@@ -47,7 +48,7 @@ def hall_conflicts(screenings: DataFrame) -> DataFrame:
     running = shows.select(*hall, F.explode(F.sequence(first_hour, last_hour)).alias("hour"), F.col("show").alias("first"))
     starting = shows.select(*hall, first_hour.alias("hour"), F.col("show").alias("second"), "starts_at")
     return (
-        running.join(starting, [*hall, "hour"])
+        skew_join(running, starting, [*hall, "hour"], spread_by="first")
         .where((F.col("first") < F.col("second")) & (F.col("second.start") < F.col("first.end")))
         .select(
             *hall,

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportsync.functions.cells import NUMBER_SHAPE, has_shape, number, or_zero, quoted
+from reportsync.functions.cells import is_number, number, quoted
 from reportsync.functions.times import month_start, month_text, whole_seconds_between
 from reportsync.operators.changes import union_all
 from reportsync.operators.layout import ready_to_parse
@@ -17,6 +17,8 @@ from reportsync.specs import TICKETS, ReportSpec
 
 # 2^14 HyperLogLog registers: a standard error below 1%.
 SKETCH_BITS = 14
+# The standard error allowed in the distinct counts of a column profile.
+PROFILE_ERROR = 0.015
 
 DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
@@ -82,8 +84,8 @@ def column_profile(records: DataFrame, spec: ReportSpec) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(value.isNull()).alias("null_cells"),
-            F.count_if(has_shape(value, NUMBER_SHAPE)).alias("number_cells"),
+            F.count_if(is_number(value)).alias("number_cells"),
             F.max(F.length(value)).alias("max_length"),
-            F.approx_count_distinct(value, 0.015).alias("distinct_values"),
+            F.approx_count_distinct(value, PROFILE_ERROR).alias("distinct_values"),
         )
     )

@@ -12,6 +12,7 @@ from reportsync.analytics.shows import latest_shows
 from reportsync.functions.cells import TOTAL_TYPE, number, or_zero, total
 from reportsync.functions.times import month_start, whole_seconds_between
 from reportsync.operators.changes import union_all
+from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import top_per_group, with_previous
 from reportsync.operators.selection import timed, with_time
 from reportsync.periods import MONTH
@@ -118,7 +119,7 @@ def film_running_takings(tickets: DataFrame) -> DataFrame:
         for name, result in measures.items()
     )
     totals = seconds.join(openings, day).select("film_code", "event_time", *running)
-    return sales.join(totals, ["film_code", "event_time"]).select(
+    return skew_join(sales, totals, ["film_code", "event_time"], spread_by="record_id").select(
         "record_id", "film_code", F.col("event_time").alias("sold_at"), *measures.values()
     )
 
@@ -131,17 +132,17 @@ def match_refunds(tickets: DataFrame) -> DataFrame:
     """
     ticket = ["cinema_id", "ticket_no"]
     rows = with_time(tickets, TICKETS).select(
-        *ticket, "record_id", "event_time", "channel", (number("ticket_count") < 0).alias("is_refund"), "ticket_count"
+        *ticket, "record_id", "event_time", "channel", number("ticket_count").alias("tickets")
     )
-    refunds = rows.where("is_refund")
-    sales = rows.where((number("ticket_count") > 0) & F.col("event_time").isNotNull()).join(
-        refunds.select(*ticket).dropna().distinct(), ticket, "left_semi"
-    )
-    sale = F.when(~F.col("is_refund"), F.struct("record_id", "event_time", "channel"))
-    order = ["event_time", "is_refund", F.desc("record_id")]
+    is_refund = F.col("tickets") < 0
+    refunds = rows.where(is_refund)
+    sales = rows.where((F.col("tickets") > 0) & F.col("event_time").isNotNull())
+    refunded = skew_join(sales, refunds.select(*ticket).dropna().distinct(), ticket, "left_semi", spread_by="record_id")
+    sale = F.when(~is_refund, F.struct("record_id", "event_time", "channel"))
+    order = ["event_time", is_refund, F.desc("record_id")]
     return (
-        with_previous(union_all([refunds, sales]).drop("ticket_count"), ticket, order, sale, "sale")
-        .where("is_refund")
+        with_previous(union_all([refunds, refunded]), ticket, order, sale, "sale")
+        .where(is_refund)
         .select(
             "record_id",
             *ticket,

@@ -31,6 +31,11 @@ def converted(cell: Column | str, shape: str, data_type: str) -> Column:
     return F.when(has_shape(cell, shape), as_column(cell).try_cast(data_type))
 
 
+def is_number(cell: Column) -> Column:
+    """Whether :func:`number` can read the cell. Two cheap tests spare most texts the pattern."""
+    return (F.octet_length(cell) <= 16) & cell.between("-", ":") & has_shape(cell, NUMBER_SHAPE)
+
+
 def number(cell: Column | str) -> Column:
     """The cell as an exact decimal. Nothing is repaired: ``1,280.00`` and ``--`` are null."""
     return converted(cell, NUMBER_SHAPE, NUMBER_TYPE)

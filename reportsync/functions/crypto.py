@@ -66,4 +66,4 @@ def hmac_pads(secret: Column | str) -> Column:
 def hmac_sha1(message: Column | str, pads: Column) -> Column:
     """HMAC-SHA1 of a text in upper-case hex, under the key that :func:`hmac_pads` prepared."""
     inner = sha1_digest(F.concat(pads["inner"], as_column(message).cast("binary")))
-    return F.upper(F.sha1(F.concat(pads["outer"], inner)))
+    return F.hex(sha1_digest(F.concat(pads["outer"], inner)))

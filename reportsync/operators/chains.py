@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reportsync.operators.joins import skew_join
 from reportsync.scratch import materialize
 
 
@@ -50,8 +51,7 @@ def _doubled(state: DataFrame, reach: int) -> DataFrame:
     )
     # A dead end looks itself up, which keeps the many null pointers from meeting in one partition.
     return (
-        state.withColumn("target", F.coalesce("successor", "node"))
-        .join(ahead, "target")
+        skew_join(state.withColumn("target", F.coalesce("successor", "node")), ahead, ["target"], spread_by="node")
         .join(arrivals, "node", "left")
         .select(
             "node",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reportsync.errors import SchemaMismatch
 from reportsync.functions.cells import cell_array, fingerprint
+from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import with_position
 from reportsync.operators.selection import HOSTED_TABLE
 from reportsync.scratch import materialize
@@ -32,12 +33,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda merged, other: merged.unionByName(other), others, first)
 
 
-def replace_rows(stored: DataFrame, keys: DataFrame, added: DataFrame | None = None) -> DataFrame:
-    """``stored`` without the rows that match a row of ``keys`` in all its columns, plus ``added``."""
-    kept = stored.join(keys, keys.columns, "left_anti")
-    return kept if added is None else union_all([kept, added])
-
-
 def surplus_rows(rows: DataFrame, key: Sequence[str], side: str, order: Sequence[str]) -> DataFrame:
     """The rows left over when equal rows of two sides are paired off in ``order``.
 
@@ -46,7 +41,8 @@ def surplus_rows(rows: DataFrame, key: Sequence[str], side: str, order: Sequence
     """
     counts = rows.groupBy(*key).agg(F.count_if(side).alias("_one"), F.count_if(~F.col(side)).alias("_other"))
     uneven = counts.where(F.col("_one") != F.col("_other")).select(*key, F.least("_one", "_other").alias("_pairs"))
-    ranked = with_position(rows.join(uneven, list(key)), [*key, side], order, "_copy")
+    contested = skew_join(rows.withColumn("_copy", F.xxhash64(*order)), uneven, key, spread_by="_copy")
+    ranked = with_position(contested, [*key, side], order, "_copy")
     return ranked.where(F.col("_copy") > F.col("_pairs")).drop("_copy", "_pairs")
 
 
@@ -65,7 +61,7 @@ def later_copies(records: DataFrame, spec: ReportSpec) -> DataFrame:
         .where(F.col("last") > F.col("first.loaded_at"))
     )
     return (
-        prints.join(originals, group)
+        skew_join(prints, originals, group, spread_by="record_id")
         .where(F.col("loaded_at") > F.col("first.loaded_at"))
         .select(
             "record_id",

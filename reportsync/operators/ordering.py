@@ -15,22 +15,32 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reportsync.functions.cells import or_zero
+from reportsync.jvm import will_broadcast
 from reportsync.scratch import materialize
 
 Order = Sequence[Column | str]
 
+MAX_WINDOW_ROWS = 100_000
 TOP_SALTS = 256
 
 _WORK_COLUMNS = ("_group", "_slice", "_ordinal", "_value", "_inside", "_carried")
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Order, name: str = "position") -> DataFrame:
-    """Number each group's rows from 1, without gaps. With no group columns, number all rows."""
+def with_position(
+    rows: DataFrame, group: Sequence[str], order: Order, name: str = "position", largest_group: int | None = None
+) -> DataFrame:
+    """Number each group's rows from 1, without gaps. With no group columns, number all rows.
+
+    A caller that knows the size of the ``largest_group`` gets a plain window when that is safe.
+    """
+    if largest_group is not None and largest_group <= MAX_WINDOW_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
     sliced = _sliced(rows, group, order)
     runs = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("size"), F.min("_ordinal").alias("first"))
     shift = or_zero(F.sum("size").over(_earlier_slices())) - F.col("first") + 1
+    shifts = runs.select("_group", "_slice", shift.alias("_carried"))
     return (
-        sliced.join(runs.select("_group", "_slice", shift.alias("_carried")), ["_group", "_slice"])
+        sliced.join(shifts if will_broadcast(shifts) else materialize(shifts), ["_group", "_slice"])
         .withColumn(name, F.col("_ordinal") + F.col("_carried"))
         .drop(*_WORK_COLUMNS)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.errors import InvalidRequest
+from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import top_per_group
 from reportsync.operators.selection import HOSTED_TABLE
 from reportsync.scratch import materialize
@@ -65,4 +66,4 @@ def _after(keyed: DataFrame, tokens: DataFrame) -> DataFrame:
         | (key.eqNullSafe(last_key) & (F.col("record_id") > F.col("_mark.record_id")))
     )
     marks = tokens.select(*HOSTED_TABLE, mark.alias("_mark"))
-    return keyed.join(marks, HOSTED_TABLE).where(follows).drop("_mark")
+    return skew_join(keyed, marks, HOSTED_TABLE, spread_by="record_id").where(follows).drop("_mark")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reportsync.functions.crypto import decrypt_text, hmac_pads, hmac_sha1, seeded_key
 from reportsync.functions.envelopes import manifest_entries
 from reportsync.functions.times import moment, month_text, parse_date, seconds_between
+from reportsync.operators.joins import skew_join
 from reportsync.periods import DAY, MONTH
 from reportsync.specs import CATEGORIES
 
@@ -74,8 +75,7 @@ def sign_requests(
         "cinema_id", "lease_code", "link_code", "channel_code", "app_key", hmac_pads("secret_key").alias("pads")
     )
     return (
-        valid_requests(requests)
-        .join(accounts, "cinema_id")
+        skew_join(valid_requests(requests), accounts, ["cinema_id"], spread_by="request_id")
         .withColumn("message", F.concat(F.lit(path), "app_key", *pairs))
         .select("request_id", "message", hmac_sha1("message", F.col("pads")).alias("signature"))
     )
@@ -97,9 +97,8 @@ def list_entries(requests: DataFrame) -> DataFrame:
 def download_addresses(requests: DataFrame, cinemas: DataFrame) -> DataFrame:
     """The decrypted ``url`` of every manifest entry; null if it is damaged or its cinema unknown."""
     keys = cinemas.select("cinema_id", seeded_key("lease_code").alias("key"))
-    entries = requests.select(
-        "request_id", "cinema_id", F.posexplode(manifest_entries("response")).alias("file_no", "entry")
-    )
-    return entries.join(keys, "cinema_id", "left").select(
-        "request_id", "file_no", decrypt_text("entry", F.col("key")).alias("url")
+    return (
+        skew_join(requests, keys, ["cinema_id"], "left", spread_by="request_id")
+        .select("request_id", "key", F.posexplode(manifest_entries("response")).alias("file_no", "entry"))
+        .select("request_id", "file_no", decrypt_text("entry", F.col("key")).alias("url"))
     )

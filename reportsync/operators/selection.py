@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reportsync.errors import InvalidRequest
 from reportsync.functions.literals import small_frame
 from reportsync.functions.times import business_day, moment
+from reportsync.operators.joins import skew_join
 from reportsync.periods import DAY, Period
 from reportsync.specs import ReportSpec
 
@@ -47,14 +48,14 @@ def on_dates(records: DataFrame, spec: ReportSpec, dates: Iterable[date | str])
     return _with_calendar_date(_of_years(records, spec, *years)).where(F.col("calendar_date").isin(wanted))
 
 
-def on_first_date(records: DataFrame, spec: ReportSpec) -> DataFrame:
-    """The records on their hosted table's earliest calendar date."""
-    return _on_edge_date(records, spec, F.min)
+def on_first_date(records: DataFrame, spec: ReportSpec, tables: DataFrame | None = None) -> DataFrame:
+    """The records on their hosted table's earliest calendar date, of all tables or the listed ones."""
+    return _on_edge_date(records, spec, F.min, tables)
 
 
-def on_last_date(records: DataFrame, spec: ReportSpec) -> DataFrame:
-    """The records on their hosted table's latest calendar date."""
-    return _on_edge_date(records, spec, F.max)
+def on_last_date(records: DataFrame, spec: ReportSpec, tables: DataFrame | None = None) -> DataFrame:
+    """The records on their hosted table's latest calendar date, of all tables or the listed ones."""
+    return _on_edge_date(records, spec, F.max, tables)
 
 
 def in_window(
@@ -91,7 +92,7 @@ def answering(records: DataFrame, spec: ReportSpec, requests: DataFrame) -> Data
         "request_id", "cinema_id", "category", "period", dates.alias("business_date")
     )
     stored = with_time(records, spec).drop("request_id", "period")
-    return stored.join(asked, ["cinema_id", "business_date"])
+    return skew_join(stored, asked, ["cinema_id", "business_date"], spread_by="record_id")
 
 
 def _of_years(records: DataFrame, spec: ReportSpec, first: int = 1, last: int = 9999) -> DataFrame:
@@ -107,10 +108,14 @@ def _with_calendar_date(records: DataFrame) -> DataFrame:
     return records.withColumn("calendar_date", F.col("event_time").cast("date"))
 
 
-def _on_edge_date(records: DataFrame, spec: ReportSpec, edge: Callable[[str], Column]) -> DataFrame:
+def _on_edge_date(
+    records: DataFrame, spec: ReportSpec, edge: Callable[[str], Column], tables: DataFrame | None
+) -> DataFrame:
     dated = _with_calendar_date(records.withColumn("event_time", spec.event_time()))
     edges = dated.groupBy(*HOSTED_TABLE).agg(edge("calendar_date").alias("calendar_date"))
-    return dated.join(edges, edges.columns, "left_semi")
+    if tables is not None:
+        edges = edges.join(tables, HOSTED_TABLE, "left_semi")
+    return skew_join(dated, edges, edges.columns, "left_semi", spread_by="record_id")
 
 
 def _as_date(value: date | str) -> date:

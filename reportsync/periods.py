@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import re
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -44,13 +45,12 @@ class Period:
     @property
     def end(self) -> date:
         """The date after the period's last."""
-        if self.span == DAY:
-            return self.start + timedelta(days=1)
-        return (self.start + timedelta(days=31)).replace(day=1)
+        return self.dates[-1] + timedelta(days=1)
 
     @property
     def dates(self) -> list[date]:
-        return [self.start + timedelta(days=offset) for offset in range((self.end - self.start).days)]
+        length = 1 if self.span == DAY else calendar.monthrange(self.start.year, self.start.month)[1]
+        return [self.start + timedelta(days=offset) for offset in range(length)]
 
     @property
     def text(self) -> str:

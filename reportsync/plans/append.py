@@ -15,7 +15,7 @@ from reportsync.functions.cells import or_zero
 from reportsync.functions.literals import each_of
 from reportsync.operators.changes import union_all
 from reportsync.operators.selection import HOSTED_TABLE
-from reportsync.periods import last_days, year_to_date, yesterday
+from reportsync.periods import Period, last_days, year_to_date, yesterday
 from reportsync.plans.loading import (
     SKIPPED_TABLE,
     PlannedRequest,
@@ -32,19 +32,9 @@ from reportsync.plans.loading import (
 from reportsync.plans.refresh import RETENTION_DAYS
 from reportsync.scratch import materialize
 from reportsync.session import concurrently
-from reportsync.sources.exports import (
-    GOOD,
-    ExportArchive,
-    good,
-    in_extract_order,
-    in_request_order,
-    made_by,
-    newest,
-    of_reports,
-    rejected,
-)
+from reportsync.sources.exports import EACH_EXPORT, GOOD, ExportArchive, good, made_by, newest, of_reports, rejected
 from reportsync.sources.journal import Journal, Run
-from reportsync.sources.records import DIRECTORY_KEY, Directory, RecordTable, read_cells
+from reportsync.sources.records import DIRECTORY_KEY, RecordTable, table_sizes
 from reportsync.sources.warehouse import Warehouse
 from reportsync.specs import (
     CARD_ISSUES,
@@ -102,7 +92,7 @@ def backfill(warehouse: Warehouse, archive: ExportArchive, now: datetime) -> Non
     """Fill the tables up to yesterday. After a stop, a rerun loads only what is still missing."""
     plan = [request for requests in backfill_plan(archive.specs, now.date()).values() for request in requests]
     selection = select_exports(archive, plan, known_cinemas(warehouse, archive), now)
-    _load_selection(Journal(warehouse, Run("backfill", now)), archive, selection, ordered=True)
+    _load_selection(Journal(warehouse, Run("backfill", now)), archive, selection, numbered=True)
 
 
 def load_year_to_date(
@@ -174,6 +164,36 @@ def catch_up(
     )
 
 
+def upload_periods(
+    warehouse: Warehouse,
+    archive: ExportArchive,
+    cinemas: DataFrame,
+    category: str,
+    periods: Sequence[Period],
+    label: str,
+    now: datetime,
+) -> None:
+    """Append the current exports of some days and months to each cinema's table ``label``.
+
+    A cinema gets all of the periods or, if one has no good export, none. Periods that overlap, and a
+    second call, repeat their rows. Pass any window of :mod:`reportsync.periods` to load it.
+    """
+    require_text(label, "table label")
+    if not periods:
+        raise InvalidRequest("the list of periods is empty")
+    journal = Journal(warehouse, Run.unique("upload", now))
+    selection = select_exports(archive, plan_periods(archive.spec(category), periods, label), cinemas, now)
+    incomplete = selection.planned.where(F.col("request_id").isNull())
+    exports = materialize(selection.exports.join(incomplete, "cinema_id", "left_anti"))
+    concurrently(
+        warehouse.spark,
+        [
+            partial(load_exports, warehouse, archive, exports, journal.run, numbered_within=EACH_EXPORT),
+            partial(journal.write, SKIPPED_TABLE, selection.skipped),
+        ],
+    )
+
+
 def load_requests(
     warehouse: Warehouse, archive: ExportArchive, requests: DataFrame, label: str, now: datetime
 ) -> None:
@@ -193,11 +213,10 @@ def load_requests(
     )
     labels = archive.setting(lambda spec: label.replace("{base_label}", spec.base_label), "string")
     exports = materialize(good(verdicts).join(faults, "run_id", "left_anti").withColumn("table_label", labels))
-    in_order = partial(in_request_order, load=["run_id"])
     concurrently(
         warehouse.spark,
         [
-            partial(load_exports, warehouse, archive, exports, journal.run, order=in_order),
+            partial(load_exports, warehouse, archive, exports, journal.run, numbered_within=["run_id"]),
             partial(journal.write, "refused_loads", faults),
         ],
     )
@@ -242,29 +261,21 @@ def append_exports(
     )
 
 
-def table_sizes(warehouse: Warehouse, specs: Sequence[ReportSpec]) -> DataFrame:
-    """The number of ``records`` in each hosted table of some categories, empty tables included."""
-    counts = read_cells(warehouse, specs).groupBy(*DIRECTORY_KEY).agg(F.count("*").alias("records"))
-    tables = Directory(warehouse).read([spec.category for spec in specs])
-    return tables.join(counts, DIRECTORY_KEY, "left").fillna({"records": 0})
-
-
 def load_unconfigured(warehouse: Warehouse, archive: ExportArchive, now: datetime) -> list[ReportSpec]:
     """Load the current exports of every category whose spec lists no columns; returns those specs."""
     specs = [spec for spec in archive.specs.values() if not spec.header_names]
     verdicts = archive.judge(of_reports(specs) & made_by(now))
     exports = newest(good(verdicts)).withColumn("table_label", archive.label(F.col("period_start")))
     selection = Selection(materialize(exports), rejected(verdicts))
-    _load_selection(Journal(warehouse, Run("unconfigured", now)), archive, selection, ordered=True)
+    _load_selection(Journal(warehouse, Run("unconfigured", now)), archive, selection, numbered=True)
     return specs
 
 
-def _load_selection(journal: Journal, archive: ExportArchive, selection: Selection, ordered: bool = False) -> None:
-    order = in_extract_order if ordered else None
+def _load_selection(journal: Journal, archive: ExportArchive, selection: Selection, numbered: bool = False) -> None:
     concurrently(
         journal.warehouse.spark,
         [
-            partial(load_exports_once, journal.warehouse, archive, selection.exports, journal.run, order),
+            partial(load_exports_once, journal.warehouse, archive, selection.exports, journal.run, numbered),
             partial(journal.write, SKIPPED_TABLE, selection.skipped),
         ],
     )

@@ -11,23 +11,14 @@ from pyspark.sql import functions as F
 
 from reportsync.errors import InvalidRequest
 from reportsync.functions.cells import named_cells
+from reportsync.functions.times import business_day
 from reportsync.operators.ordering import first_per_group
 from reportsync.periods import Period
 from reportsync.plans.loading import SKIPPED_TABLE, plan_periods, select_exports
 from reportsync.scratch import materialize
 from reportsync.session import concurrently
-from reportsync.sources.csv_files import CsvFolder
-from reportsync.sources.exports import (
-    GOOD,
-    REQUEST_ORDER,
-    ExportArchive,
-    good,
-    in_extract_order,
-    in_request_order,
-    made_by,
-    newest,
-    rejected,
-)
+from reportsync.sources.csv_files import EXTRACT_KEY, CsvFolder
+from reportsync.sources.exports import GOOD, REQUEST_ORDER, ExportArchive, good, made_by, newest, rejected
 from reportsync.sources.journal import Journal, Run
 from reportsync.sources.landing import read_landed_files
 from reportsync.sources.report_files import FILE_KEY, decode_files
@@ -57,7 +48,7 @@ def transcode_landed_files(warehouse: Warehouse, landing_folder: str) -> Table:
         F.when(~decoded, F.col("raw")).alias("file_bytes"),
         F.when(decoded, "decoded").otherwise("quarantined").alias("outcome"),
     )
-    table = Table(warehouse, "report_texts", texts.schema, "outcome")
+    table = Table(warehouse, "report_texts", texts.schema, "outcome", bulky=True)
     table.overwrite_all(texts)
     return table
 
@@ -67,7 +58,8 @@ def read_periods(
 ) -> DataFrame:
     """Every cinema's clean rows of some days and months, with named cells and their origin.
 
-    Periods without a good export are logged.
+    ``business_date`` is a row's own day, or the period's first if it has no time. Periods without a
+    good export are logged.
     """
     spec = archive.spec(category)
     plan = plan_periods(spec, map(Period.parse, periods))
@@ -76,7 +68,9 @@ def read_periods(
     selection = select_exports(archive, plan, archive.cinemas(), now)
     Journal(warehouse, Run("read", now, category)).write(SKIPPED_TABLE, selection.skipped)
     origin = ["cinema_id", "period", "request_id", "file_no", "row_no", "event_time", "business_date"]
-    return archive.rows(selection.exports).selectExpr(*origin, *(named_cells(spec.cells) or ["header", "cells"]))
+    own_day = F.coalesce(business_day("event_time", spec.day_start_hour), "period_start")
+    rows = archive.rows(selection.exports).withColumn("business_date", own_day)
+    return rows.selectExpr(*origin, *(named_cells(spec.cells) or ["header", "cells"]))
 
 
 def export_periods(warehouse: Warehouse, archive: ExportArchive, target: CsvFolder, now: datetime) -> DataFrame:
@@ -88,10 +82,11 @@ def export_periods(warehouse: Warehouse, archive: ExportArchive, target: CsvFold
     verdicts = archive.judge(made_by(now))
     named = {"owner": F.col("cinema_id"), "extract": F.col("period")}
     exports = materialize(newest(good(verdicts)).withColumns(named))
+    rows = materialize(archive.ordered_rows(exports).select(*EXTRACT_KEY, "position", "cells"), ["category"])
     index, _ = concurrently(
         warehouse.spark,
         [
-            lambda: target.write(archive.headers(exports), in_extract_order(archive.rows(exports)), quote_all=True),
+            partial(target.write, archive.headers(exports), rows, quote_all=True),
             partial(journal.write, SKIPPED_TABLE, rejected(verdicts)),
         ],
     )
@@ -119,7 +114,8 @@ def merge_runs(
     named = {"owner": F.col("run_id"), "extract": F.lit("merged")}
     sizes = good(checked).groupBy(*group).agg(F.sum("row_count").alias("row_count"))
     extracts = archive.headers(firsts.drop("row_count")).join(sizes, group).withColumns(named)
-    rows = in_request_order(archive.rows(good(checked)), group)
+    ordered = archive.ordered_rows(good(checked), group)
+    rows = materialize(ordered.select(*group, "position", "period", "cells"), ["category"])
     concurrently(
         warehouse.spark,
         [

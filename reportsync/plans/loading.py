@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.errors import InvalidRequest
+from reportsync.functions.cells import or_zero
 from reportsync.functions.literals import each_of
 from reportsync.operators.changes import union_all
 from reportsync.operators.selection import HOSTED_TABLE
 from reportsync.periods import Period
 from reportsync.scratch import materialize
 from reportsync.session import concurrently
-from reportsync.sources.exports import PERIOD_KEY, ExportArchive, good, made_by, newest, rejected
+from reportsync.sources.exports import EACH_EXPORT, PERIOD_KEY, ExportArchive, good, made_by, newest, rejected
 from reportsync.sources.journal import Run
 from reportsync.sources.records import Directory, RecordTable, has_table, record_table
 from reportsync.sources.warehouse import Warehouse
@@ -108,21 +109,26 @@ def load_exports(
     run: Run,
     *,
     replacing: Sequence[str] = (),
-    order: Callable[[DataFrame], DataFrame] | None = None,
+    numbered_within: Sequence[str] = (),
+    skip_loaded: bool = False,
 ) -> None:
     """Write the clean rows of good exports to the tables that their ``table_label`` names.
 
-    Absent tables are created, even for an export without rows. Stored records of the exports' dates
-    that agree with an export in the ``replacing`` columns are deleted in the same write; without
-    such columns this is a plain append. ``order`` gives the rows their ``position``.
+    Absent tables are created, even for an export without rows. The files are read once, whatever the
+    number of categories; ``exports`` is read several times.
 
-    The files are read once, whatever the number of categories. ``exports`` is read several times.
+    Args:
+        replacing: Stored records of the exports' dates that agree with an export in these columns are
+            deleted in the same write. Without any, this is a plain append.
+        numbered_within: The columns within which the records get a ``position``, if any.
+        skip_loaded: Leave out the exports whose rows their table holds already.
     """
-    days = _days_by_category(exports)
-    rows = archive.rows(exports)
-    if order and days:
-        rows = order(rows)
-    elif len(days) > 1:
+    days = days_by_category(exports)
+    if skip_loaded and (stored := _stored_on(warehouse, archive, days)):
+        exports = materialize(_not_loaded(exports, union_all(stored)))
+        days = days_by_category(exports)
+    rows = archive.ordered_rows(exports, numbered_within) if numbered_within else archive.rows(exports)
+    if len(days) > 1:
         rows = materialize(rows, ["category"])
 
     def load(category: str) -> None:
@@ -142,31 +148,39 @@ def load_exports(
 
 
 def load_exports_once(
-    warehouse: Warehouse,
-    archive: ExportArchive,
-    exports: DataFrame,
-    run: Run,
-    order: Callable[[DataFrame], DataFrame] | None = None,
+    warehouse: Warehouse, archive: ExportArchive, exports: DataFrame, run: Run, numbered: bool = False
 ) -> None:
     """Load each export unless its table holds it already, in place of any earlier load of its period."""
-    held = []
-    for category, days in _days_by_category(exports).items():
-        spec = archive.spec(category)
-        if has_table(warehouse, spec) and days.intersection((table := record_table(warehouse, spec)).days()):
-            held.append(table.read(days).select(*HOSTED_TABLE, "request_id"))
-    if held:
-        counts = union_all(held).dropna().groupBy(*HOSTED_TABLE, "request_id").agg(F.count("*").alias("row_count"))
-        exports = materialize(exports.join(counts, counts.columns, "left_anti"))
-    load_exports(warehouse, archive, exports, run, replacing=_LOADED_PERIOD, order=order)
-
-
-def _days_by_category(exports: DataFrame) -> dict[str, set[date]]:
+    within = EACH_EXPORT if numbered else ()
+    load_exports(warehouse, archive, exports, run, replacing=_LOADED_PERIOD, numbered_within=within, skip_loaded=True)
+
+
+def days_by_category(exports: DataFrame) -> dict[str, set[str]]:
+    """The dates that some exports cover. Only their distinct periods are collected."""
     days = defaultdict(set)
     for category, span, start in exports.select("category", "span", "period_start").distinct().collect():
-        days[category].update(Period(span, start).dates)
+        days[category].update(map(str, Period(span, start).dates))
     return days
 
 
+def _stored_on(warehouse: Warehouse, archive: ExportArchive, days: dict[str, set[str]]) -> list[DataFrame]:
+    """The origin of the records on those days, for each category that has any."""
+    specs = [archive.spec(category) for category in days]
+    tables = [record_table(warehouse, spec) for spec in specs if has_table(warehouse, spec)]
+    return [
+        table.read(days[table.spec.category]).select(*_LOADED_PERIOD, "request_id").dropna()
+        for table in tables
+        if days[table.spec.category] & table.partitions()
+    ]
+
+
+def _not_loaded(exports: DataFrame, stored: DataFrame) -> DataFrame:
+    """The exports whose period is stored from another export, in part, or not at all."""
+    held = stored.groupBy(*_LOADED_PERIOD).agg(F.count("*").alias("held_rows"), F.max("request_id").alias("held_id"))
+    differs = (or_zero("held_rows") != F.col("row_count")) | (F.col("held_id") != F.col("request_id"))
+    return exports.join(held, _LOADED_PERIOD, "left").where(differs).drop("held_rows", "held_id")
+
+
 def _table_for(warehouse: Warehouse, archive: ExportArchive, category: str, exports: DataFrame) -> RecordTable | None:
     """The category's table; None while neither its spec nor any file has told its columns."""
     spec = archive.spec(category)

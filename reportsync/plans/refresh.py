@@ -65,7 +65,7 @@ def replace_open_day(
 ) -> RecordTable:
     """Put each export in place of everything its cinema has stored from the start of ``today`` on."""
     table = RecordTable(warehouse, archive.spec(TICKETS.category))
-    open_days = {today, *(day for day in table.days() if day > today)}
+    open_days = {today, *table.days_after(today)}
     records = table.new_records(archive.rows(exports), run)
     concurrently(
         warehouse.spark,
@@ -83,11 +83,6 @@ def first_kept_day(today: date, retention_days: int = RETENTION_DAYS) -> date:
     return today - timedelta(days=retention_days)
 
 
-def expired_days(table: RecordTable, today: date, retention_days: int = RETENTION_DAYS) -> list[date]:
-    horizon = first_kept_day(today, retention_days)
-    return [day for day in table.days() if day < horizon]
-
-
 def expire_rows(
     warehouse: Warehouse, today: date, retention_days: int = RETENTION_DAYS, spec: ReportSpec = TICKETS
 ) -> RecordTable:
@@ -96,7 +91,7 @@ def expire_rows(
     Expired days are whole partitions, so they are dropped and nothing is rewritten.
     """
     table = RecordTable(warehouse, spec)
-    expired = expired_days(table, today, retention_days)
+    expired = table.days_before(first_kept_day(today, retention_days))
     deleted = table.read(expired).count()
     table.drop(expired)
     Journal(warehouse, Run.unique("expire", spec.day_start(today))).status("done", deleted_rows=deleted)
@@ -117,14 +112,14 @@ def slide_window(
     period = yesterday(now.date())
     plan = plan_periods(table.spec, [period], label)
     selection = select_exports(archive, plan, known_cinemas(warehouse, archive), now)
-    sliding = table.labelled(label).join(selection.exports.select("cinema_id"), "cinema_id", "left_semi")
-    evicted = materialize(on_first_date(sliding, table.spec).select(*HOSTED_TABLE, "record_id", "business_date"))
+    oldest = on_first_date(table.labelled(label), table.spec, selection.exports.select(*HOSTED_TABLE))
+    evicted = materialize(oldest.select(*HOSTED_TABLE, "record_id", "business_date"))
     days = table.partitions_of(evicted) | {period.start}
     records = table.new_records(archive.rows(selection.exports), journal.run)
     concurrently(
         warehouse.spark,
         [
-            partial(table.replace, days, evicted, records),
+            partial(table.replace, days, evicted.drop("business_date"), records),
             partial(Directory(warehouse).create, selection.exports),
             partial(journal.write, SKIPPED_TABLE, selection.skipped),
         ],

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.functions.cells import cell_array, fingerprint, named_cells, row_text, with_cell
+from reportsync.functions.literals import small_frame
 from reportsync.functions.times import business_day, format_time
 from reportsync.operators.changes import later_copies, surplus_rows, union_all
 from reportsync.operators.selection import HOSTED_TABLE
-from reportsync.plans.loading import SKIPPED_TABLE
+from reportsync.plans.loading import SKIPPED_TABLE, require_text
 from reportsync.scratch import materialize
 from reportsync.session import concurrently
 from reportsync.sources.exports import ExportArchive, days_of, good, made_by, newest, rejected
@@ -36,6 +37,15 @@ def delete_by_ids(warehouse: Warehouse, spec: ReportSpec, requests: DataFrame, n
     return table
 
 
+def drop_hosted_tables(warehouse: Warehouse, spec: ReportSpec, label: str, now: datetime) -> None:
+    """Remove every cinema's table of that name, with its records, and log their number."""
+    require_text(label, "table label")
+    named = small_frame(warehouse.spark, [(spec.category, label)], "category string, table_label string")
+    deleted = RecordTable(warehouse, spec).delete(named.select("table_label"))
+    Directory(warehouse).replace([spec.category], named)
+    Journal(warehouse, Run.unique("drop", now)).status("done", deleted_rows=deleted)
+
+
 def remove_repeated_loads(warehouse: Warehouse, spec: ReportSpec, now: datetime) -> DataFrame:
     """Delete the records that a later load repeated; returns the log of them, written beforehand."""
     table = RecordTable(warehouse, spec)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reportsync.analytics import forecasts, health, ledgers, shows, sketches, snapshots, takings
 from reportsync.queries.scenario import NOW, RETENTION_CUTOFF, TODAY, fresh_warehouse
-from reportsync.sources.inputs import Inputs
+from reportsync.sources.inputs import HOSTED, Inputs
 from reportsync.specs import GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS, ReportSpec
 
 # The last day whose actuals the hosted tables hold: they stand as of yesterday's daily job.
@@ -102,6 +102,24 @@ def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.table_freshness(inputs.table("cinemas"), inputs.table("export_requests"), NOW)
 
 
+def plan_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods whose last export is bad and that should be requested again."""
+    return health.retry_list(Inputs(spark, data_dir).archive, NOW)
+
+
+def hosted_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hosted table with its size, its span of days and its last load."""
+    inputs = Inputs(spark, data_dir)
+    return health.table_inventory([(spec, inputs.records(spec)) for spec in HOSTED.values()])
+
+
+def find_hand_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket and recharge cells that were edited by hand in the hosted service."""
+    inputs = Inputs(spark, data_dir)
+    tables = [(spec, inputs.records(spec)) for spec in inputs.archive.configured([TICKETS, RECHARGES])]
+    return health.hand_edits(inputs.table("record_pages"), tables)
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days missing from the ticket, goods and screening tables."""
     inputs = Inputs(spark, data_dir)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from reportsync.functions.cells import row_text
 from reportsync.operators.changes import union_all
 from reportsync.operators.routing import EVENT_BASIS, RUN_BASIS, routed_label
+from reportsync.periods import Period, last_days
 from reportsync.plans import append, cycle, publish, refresh, repair, timetable
 from reportsync.queries.scenario import NOW, TODAY, fresh_warehouse
 from reportsync.sources.inputs import HOSTED, Inputs
-from reportsync.sources.records import read_cells
+from reportsync.sources.records import read_cells, table_sizes
 from reportsync.specs import CARD_ISSUES, GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS, ReportSpec
 
 DAILY_TICK = datetime.combine(TODAY, time(8, 15))
@@ -102,6 +103,17 @@ def load_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("run_id", "position", "cinema_id", "table_label", "request_id", _text())
 
 
+def upload_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A review table of the goods sales of March and of the last two days, for the cinemas that have all."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = fresh_warehouse(inputs)
+    periods = [Period.month(2024, 3), *last_days(TODAY, 2)]
+    cinemas = inputs.table("cinemas")
+    append.upload_periods(warehouse, inputs.archive, cinemas, GOODS.category, periods, "goods review", NOW)
+    records = read_cells(warehouse, inputs.archive.configured([GOODS]))
+    return records.select("cinema_id", "table_label", "period", "position", _text())
+
+
 def load_added_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell by cell, the stored rows of the categories that take their columns from the files."""
     inputs = Inputs(spark, data_dir)
@@ -139,6 +151,13 @@ def delete_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_cells().select("record_id", "cinema_id", _text())
 
 
+def drop_hosted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The goods tables that are left, with their sizes, after last year's were dropped."""
+    warehouse = fresh_warehouse(Inputs(spark, data_dir), GOODS)
+    repair.drop_hosted_tables(warehouse, GOODS, GOODS.label(TODAY.replace(year=TODAY.year - 1)), NOW)
+    return table_sizes(warehouse, [GOODS])
+
+
 def merge_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deletes and inserts that brought the ticket table in line with the newest exports."""
     inputs = Inputs(spark, data_dir)

@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from reportsync.errors import InvalidConfiguration
+from reportsync.jvm import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -61,5 +62,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            system, path = hadoop_path(spark, folder)
+            system.delete(path, True)

@@ -26,6 +26,7 @@ GOOD = "good"
 PERIOD_KEY = ["cinema_id", "category", "period"]
 REQUEST_ORDER = ["requested_at", "request_id"]
 EXTRACT_ORDER = ["event_time", "second_key", "file_no", "row_no"]
+EACH_EXPORT = ("request_id",)
 
 _REQUEST_COLUMNS = [
     *("request_id", "run_id", "run_kind", "cinema_id", "category", "requested_at"),
@@ -64,19 +65,6 @@ def newest(exports: DataFrame, key: Sequence[str] = PERIOD_KEY) -> DataFrame:
     return last_per_group(exports, key, REQUEST_ORDER)
 
 
-def in_extract_order(rows: DataFrame) -> DataFrame:
-    """Add each clean row's ``position`` in its export: by time, second key, file and row.
-
-    The result lies sorted by category, so it can be read one category at a time.
-    """
-    return with_position(rows, ["category", "request_id"], EXTRACT_ORDER)
-
-
-def in_request_order(rows: DataFrame, load: Sequence[str]) -> DataFrame:
-    """Add a ``position`` that runs through a load of several exports, one extract after another."""
-    return with_position(rows, load, [*REQUEST_ORDER, *EXTRACT_ORDER])
-
-
 def listed_file_numbers(count: Column) -> Column:
     """The file numbers that a manifest of ``count`` entries lists; null if it lists none."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1))
@@ -156,6 +144,15 @@ class ExportArchive:
         listed = listed.drop("listed_files", "row_count", "header_digest", "run_kind")
         return self.clean(file_rows(self.files.select(*FILE_KEY, "file_bytes").join(listed, FILE_KEY)))
 
+    def ordered_rows(self, exports: DataFrame, within: Sequence[str] = EACH_EXPORT) -> DataFrame:
+        """:meth:`rows` with a ``position`` that runs through the exports that agree in ``within``.
+
+        Exports follow one another in request order, each sorted by time, second key, file and row.
+        """
+        largest = exports.groupBy(*within).agg(F.sum("row_count").alias("size")).agg(F.max("size")).first()[0]
+        order = [name for name in (*REQUEST_ORDER, *EXTRACT_ORDER) if name not in within]
+        return with_position(self.rows(exports), within, order, largest_group=largest or 0)
+
     def headers(self, exports: DataFrame) -> DataFrame:
         """Add the ``header`` of each good export with files. Only unconfigured ones are read again."""
         unconfigured = exports.where(self.expected_digest().isNull()).select("request_id")

@@ -10,6 +10,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reportsync.functions.literals import small_frame
 from reportsync.functions.times import moment
@@ -51,12 +52,12 @@ class Journal:
     warehouse: Warehouse
     run: Run
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, bulky: bool = False) -> DataFrame:
         """Log rows under the run's job and time, and return them as stored."""
-        stamp = {"run_job": F.lit(self.run.job), "run_at": moment(self.run.at), "run_key": F.lit(self.run.key)}
-        stamped = rows.withColumns(stamp)
-        table = Table(self.warehouse, name, stamped.schema, "run_key")
-        table.overwrite([self.run.key], stamped)
+        stamped = rows.withColumns({"run_job": F.lit(self.run.job), "run_at": moment(self.run.at)})
+        schema = StructType([*stamped.schema, StructField("run_key", StringType())])
+        table = Table(self.warehouse, name, schema, "run_key", bulky=bulky)
+        table.overwrite_partition(self.run.key, stamped)
         return table.read([self.run.key]).select(*rows.columns)
 
     def read(self, name: str) -> DataFrame | None:
@@ -66,13 +67,13 @@ class Journal:
             return None
         return table.read([self.run.key]).drop("run_job", "run_at", "run_key")
 
-    def write_once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    def write_once(self, name: str, compute: Callable[[], DataFrame], bulky: bool = False) -> DataFrame:
         """The rows of an earlier attempt at this run if there are any, else ``compute()``, logged.
 
         Jobs log what they are about to change this way: after a stop, the tables may no longer show it.
         """
         earlier = self.read(name)
-        return self.write(name, compute()) if earlier is None else earlier
+        return self.write(name, compute(), bulky) if earlier is None else earlier
 
     def status(self, state: str, cinemas: DataFrame | None = None, deleted_rows: int | None = None) -> None:
         """Record the run's state, once for the whole job or once for each of ``cinemas``."""

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
+import uuid
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reportsync.jvm import qualified
 from reportsync.operators.layout import shuffle_width
 from reportsync.sources.report_files import FILE_KEY, distinct_files
 
@@ -23,14 +29,8 @@ def file_writer(folder: str) -> Callable[[], Callable[[str, bytes], None]]:
     """
 
     def connect() -> Callable[[str, bytes], None]:
-        import posixpath
-        import re
-        import uuid
-
-        from pyarrow import fs
-
         if re.match(r"\w+:/", folder):
-            system, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
+            system, root = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
         else:
             system, root = fs.LocalFileSystem(), folder
         made = set()
@@ -56,7 +56,7 @@ def land_files(files: DataFrame, folder: str) -> None:
 
     Shards keep folders at an even size however files are divided among cinemas and requests.
     """
-    connect = file_writer(folder)
+    connect = file_writer(qualified(files.sparkSession, folder))
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         write = connect()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reportsync.functions.envelopes import page_data
 from reportsync.functions.literals import lookup
 from reportsync.operators.chains import walk_chains
+from reportsync.operators.joins import skew_join
 from reportsync.operators.layout import ready_to_parse
 from reportsync.operators.ordering import last_per_group
 from reportsync.operators.selection import HOSTED_TABLE
@@ -85,7 +86,7 @@ def scans_in_order(pages: DataFrame) -> DataFrame:
     )
     targets = kept.select("scan_id", F.col("request_token").alias("page_token"), F.col("page_id").alias("successor"))
     nodes = materialize(
-        kept.join(targets, ["scan_id", "page_token"], "left").withColumns(
+        skew_join(kept, targets, ["scan_id", "page_token"], "left", spread_by="page_id").withColumns(
             {"node": F.col("page_id"), "is_start": F.col("request_token").isNull()}
         )
     )
@@ -94,7 +95,7 @@ def scans_in_order(pages: DataFrame) -> DataFrame:
     ending = (
         F.when(F.col("page_token").isNull(), "complete").when(F.col("successor").isNull(), "broken").otherwise("loop")
     )
-    return reached.join(lengths, "scan_id").select(
+    return skew_join(reached, lengths, ["scan_id"], spread_by="page_id").select(
         "page_id",
         "scan_id",
         F.col("step").cast("int").alias("page_no"),

@@ -15,10 +15,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportsync.errors import InvalidRequest
 from reportsync.functions.cells import cell_array, named_cells, quoted
 from reportsync.functions.literals import constant, small_frame
 from reportsync.functions.times import moment
 from reportsync.operators.changes import require_columns, union_all
+from reportsync.operators.joins import skew_join
 from reportsync.operators.selection import HOSTED_TABLE
 from reportsync.session import concurrently
 from reportsync.sources.inputs import RECORD_KEYS
@@ -59,9 +61,12 @@ class RecordTable(Table):
         super().__init__(warehouse, table_name(spec), schema, "business_date", [*HOSTED_TABLE, spec.time_cell()])
         self.spec = spec
 
-    def days(self) -> list[date]:
-        """The business days that hold records."""
-        return sorted(date.fromisoformat(day) for day in self.partitions() if day)
+    def days_before(self, day: date) -> set[str]:
+        """The business days with records that lie before a date."""
+        return {stored for stored in self.partitions() if stored and stored < day.isoformat()}
+
+    def days_after(self, day: date) -> set[str]:
+        return {stored for stored in self.partitions() if stored and stored > day.isoformat()}
 
     def labelled(self, label: str) -> DataFrame:
         """Every cinema's hosted table of that name."""
@@ -91,6 +96,9 @@ class RecordTable(Table):
         keys = [name for name in self.schema.names if name not in self.spec.cells]
         return records.selectExpr(*keys, *named_cells(self.spec.cells))
 
+    def _matching(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return skew_join(stored, keys, keys.columns, how, spread_by="record_id")
+
     def _header(self) -> Column:
         return constant(self.spec.header_names or self.spec.cells, "array<string>")
 
@@ -158,11 +166,14 @@ class Directory(Table):
 
 
 def import_hosted(warehouse: Warehouse, dumps: Sequence[tuple[ReportSpec, DataFrame]]) -> None:
-    """Start a warehouse from dumps of the hosted tables."""
+    """Start a warehouse from dumps of the hosted tables. A category that has records already is refused."""
+    tables = [(RecordTable(warehouse, spec), records) for spec, records in dumps]
+    if filled := [table.spec.category for table, _ in tables if table.partitions()]:
+        raise InvalidRequest(f"the warehouse already has records of {', '.join(filled)}")
     listed = union_all(
         records.select(F.lit(spec.category).alias("category"), *HOSTED_TABLE) for spec, records in dumps
     )
-    imports = [partial(RecordTable(warehouse, spec).import_records, records) for spec, records in dumps]
+    imports = [partial(table.import_records, records) for table, records in tables]
     concurrently(warehouse.spark, [*imports, partial(Directory(warehouse).create, listed)])
 
 
@@ -175,6 +186,13 @@ def read_cells(warehouse: Warehouse, specs: Iterable[ReportSpec]) -> DataFrame:
     return small_frame(warehouse.spark, [], record_schema([], columns))
 
 
+def table_sizes(warehouse: Warehouse, specs: Sequence[ReportSpec]) -> DataFrame:
+    """The number of ``records`` in each hosted table of some categories, empty tables included."""
+    counts = read_cells(warehouse, specs).groupBy(*DIRECTORY_KEY).agg(F.count("*").alias("records"))
+    tables = Directory(warehouse).read([spec.category for spec in specs])
+    return tables.join(counts, DIRECTORY_KEY, "left").fillna({"records": 0})
+
+
 def _with_origin(rows: DataFrame) -> DataFrame:
-    present = rows.columns
-    return rows.selectExpr("*", *(f"cast(NULL AS {kind}) AS {name}" for name, kind in ORIGIN.items() if name not in present))
+    absent = (name for name in ORIGIN if name not in rows.columns)
+    return rows.selectExpr("*", *(f"cast(NULL AS {ORIGIN[name]}) AS {name}" for name in absent))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reportsync.functions.csv_text import csv_cells, csv_names, csv_records, fitted, report_lines
 from reportsync.functions.literals import lookup
+from reportsync.operators.joins import skew_join
 from reportsync.operators.layout import ready_to_parse, shuffle_width
 from reportsync.operators.ordering import with_total_before
 from reportsync.scratch import materialize
@@ -156,9 +157,12 @@ def header_differences(files: DataFrame, requests: DataFrame, specs: Mapping[str
 
 def conformed_rows(files: DataFrame, requests: DataFrame, specs: Mapping[str, ReportSpec]) -> DataFrame:
     """Every row with the ``cells`` of its category's header, matched by name, and a ``drifted`` flag."""
-    known = files.select(*FILE_KEY, "file_bytes").join(_with_configured_header(requests, specs), "request_id")
+    # Categories are found for the keys alone, so that the bytes are shuffled once and by file.
+    configured = _with_configured_header(requests, specs)
+    categories = skew_join(files.select(*FILE_KEY).distinct(), configured, ["request_id"], spread_by="file_no")
+    known = distinct_files(files.select(*FILE_KEY, "file_bytes")).join(categories, FILE_KEY)
     expected = _configured_header(specs)
-    mapped = split_files(distinct_files(known)).withColumns(
+    mapped = split_files(known).withColumns(
         {
             "drifted": F.col("header") != expected,
             "sources": F.transform(expected, lambda name: _place_of(name, "header")),

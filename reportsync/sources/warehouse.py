@@ -16,13 +16,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reportsync import jvm
 from reportsync.errors import SchemaMismatch
 from reportsync.functions.cells import quoted
-from reportsync.operators.changes import replace_rows, require_columns
+from reportsync.operators.changes import require_columns
 
-_NO_FILES = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic"}
+# Parquet reads thousands of rows at a time, but never across a row group. Small groups keep rows of
+# a megabyte each from exhausting a task's memory.
+_BULKY_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+
 
 class Warehouse:
     """A database whose tables lie in ``folder``, one subfolder each.
@@ -33,11 +38,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = jvm.qualified(spark, folder)
         self.database = database or f"reportsync_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.path('_new'))}"
-        )
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.path('_new'))}")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -49,47 +52,59 @@ class Warehouse:
         """The schema of a table, from the catalog or else from its files; None if there is no table."""
         if self.spark.catalog.tableExists(self.qualified(name)):
             return self.spark.table(self.qualified(name)).schema
+        if not jvm.exists(self.spark, self.path(name)):
+            return None
         try:
             return self.spark.read.parquet(self.path(name)).schema
         except AnalysisException as error:
-            if error.getCondition() in _NO_FILES:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return None
             raise
 
-    def register(self, name: str, schema: StructType, partition: str) -> None:
-        """Make sure that the catalog knows a table, and that it has the expected columns."""
+    def register(self, name: str, schema: StructType, partition: str, options: dict) -> StructType:
+        """Make sure that the catalog knows a table with these columns; returns them in its order."""
         table = self.qualified(name)
         stored = self.stored_schema(name)
-        if stored is not None and sorted(stored.names) != sorted(schema.names):
-            raise SchemaMismatch(f"{name} has the columns {stored.names}, not {schema.names}")
-        if self.spark.catalog.tableExists(table):
-            return
+        if stored is not None:
+            if sorted(stored.names) != sorted(schema.names):
+                raise SchemaMismatch(f"{name} has the columns {stored.names}, not {schema.names}")
+            if self.spark.catalog.tableExists(table):
+                return stored
+        settings = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in options.items())
         # A location given at creation would make the table external, and dropped days would stay on disk.
         self.spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({quoted(partition)})"
+            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
+            f"OPTIONS ({settings}) PARTITIONED BY ({quoted(partition)})"
         )
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(self.path(name))}")
         if stored is not None:
             self.spark.catalog.recoverPartitions(table)
+        return StructType(sorted(schema, key=lambda field: field.name == partition))
 
 
 class Table:
     """A warehouse table, created on first use.
 
-    ``partition`` must have few values, such as dates, since lists of them are held in memory. Files
-    are sorted by ``sort_by``, which lets Parquet statistics skip other cinemas and labels.
+    ``partition`` must have few values, such as dates, since sets of them are held in memory, as text.
+    Files are sorted by ``sort_by``, which lets Parquet statistics skip other cinemas and labels.
+    ``bulky`` is for tables whose rows hold whole files or payloads.
     """
 
     def __init__(
-        self, warehouse: Warehouse, name: str, schema: StructType | str, partition: str, sort_by: Sequence[str] = ()
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType | str,
+        partition: str,
+        sort_by: Sequence[Column | str] = (),
+        bulky: bool = False,
     ):
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.spark = warehouse.spark
         self.name = warehouse.qualified(name)
         self.partition = partition
         self.sort_by = sort_by
-        warehouse.register(name, StructType.fromDDL(schema) if isinstance(schema, str) else schema, partition)
-        self.schema = self.spark.table(self.name).schema
+        self.schema = warehouse.register(name, fields, partition, _TABLE_OPTIONS | (_BULKY_OPTIONS if bulky else {}))
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions."""
@@ -98,82 +113,102 @@ class Table:
         return rows if partitions is None else rows.where(self._among(partitions))
 
     def partitions(self) -> set[str | None]:
-        """The values of the stored partitions, as text, from the catalog."""
+        """The stored partitions, from the catalog."""
         values = (row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
         return {None if value == _NULL_PARTITION else unquote(value) for value in values}
 
-    def partitions_of(self, rows: DataFrame) -> set:
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions in which some rows fall."""
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+        return {row[0] for row in rows.select(self._partition_text()).distinct().collect()}
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever is there already."""
         self._sorted(self._balanced(rows)).write.insertInto(self.name)
 
-    def overwrite(self, partitions: Collection, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of some partitions; those that get no rows are dropped.
+    def overwrite_partition(self, value: object, rows: DataFrame) -> None:
+        """Make ``rows`` the content of one partition, all at once and without a shuffle."""
+        if not self._write_over(self._conformed(rows.withColumn(self.partition, F.lit(value)))):
+            self.drop([value])
 
-        A row of any other partition would wipe that partition, so it fails the write instead.
-        """
-        if not partitions:
-            return
-        stray = F.raise_error(f"a row lies outside the partitions of {self.name} that are being replaced")
-        checked = rows.withColumn(
-            self.partition, F.when(self._among(partitions), F.col(self.partition)).otherwise(stray)
-        )
-        self.drop(set(partitions) - self.overwrite_present(checked))
-
-    def overwrite_present(self, rows: DataFrame) -> set:
+    def overwrite_present(self, rows: DataFrame) -> set[str | None]:
         """Replace the partitions in which the rows fall, and tell which those were."""
-        written = Observation()
-        observed = self._balanced(rows).observe(written, F.collect_set(F.struct(self.partition)).alias("filled"))
-        self._sorted(observed).write.insertInto(self.name, overwrite=True)
-        return {row[0] for row in written.get["filled"]}
+        return self._write_over(self._balanced(rows))
 
     def overwrite_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        filled = {None if value is None else str(value) for value in self.overwrite_present(rows)}
+        filled = self.overwrite_present(rows)
         self.drop(self.partitions() - filled)
 
     def replace(self, partitions: Collection, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """In one write of some partitions, delete the rows that match ``keys`` and add ``rows``."""
-        self.overwrite(partitions, replace_rows(self.read(partitions), keys, rows))
+        """In one write of some partitions, delete the rows that match ``keys`` and add ``rows``.
+
+        Partitions that end up empty are dropped. A new row of any other partition would wipe that
+        partition, so it fails the write instead.
+        """
+        if not partitions:
+            return
+        content = self._matching(self.read(partitions), keys, "left_anti")
+        if rows is not None:
+            require_columns(rows, self.schema.names, self.name)
+            stray = F.raise_error(f"a row lies outside the partitions of {self.name} that are being replaced")
+            checked = F.when(self._among(partitions), F.col(self.partition)).otherwise(stray)
+            content = content.unionByName(rows.withColumn(self.partition, checked))
+        self.drop({_text(value) for value in partitions} - self.overwrite_present(content))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows in place of those with the same key. A key must stay in its partition."""
         self.replace(self.partitions_of(rows), rows.select(*key), rows)
 
-    def delete(self, keys: DataFrame, partitions: Collection | None = None) -> int:
-        """Delete the rows that match ``keys``, within ``partitions`` if given; returns their number."""
-        hits = self.read(partitions).join(keys, keys.columns, "left_semi")
-        counts = dict(hits.groupBy(self.partition).count().collect())
+    def delete(self, keys: DataFrame) -> int:
+        """Delete the rows that match ``keys`` and return their number. Only partitions with one are rewritten."""
+        hits = self._matching(self.read(), keys, "left_semi")
+        counts = dict(hits.groupBy(self._partition_text()).count().collect())
         self.replace(counts.keys(), keys)
         return sum(counts.values())
 
     def drop(self, partitions: Collection) -> None:
         """Drop whole partitions, without reading or rewriting anything."""
         if partitions:
-            specs = (f"PARTITION ({quoted(self.partition)} = {_literal(value)})" for value in partitions)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
+
+    def _matching(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Join on all columns of ``keys``. A table in which a key can be hot overrides this."""
+        return stored.join(keys, keys.columns, how)
+
+    def _spec(self, value: object) -> str:
+        return f"PARTITION ({quoted(self.partition)} = {_literal(value)})"
+
+    def _partition_text(self) -> Column:
+        return F.col(self.partition).cast("string")
 
     def _among(self, partitions: Collection) -> Column:
-        column = quoted(self.partition)
         kind = self.schema[self.partition].dataType.simpleString()
         values = ", ".join(f"cast({_literal(value)} AS {kind})" for value in partitions) or "NULL"
-        among = F.expr(f"{column} IN ({values})")
-        return among | F.col(column).isNull() if None in partitions else among
+        among = F.expr(f"{quoted(self.partition)} IN ({values})")
+        return among | F.col(self.partition).isNull() if None in partitions else among
+
+    def _write_over(self, rows: DataFrame) -> set[str | None]:
+        written = Observation()
+        filled = F.collect_set(F.struct(self._partition_text())).alias("filled")
+        self._sorted(rows.observe(written, filled)).write.insertInto(self.name, overwrite=True)
+        return {row[0] for row in written.get["filled"]}
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, self.schema.names, self.name)
+        return rows.to(self.schema)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files. Adaptive execution splits the large ones among tasks."""
-        require_columns(rows, self.schema.names, self.name)
-        return rows.selectExpr(*map(quoted, self.schema.names)).hint("rebalance", self.partition)
+        return self._conformed(rows).hint("rebalance", self.partition)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(self.partition, *self.sort_by)
 
 
+def _text(value: object) -> str | None:
+    return None if value is None else str(value)
+
+
 def _literal(value: object) -> str:
-    """A value as SQL text."""
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A value as a SQL string."""
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

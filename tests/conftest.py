@@ -4,8 +4,22 @@ from pathlib import Path
 import pytest
 
 from reportsync import Warehouse, build_session
+from tests.support.sample import Sample
 
-pytest.register_assert_rewrite("tests.support")
+# What a cluster does to large data, forced on small: no broadcasts, and no partitions merged.
+SPREAD_OUT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+
+def pytest_addoption(parser):
+    parser.addoption(
+        "--datasets",
+        default="sf0.01,awkward",
+        help="the inputs of the end-to-end tests: folders in TEST_DATA_DIR, 'empty', or 'awkward' with any seed after it",
+    )
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +29,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -28,15 +42,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def spread_spark(spark):
+    """A session in which small data takes the paths that are meant for large."""
+    session = spark.newSession()
+    for key, value in SPREAD_OUT.items():
+        session.conf.set(key, value)
+    return session
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    return str(data_root / request.param)
+@pytest.fixture(scope="session")
+def data_root():
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
+def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def sample(tmp_path):
+    return Sample(tmp_path / "inputs")

@@ -1,8 +1,10 @@
 """Comparing results as bags of rows."""
 
 from collections import Counter
+from pathlib import Path
 
 from reportsync.queries import hosted, ingest, lookups, reports, streams, sync
+from reportsync.sources.journal import log_table
 
 
 def query(name):
@@ -27,3 +29,17 @@ def assert_same_rows(actual, expected):
 
 def _bag(rows):
     return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
+
+
+def data_files(table):
+    """The names of a table's data files as they lie on disk, by partition value."""
+    folder = next(row.data_type for row in table.spark.sql(f"DESCRIBE EXTENDED {table.name}").collect() if row.col_name == "Location")
+    return {
+        partition.name.split("=")[1]: sorted(path.name for path in partition.glob("*.parquet"))
+        for partition in Path(folder.removeprefix("file:")).glob("*=*")
+    }
+
+
+def logged(warehouse, name, *columns):
+    """Some columns of a log table, over all runs."""
+    return rows_of(log_table(warehouse, name).read(), *columns)

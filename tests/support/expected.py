@@ -3,10 +3,13 @@
 Each public function is named after a query, takes :class:`plain.Tables` and yields the expected rows.
 """
 
+from base64 import b64decode
 from collections import Counter
 from datetime import date, datetime, time, timedelta
+from hashlib import sha1
 
 from reportsync import layouts
+from tests.support.aes import decrypt_ecb
 from tests.support.plain import grouped, row_text, total
 
 NOW = datetime(2024, 4, 6, 15, 30)
@@ -28,6 +31,20 @@ def _cells(rows, layout, name):
     return [row.cells[layout.index(name)] for row in rows]
 
 
+@expected
+def decrypt_column(t):
+    keys = {cinema.cinema_id: sha1(sha1(cinema.lease_code.encode()).digest()).digest()[:16] for cinema in t.read("cinemas")}
+    for request in t.requests:
+        for file_no, entry in enumerate(request.entries or []):
+            try:
+                cipher = b64decode(entry, validate=True)
+                text = decrypt_ecb(keys[request.cinema_id], cipher) if cipher and len(cipher) % 16 == 0 else None
+                url = text and text.rstrip(bytes(range(0x21))).decode("ascii")
+            except (TypeError, ValueError, KeyError):
+                url = None
+            yield request.request_id, file_no, url
+
+
 @expected
 def scan_report_parts(t):
     for key, file in t.files.items():
@@ -415,3 +432,21 @@ def coupon_subsidies(t):
     for key, group in groups.items():
         sums = (total(row[name] for row in group) for name in ("coupon_count", "coupon_paid", "subsidy_amount"))
         yield *key, len(group), len({row["cinema"] for row in group}), *sums
+
+
+@expected
+def upload_periods(t):
+    for cinema in t.cinemas:
+        exports = [t.current(NOW).get((cinema, "C02", period)) for period in ["2024-03", "2024-04-04", "2024-04-05"]]
+        for export in exports if all(exports) else []:
+            for position, row in enumerate(export.rows, start=1):
+                yield cinema, "goods review", export.period, position, row.text
+
+
+@expected
+def plan_retries(t):
+    made = [r for r in t.requests if r.period and r.category in t.specs and r.requested_at <= NOW]
+    for key, tries in grouped(made, lambda r: (r.cinema_id, r.category, r.span, r.period)).items():
+        if tries[-1].status != "good":
+            last_good = max((r.requested_at for r in tries if r.status == "good"), default=None)
+            yield *key, len(tries), tries[-1].requested_at, tries[-1].status, last_good
