@@ -91,7 +91,8 @@ def roll_stock_forward(stock: DataFrame) -> DataFrame:
         number("closing_qty").alias("closing"),
         (number("closing_qty") - expected_closing).cast(NUMBER_TYPE).alias("movement_gap"),
     )
-    return with_previous(counts, article, ["event_time", "record_id"], F.struct("record_id", "closing"), "previous").select(
+    previous = F.struct("record_id", "closing")
+    return with_previous(counts, article, ["event_time", "record_id"], previous, "previous").select(
         *("record_id", *article, "movement_gap"),
         F.col("previous.record_id").alias("previous_record_id"),
         (F.col("opening") - F.col("previous.closing")).cast(NUMBER_TYPE).alias("carry_gap"),

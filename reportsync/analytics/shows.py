@@ -37,7 +37,8 @@ def hall_conflicts(screenings: DataFrame) -> DataFrame:
     start = F.unix_date("business_date").cast("bigint") * MINUTES_PER_DAY + clock
     shows = (
         latest_shows(screenings, "hall_code", "show_time", "film_minutes")
-        .where(F.col("hall_code").isNotNull() & start.isNotNull() & length.between(1, MINUTES_PER_DAY) & (length % 1 == 0))
+        .where(F.col("hall_code").isNotNull() & start.isNotNull())
+        .where(length.between(1, MINUTES_PER_DAY) & (length % 1 == 0))
         .select(
             *hall,
             plus_minutes("business_date", clock).alias("starts_at"),
@@ -45,7 +46,8 @@ def hall_conflicts(screenings: DataFrame) -> DataFrame:
         )
     )
     first_hour, last_hour = F.floor(F.col("show.start") / 60), F.floor((F.col("show.end") - 1) / 60)
-    running = shows.select(*hall, F.explode(F.sequence(first_hour, last_hour)).alias("hour"), F.col("show").alias("first"))
+    hours = F.explode(F.sequence(first_hour, last_hour))
+    running = shows.select(*hall, hours.alias("hour"), F.col("show").alias("first"))
     starting = shows.select(*hall, first_hour.alias("hour"), F.col("show").alias("second"), "starts_at")
     return (
         skew_join(running, starting, [*hall, "hour"], spread_by="first")

@@ -217,7 +217,8 @@ def _publish(call: Call) -> None:
 def _tables(call: Call) -> DataFrame:
     """List the table names with their cinemas and records."""
     sizes = table_sizes(call.warehouse, list(call.inputs.specs.values())).groupBy("category", "table_label")
-    return sizes.agg(F.count("*").alias("cinemas"), F.sum("records").alias("records")).orderBy("category", "table_label")
+    totals = sizes.agg(F.count("*").alias("cinemas"), F.sum("records").alias("records"))
+    return totals.orderBy("category", "table_label")
 
 
 @_command("stream", {"name": {"choices": ["snapshots", "files", "completion", "takings", "outages"]}})

@@ -19,6 +19,7 @@ INNER_PAD = 0x36363636
 OUTER_PAD = 0x5C5C5C5C
 
 _BASE64_SHAPE = r"[A-Za-z0-9+/]++={0,2}"
+_ASCII_BEFORE_PADDING = r"\A(?=[\x00-\x7F]*+\z)(?s:.*[^\x00-\x20])?"
 
 
 def sha1_digest(value: Column | str) -> Column:
@@ -45,7 +46,7 @@ def decrypt_text(encoded: Column | str, key: Column) -> Column:
         F.aes_encrypt(F.lit(b""), key, mode, padding),
     )
     plain = F.decode(F.try_aes_decrypt(padded, key, mode, padding), "ISO-8859-1")
-    return F.when(has_shape(plain, r"[\x00-\x7F]*+"), F.regexp_replace(plain, r"[\x00-\x20]++\z", ""))
+    return F.get(F.regexp_extract_all(plain, F.lit(_ASCII_BEFORE_PADDING), 0), 0)
 
 
 def hmac_pads(secret: Column | str) -> Column:

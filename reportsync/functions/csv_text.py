@@ -14,11 +14,11 @@ COMMENT_MARK = "#"
 # What ends a line, besides CRLF: LF, VT, FF, CR and the file, group and record separators.
 _BREAKS = r"\n-\r\x1C-\x1E"
 
-# Quantifiers are possessive throughout, so long cells cause no backtracking and no deep recursion.
-_LINE = rf"(?!\z)([^{_BREAKS}]*+)(?:\r\n|[{_BREAKS}]|\z)"
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_RECORD = rf'(?:[^"\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?|")++'
-_CELL = rf',"?+((?<="){_QUOTED_TEXT}|[^,]*+)'
+# Groups repeat possessively, so that long cells cause neither backtracking nor deep recursion.
+_LINE = rf"(?!\z)([^{_BREAKS}]*)(?:\r\n|[{_BREAKS}]|\z)"
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_RECORD = rf'(?:[^"\n]+|(?<![^,\n])"{_QUOTED_TEXT}"?|")++'
+_CELL = rf',"?+((?<="){_QUOTED_TEXT}|[^,]*)'
 
 
 def report_lines(text: Column | str) -> Column:

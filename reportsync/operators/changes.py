@@ -36,14 +36,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def surplus_rows(rows: DataFrame, key: Sequence[str], side: str, order: Sequence[str]) -> DataFrame:
     """The rows left over when equal rows of two sides are paired off in ``order``.
 
-    ``side`` is a boolean column. Rows are counted, never paired, and only keys whose counts differ
-    are ranked. ``rows`` is read twice, so it should be cheap to read.
+    ``side`` is a boolean column. Rows are counted, never paired, and ranked only where both sides have
+    some but not equally many. ``rows`` is read twice, so it should be cheap to read.
     """
+    one, other, pairs = F.col("_one"), F.col("_other"), F.col("_pairs")
     counts = rows.groupBy(*key).agg(F.count_if(side).alias("_one"), F.count_if(~F.col(side)).alias("_other"))
-    uneven = counts.where(F.col("_one") != F.col("_other")).select(*key, F.least("_one", "_other").alias("_pairs"))
-    contested = skew_join(rows.withColumn("_copy", F.xxhash64(*order)), uneven, key, spread_by="_copy")
-    ranked = with_position(contested, [*key, side], order, "_copy")
-    return ranked.where(F.col("_copy") > F.col("_pairs")).drop("_copy", "_pairs")
+    uneven = materialize(counts.where(one != other).select(*key, F.least(one, other).alias("_pairs")))
+    found = materialize(skew_join(rows, uneven, key, spread_by=F.struct(*order)))
+    ranked = with_position(found.where(pairs > 0), [*key, side], order, "_copy")
+    return union_all([found.where(pairs == 0), ranked.where(F.col("_copy") > pairs).drop("_copy")]).drop("_pairs")
 
 
 def later_copies(records: DataFrame, spec: ReportSpec) -> DataFrame:

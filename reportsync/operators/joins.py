@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.functions.literals import lookup
@@ -18,7 +18,9 @@ HOT_KEY_SHARE = 0.005
 PIECES_PER_PARTITION = 16
 
 
-def skew_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str) -> DataFrame:
+def skew_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Column | str
+) -> DataFrame:
     """An inner, left, semi or anti join that does not bring all ``rows`` of a hot key to one task.
 
     If ``other`` is small enough for Spark to broadcast, nothing is shuffled and this is a plain join.

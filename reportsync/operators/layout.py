@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reportsync.jvm import will_broadcast
+
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -17,7 +19,7 @@ def ready_to_parse(scan: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     few_splits = scan.rdd.getNumPartitions() * 2 <= cores
-    if ids is not None and ids.count() <= MAX_BROADCAST_IDS:
+    if ids is not None and (will_broadcast(ids) or ids.count() <= MAX_BROADCAST_IDS):
         scan = scan.join(F.broadcast(ids), ids.columns, "left_semi")
     return scan.repartition(cores) if few_splits else scan
 

@@ -68,11 +68,8 @@ def merge_changed_rows(
     verdicts = archive.judge(days_of(table.spec) & made_by(now))
     exports = materialize(newest(good(verdicts)))
     sides = materialize(_comparable_rows(table, archive, exports))
-    changes = materialize(
-        surplus_rows(
-            sides, ["cinema_id", "business_date", "content"], "stored", ["loaded_at", "record_id", "file_no", "row_no"]
-        )
-    )
+    oldest_first = ["loaded_at", "record_id", "file_no", "row_no"]
+    changes = materialize(surplus_rows(sides, ["cinema_id", "business_date", "content"], "stored", oldest_first))
     deletes = changes.where("stored").select("cinema_id", "record_id")
     inserts = changes.where("NOT stored").withColumn("table_label", table.spec.label_column(F.col("business_date")))
     action = F.when(F.col("stored"), "delete").otherwise("insert").alias("action")
@@ -139,13 +136,13 @@ def _comparable_rows(table: RecordTable, archive: ExportArchive, exports: DataFr
 def _upsert_copies(warehouse: Warehouse, spec: ReportSpec, copies: DataFrame) -> DataFrame:
     schema = record_schema(spec.cells, {"page_id": "bigint", "copies": "bigint"})
     table = Table(warehouse, table_name(spec, "restored"), schema, "business_date", HOSTED_TABLE)
-    stored = table.read()
     version = F.struct("loaded_at", "page_id")
+    held = table.read().select(*RECORD_KEY, version.alias("_held"), F.col("business_date").alias("_held_day"))
     winners = (
         copies.where(F.col("category") == spec.category)
         .selectExpr(*RECORD_KEY, "dumped_at AS loaded_at", "page_id", "copies", *named_cells(spec.cells))
         .withColumn("business_date", spec.day())
-        .join(stored.select(*RECORD_KEY, version.alias("_held"), F.expr("business_date AS _held_day")), RECORD_KEY, "left")
+        .join(held, RECORD_KEY, "left")
         .where(F.col("_held").isNull() | (version >= F.col("_held")))
     )
     # An edit may have moved a record to another day; both days are rewritten.

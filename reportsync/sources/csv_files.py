@@ -98,7 +98,9 @@ class CsvFolder:
         )
         place = F.row_number().over(Window.partitionBy("owner", "file").orderBy("read_order"))
         return lines.select(
-            F.lit(category).alias("category"), F.lit(width).alias("width"), "owner", "file", place.alias("place"), "cells"
+            F.lit(category).alias("category"),
+            F.lit(width).alias("width"),
+            *("owner", "file", place.alias("place"), "cells"),
         )
 
     def _path(self, category: str, width: int) -> str:

@@ -162,13 +162,12 @@ def conformed_rows(files: DataFrame, requests: DataFrame, specs: Mapping[str, Re
     categories = skew_join(files.select(*FILE_KEY).distinct(), configured, ["request_id"], spread_by="file_no")
     known = distinct_files(files.select(*FILE_KEY, "file_bytes")).join(categories, FILE_KEY)
     expected = _configured_header(specs)
-    mapped = split_files(known).withColumns(
-        {
-            "drifted": F.col("header") != expected,
-            "sources": F.transform(expected, lambda name: _place_of(name, "header")),
-        }
-    )
-    projected = F.transform("sources", lambda place: F.get("cells", place))
+    drifted = F.col("header") != expected
+    # Most files are in the configured order already, and their cells need not be moved one by one.
+    in_order = ~drifted & (F.array_distinct(expected) == expected)
+    sources = F.when(~in_order, F.transform(expected, lambda name: _place_of(name, "header")))
+    mapped = split_files(known).withColumns({"drifted": drifted, "sources": sources})
+    projected = F.coalesce(F.transform("sources", lambda place: F.get("cells", place)), "cells")
     return explode_rows(mapped).select(*FILE_KEY, "row_no", "category", "drifted", projected.alias("cells"))
 
 

@@ -18,7 +18,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
         default="sf0.01,awkward",
-        help="the inputs of the end-to-end tests: folders in TEST_DATA_DIR, 'empty', or 'awkward' with any seed after it",
+        help="inputs of the end-to-end tests: folders in TEST_DATA_DIR, 'empty', or 'awkward' followed by any seed",
     )
 
 

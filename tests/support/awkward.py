@@ -20,7 +20,8 @@ ODD_TIMES += ["2024-04-06 10:00:60", "2024-04-06 10:00:00\n", " 2024-04-06 10:00
 ODD_TIMES += ["２０２４-04-06 10:00:00", "2024-03-10 02:30:00", "1582-10-10 10:00:00", "9999-12-30 10:00:00"]
 NUMBERS = ["1", "1", "1", "-1", "-1", "0", "35.5", "120", "120.00", "1440", "007", "999999999999.99"]
 ODD_NUMBERS = [None, "", "--", "1,280.00", "35.00 ", "1e3", "+5", "1.234", "1234567890123", "5\n", ".5", "-0"]
-TEXTS = [None, None, "", " ", "a", "A", "a|b", '"', '""', 'say "hi"', "a,b", "back\\slash\\", "两\n\n行", " x ", "null", "\t\x01"]
+TEXTS = [None, None, "", " ", "a", "A", "a|b", '"', '""', 'say "hi"', "a,b", "back\\slash\\", "两\n\n行"]
+TEXTS += [" x ", "null", "\t\x01"]
 KEYS = [None, "1", "1", "1", "2", "01", "10"]
 SHOW_TIMES = [None, "9:30", "09:30", "10:00", "11:30", "12:00", "23:59", "0:00", "24:00", "9:5"]
 LOADS = ["2024-01-01 08:15:00", "2024-04-01 00:00:00", "2024-04-05 08:15:00.5", "2024-04-06 12:00:00"]
@@ -115,14 +116,15 @@ class _Builder:
             rows = [[self.pick(TEXTS), self.time(TICKETS), self.pick(TEXTS)] for _ in range(3)]
         rows += [self.pick([row, row[:2], [*row, "extra"], [], [""], [" "]]) for row in rows if self.chance(0.3)]
         if self.chance(damage):
-            header = self.pick([header[::-1], header[1:], [*header, header[0]], ["", *header], ["renamed", *header[1:]]])
+            renamed = ["renamed", *header[1:]]
+            header = self.pick([header[::-1], header[1:], [*header, header[0]], ["", *header], renamed])
         content = report(header, *rows, line_end=self.pick(["\n", "\r\n"]))
         if self.chance(0.2):
             content = content.replace(b"\r\n", b"\n").replace(b"\n", self.pick([b"\r", b"\x0b", b"\x0c", b"\x1e"]))
         if self.chance(0.3):
             content = content[: content.rindex(b"#")]
         if self.chance(damage):
-            return self.pick([None, b"", b"title only\n", b"#\n#\n", content + b"\xff", content + "半".encode("gbk")[:1]])
+            return self.pick([None, b"", b"title only\n", b"#\n#\n", content + b"\xff", content + b"\xb0"])
         return content
 
     def request(self, category, period, requested_at, cinema, kind, run=None, damage=0.06):
@@ -144,7 +146,8 @@ class _Builder:
                     period = str(today - timedelta(days=1))
                     self.request(category, period, morning, cinema, "daily", damage=0 if cinema == 1 else 0.04)
                     if self.chance(0.3):
-                        self.request(category, period, morning + self.pick(delays), cinema, self.pick(["daily", "manual"]))
+                        retried_at = morning + self.pick(delays)
+                        self.request(category, period, retried_at, cinema, self.pick(["daily", "manual"]))
                 for period in ["2024-04-05", "2024-04-06", "2024-04-06", "2024-05-05", "2024-05-06"]:
                     self.request("C18", period, morning + self.pick(delays), cinema, "daily")
             for day in ["2024-03-22", "2024-03-23", "2024-03-24", "2024-04-05", "2024-04-06", "2024-04-07"]:
@@ -176,7 +179,8 @@ class _Builder:
     def item(self, spec):
         name = next(name for name, hosted in HOSTED.items() if hosted is spec)
         record = self.pick(self.sample.rows[name][:40])
-        segments = [None, [], [None], [{}], [{"text": ""}], [{"text": None}, {"text": "b"}], [{"text": "a"}, {"text": "两"}]]
+        segments = [None, [], [None], [{}], [{"text": ""}]]
+        segments += [[{"text": None}, {"text": "b"}], [{"text": "a"}, {"text": "两"}]]
         fields = {
             header: self.pick(segments) if self.chance(0.05) else [{"text": record[cell]}]
             for header, cell in zip(header_of(spec), spec.cells)
@@ -187,12 +191,15 @@ class _Builder:
 
     def pages(self):
         for scan, length in enumerate([1, 1, 2, 3, 4, 5, 8, 8, 9, 16, 17, 40]):
-            spec, label = self.pick([(TICKETS, "tickets"), (RECHARGES, "recharges 2024"), (RECHARGES, "recharges Q5 2024")])
-            tokens = [None, *(f"t{step}" for step in range(1, length)), self.pick([None, "lost", "t1", f"t{length - 1}", ""])]
+            label = self.pick(["tickets", "recharges 2024", "recharges Q5 2024"])
+            spec = TICKETS if label == "tickets" else RECHARGES
+            last_token = self.pick([None, "lost", "t1", f"t{length - 1}", ""])
+            tokens = [None, *(f"t{step}" for step in range(1, length)), last_token]
             for asked, next_token in [*zip(tokens, tokens[1:]), ("stray", "t1")]:
                 for _ in range(self.pick([1, 1, 1, 2])):
                     items = [self.item(spec) for _ in range(self.pick([0, 1, 3]))]
-                    body = json.dumps({"data": {"items": items, "page_token": next_token}}, ensure_ascii=self.chance(0.5))
+                    data = {"items": items, "page_token": next_token}
+                    body = json.dumps({"data": data}, ensure_ascii=self.chance(0.5))
                     if self.chance(0.1) and length < 9:
                         body = self.pick([None, body[:-1], body + "]", '{"code":429}', '{"data":{"items":null}}'])
                     self.sample.page(scan, asked, body, self.pick(LOADS), label, self.pick(CINEMAS))

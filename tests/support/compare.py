@@ -9,7 +9,8 @@ from reportsync.sources.journal import log_table
 
 def query(name):
     """The query function of that name."""
-    return next(vars(module)[name] for module in (hosted, ingest, lookups, reports, streams, sync) if name in vars(module))
+    modules = hosted, ingest, lookups, reports, streams, sync
+    return next(getattr(module, name) for module in modules if hasattr(module, name))
 
 
 def rows_of(frame, *columns):
@@ -33,7 +34,8 @@ def _bag(rows):
 
 def data_files(table):
     """The names of a table's data files as they lie on disk, by partition value."""
-    folder = next(row.data_type for row in table.spark.sql(f"DESCRIBE EXTENDED {table.name}").collect() if row.col_name == "Location")
+    details = table.spark.sql(f"DESCRIBE EXTENDED {table.name}").collect()
+    folder = next(row.data_type for row in details if row.col_name == "Location")
     return {
         partition.name.split("=")[1]: sorted(path.name for path in partition.glob("*.parquet"))
         for partition in Path(folder.removeprefix("file:")).glob("*=*")

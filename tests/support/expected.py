@@ -33,7 +33,7 @@ def _cells(rows, layout, name):
 
 @expected
 def decrypt_column(t):
-    keys = {cinema.cinema_id: sha1(sha1(cinema.lease_code.encode()).digest()).digest()[:16] for cinema in t.read("cinemas")}
+    keys = {c.cinema_id: sha1(sha1(c.lease_code.encode()).digest()).digest()[:16] for c in t.read("cinemas")}
     for request in t.requests:
         for file_no, entry in enumerate(request.entries or []):
             try:
@@ -428,7 +428,7 @@ def coupon_subsidies(t):
         if category == "C06" and (export.span == "month" or (cinema, category, period[:7]) not in t.current(NOW))
         for row in export.rows
     ]
-    groups = grouped(rows, lambda row: (row["month"], row["coupon_template_code"] or "none", row["subsidy_payer"] or "none"))
+    groups = grouped(rows, lambda r: (r["month"], r["coupon_template_code"] or "none", r["subsidy_payer"] or "none"))
     for key, group in groups.items():
         sums = (total(row[name] for row in group) for name in ("coupon_count", "coupon_paid", "subsidy_amount"))
         yield *key, len(group), len({row["cinema"] for row in group}), *sums

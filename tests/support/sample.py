@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from reportsync import Inputs
+from reportsync.plans.timetable import CREDENTIALS
 from reportsync.sources.inputs import HOSTED, SCHEMAS
 from reportsync.specs import BUILT_IN
 
@@ -68,7 +69,8 @@ class Sample:
         self._ids = count(1)
         self._writes = 0
         for spec in BUILT_IN.values():
-            self.spec(spec.category, spec.base_label, header_of(spec), spec.time_index, spec.accuracy, spec.second_index)
+            time_settings = spec.time_index, spec.accuracy, spec.second_index
+            self.spec(spec.category, spec.base_label, header_of(spec), *time_settings)
         self.spec("C15", "stock operations", [], 1)
 
     def add(self, table, **row):
@@ -79,7 +81,7 @@ class Sample:
         self.add("report_specs", **dict(zip(names, [category, label, header, time_index, accuracy, second_index])))
 
     def cinema(self, cinema_id, **columns):
-        secrets = {name: f"made-up-{name}" for name in ["lease_code", "link_code", "channel_code", "app_key", "secret_key"]}
+        secrets = {name: f"made-up-{name}" for name in CREDENTIALS}
         self.add("cinemas", cinema_id=cinema_id, **{**secrets, **columns})
 
     def request(self, category, period, requested_at, files=(), cinema=1, kind="daily", run=None, **columns):
@@ -107,11 +109,13 @@ class Sample:
 
     def export(self, spec, period, requested_at, *rows, **options):
         """A good export of one file, or an empty manifest if there are no rows."""
-        return self.request(spec.category, period, requested_at, [report(header_of(spec), *rows)] if rows else [], **options)
+        files = [report(header_of(spec), *rows)] if rows else []
+        return self.request(spec.category, period, requested_at, files, **options)
 
     def file(self, request_id, file_no, content, landed_at):
         path = f"{request_id}_{file_no}.csv"
-        self.add("export_files", request_id=request_id, file_no=file_no, file_path=path, landed_at=at(landed_at), file_bytes=content)
+        key = {"request_id": request_id, "file_no": file_no}
+        self.add("export_files", **key, file_path=path, landed_at=at(landed_at), file_bytes=content)
 
     def record(self, spec, time, record_id=None, cinema=1, label=None, loaded_at="2024-04-06 12:00", **cells):
         """A hosted record. Returns its id."""

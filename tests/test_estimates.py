@@ -54,13 +54,14 @@ def test_audience_summaries_outlive_their_records(spark, warehouse, sample):
     tickets = sample.inputs(spark).records(TICKETS)
     sketches.store_audience_sketches(warehouse, tickets)
     table = sketches.store_audience_sketches(warehouse, tickets.where("sold_at > '2024-04'"))
-    assert rows_of(sketches.film_audience(table.read())) == [("f", "2024-03", 1, 1), ("f", "2024-04", 2, 2), ("f", "all", 3, 2)]
+    audience = rows_of(sketches.film_audience(table.read()))
+    assert audience == [("f", "2024-03", 1, 1), ("f", "2024-04", 2, 2), ("f", "all", 3, 2)]
 
 
 def test_delay_quantiles_hold_their_ranks(spark, folder):
     delays = grouped(
         (
-            (category, record.loaded_at.date().replace(day=1), math.floor((record.loaded_at - record.time).total_seconds()))
+            (category, record.loaded_at.date().replace(day=1), (record.loaded_at - record.time) // timedelta(seconds=1))
             for category in ["C01", "C02", "C04", "C05", "C07"]
             for record in plain.tables(folder).records(category)
             if record.time
@@ -78,7 +79,8 @@ def test_delay_quantiles_hold_their_ranks(spark, folder):
 
 def test_column_profiles_are_exact_but_for_the_distinct_counts(spark, folder):
     exact, distinct = {}, {}
-    for month, tickets in grouped(plain.tables(folder).records("C01"), lambda t: t.loaded_at.date().replace(day=1)).items():
+    months = grouped(plain.tables(folder).records("C01"), lambda ticket: ticket.loaded_at.date().replace(day=1))
+    for month, tickets in months.items():
         for name, cells in zip(TICKETS.cells, zip(*(ticket.cells for ticket in tickets))):
             texts = Counter(cells)
             nulls = texts.pop(None, 0)
@@ -129,7 +131,8 @@ def test_refund_scores_rank_refunded_sales_higher(spark, folder):
     assert all(0 <= row.refund_probability <= 1 for row in result)
     kept, lost = (sorted(row.refund_probability for row in result if row.refunded == side) for side in (False, True))
     if min(len(kept), len(lost)) >= 1000:
-        area_under_curve = mean((bisect_left(kept, score) + bisect_right(kept, score)) / 2 / len(kept) for score in lost)
+        wins = ((bisect_left(kept, score) + bisect_right(kept, score)) / 2 for score in lost)
+        area_under_curve = mean(wins) / len(kept)
         assert area_under_curve > 0.68
 
 
@@ -146,7 +149,9 @@ def test_models_learn_nothing_from_the_days_they_predict(spark, data_root):
             without_later_refunds,
         ),
         (
-            lambda rows: forecasts.score_refund_risk(rows, datetime(2024, 3, 16, 6)).select("record_id", F.round("refund_probability", 6)),
+            lambda rows: forecasts.score_refund_risk(rows, datetime(2024, 3, 16, 6)).select(
+                "record_id", F.round("refund_probability", 6)
+            ),
             tickets,
             without_later_refunds,
         ),

@@ -27,7 +27,8 @@ ORDER = ["moment", "id"]
 @pytest.fixture(scope="module")
 def skewed(spread_spark):
     pick = random.Random(1).choice
-    rows = [(pick(["hot"] * 12 + ["a", "z", None]), pick([None, 1, 1, 2]), n, pick([None] * 400 + [n])) for n in range(900)]
+    keys = ["hot"] * 12 + ["a", "z", None]
+    rows = [(pick(keys), pick([None, 1, 1, 2]), n, pick([None] * 400 + [n])) for n in range(900)]
     return spread_spark.createDataFrame(rows, "key string, moment int, id int, rare int").coalesce(2).cache()
 
 
@@ -84,7 +85,8 @@ def test_chains_are_walked_to_their_end_or_their_loop(spark):
 
 
 def test_before_and_since_split_the_timed_records_at_the_cutoff(spark, sample):
-    for name, time in {"a": "2024-04-06 05:59:59", "b": "2024-4-6 6:0:0", "c": "2025-01-01 00:00:00", "d": None}.items():
+    times = {"a": "2024-04-06 05:59:59", "b": "2024-4-6 6:0:0", "c": "2025-01-01 00:00:00", "d": None}
+    for name, time in times.items():
         sample.record(TICKETS, time, name)
     records, cutoff = sample.inputs(spark).records(TICKETS), datetime(2024, 4, 6, 6)
     assert rows_of(selection.before(records, TICKETS, cutoff), "record_id") == [("a",)]
