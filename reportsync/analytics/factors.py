@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reportsync.operators.joins import skew_join
 from reportsync.scratch import materialize
 
 # Sums are taken as decimals so that a fit does not depend on how the rows are partitioned.
@@ -51,8 +52,10 @@ class FactorModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the expected count as column ``name``."""
+        whole_row = F.struct(*rows.columns)
+        scaled = F.col(name) * F.coalesce("_multiplier", F.lit(1.0))
         rows = rows.withColumn(name, F.lit(self.mean))
         for table in self.multipliers:
-            scaled = F.col(name) * F.coalesce("_multiplier", F.lit(1.0))
-            rows = rows.join(table, table.columns[:-1], "left").withColumn(name, scaled).drop("_multiplier")
+            joined = skew_join(rows, table, table.columns[:-1], "left", spread_by=whole_row)
+            rows = joined.withColumn(name, scaled).drop("_multiplier")
         return rows

@@ -111,7 +111,7 @@ def hand_edits(pages: DataFrame, tables: Sequence[tuple[ReportSpec, DataFrame]])
     # A page cannot tell an empty cell from a null one.
     edited = F.concat_ws("", "loaded_value") != F.concat_ws("", "dumped_value")
     return (
-        dumped.join(loaded, key)
+        dumped.hint("merge").join(loaded, key)
         .where(F.col("cells") != F.col("loaded"))
         .select(*key, "page_id", F.inline(cells))
         .where(edited)

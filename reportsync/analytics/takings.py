@@ -107,18 +107,11 @@ def film_running_takings(tickets: DataFrame) -> DataFrame:
     earlier_days = Window.partitionBy("film_code").orderBy("business_date").rowsBetween(Window.unboundedPreceding, -1)
     today_so_far = Window.partitionBy(*day).orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
     measures = {"price": "running_box_office", "tickets": "running_tickets"}
-    sums = [total(name).alias(name) for name in measures]
-    seconds = sales.groupBy(*day, "event_time").agg(*sums)
-    openings = (
-        seconds.groupBy(*day)
-        .agg(*sums)
-        .select(*day, *(or_zero(F.sum(name).over(earlier_days)).alias(f"opening_{name}") for name in measures))
-    )
-    running = (
-        (F.col(f"opening_{name}") + F.sum(name).over(today_so_far)).cast(TOTAL_TYPE).alias(result)
-        for name, result in measures.items()
-    )
-    totals = seconds.join(openings, day).select("film_code", "event_time", *running)
+    seconds = sales.groupBy(*day, "event_time").agg(*(total(name).alias(name) for name in measures))
+    # A day's opening totals are one more row of it, which sorts first because it has no time.
+    openings = seconds.groupBy(*day).agg(*(F.sum(total(name)).over(earlier_days).alias(name) for name in measures))
+    running = (F.sum(name).over(today_so_far).cast(TOTAL_TYPE).alias(result) for name, result in measures.items())
+    totals = seconds.unionByName(openings, allowMissingColumns=True).select("film_code", "event_time", *running)
     return skew_join(sales, totals, ["film_code", "event_time"], spread_by="record_id").select(
         "record_id", "film_code", F.col("event_time").alias("sold_at"), *measures.values()
     )

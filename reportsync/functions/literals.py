@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 
+def sql_string(value: object) -> str:
+    """A value as a SQL string literal."""
+    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def one_of(column: str, values: Collection, data_type: str) -> Column:
+    """Whether a column has one of many values, None among them, as a filter that scans can use."""
+    listed = ", ".join(f"cast({sql_string(value)} AS {data_type})" for value in values)
+    among = F.expr(f"{column} IN ({listed or 'NULL'})")
+    return among | F.expr(column).isNull() if None in values else among
+
+
 def constant(value: object, data_type: DataType | str) -> Column:
     """A nested Python value as one literal, instead of one expression per element."""
     return F.from_json(F.lit(json.dumps(value, default=lambda when: when.isoformat())), data_type)

@@ -22,6 +22,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    system, path = hadoop_path(spark, location)
+    system.mkdirs(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI, which means the same to Spark's catalog and to every executor."""
     system, path = hadoop_path(spark, location)

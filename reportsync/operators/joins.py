@@ -23,14 +23,14 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that does not bring all ``rows`` of a hot key to one task.
 
-    If ``other`` is small enough for Spark to broadcast, nothing is shuffled and this is a plain join.
+    If ``other`` is within the session's broadcast threshold, it is broadcast and nothing is shuffled.
     Otherwise the rows of each hot key are cut into pieces by the ``spread_by`` column, and its partners
     copied to each piece. Adaptive execution cannot be relied on for this, as it does not split a join
     whose other side is an aggregate of the same key.
     """
     on = list(on)
     if will_broadcast(other):
-        return rows.join(other, on, how)
+        return rows.join(F.broadcast(other), on, how)
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     shares = _hot_shares(rows.select(key.alias("key")))
     if not shares:

@@ -1,14 +1,41 @@
-"""Choices of physical layout that depend on the size of the data."""
+"""Choices of physical layout that depend on the size of the data. None of them changes a result."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reportsync.functions.literals import one_of
 from reportsync.jvm import will_broadcast
 
 MAX_BROADCAST_IDS = 2_000_000
 
+# Picking data files pays off from this many on, and is given up when more than so many are needed.
+MIN_FILES_TO_PICK = 100
+MAX_PICKED_FILES = 20_000
+
+
+def picked_files(scan: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The scan without the data files that hold none of the rows that ``wanted`` selects from it.
+
+    An hourly job needs a sliver of a log that grows for years, but Parquet statistics cannot answer a
+    join or a parsed period. One pass over the key columns finds the files, and the bulky columns of
+    all others are never read.
+    """
+    if len(scan.inputFiles()) < MIN_FILES_TO_PICK:
+        return scan
+    try:
+        located = scan.withColumn("_file", F.col("_metadata.file_path"))
+    except AnalysisException:
+        return scan
+    files = wanted(located).select("_file").distinct().take(MAX_PICKED_FILES + 1)
+    if len(files) > MAX_PICKED_FILES:
+        return scan
+    return scan.where(one_of("_metadata.file_path", [row[0] for row in files], "string"))
+
 
 def ready_to_parse(scan: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Prepare a scan of bulky rows for costly work on each of them, never shuffling a large one.
@@ -28,6 +55,6 @@ def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions.
 
     Naming it in ``repartition`` stops adaptive execution from merging partitions by their compressed
-    size, which understates the work of parsing a file or of writing many files.
+    size, which understates the work of writing many files or of calling a service.
     """
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -40,7 +40,7 @@ def with_position(
     shift = or_zero(F.sum("size").over(_earlier_slices())) - F.col("first") + 1
     shifts = runs.select("_group", "_slice", shift.alias("_carried"))
     return (
-        sliced.join(shifts if will_broadcast(shifts) else materialize(shifts), ["_group", "_slice"])
+        sliced.join(F.broadcast(shifts) if will_broadcast(shifts) else materialize(shifts), ["_group", "_slice"])
         .withColumn(name, F.col("_ordinal") + F.col("_carried"))
         .drop(*_WORK_COLUMNS)
     )

@@ -46,15 +46,15 @@ def read_page(
     leaders = materialize(
         top_per_group(remaining, HOSTED_TABLE, order, page_size + 1, spread_by="record_id", name="place")
     )
-    continuing = leaders.where(F.col("place") > page_size).select(*HOSTED_TABLE, F.lit(True).alias("has_more"))
-    page = (
-        leaders.where(F.col("place") <= page_size)
-        .join(continuing, HOSTED_TABLE, "left")
-        .fillna({"has_more": False})
+    mark = F.hex(F.to_json(F.struct(F.col("_key").alias("key"), "record_id")))
+    onward = (
+        leaders.where(F.col("place") >= page_size)
+        .groupBy(*HOSTED_TABLE)
+        .agg(F.when(F.count("*") > 1, F.min_by(mark, "place")).alias("page_token"))
+        .dropna()
     )
-    token = F.hex(F.to_json(F.struct(F.col("_key").alias("key"), "record_id")))
-    last_records = page.where(F.col("has_more") & (F.col("place") == page_size))
-    return Page(page.drop("_key"), last_records.select(*HOSTED_TABLE, token.alias("page_token")))
+    page = leaders.where(F.col("place") <= page_size).join(onward, HOSTED_TABLE, "left")
+    return Page(page.withColumn("has_more", F.col("page_token").isNotNull()).drop("_key", "page_token"), onward)
 
 
 def _after(keyed: DataFrame, tokens: DataFrame) -> DataFrame:

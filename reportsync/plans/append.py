@@ -14,6 +14,7 @@ from reportsync.errors import InvalidRequest
 from reportsync.functions.cells import or_zero
 from reportsync.functions.literals import each_of
 from reportsync.operators.changes import union_all
+from reportsync.operators.joins import skew_join
 from reportsync.operators.selection import HOSTED_TABLE
 from reportsync.periods import Period, last_days, year_to_date, yesterday
 from reportsync.plans.loading import (
@@ -212,7 +213,9 @@ def load_requests(
         "run_id", "cinema_id", "request_id", F.col("status").alias("reason"), "bad_file_no"
     )
     labels = archive.setting(lambda spec: label.replace("{base_label}", spec.base_label), "string")
-    exports = materialize(good(verdicts).join(faults, "run_id", "left_anti").withColumn("table_label", labels))
+    refused = faults.select("run_id").distinct()
+    accepted = skew_join(good(verdicts), refused, ["run_id"], "left_anti", spread_by="request_id")
+    exports = materialize(accepted.withColumn("table_label", labels))
     concurrently(
         warehouse.spark,
         [

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reportsync.errors import InvalidRequest
 from reportsync.functions.cells import named_cells
 from reportsync.functions.times import business_day
+from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import first_per_group
 from reportsync.periods import Period
 from reportsync.plans.loading import SKIPPED_TABLE, plan_periods, select_exports
@@ -106,8 +107,9 @@ def merge_runs(
     verdicts = archive.judge(scope)
     firsts = first_per_group(good(verdicts).where(F.col("listed_files") > 0), group, REQUEST_ORDER)
     differs = (F.col("status") == GOOD) & (F.col("header_digest") != F.col("first_digest"))
+    first_digests = firsts.select(*group, F.col("header_digest").alias("first_digest"))
     checked = materialize(
-        verdicts.join(firsts.select(*group, F.col("header_digest").alias("first_digest")), group, "left")
+        skew_join(verdicts, first_digests, group, "left", spread_by="request_id")
         .withColumn("status", F.when(differs, "other_columns").otherwise(F.col("status")))
         .drop("first_digest")
     )

@@ -13,6 +13,7 @@ from reportsync.operators.changes import union_all
 from reportsync.operators.layout import shuffle_width
 from reportsync.scratch import materialize
 from reportsync.session import concurrently
+from reportsync.sources.report_files import digest_of
 
 ROWS_PER_FILE = 1_000_000
 
@@ -65,16 +66,25 @@ class CsvFolder:
         )
         writes = (partial(self._write_layout, lines, *layout, quote_all) for layout in _layouts(files))
         concurrently(rows.sparkSession, writes)
-        return files.drop("header")
+        return files.withColumn("header_digest", digest_of("header")).drop("header")
 
     def read(self, index: DataFrame) -> DataFrame:
-        """The data rows of the indexed files, as ``position`` and ``cells`` of their extract."""
-        nothing = index.limit(0).selectExpr(
-            "category", "width", "owner", "file", "0 AS place", "cast(NULL AS array<string>) AS cells"
-        )
+        """The data rows of the indexed files, as ``position`` and ``cells`` of their extract.
+
+        Each category is read with its own all-text schema. A file with another header fails the read.
+        """
+        key = ["category", "width", "owner", "file"]
+        nothing = index.limit(0).selectExpr(*key, "0 AS place", "cast(NULL AS array<string>) AS cells")
         lines = union_all([nothing, *(self._read_layout(index, *layout) for layout in _layouts(index))])
-        return lines.join(index, ["category", "width", "owner", "file"]).select(
-            *EXTRACT_KEY, (F.col("rows_before") + F.col("place")).alias("position"), "cells"
+        is_data = (
+            F.when(F.col("place") > 0, True)
+            .when(digest_of("cells") == F.col("header_digest"), False)
+            .otherwise(F.raise_error(F.concat_ws(" ", F.lit("unexpected header in"), *key)))
+        )
+        return (
+            lines.join(index, key)
+            .where(is_data)
+            .select(*EXTRACT_KEY, (F.col("rows_before") + F.col("place")).alias("position"), "cells")
         )
 
     def _write_layout(self, lines: DataFrame, category: str, width: int, quote_all: bool) -> None:
@@ -91,12 +101,12 @@ class CsvFolder:
     def _read_layout(self, index: DataFrame, category: str, width: int) -> DataFrame:
         columns = _columns(width)
         schema = ", ".join([*(f"{name} string" for name in columns), "owner bigint", "file string"])
-        reader = index.sparkSession.read.schema(schema).options(**_DIALECT, header=True, multiLine=True)
+        reader = index.sparkSession.read.schema(schema).options(**_DIALECT, multiLine=True)
         # A multi-line file is never split, so the order of reading is the order in the file.
         lines = reader.csv(self._path(category, width)).select(
             "owner", "file", F.monotonically_increasing_id().alias("read_order"), cell_array(columns).alias("cells")
         )
-        place = F.row_number().over(Window.partitionBy("owner", "file").orderBy("read_order"))
+        place = F.row_number().over(Window.partitionBy("owner", "file").orderBy("read_order")) - 1
         return lines.select(
             F.lit(category).alias("category"),
             F.lit(width).alias("width"),

@@ -14,12 +14,19 @@ from reportsync.functions.cells import or_zero, with_cell
 from reportsync.functions.envelopes import manifest_entries
 from reportsync.functions.literals import lookup
 from reportsync.functions.times import DAY_ACCURACY, business_day, format_time, moment, parse_time
-from reportsync.operators.layout import ready_to_parse
+from reportsync.operators.layout import picked_files, ready_to_parse
 from reportsync.operators.ordering import last_per_group, with_position
 from reportsync.operators.requests import with_period
 from reportsync.periods import DAY
 from reportsync.scratch import materialize
-from reportsync.sources.report_files import FILE_KEY, file_rows, header_digest, inspect_files, split_files
+from reportsync.sources.report_files import (
+    FILE_KEY,
+    distinct_files,
+    file_rows,
+    header_digest,
+    inspect_files,
+    split_files,
+)
 from reportsync.specs import ReportSpec
 
 GOOD = "good"
@@ -123,12 +130,12 @@ class ExportArchive:
         """
         if self.verdicts is not None:
             return self.verdicts if scope is None else self.verdicts.where(scope)
-        requests = with_period(self.requests)
-        wanted_ids = None
-        if scope is not None:
-            requests = requests.where(scope)
-            wanted_ids = requests.select("request_id")
-        files = inspect_files(ready_to_parse(self.files.select(*FILE_KEY, "file_bytes"), wanted_ids))
+        if scope is None:
+            requests = with_period(self.requests)
+            files = inspect_files(ready_to_parse(self.files.select(*FILE_KEY, "file_bytes")))
+        else:
+            requests = with_period(picked_files(self.requests, lambda log: with_period(log).where(scope))).where(scope)
+            files = inspect_files(ready_to_parse(self._files_near(requests), requests.select("request_id")))
         asked = requests.select(*_REQUEST_COLUMNS, F.array_size(manifest_entries("response")).alias("listed_files"))
         return materialize(self._verdicts(self._file_faults(asked, files)))
 
@@ -142,7 +149,7 @@ class ExportArchive:
             "file_no", F.explode(listed_file_numbers(F.col("listed_files")))
         )
         listed = listed.drop("listed_files", "row_count", "header_digest", "run_kind")
-        return self.clean(file_rows(self.files.select(*FILE_KEY, "file_bytes").join(listed, FILE_KEY)))
+        return self.clean(file_rows(self._files_near(exports), listed))
 
     def ordered_rows(self, exports: DataFrame, within: Sequence[str] = EACH_EXPORT) -> DataFrame:
         """:meth:`rows` with a ``position`` that runs through the exports that agree in ``within``.
@@ -155,9 +162,8 @@ class ExportArchive:
 
     def headers(self, exports: DataFrame) -> DataFrame:
         """Add the ``header`` of each good export with files. Only unconfigured ones are read again."""
-        unconfigured = exports.where(self.expected_digest().isNull()).select("request_id")
-        first_files = self.files.where(F.col("file_no") == 0).join(unconfigured, "request_id", "left_semi")
-        found = split_files(first_files).select("request_id", "header").distinct()
+        unconfigured = exports.where(self.expected_digest().isNull()).select("request_id", F.lit(0).alias("file_no"))
+        found = split_files(distinct_files(self._files_near(unconfigured), unconfigured)).select("request_id", "header")
         configured = self.setting(lambda spec: spec.header_names, "array<string>")
         return (
             exports.where(F.col("listed_files") > 0)
@@ -190,6 +196,11 @@ class ExportArchive:
             }
         ).drop("found_cells", "period_end")
 
+    def _files_near(self, requests: DataFrame) -> DataFrame:
+        """The files of some requests, and whichever others are stored together with them."""
+        nearby = picked_files(self.files, lambda files: files.join(requests, "request_id", "left_semi"))
+        return nearby.select(*FILE_KEY, "file_bytes")
+
     def _file_faults(self, asked: DataFrame, files: DataFrame) -> DataFrame:
         """Per request, the first listed file that is missing, undecodable or of another header.
 

@@ -77,7 +77,8 @@ class Journal:
 
     def status(self, state: str, cinemas: DataFrame | None = None, deleted_rows: int | None = None) -> None:
         """Record the run's state, once for the whole job or once for each of ``cinemas``."""
-        log.info("%s at %s: %s", self.run.job, self.run.at, state)
+        detail = "" if deleted_rows is None else f", {deleted_rows} records deleted"
+        log.info("%s at %s: %s%s", self.run.job, self.run.at, state, detail)
         if cinemas is None:
             cinemas = small_frame(self.warehouse.spark, [[None]], "cinema_id bigint")
         record = cinemas.select(

@@ -66,7 +66,7 @@ def land_files(files: DataFrame, folder: str) -> None:
             yield batch.select(["path", "length"])
 
     shard = F.pmod(F.hash(*FILE_KEY), F.lit(shuffle_width(files)))
-    named = distinct_files(files.select(*FILE_KEY, "file_bytes")).select(
+    named = distinct_files(files).select(
         F.format_string("files/%05d/request_%d_part_%d.csv", shard, *FILE_KEY).alias("path"),
         F.length("file_bytes").cast("bigint").alias("length"),
         "file_bytes",

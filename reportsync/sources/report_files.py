@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from reportsync.functions.csv_text import csv_cells, csv_names, csv_records, fitted, report_lines
 from reportsync.functions.literals import lookup
+from reportsync.jvm import will_broadcast
 from reportsync.operators.joins import skew_join
-from reportsync.operators.layout import ready_to_parse, shuffle_width
+from reportsync.operators.layout import ready_to_parse
 from reportsync.operators.ordering import with_total_before
 from reportsync.scratch import materialize
 from reportsync.session import temporary_settings
@@ -31,9 +32,17 @@ _LENIENT_DECODING = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.
 _BAD_BYTE_MARK = "\N{REPLACEMENT CHARACTER}"
 
 
-def distinct_files(files: DataFrame) -> DataFrame:
-    """Each file once, however often it landed."""
-    return files.repartition(shuffle_width(files), *FILE_KEY).dropDuplicates(FILE_KEY)
+def distinct_files(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Each file once, however often it landed; or only those that ``wanted`` has a row for, with its columns.
+
+    The bytes are shuffled once, by file, and copies are thinned out before that.
+    """
+    files = files.select(*FILE_KEY, "file_bytes")
+    if wanted is None:
+        return files.dropDuplicates(FILE_KEY)
+    if will_broadcast(wanted):
+        return files.join(F.broadcast(wanted), FILE_KEY).dropDuplicates(FILE_KEY)
+    return files.dropDuplicates(FILE_KEY).join(wanted.hint("merge"), FILE_KEY)
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -64,10 +73,15 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 def header_digest(names: Sequence[str]) -> str:
-    """The digest that :func:`inspect_files` gives a file with this header."""
+    """A short stand-in for a header, by which files and specs are compared."""
     return hashlib.sha256("\n".join(names).encode()).hexdigest()
 
 
+def digest_of(header: Column | str) -> Column:
+    """:func:`header_digest` for a column of headers."""
+    return F.sha2(F.array_join(header, "\n", ""), 256)
+
+
 def inspect_files(files: DataFrame) -> DataFrame:
     """One short row per distinct file: ``decoded``, ``header_digest`` and ``row_count``.
 
@@ -78,7 +92,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         .select(
             *FILE_KEY,
             F.col("data_lines").isNotNull().alias("decoded"),
-            F.sha2(F.array_join("header", "\n"), 256).alias("header_digest"),
+            digest_of("header").alias("header_digest"),
             F.array_size(csv_records("data_lines")).alias("row_count"),
         )
         .distinct()
@@ -92,7 +106,7 @@ def numbered_lines(files: DataFrame) -> DataFrame:
     offsets = with_total_before(materialize(sizes.distinct()), ["request_id"], ["file_no"], F.col("size"), "offset")
     line_no = F.col("place").cast("bigint") + 1
     return (
-        split_files(distinct_files(files).join(offsets, FILE_KEY))
+        split_files(distinct_files(files, offsets))
         .select(*FILE_KEY, "offset", F.posexplode(F.coalesce("data_lines", F.array())).alias("place", "line"))
         .select(*FILE_KEY, line_no.alias("line_no"), (F.col("offset") + line_no).alias("merged_line_no"), "line")
     )
@@ -116,9 +130,9 @@ def explode_rows(split: DataFrame) -> DataFrame:
     )
 
 
-def file_rows(files: DataFrame) -> DataFrame:
-    """The all-text rows of each distinct, decodable file, with the file's ``header``."""
-    return explode_rows(split_files(distinct_files(files)))
+def file_rows(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The all-text rows of :func:`distinct_files`, with their file's ``header``. A bad file gives none."""
+    return explode_rows(split_files(distinct_files(files, wanted)))
 
 
 def header_differences(files: DataFrame, requests: DataFrame, specs: Mapping[str, ReportSpec]) -> DataFrame:
@@ -129,14 +143,12 @@ def header_differences(files: DataFrame, requests: DataFrame, specs: Mapping[str
     known = {header_digest(spec.header_names): spec.header_names for spec in specs.values() if spec.header_names}
     headers = (
         split_files(scan)
-        .withColumn("digest", F.sha2(F.array_join("header", "\n"), 256))
+        .withColumn("digest", digest_of("header"))
         .select(*FILE_KEY, "digest", F.when(~F.col("digest").isin(*known), F.col("header")).alias("header"))
         .distinct()
     )
     compared = (
-        materialize(headers)
-        .where(F.col("digest").isNotNull())
-        .join(requests, "request_id")
+        skew_join(materialize(headers).dropna(subset="digest"), requests, ["request_id"], spread_by="file_no")
         .withColumns(
             {
                 "header": F.coalesce("header", lookup(known, "digest", "array<string>")),
@@ -160,7 +172,7 @@ def conformed_rows(files: DataFrame, requests: DataFrame, specs: Mapping[str, Re
     # Categories are found for the keys alone, so that the bytes are shuffled once and by file.
     configured = _with_configured_header(requests, specs)
     categories = skew_join(files.select(*FILE_KEY).distinct(), configured, ["request_id"], spread_by="file_no")
-    known = distinct_files(files.select(*FILE_KEY, "file_bytes")).join(categories, FILE_KEY)
+    known = distinct_files(files, materialize(categories))
     expected = _configured_header(specs)
     drifted = F.col("header") != expected
     # Most files are in the configured order already, and their cells need not be moved one by one.

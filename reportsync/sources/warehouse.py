@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from reportsync import jvm
 from reportsync.errors import SchemaMismatch
 from reportsync.functions.cells import quoted
+from reportsync.functions.literals import one_of, sql_string
 from reportsync.operators.changes import require_columns
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -40,7 +41,7 @@ class Warehouse:
         self.spark = spark
         self.folder = jvm.qualified(spark, folder)
         self.database = database or f"reportsync_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_literal(self.path('_new'))}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {sql_string(self.path('_new'))}")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -70,13 +71,14 @@ class Warehouse:
                 raise SchemaMismatch(f"{name} has the columns {stored.names}, not {schema.names}")
             if self.spark.catalog.tableExists(table):
                 return stored
-        settings = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in options.items())
+        settings = ", ".join(f"{sql_string(key)} {sql_string(value)}" for key, value in options.items())
         # A location given at creation would make the table external, and dropped days would stay on disk.
         self.spark.sql(
             f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
             f"OPTIONS ({settings}) PARTITIONED BY ({quoted(partition)})"
         )
-        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(self.path(name))}")
+        jvm.make_folder(self.spark, self.path(name))
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(self.path(name))}")
         if stored is not None:
             self.spark.catalog.recoverPartitions(table)
         return StructType(sorted(schema, key=lambda field: field.name == partition))
@@ -155,9 +157,11 @@ class Table:
             content = content.unionByName(rows.withColumn(self.partition, checked))
         self.drop({_text(value) for value in partitions} - self.overwrite_present(content))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows in place of those with the same key. A key must stay in its partition."""
-        self.replace(self.partitions_of(rows), rows.select(*key), rows)
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> set[str | None]:
+        """Insert rows in place of those with the same key and partition; returns the partitions touched."""
+        partitions = self.partitions_of(rows)
+        self.replace(partitions, rows.select(*key), rows)
+        return partitions
 
     def delete(self, keys: DataFrame) -> int:
         """Delete the rows that match ``keys`` and return their number. Only partitions with one are rewritten."""
@@ -176,16 +180,13 @@ class Table:
         return stored.join(keys, keys.columns, how)
 
     def _spec(self, value: object) -> str:
-        return f"PARTITION ({quoted(self.partition)} = {_literal(value)})"
+        return f"PARTITION ({quoted(self.partition)} = {sql_string(value)})"
 
     def _partition_text(self) -> Column:
         return F.col(self.partition).cast("string")
 
     def _among(self, partitions: Collection) -> Column:
-        kind = self.schema[self.partition].dataType.simpleString()
-        values = ", ".join(f"cast({_literal(value)} AS {kind})" for value in partitions) or "NULL"
-        among = F.expr(f"{quoted(self.partition)} IN ({values})")
-        return among | F.col(self.partition).isNull() if None in partitions else among
+        return one_of(quoted(self.partition), partitions, self.schema[self.partition].dataType.simpleString())
 
     def _write_over(self, rows: DataFrame) -> set[str | None]:
         written = Observation()
@@ -207,8 +208,3 @@ class Table:
 
 def _text(value: object) -> str | None:
     return None if value is None else str(value)
-
-
-def _literal(value: object) -> str:
-    """A value as a SQL string."""
-    return "NULL" if value is None else "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
