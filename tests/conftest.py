@@ -17,7 +17,7 @@ SPREAD_OUT = {
 def pytest_addoption(parser):
     parser.addoption(
         "--datasets",
-        default="sf0.01,awkward",
+        default="sf0.01,awkward,empty",
         help="inputs of the end-to-end tests: folders in TEST_DATA_DIR, 'empty', or 'awkward' followed by any seed",
     )
 
