@@ -67,7 +67,7 @@ def retry_list(archive: ExportArchive, now: datetime) -> DataFrame:
 
     ``last_good_at`` is when the export that stands in meanwhile was requested; null if there is none.
     """
-    verdicts = archive.judge(of_reports(archive.specs.values()) & F.col("period").isNotNull() & made_by(now))
+    verdicts = archive.assess(of_reports(archive.specs.values()) & F.col("period").isNotNull() & made_by(now))
     return (
         verdicts.groupBy(*_REPORT, "span", "period")
         .agg(
@@ -135,13 +135,14 @@ def coverage_gaps(tables: Sequence[tuple[ReportSpec, DataFrame]]) -> DataFrame:
 
 
 def reconcile_with_months(
-    archive: ExportArchive, tables: Sequence[tuple[ReportSpec, DataFrame, str]], now: datetime
+    archive: ExportArchive, tables: Sequence[tuple[ReportSpec, DataFrame]], now: datetime
 ) -> DataFrame:
-    """Compare tables (spec, records, amount cell) with their current month exports, day by day."""
+    """Compare the rows and amounts of some tables with their current month exports, day by day."""
     key = [*_REPORT, "business_date"]
-    scope = of_reports(spec for spec, _, _ in tables) & (F.col("span") == MONTH)
+    scope = of_reports(spec for spec, _ in tables) & (F.col("span") == MONTH)
     exports = materialize(archive.current(scope, now))
-    amount_place = lookup({spec.category: spec.cells.index(amount) for spec, _, amount in tables}, "category", "int")
+    places = {spec.category: spec.cells.index(spec.amount_cell) for spec, _ in tables}
+    amount_place = lookup(places, "category", "int")
     own_day = business_day("event_time", archive.setting(lambda spec: spec.day_start_hour, "int"))
     exported = (
         archive.rows(exports)
@@ -154,9 +155,9 @@ def reconcile_with_months(
                 "cinema_id",
                 F.lit(spec.category).alias("category"),
                 spec.day().alias("business_date"),
-                number(amount).alias("amount"),
+                number(spec.amount_cell).alias("amount"),
             )
-            for spec, records, amount in tables
+            for spec, records in tables
         )
         .groupBy(*key)
         .agg(F.count("*").alias("table_rows"), total("amount").alias("table_amount"))
@@ -171,7 +172,7 @@ def reconcile_with_months(
 def missed_late_sales(archive: ExportArchive) -> DataFrame:
     """The sales in a closed ticket day's export that came after the day's last hourly refresh."""
     day = ["cinema_id", "period_start"]
-    exports = good(archive.judge(days_of(TICKETS)))
+    exports = good(archive.assess(days_of(TICKETS)))
     closed = F.col("requested_at") >= plus_minutes("period_end", TICKETS.day_start_hour * 60)
     last_refreshes = (
         exports.where(~closed & (F.col("run_kind") == "hourly"))

@@ -64,9 +64,9 @@ def settle_cards(recharges: DataFrame, spends: DataFrame) -> DataFrame:
             F.col("card_cinema_code").alias("issuer_code"),
             F.col("cinema_code").alias("serving_code"),
             F.lit(spec is SPENDING).alias("is_spend"),
-            number(amount).alias("amount"),
+            number(spec.amount_cell).alias("amount"),
         )
-        for spec, records, amount in ((SPENDING, spends, "spent_amount"), (RECHARGES, recharges, "recharge_amount"))
+        for spec, records in ((SPENDING, spends), (RECHARGES, recharges))
     )
     is_spend, amount = F.col("is_spend"), F.col("amount")
     return (

@@ -95,7 +95,7 @@ def presale_progress(archive: ExportArchive) -> DataFrame:
     """Seats and advance sales per film and show date, as each day's last schedule snapshot had them."""
     amounts = ["seats", "attendance", "box_office"]
     ahead = (
-        good(archive.judge(days_of(SCREENINGS) & (F.col("requested_at").cast("date") <= F.col("period_start"))))
+        good(archive.assess(days_of(SCREENINGS) & (F.col("requested_at").cast("date") <= F.col("period_start"))))
         .withColumn("snapshot_date", F.col("requested_at").cast("date"))
     )
     exports = materialize(newest(ahead, [*_DAY, "snapshot_date"]))
@@ -114,7 +114,7 @@ def presale_progress(archive: ExportArchive) -> DataFrame:
 
 def _linked_snapshots(archive: ExportArchive, report: ReportSpec) -> DataFrame:
     """A category's good day exports, each with the ``previous`` and the ``next`` of its cinema and day."""
-    exports = good(archive.judge(days_of(report)))
+    exports = good(archive.assess(days_of(report)))
     linked = materialize(with_previous(exports, _DAY, REQUEST_ORDER, F.struct("request_id", "row_count"), "previous"))
     successors = linked.where(F.col("previous").isNotNull()).select(
         "previous.request_id", F.struct(*REQUEST_ORDER).alias("next")

@@ -51,16 +51,16 @@ def takings_after_refresh(
     )
 
 
-def revenue_rollup(sources: Sequence[tuple[ReportSpec, DataFrame, str]], cinemas: DataFrame) -> DataFrame:
-    """Monthly rows and amount of each source (spec, records, amount cell) by cinema, region and chain."""
+def revenue_rollup(sources: Sequence[tuple[ReportSpec, DataFrame]], cinemas: DataFrame) -> DataFrame:
+    """Monthly rows and amount of each source, by cinema, region and chain."""
     monthly = union_all(
         timed(records, spec).select(
             F.lit(spec.base_label).alias("source"),
             month_start("business_date").alias("month_start"),
             "cinema_id",
-            number(amount).alias("amount"),
+            number(spec.amount_cell).alias("amount"),
         )
-        for spec, records, amount in sources
+        for spec, records in sources
     )
     levels = ["source", "month_start", "region_name", "cinema_id"]
     grain = F.when(F.grouping("region_name") == 1, "chain").when(F.grouping("cinema_id") == 1, "region")

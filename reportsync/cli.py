@@ -12,17 +12,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reportsync.analytics import health, ledgers, shows, snapshots, takings
 from reportsync.errors import InvalidConfiguration, InvalidRequest, SchemaMismatch
+from reportsync.jvm import qualified
 from reportsync.operators.routing import EVENT_BASIS, RUN_BASIS
-from reportsync.periods import Period
-from reportsync.plans import append, cycle, download, publish, refresh, repair, timetable
+from reportsync.periods import Period, yesterday
+from reportsync.plans import append, cycle, delivery, download, publish, refresh, repair, timetable
 from reportsync.scratch import scratch_scope
 from reportsync.session import build_session
 from reportsync.sources.csv_files import CsvFolder
 from reportsync.sources.inputs import HOSTED, Inputs
+from reportsync.sources.journal import Journal, Run
 from reportsync.sources.records import RecordTable, import_hosted, table_sizes
 from reportsync.sources.warehouse import Warehouse
-from reportsync.specs import TICKETS, ReportSpec, Routing
+from reportsync.specs import GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS, ReportSpec, Routing
 from reportsync.streaming import ingest, monitors
 from reportsync.streaming.running import run_available, table_stream
 
@@ -42,6 +45,12 @@ class Call:
     def spec(self, category: str) -> ReportSpec:
         return self.inputs.archive.spec(category)
 
+    def records(self, report: ReportSpec) -> DataFrame:
+        return RecordTable(self.warehouse, report).read()
+
+    def tables(self, *reports: ReportSpec) -> list[tuple[ReportSpec, DataFrame]]:
+        return [(report, self.records(report)) for report in reports]
+
 
 _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], dict[str, dict]]] = {}
 
@@ -49,6 +58,11 @@ _CATEGORY = {"help": "a report category, such as C02"}
 _LABEL = {"help": "the name of the hosted table"}
 
 
+def period(text: str) -> Period:
+    """A command-line period; ``argparse`` names this function when it refuses one."""
+    return Period.parse(text)
+
+
 def _command(name: str, arguments: dict[str, dict] | None = None) -> Callable:
     """Register a function as a command. It gets a :class:`Call` and its arguments by keyword."""
 
@@ -62,7 +76,7 @@ def _command(name: str, arguments: dict[str, dict] | None = None) -> Callable:
 @_command("import")
 def _import(call: Call) -> None:
     """Start an empty warehouse from the dumped hosted tables."""
-    import_hosted(call.warehouse, [(spec, call.inputs.records(spec)) for spec in HOSTED.values()])
+    import_hosted(call.warehouse, call.inputs.tables(*HOSTED.values()))
 
 
 @_command("backfill")
@@ -129,7 +143,7 @@ def _catch_up(call: Call, days: int) -> DataFrame:
     return missing.groupBy("category", "status").count().orderBy("category", "status")
 
 
-@_command("upload", {"category": _CATEGORY, "label": _LABEL, "periods": {"nargs": "+", "type": Period.parse}})
+@_command("upload", {"category": _CATEGORY, "label": _LABEL, "periods": {"nargs": "+", "type": period}})
 def _upload(call: Call, category: str, label: str, periods: list[Period]) -> None:
     """Append days (Y-M-D) and months (Y-M) to a named table, all or nothing."""
     append.upload_periods(call.warehouse, call.inputs.archive, call.cinemas, category, periods, label, call.now)
@@ -164,7 +178,7 @@ def _download(call: Call, folder: str) -> None:
 
 @_command("validate")
 def _validate(call: Call) -> DataFrame:
-    """Judge every export and quarantine the bad ones."""
+    """Assess every export and quarantine the bad ones."""
     verdicts = download.quarantine_exports(call.warehouse, call.inputs.archive, call.now)
     return verdicts.groupBy("status").count().orderBy("status")
 
@@ -213,6 +227,49 @@ def _publish(call: Call) -> None:
     publish.publish_typed(call.warehouse, table.read(), table.spec, publish.TICKET_NUMBERS)
 
 
+@_command("compact", {"category": _CATEGORY, "periods": {"nargs": "+", "type": period}})
+def _compact(call: Call, category: str, periods: list[Period]) -> None:
+    """Merge the small files of some days or months."""
+    RecordTable(call.warehouse, call.spec(category)).compact([day for chosen in periods for day in chosen.dates])
+
+
+@_command("deliver", {"category": _CATEGORY, "folder": {"help": "the drop folder of the service's gateway"}})
+def _deliver(call: Call, category: str, folder: str) -> DataFrame:
+    """Send the requested deletes and all other records as batches. The same --now resumes."""
+    journal = Journal(call.warehouse, Run("deliver", call.now, category))
+    spec = call.spec(category)
+    outbox = delivery.queue_table(journal, spec, call.records(spec), call.inputs.table("delete_requests"))
+    transport = delivery.folder_transport(qualified(call.warehouse.spark, folder))
+    return delivery.deliver(journal, outbox, transport).groupBy("action", "status").count()
+
+
+REPORTS: dict[str, Callable[[Call], DataFrame]] = {
+    "freshness": lambda call: health.table_freshness(call.cinemas, call.inputs.archive.requests, call.now),
+    "retries": lambda call: health.retry_list(call.inputs.archive, call.now),
+    "gaps": lambda call: health.coverage_gaps(call.tables(TICKETS, GOODS, SCREENINGS)),
+    "month-end": lambda call: health.reconcile_with_months(
+        call.inputs.archive, call.tables(GOODS, RECHARGES, SPENDING), call.now
+    ),
+    "late-sales": lambda call: health.missed_late_sales(call.inputs.archive),
+    "revenue": lambda call: takings.revenue_rollup(call.tables(TICKETS, GOODS, RECHARGES), call.cinemas),
+    "films": lambda call: takings.film_rankings(call.records(TICKETS)),
+    "refunds": lambda call: takings.match_refunds(call.records(TICKETS)),
+    "coupons": lambda call: takings.coupon_subsidies(call.inputs.archive, call.now),
+    "hall-conflicts": lambda call: shows.hall_conflicts(call.records(SCREENINGS)),
+    "occupancy": lambda call: shows.occupancy_by_slot(call.records(SCREENINGS), yesterday(call.now.date()).start),
+    "presales": lambda call: snapshots.presale_progress(call.inputs.archive),
+    "card-balances": lambda call: ledgers.check_card_balances(call.records(RECHARGES), call.records(SPENDING)),
+    "card-settlement": lambda call: ledgers.settle_cards(call.records(RECHARGES), call.records(SPENDING)),
+    "stock": lambda call: ledgers.roll_stock_forward(call.records(STOCK)),
+}
+
+
+@_command("report", {"name": {"choices": list(REPORTS)}, "folder": {"help": "a new folder for the result"}})
+def _report(call: Call, name: str, folder: str) -> None:
+    """Write a report on the stored tables as Parquet."""
+    REPORTS[name](call).write.parquet(folder)
+
+
 @_command("tables")
 def _tables(call: Call) -> DataFrame:
     """List the table names with their cinemas and records."""

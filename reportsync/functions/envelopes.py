@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,14 +26,19 @@ def strict_json(text: Column | str, schema: str) -> Column:
     """Parse a JSON document; null unless the whole text is JSON that fits the schema.
 
     ``from_json`` alone keeps what it read before a fault and ignores whatever follows the first
-    value. The text is therefore read as a field of an outer object whose last field must be reached.
+    value. The text is therefore read as the only element of a list, in an object whose end must be reached.
     """
     outer = F.from_json(
-        F.concat(F.lit('{"document":'), text, F.lit(',"finished":true}')),
-        f"document {schema}, finished boolean, malformed string",
+        F.concat(F.lit('{"values":['), text, F.lit('],"finished":true}')),
+        f"values array<{schema}>, finished boolean, malformed string",
         _STRICT_JSON,
     )
-    return _using(outer, lambda read: F.when(read["finished"] & read["malformed"].isNull(), read["document"]))
+
+    def only_value(read: Column) -> Column:
+        is_whole = read["finished"] & read["malformed"].isNull() & (F.array_size(read["values"]) == 1)
+        return F.when(is_whole, F.get(read["values"], 0))
+
+    return _using(outer, only_value)
 
 
 def manifest_entries(response: Column | str) -> Column:
@@ -53,6 +60,6 @@ def page_data(body: Column | str) -> Column:
     return strict_json(body, PAGE_SCHEMA)["data"]
 
 
-def _using(value: Column, expression) -> Column:
+def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
     """``expression(value)`` with the value bound once, however often the expression mentions it."""
     return F.transform(F.array(value), expression)[0]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.functions.crypto import decrypt_text, hmac_pads, hmac_sha1, seeded_key
@@ -44,6 +44,11 @@ def with_period(requests: DataFrame) -> DataFrame:
     )
 
 
+def period_dates() -> Column:
+    """The dates of a request's period, as an array."""
+    return F.sequence("period_start", F.date_sub("period_end", 1))
+
+
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The requests without an error, with their period."""
     return with_period(requests).where(F.col("period_start").isNotNull()).drop("error")

@@ -12,11 +12,13 @@ from reportsync.errors import InvalidRequest
 from reportsync.functions.literals import small_frame
 from reportsync.functions.times import business_day, moment
 from reportsync.operators.joins import skew_join
+from reportsync.operators.requests import period_dates
 from reportsync.periods import DAY, Period
 from reportsync.specs import ReportSpec
 
 # One hosted table is one label of one cinema.
 HOSTED_TABLE = ["cinema_id", "table_label"]
+RECORD_KEY = [*HOSTED_TABLE, "record_id"]
 
 
 def with_time(records: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -87,7 +89,7 @@ def answering(records: DataFrame, spec: ReportSpec, requests: DataFrame) -> Data
     Periods are spread into their dates, which turns the range condition into an equi-join whose key
     also divides a large cinema by day.
     """
-    dates = F.explode(F.sequence("period_start", F.date_sub("period_end", 1)))
+    dates = F.explode(period_dates())
     asked = requests.where(F.col("category") == spec.category).select(
         "request_id", "cinema_id", "category", "period", dates.alias("business_date")
     )

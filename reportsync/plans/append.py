@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
@@ -21,12 +21,13 @@ from reportsync.plans.loading import (
     SKIPPED_TABLE,
     PlannedRequest,
     Selection,
+    covered_periods,
     for_each_cinema,
     known_cinemas,
     load_exports,
-    load_exports_once,
     plan_periods,
     require_text,
+    same_period,
     select_exports,
     select_wanted,
 )
@@ -65,7 +66,7 @@ def yesterday_plan(archive: ExportArchive, today: date) -> list[PlannedRequest]:
 def append_yesterday(warehouse: Warehouse, archive: ExportArchive, now: datetime) -> None:
     """Append yesterday's goods, card, coupon and stock reports. A rerun adds nothing twice."""
     selection = select_exports(archive, yesterday_plan(archive, now.date()), known_cinemas(warehouse, archive), now)
-    _load_selection(Journal(warehouse, Run("append", now)), archive, selection)
+    _load_once(Journal(warehouse, Run("append", now)), archive, selection)
 
 
 def backfill_plan(specs: Mapping[str, ReportSpec], today: date) -> dict[str, list[PlannedRequest]]:
@@ -93,7 +94,7 @@ def backfill(warehouse: Warehouse, archive: ExportArchive, now: datetime) -> Non
     """Fill the tables up to yesterday. After a stop, a rerun loads only what is still missing."""
     plan = [request for requests in backfill_plan(archive.specs, now.date()).values() for request in requests]
     selection = select_exports(archive, plan, known_cinemas(warehouse, archive), now)
-    _load_selection(Journal(warehouse, Run("backfill", now)), archive, selection, numbered=True)
+    _load_once(Journal(warehouse, Run("backfill", now)), archive, selection, covered_periods, EACH_EXPORT)
 
 
 def load_year_to_date(
@@ -112,7 +113,7 @@ def load_year_to_date(
     require_text(base_label, "base label")
     spec = replace(archive.spec(category), base_label=base_label, routing=routing)
     selection = select_exports(archive, plan_periods(spec, year_to_date(now.date())), cinemas, now)
-    _load_selection(Journal(warehouse, Run.unique("year", now)), archive, selection)
+    _load_once(Journal(warehouse, Run.unique("year", now)), archive, selection, covered_periods)
     key = [*HOSTED_TABLE, "period", "request_id"]
     loaded = (
         RecordTable(warehouse, spec)
@@ -152,7 +153,7 @@ def catch_up(
     ).distinct()
     missing = for_each_cinema(plan, cinemas).join(covered, covered.columns, "left_anti")
     selection = select_wanted(archive, plan, missing, now)
-    _load_selection(Journal(warehouse, Run("catch_up", now)), archive, selection)
+    _load_once(Journal(warehouse, Run("catch_up", now)), archive, selection)
     rows = F.col("row_count")
     return selection.planned.select(
         "cinema_id",
@@ -208,7 +209,7 @@ def load_requests(
     if requests.isEmpty():
         raise InvalidRequest("the request list is empty")
     journal = Journal(warehouse, Run.unique("load", now))
-    verdicts = replace(archive, requests=requests, verdicts=None).judge(F.lit(True))
+    verdicts = replace(archive, requests=requests, verdicts=None).assess(F.lit(True))
     faults = verdicts.where(F.col("status") != GOOD).select(
         "run_id", "cinema_id", "request_id", F.col("status").alias("reason"), "bad_file_no"
     )
@@ -237,7 +238,7 @@ def append_exports(
     verdicts, before = concurrently(
         warehouse.spark,
         [
-            lambda: archive.judge(of_reports(specs) & scope),
+            lambda: archive.assess(of_reports(specs) & scope),
             lambda: materialize(table_sizes(warehouse, specs).withColumnRenamed("records", "rows_before")),
         ],
     )
@@ -267,18 +268,26 @@ def append_exports(
 def load_unconfigured(warehouse: Warehouse, archive: ExportArchive, now: datetime) -> list[ReportSpec]:
     """Load the current exports of every category whose spec lists no columns; returns those specs."""
     specs = [spec for spec in archive.specs.values() if not spec.header_names]
-    verdicts = archive.judge(of_reports(specs) & made_by(now))
+    verdicts = archive.assess(of_reports(specs) & made_by(now))
     exports = newest(good(verdicts)).withColumn("table_label", archive.label(F.col("period_start")))
     selection = Selection(materialize(exports), rejected(verdicts))
-    _load_selection(Journal(warehouse, Run("unconfigured", now)), archive, selection, numbered=True)
+    _load_once(Journal(warehouse, Run("unconfigured", now)), archive, selection, numbered_within=EACH_EXPORT)
     return specs
 
 
-def _load_selection(journal: Journal, archive: ExportArchive, selection: Selection, numbered: bool = False) -> None:
+def _load_once(
+    journal: Journal,
+    archive: ExportArchive,
+    selection: Selection,
+    replacing: Callable[[DataFrame], DataFrame] = same_period,
+    numbered_within: Sequence[str] = (),
+) -> None:
+    """Load the chosen exports that their tables do not hold yet, and log the skipped ones."""
+    options = {"replacing": replacing, "numbered_within": numbered_within, "skip_loaded": True}
     concurrently(
         journal.warehouse.spark,
         [
-            partial(load_exports_once, journal.warehouse, archive, selection.exports, journal.run, numbered),
+            partial(load_exports, journal.warehouse, archive, selection.exports, journal.run, **options),
             partial(journal.write, SKIPPED_TABLE, selection.skipped),
         ],
     )

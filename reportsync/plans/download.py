@@ -29,8 +29,8 @@ CSV_INDEX_TABLE = "csv_files"
 
 
 def quarantine_exports(warehouse: Warehouse, archive: ExportArchive, now: datetime) -> DataFrame:
-    """Judge every request, log those that cannot be loaded with their reason, and return all verdicts."""
-    verdicts = archive.judge()
+    """Assess every request, log those that cannot be loaded with their reason, and return all verdicts."""
+    verdicts = archive.assess()
     Journal(warehouse, Run("validate", now)).write("quarantined_exports", rejected(verdicts))
     return verdicts
 
@@ -80,7 +80,7 @@ def export_periods(warehouse: Warehouse, archive: ExportArchive, target: CsvFold
     An export with files but no rows gives a header-only file, and an empty manifest gives none.
     """
     journal = Journal(warehouse, Run("export", now))
-    verdicts = archive.judge(made_by(now))
+    verdicts = archive.assess(made_by(now))
     named = {"owner": F.col("cinema_id"), "extract": F.col("period")}
     exports = materialize(newest(good(verdicts)).withColumns(named))
     rows = materialize(archive.ordered_rows(exports).select(*EXTRACT_KEY, "position", "cells"), ["category"])
@@ -104,7 +104,7 @@ def merge_runs(
     """
     journal = Journal(warehouse, Run("merge_runs", now))
     group = ["category", "run_id"]
-    verdicts = archive.judge(scope)
+    verdicts = archive.assess(scope)
     firsts = first_per_group(good(verdicts).where(F.col("listed_files") > 0), group, REQUEST_ORDER)
     differs = (F.col("status") == GOOD) & (F.col("header_digest") != F.col("first_digest"))
     first_digests = firsts.select(*group, F.col("header_digest").alias("first_digest"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -15,11 +15,12 @@ from reportsync.errors import InvalidRequest
 from reportsync.functions.cells import or_zero
 from reportsync.functions.literals import each_of
 from reportsync.operators.changes import union_all
+from reportsync.operators.requests import period_dates
 from reportsync.operators.selection import HOSTED_TABLE
 from reportsync.periods import Period
 from reportsync.scratch import materialize
 from reportsync.session import concurrently
-from reportsync.sources.exports import EACH_EXPORT, PERIOD_KEY, ExportArchive, good, made_by, newest, rejected
+from reportsync.sources.exports import PERIOD_KEY, ExportArchive, good, made_by, newest, rejected
 from reportsync.sources.journal import Run
 from reportsync.sources.records import Directory, RecordTable, has_table, record_table
 from reportsync.sources.warehouse import Warehouse
@@ -95,20 +96,36 @@ def select_wanted(
         periods[request.category].add(request.period.text)
     pairs = [f"{category} {period}" for category, texts in periods.items() for period in sorted(texts)]
     scope = F.col("category").isin(*periods) & F.concat_ws(" ", "category", "period").isin(pairs)
-    verdicts = archive.judge(scope & made_by(as_of))
+    verdicts = archive.assess(scope & made_by(as_of))
     planned = materialize(wanted.join(newest(good(verdicts)), PERIOD_KEY, "left"))
     missing = planned.where(F.col("request_id").isNull()).select(*PERIOD_KEY, F.lit("no_good_export").alias("reason"))
     faulty = rejected(verdicts).join(planned, PERIOD_KEY, "left_semi")
     return Selection(planned, faulty.unionByName(missing, allowMissingColumns=True))
 
 
+def same_period(exports: DataFrame) -> DataFrame:
+    """Replace what an earlier export of the same period brought to the same table."""
+    return exports.select(*_LOADED_PERIOD)
+
+
+def covered_periods(exports: DataFrame) -> DataFrame:
+    """As :func:`same_period`, and a month also replaces what was loaded for its single days."""
+    periods = F.array_union(F.array("period"), period_dates().cast("array<string>"))
+    return exports.select(*HOSTED_TABLE, F.explode(periods).alias("period"))
+
+
+def same_dates(exports: DataFrame) -> DataFrame:
+    """Replace all that the table holds on the period's dates, wherever it came from."""
+    return exports.select(*HOSTED_TABLE, F.explode(period_dates()).alias("business_date"))
+
+
 def load_exports(
     warehouse: Warehouse,
     archive: ExportArchive,
     exports: DataFrame,
     run: Run,
     *,
-    replacing: Sequence[str] = (),
+    replacing: Callable[[DataFrame], DataFrame] | None = None,
     numbered_within: Sequence[str] = (),
     skip_loaded: bool = False,
 ) -> None:
@@ -118,8 +135,8 @@ def load_exports(
     number of categories; ``exports`` is read several times.
 
     Args:
-        replacing: Stored records of the exports' dates that agree with an export in these columns are
-            deleted in the same write. Without any, this is a plain append.
+        replacing: Gives, for some exports, the keys of the stored records that are deleted in the same
+            write. Without it, this is a plain append.
         numbered_within: The columns within which the records get a ``position``, if any.
         skip_loaded: Leave out the exports whose rows their table holds already.
     """
@@ -138,8 +155,7 @@ def load_exports(
             return
         records = table.new_records(rows.where(of_category), run)
         if replacing:
-            keys = exports.where(of_category).withColumn("business_date", F.col("period_start"))
-            table.replace(days[category], keys.select(*replacing), records)
+            table.replace(days[category], replacing(exports.where(of_category)), records)
         else:
             table.append(records)
 
@@ -147,14 +163,6 @@ def load_exports(
     concurrently(warehouse.spark, [*writes, partial(Directory(warehouse).create, exports)])
 
 
-def load_exports_once(
-    warehouse: Warehouse, archive: ExportArchive, exports: DataFrame, run: Run, numbered: bool = False
-) -> None:
-    """Load each export unless its table holds it already, in place of any earlier load of its period."""
-    within = EACH_EXPORT if numbered else ()
-    load_exports(warehouse, archive, exports, run, replacing=_LOADED_PERIOD, numbered_within=within, skip_loaded=True)
-
-
 def days_by_category(exports: DataFrame) -> dict[str, set[str]]:
     """The dates that some exports cover. Only their distinct periods are collected."""
     days = defaultdict(set)

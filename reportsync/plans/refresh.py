@@ -1,6 +1,6 @@
 """Jobs that replace or evict days: the open ticket day, the show schedule and rolling windows.
 
-Every job judges its exports before it deletes anything, so a failed download leaves no hole.
+Every job assesses its exports before it deletes anything, so a failed download leaves no hole.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from reportsync.plans.loading import (
     load_exports,
     plan_periods,
     require_text,
+    same_dates,
     select_exports,
 )
 from reportsync.scratch import materialize
@@ -133,11 +134,6 @@ def schedule_plan(archive: ExportArchive, today: date, days_ahead: int = SCHEDUL
     return plan_periods(spec, [yesterday(today), *next_days(today, days_ahead)], spec.label(today))
 
 
-def replace_dates(warehouse: Warehouse, archive: ExportArchive, exports: DataFrame, run: Run) -> None:
-    """Put each day export in place of what its table holds for that date."""
-    load_exports(warehouse, archive, exports, run, replacing=[*HOSTED_TABLE, "business_date"])
-
-
 def refresh_schedule(
     warehouse: Warehouse, archive: ExportArchive, now: datetime, days_ahead: int = SCHEDULE_DAYS
 ) -> RecordTable:
@@ -151,7 +147,7 @@ def refresh_schedule(
     concurrently(
         warehouse.spark,
         [
-            partial(replace_dates, warehouse, archive, selection.exports, journal.run),
+            partial(load_exports, warehouse, archive, selection.exports, journal.run, replacing=same_dates),
             partial(journal.write, SKIPPED_TABLE, selection.skipped),
         ],
     )

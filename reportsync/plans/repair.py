@@ -13,7 +13,7 @@ from reportsync.functions.cells import cell_array, fingerprint, named_cells, row
 from reportsync.functions.literals import small_frame
 from reportsync.functions.times import business_day, format_time
 from reportsync.operators.changes import later_copies, surplus_rows, union_all
-from reportsync.operators.selection import HOSTED_TABLE
+from reportsync.operators.selection import HOSTED_TABLE, RECORD_KEY
 from reportsync.plans.loading import SKIPPED_TABLE, require_text
 from reportsync.scratch import materialize
 from reportsync.session import concurrently
@@ -24,8 +24,6 @@ from reportsync.sources.records import Directory, RecordTable, record_schema, ta
 from reportsync.sources.warehouse import Table, Warehouse
 from reportsync.specs import TICKETS, ReportSpec
 
-RECORD_KEY = [*HOSTED_TABLE, "record_id"]
-
 UNREADABLE_PAGES_TABLE = "unreadable_pages"
 
 
@@ -65,7 +63,7 @@ def merge_changed_rows(
     """
     journal = Journal(warehouse, Run.unique("merge", now))
     table = RecordTable(warehouse, archive.spec(category))
-    verdicts = archive.judge(days_of(table.spec) & made_by(now))
+    verdicts = archive.assess(days_of(table.spec) & made_by(now))
     exports = materialize(newest(good(verdicts)))
     sides = materialize(_comparable_rows(table, archive, exports))
     oldest_first = ["loaded_at", "record_id", "file_no", "row_no"]

@@ -9,19 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from reportsync.analytics import forecasts, health, ledgers, shows, sketches, snapshots, takings
 from reportsync.queries.scenario import NOW, RETENTION_CUTOFF, TODAY, fresh_warehouse
 from reportsync.sources.inputs import HOSTED, Inputs
-from reportsync.specs import GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS, ReportSpec
+from reportsync.specs import GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS
 
 # The last day whose actuals the hosted tables hold: they stand as of yesterday's daily job.
 LAST_CLOSED_DAY = TODAY - timedelta(days=2)
 
-# The cell that holds the money of each kind of record.
-AMOUNT_CELLS = {
-    TICKETS.category: "paid_amount",
-    GOODS.category: "paid_amount",
-    RECHARGES.category: "recharge_amount",
-    SPENDING.category: "spent_amount",
-}
-
 
 def takings_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's takings per business day after this hour's refresh and the retention."""
@@ -32,7 +24,7 @@ def takings_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ticket, goods and recharge revenue by cinema, region and chain."""
     inputs = Inputs(spark, data_dir)
-    return takings.revenue_rollup(_with_amounts(inputs, TICKETS, GOODS, RECHARGES), inputs.table("cinemas"))
+    return takings.revenue_rollup(inputs.tables(TICKETS, GOODS, RECHARGES), inputs.table("cinemas"))
 
 
 def film_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,27 +101,25 @@ def plan_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hosted_table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hosted table with its size, its span of days and its last load."""
-    inputs = Inputs(spark, data_dir)
-    return health.table_inventory([(spec, inputs.records(spec)) for spec in HOSTED.values()])
+    return health.table_inventory(Inputs(spark, data_dir).tables(*HOSTED.values()))
 
 
 def find_hand_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket and recharge cells that were edited by hand in the hosted service."""
     inputs = Inputs(spark, data_dir)
-    tables = [(spec, inputs.records(spec)) for spec in inputs.archive.configured([TICKETS, RECHARGES])]
+    tables = inputs.tables(*inputs.archive.configured([TICKETS, RECHARGES]))
     return health.hand_edits(inputs.table("record_pages"), tables)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days missing from the ticket, goods and screening tables."""
-    inputs = Inputs(spark, data_dir)
-    return health.coverage_gaps([(spec, inputs.records(spec)) for spec in (TICKETS, GOODS, SCREENINGS)])
+    return health.coverage_gaps(Inputs(spark, data_dir).tables(TICKETS, GOODS, SCREENINGS))
 
 
 def reconcile_with_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goods and card tables against the month exports, day by day."""
     inputs = Inputs(spark, data_dir)
-    return health.reconcile_with_months(inputs.archive, _with_amounts(inputs, GOODS, RECHARGES, SPENDING), NOW)
+    return health.reconcile_with_months(inputs.archive, inputs.tables(GOODS, RECHARGES, SPENDING), NOW)
 
 
 def missed_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +155,7 @@ def approx_film_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles of the delay from the till to the hosted tables."""
-    inputs = Inputs(spark, data_dir)
-    return sketches.load_delays([(spec, inputs.records(spec)) for spec in (TICKETS, GOODS, RECHARGES, SPENDING, STOCK)])
+    return sketches.load_delays(Inputs(spark, data_dir).tables(TICKETS, GOODS, RECHARGES, SPENDING, STOCK))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +178,3 @@ def refund_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refund probability of each sale of the last three weeks."""
     tickets = Inputs(spark, data_dir).records(TICKETS)
     return forecasts.score_refund_risk(tickets, TICKETS.day_start(TODAY - timedelta(weeks=3)))
-
-
-def _with_amounts(inputs: Inputs, *reports: ReportSpec) -> list[tuple[ReportSpec, DataFrame, str]]:
-    return [(spec, inputs.records(spec), AMOUNT_CELLS[spec.category]) for spec in reports]

@@ -20,5 +20,5 @@ def fresh_warehouse(inputs: Inputs, *reports: ReportSpec) -> Warehouse:
     """A new warehouse that holds the hosted records of some categories."""
     warehouse = Warehouse(inputs.spark, new_folder(inputs.spark, "warehouse"))
     if reports:
-        import_hosted(warehouse, [(spec, inputs.records(spec)) for spec in reports])
+        import_hosted(warehouse, inputs.tables(*reports))
     return warehouse

@@ -81,7 +81,7 @@ def listed_file_numbers(count: Column) -> Column:
 class ExportArchive:
     """The request log and the files that landed for it.
 
-    Reading takes two steps. :meth:`judge` reduces the candidates to one short row each, and
+    Reading takes two steps. :meth:`assess` reduces the candidates to one short row each, and
     :meth:`rows` parses only the exports that a job then chooses. A ``scope`` is a condition on the
     columns of a request and its ``period``, ``period_start`` and ``period_end``.
     """
@@ -118,10 +118,10 @@ class ExportArchive:
         return self.requests.select("cinema_id").distinct()
 
     def limited_to(self, scope: Column) -> ExportArchive:
-        """The part of the archive inside a scope, judged once for any number of jobs."""
-        return replace(self, verdicts=self.judge(scope))
+        """The part of the archive inside a scope, assessed once for any number of jobs."""
+        return replace(self, verdicts=self.assess(scope))
 
-    def judge(self, scope: Column | None = None) -> DataFrame:
+    def assess(self, scope: Column | None = None) -> DataFrame:
         """One verdict per request in scope.
 
         ``status`` is ``good`` or the first fault found, and ``bad_file_no`` the first file that shows
@@ -141,7 +141,7 @@ class ExportArchive:
 
     def current(self, scope: Column, as_of: datetime) -> DataFrame:
         """The newest good export, as of a moment, of each cinema, category and period in scope."""
-        return newest(good(self.judge(scope & made_by(as_of))))
+        return newest(good(self.assess(scope & made_by(as_of))))
 
     def rows(self, exports: DataFrame) -> DataFrame:
         """The clean rows of some good exports, which must not name a request twice."""

@@ -60,6 +60,10 @@ class Inputs:
         """The dumped hosted records of a category."""
         return self.table(_RECORD_TABLES[spec.category])
 
+    def tables(self, *reports: ReportSpec) -> list[tuple[ReportSpec, DataFrame]]:
+        """Several categories, each with its dumped records."""
+        return [(spec, self.records(spec)) for spec in reports]
+
     @cached_property
     def specs(self) -> dict[str, ReportSpec]:
         return read_specs(self.table("report_specs"))

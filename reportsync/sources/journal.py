@@ -20,6 +20,8 @@ log = logging.getLogger("reportsync")
 
 STATUS_TABLE = "job_status"
 
+_KEY_TIME = "%Y%m%dT%H%M%S"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -34,9 +36,14 @@ class Run:
         """A run that is never taken for a repeat of another."""
         return cls(job, at, uuid.uuid4().hex[:12])
 
+    @classmethod
+    def from_key(cls, key: str) -> Run:
+        job, at, *part = key.split("-", 2)
+        return cls(job, datetime.strptime(at, _KEY_TIME), *part)
+
     @property
     def key(self) -> str:
-        return "-".join(filter(None, [self.job, f"{self.at:%Y%m%dT%H%M%S}", self.part]))
+        return "-".join(filter(None, [self.job, self.at.strftime(_KEY_TIME), self.part]))
 
 
 def log_table(warehouse: Warehouse, name: str) -> Table | None:

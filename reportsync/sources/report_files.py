@@ -85,7 +85,7 @@ def digest_of(header: Column | str) -> Column:
 def inspect_files(files: DataFrame) -> DataFrame:
     """One short row per distinct file: ``decoded``, ``header_digest`` and ``row_count``.
 
-    Files are reduced where they are read, so judging exports does not move their bytes.
+    Files are reduced where they are read, so assessing exports does not move their bytes.
     """
     return (
         split_files(files)

@@ -150,12 +150,17 @@ class Table:
         if not partitions:
             return
         content = self._matching(self.read(partitions), keys, "left_anti")
+        # The rows that stay are well laid out already, unless the join had to shuffle them.
+        content = self._conformed(content) if jvm.will_broadcast(keys) else self._balanced(content)
         if rows is not None:
-            require_columns(rows, self.schema.names, self.name)
             stray = F.raise_error(f"a row lies outside the partitions of {self.name} that are being replaced")
             checked = F.when(self._among(partitions), F.col(self.partition)).otherwise(stray)
-            content = content.unionByName(rows.withColumn(self.partition, checked))
-        self.drop({_text(value) for value in partitions} - self.overwrite_present(content))
+            content = content.unionByName(self._balanced(rows).withColumn(self.partition, checked))
+        self.drop({_text(value) for value in partitions} - self._write_over(content))
+
+    def compact(self, partitions: Collection) -> None:
+        """Rewrite some partitions into few, sorted files; for those that many small appends have filled."""
+        self.overwrite_present(self.read(partitions))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> set[str | None]:
         """Insert rows in place of those with the same key and partition; returns the partitions touched."""

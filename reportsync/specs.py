@@ -45,7 +45,8 @@ class ReportSpec:
 
     ``header_names`` is the header that its files must have; if empty, each export brings its own.
     ``cells`` are the names of the same columns in the stored tables. A business day begins at
-    ``day_start_hour``, and ``second_index`` is the cell that orders rows of equal time.
+    ``day_start_hour``, ``second_index`` is the cell that orders rows of equal time, and ``amount_cell``
+    names the one that holds a row's money.
     """
 
     category: str
@@ -56,6 +57,7 @@ class ReportSpec:
     second_index: int | None = None
     day_start_hour: int = 0
     routing: Routing = Routing.YEARLY
+    amount_cell: str | None = None
     header_names: Sequence[str] = ()
 
     def label(self, day: date) -> str:
@@ -99,14 +101,22 @@ class ReportSpec:
         return [F.get("cells", self.cells.index(name)).alias(name) for name in names]
 
 
-TICKETS = ReportSpec("C01", "tickets", layouts.TICKET_CELLS, 3, day_start_hour=6, routing=Routing.SINGLE)
-GOODS = ReportSpec("C02", "goods", layouts.GOODS_CELLS)
+TICKETS = ReportSpec(
+    "C01",
+    "tickets",
+    layouts.TICKET_CELLS,
+    time_index=3,
+    day_start_hour=6,
+    routing=Routing.SINGLE,
+    amount_cell="paid_amount",
+)
+GOODS = ReportSpec("C02", "goods", layouts.GOODS_CELLS, amount_cell="paid_amount")
 CARD_ISSUES = ReportSpec("C03", "card issues", layouts.CARD_ISSUE_CELLS)
-RECHARGES = ReportSpec("C04", "recharges", layouts.RECHARGE_CELLS)
-SPENDING = ReportSpec("C05", "card spending", layouts.SPEND_CELLS)
-COUPONS = ReportSpec("C06", "coupons", layouts.COUPON_CELLS, 3, routing=Routing.QUARTERLY)
-STOCK = ReportSpec("C07", "stock", layouts.STOCK_CELLS, 2, routing=Routing.QUARTERLY)
-SCREENINGS = ReportSpec("C18", "screenings", layouts.SCREENING_CELLS, 6, accuracy="day", second_index=7)
+RECHARGES = ReportSpec("C04", "recharges", layouts.RECHARGE_CELLS, amount_cell="recharge_amount")
+SPENDING = ReportSpec("C05", "card spending", layouts.SPEND_CELLS, amount_cell="spent_amount")
+COUPONS = ReportSpec("C06", "coupons", layouts.COUPON_CELLS, time_index=3, routing=Routing.QUARTERLY)
+STOCK = ReportSpec("C07", "stock", layouts.STOCK_CELLS, time_index=2, routing=Routing.QUARTERLY)
+SCREENINGS = ReportSpec("C18", "screenings", layouts.SCREENING_CELLS, time_index=6, accuracy="day", second_index=7)
 
 BUILT_IN = {
     spec.category: spec

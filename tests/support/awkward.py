@@ -27,7 +27,7 @@ SHOW_TIMES = [None, "9:30", "09:30", "10:00", "11:30", "12:00", "23:59", "0:00",
 LOADS = ["2024-01-01 08:15:00", "2024-04-01 00:00:00", "2024-04-05 08:15:00.5", "2024-04-06 12:00:00"]
 ERRORS = [None, "", "<html>502</html>", "null", "[]", '{"data":null}', '{"data":{"bizData":{}}}', manifest("a")]
 ERRORS += [manifest([])[:-1], manifest([]) + "}", manifest([]) + " x", manifest([]).replace('"', "'")]
-ERRORS += [manifest([]).lower(), manifest({}), manifest("[]"), f"[{manifest([])}]"]
+ERRORS += [manifest([]).lower(), manifest({}), manifest("[]"), f"[{manifest([])}]", manifest([]) + ',"a":1']
 ENTRIES = ["X3lELmfsTV3CkvRbv+taQIcCwjslqic5CCUln0sQSkESEXb6uXc+ss2a83l6nAox", "QfJEA0it41h/srSKcPEfpQ=="]
 ENTRIES += [None, "", "YWJj", "QfJEA0it41h/srSKcPEfpQ", " QfJEA0it41h/srSKcPEfpQ==", "影"]
 

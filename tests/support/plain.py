@@ -109,7 +109,7 @@ class Tables:
 
     @cached_property
     def requests(self):
-        """All requests in the order they were made, each judged and, if good, with its clean rows."""
+        """All requests in the order they were made, each assessed and, if good, with its clean rows."""
         requests = sorted(self.read("export_requests"), key=lambda request: (request.requested_at, request.request_id))
         for request in requests:
             suffix = {"day": "", "month": "-1"}.get(request.span, "?")

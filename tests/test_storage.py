@@ -51,6 +51,15 @@ def test_overwriting_everything_drops_the_days_that_are_gone(spark, table):
     assert set(data_files(table)) == {"2024-01-02"}
 
 
+def test_compacting_merges_the_files_of_the_chosen_days(spark, table):
+    for number in (6, 7):
+        table.append(small_frame(spark, [(number, FIRST), (number, THIRD)], SCHEMA))
+    rows = rows_of(table.read())
+    table.compact([FIRST])
+    assert rows_of(table.read()) == rows
+    assert [len(data_files(table)[day]) for day in ("2024-01-01", "2024-01-03")] == [1, 3]
+
+
 def test_other_columns_are_refused(spark, warehouse, table):
     with pytest.raises(SchemaMismatch):
         table.append(ids(spark, 1))
