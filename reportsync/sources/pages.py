@@ -22,7 +22,7 @@ _PERIOD_SUFFIX = r"( Q[1-4])? [0-9]{4}\z"
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:
     """The pages whose body is null, cut short or an error."""
-    return ready_to_parse(pages).where(page_data("body")["items"].isNull())
+    return pages.where(page_data("body")["items"].isNull())
 
 
 def page_items(pages: DataFrame) -> DataFrame:
@@ -50,18 +50,10 @@ def newest_copies(pages: DataFrame, specs: Mapping[str, ReportSpec]) -> DataFram
     """
     by_label = {specs[category].base_label: category for category in sorted(specs, reverse=True)}
     category = lookup(by_label, F.regexp_replace("table_label", _PERIOD_SUFFIX, ""), "string")
-    header = lookup({code: spec.header_names for code, spec in specs.items()}, "category", "array<string>")
-
-    def joined_segments(name: Column) -> Column:
-        return F.array_join(F.try_element_at("fields", name)["text"], "")
-
-    cells = F.transform(F.transform(header, joined_segments), lambda text: F.when(text != "", text))
     known = pages.withColumn("category", category).where(F.col("category").isNotNull())
     copy = F.struct("dumped_at", "page_id", "cells")
     return (
-        page_items(known)
-        .where(F.col("record_id").isNotNull())
-        .withColumn("cells", cells)
+        _with_cells(page_items(known).where(F.col("record_id").isNotNull()), specs)
         .groupBy("category", *HOSTED_TABLE, "record_id")
         .agg(F.max_by(copy, F.struct("dumped_at", "page_id", "item_no")).alias("copy"), F.count("*").alias("copies"))
         .select("category", *HOSTED_TABLE, "record_id", "copy.*", "copies")
@@ -102,3 +94,23 @@ def scans_in_order(pages: DataFrame) -> DataFrame:
         (F.col("weight_before") + F.col("weight")).alias("items_so_far"),
         F.when(F.col("step") == F.col("last_step"), ending).alias("ending"),
     )
+
+
+def _with_cells(items: DataFrame, specs: Mapping[str, ReportSpec]) -> DataFrame:
+    """Add the items' ``fields`` as ``cells`` in the order of their category's header.
+
+    Looking a key up in a map scans it. Zipping two maps matches all keys at once, and keeps the first's order.
+    """
+    names = {code: dict.fromkeys(spec.header_names, True) for code, spec in specs.items()}
+    places = {code: [list(names[code]).index(name) for name in spec.header_names] for code, spec in specs.items()}
+    texts = F.map_zip_with(
+        lookup(names, "category", "map<string,boolean>"),
+        "fields",
+        lambda _, wanted, segments: F.when(wanted, F.array_join(segments["text"], "")),
+    )
+
+    def cell(place: Column) -> Column:
+        return F.when(F.get("texts", place) != "", F.get("texts", place))
+
+    cells = F.transform(lookup(places, "category", "array<int>"), cell)
+    return items.withColumn("texts", F.map_values(texts)).withColumn("cells", cells)

@@ -26,7 +26,7 @@ from reportsync.session import concurrently
 from reportsync.sources.inputs import RECORD_KEYS
 from reportsync.sources.journal import Run
 from reportsync.sources.warehouse import Table, Warehouse
-from reportsync.specs import RESERVED_NAMES, ReportSpec, column_names
+from reportsync.specs import RESERVED_NAMES, ReportSpec, column_names, place_in_header
 
 # Where a loaded record came from; all null for imported records.
 ORIGIN = {
@@ -127,7 +127,7 @@ class OpenRecordTable(RecordTable):
     def new_records(self, rows: DataFrame, run: Run) -> DataFrame:
         names = super()._header()
         differs = F.col("header") != names
-        by_name = F.transform(names, lambda name: F.get("cells", F.array_position("header", name).cast("int") - 1))
+        by_name = F.transform(names, lambda name: F.get("cells", place_in_header(name, "header")))
         conformed = rows.withColumns(
             {
                 "file_header": F.when(differs, F.col("header")),

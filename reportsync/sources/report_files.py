@@ -114,19 +114,20 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 
 def explode_rows(split: DataFrame) -> DataFrame:
     """The CSV rows of :func:`split_files`: ``row_no``, ``found_cells`` and header-wide ``cells``."""
-    cells = F.col("cells")
+    cells = F.col("parsed")
+    row = F.struct(
+        (F.col("place").cast("bigint") + 1).alias("row_no"),
+        F.array_size(cells).alias("found_cells"),
+        fitted(cells, F.col("width")).alias("cells"),
+    )
+    # The row comes out of a generator because no filter is pushed through one. Pushed through a
+    # projection, a filter would get its own copy of the parser for each mention of a cell.
     return (
         split.withColumn("width", F.array_size("header"))
         .select("*", F.posexplode(csv_records("data_lines")).alias("place", "record"))
-        .withColumn("cells", csv_cells("record"))
-        .withColumns(
-            {
-                "row_no": F.col("place").cast("bigint") + 1,
-                "found_cells": F.array_size(cells),
-                "cells": fitted(cells, F.col("width")),
-            }
-        )
-        .drop("data_lines", "width", "place", "record")
+        .withColumn("parsed", csv_cells("record"))
+        .select("*", F.inline(F.array(row)))
+        .drop("data_lines", "width", "place", "record", "parsed")
     )
 
 

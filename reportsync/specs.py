@@ -30,6 +30,8 @@ RESERVED_NAMES = frozenset(
     """.split()
 )
 
+_NOT_IN_NAMES = "[`.]"
+
 
 class Routing(Enum):
     """How a category's rows are divided among tables."""
@@ -129,7 +131,7 @@ def column_names(header: Sequence[str]) -> list[str]:
     taken = set(RESERVED_NAMES)
     names = []
     for place, text in enumerate(header):
-        name = re.sub(r"[`.]", "_", text)
+        name = re.sub(_NOT_IN_NAMES, "_", text)
         while not name.strip() or name.lower() in taken:
             name = f"{name}_{place}"
         taken.add(name.lower())
@@ -137,6 +139,14 @@ def column_names(header: Sequence[str]) -> list[str]:
     return names
 
 
+def place_in_header(name: Column, header: Column | str) -> Column:
+    """The place, from 0, of the header text that :func:`column_names` turns into ``name``; null if none."""
+    plain = F.transform(header, lambda text: F.regexp_replace(text, _NOT_IN_NAMES, "_"))
+    suffixed = F.transform(plain, lambda text, place: F.concat_ws("_", text, place))
+    found = F.array_position(F.concat(plain, suffixed), name) - 1
+    return F.when(found >= 0, found % F.array_size(header)).cast("int")
+
+
 def read_specs(settings: DataFrame) -> dict[str, ReportSpec]:
     """Specs by category, in code order, from a ``report_specs`` table.
 
