@@ -23,6 +23,7 @@ _ASCII_BEFORE_PADDING = r"\A(?=[\x00-\x7F]*+\z)(?s:.*[^\x00-\x20])?"
 
 
 def sha1_digest(value: Column | str) -> Column:
+    """SHA-1 as raw bytes."""
     return F.unhex(F.sha1(value))
 
 

@@ -44,6 +44,7 @@ def business_day(time: Column | str, start_hour: Column | int) -> Column:
 
 
 def month_start(time: Column | str) -> Column:
+    """The first date of the month of a date or time."""
     return F.trunc(as_column(time).cast("date"), "month")
 
 
@@ -59,6 +60,7 @@ def minute_of_day(cell: Column | str) -> Column:
 
 
 def plus_minutes(time: Column | str, minutes: Column | int) -> Column:
+    """A time, or midnight of a date, moved along the wall clock."""
     return as_column(time).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
 
 
@@ -68,4 +70,5 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
+    """:func:`seconds_between`, rounded down."""
     return F.floor(seconds_between(start, end)).cast("bigint")

@@ -59,6 +59,7 @@ class Period:
 
 
 def days_from(first: date, count: int) -> list[Period]:
+    """``count`` consecutive days."""
     return [Period.day(first + timedelta(days=offset)) for offset in range(count)]
 
 

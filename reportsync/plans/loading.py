@@ -57,6 +57,7 @@ class Selection:
 
 
 def require_text(value: str | None, what: str) -> None:
+    """Refuse a blank argument."""
     if not value or not value.strip():
         raise InvalidRequest(f"the {what} must not be blank")
 

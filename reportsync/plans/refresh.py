@@ -79,6 +79,7 @@ def replace_open_day(
 
 
 def first_kept_day(today: date, retention_days: int = RETENTION_DAYS) -> date:
+    """The oldest business day that is still within retention."""
     if retention_days < 0:
         raise InvalidRequest(f"the retention cannot be {retention_days} days")
     return today - timedelta(days=retention_days)

@@ -57,6 +57,7 @@ def days_of(*specs: ReportSpec) -> Column:
 
 
 def good(verdicts: DataFrame) -> DataFrame:
+    """The exports that can be loaded."""
     return verdicts.where(F.col("status") == GOOD).drop("status", "bad_file_no")
 
 

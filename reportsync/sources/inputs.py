@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -51,7 +52,7 @@ class Inputs:
     folder: str
 
     def path(self, name: str) -> str:
-        return f"{self.folder.rstrip('/')}/{name}.parquet"
+        return posixpath.join(self.folder, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -42,6 +42,7 @@ DIRECTORY_KEY = ["category", *HOSTED_TABLE]
 
 
 def table_name(spec: ReportSpec, kind: str = "records") -> str:
+    """The warehouse's name for a category's records, or for another ``kind`` of copy of them."""
     return f"{kind}_{re.sub('[^0-9a-z]', '_', spec.category.lower())}"
 
 

@@ -148,16 +148,9 @@ def header_differences(files: DataFrame, requests: DataFrame, specs: Mapping[str
         .select(*FILE_KEY, "digest", F.when(~F.col("digest").isin(*known), F.col("header")).alias("header"))
         .distinct()
     )
-    compared = (
-        skew_join(materialize(headers).dropna(subset="digest"), requests, ["request_id"], spread_by="file_no")
-        .withColumns(
-            {
-                "header": F.coalesce("header", lookup(known, "digest", "array<string>")),
-                "expected": _configured_header(specs),
-            }
-        )
-        .where(F.col("header") != F.col("expected"))
-    )
+    placed = skew_join(materialize(headers).dropna(subset="digest"), requests, ["request_id"], spread_by="file_no")
+    header = F.coalesce("header", lookup(known, "digest", "array<string>"))
+    compared = placed.withColumns({"header": header, "expected": _configured_header(specs)}).where("header != expected")
     name, spec_index, file_index = F.col("column_name"), F.col("spec_index"), F.col("file_index")
     drift = F.when(file_index.isNull(), "missing").when(spec_index.isNull(), "unexpected").otherwise("moved")
     return (

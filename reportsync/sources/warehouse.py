@@ -20,7 +20,7 @@ from reportsync import jvm
 from reportsync.errors import SchemaMismatch
 from reportsync.functions.cells import quoted
 from reportsync.functions.literals import one_of, sql_string
-from reportsync.operators.changes import require_columns
+from reportsync.operators.changes import require_columns, union_all
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -147,16 +147,18 @@ class Table:
         Partitions that end up empty are dropped. A new row of any other partition would wipe that
         partition, so it fails the write instead.
         """
-        if not partitions:
-            return
-        content = self._matching(self.read(partitions), keys, "left_anti")
-        # The rows that stay are well laid out already, unless the join had to shuffle them.
-        content = self._conformed(content) if jvm.will_broadcast(keys) else self._balanced(content)
-        if rows is not None:
+        stored = self.partitions().intersection(map(_text, partitions))
+        content = []
+        if stored:
+            kept = self._matching(self.read(stored), keys, "left_anti")
+            # The rows that stay are well laid out already, unless the join had to shuffle them.
+            content.append(self._conformed(kept) if jvm.will_broadcast(keys) else self._balanced(kept))
+        if partitions and rows is not None:
             stray = F.raise_error(f"a row lies outside the partitions of {self.name} that are being replaced")
             checked = F.when(self._among(partitions), F.col(self.partition)).otherwise(stray)
-            content = content.unionByName(self._balanced(rows).withColumn(self.partition, checked))
-        self.drop({_text(value) for value in partitions} - self._write_over(content))
+            content.append(self._balanced(rows).withColumn(self.partition, checked))
+        if content:
+            self.drop(stored - self._write_over(union_all(content)))
 
     def compact(self, partitions: Collection) -> None:
         """Rewrite some partitions into few, sorted files; for those that many small appends have filled."""
