@@ -5,10 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def row_width(rows: DataFrame) -> int:
+    """The bytes that the planner assumes for one row."""
+    return rows._jdf.schema().defaultSize()
+
+
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for some rows is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
@@ -27,6 +40,16 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write one small new file."""
+    system, path = hadoop_path(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI, which means the same to Spark's catalog and to every executor."""
     system, path = hadoop_path(spark, location)
