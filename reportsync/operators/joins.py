@@ -1,15 +1,16 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows, and a filter that spares them most rows."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.functions.literals import lookup
-from reportsync.jvm import will_broadcast
+from reportsync.jvm import broadcast_threshold, row_width, will_broadcast
 from reportsync.operators.layout import shuffle_width
 
 # Keys with at least this share of the rows are salted; there are at most 200 of them.
@@ -17,6 +18,10 @@ HOT_KEY_SHARE = 0.005
 # A hot key is cut into pieces this many times smaller than a partition, so that they spread evenly.
 PIECES_PER_PARTITION = 16
 
+# A Bloom filter has at most this many 64-bit words: 32 MB, in which 25 million keys give 1% of false hits.
+BLOOM_WORDS = 1 << 22
+BLOOM_BITS_PER_KEY = 4
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Column | str
@@ -29,10 +34,13 @@ def skew_join(
     whose other side is an aggregate of the same key.
     """
     on = list(on)
-    if will_broadcast(other):
+    if _fits_broadcast(other):
         return rows.join(F.broadcast(other), on, how)
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    key = _key_hash(rows, on)
     shares = _hot_shares(rows.select(key.alias("key")))
+    if will_broadcast(other):
+        # The estimate has just proved too low, and the planner would act on it.
+        other = other.hint("merge")
     if not shares:
         return rows.join(other, on, how)
     scale = shuffle_width(rows) * PIECES_PER_PARTITION
@@ -43,9 +51,33 @@ def skew_join(
     return dealt.join(copied, [*on, "_piece"], how).drop("_piece")
 
 
+def bloom_filtered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of ``keys`` in its columns, and a few others, without shuffling any.
+
+    Put it ahead of an exact join, or of costly work on bulky rows. The filter is broadcast, and its
+    size has a fixed bound however many keys there are.
+    """
+    key = _key_hash(rows, keys.columns)
+    word = F.pmod(key, F.lit(BLOOM_WORDS))
+    places = (F.shiftrightunsigned(key, 58 - 6 * number).bitwiseAND(63) for number in range(BLOOM_BITS_PER_KEY))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int")) for place in places)
+    mask = reduce(lambda bits, one: bits.bitwiseOR(one), ones)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(mask) == 0)
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")
+
+
+def _key_hash(rows: DataFrame, names: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in names))
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """The planner's estimate ignores generators and compression, so a count has to confirm it."""
+    return will_broadcast(rows) and rows.count() * row_width(rows) <= broadcast_threshold(rows.sparkSession)
+
+
 def _hot_shares(keys: DataFrame) -> dict[int, float]:
-    """Each hot ``key`` with its share of the rows: a sketch names candidates, and only they are counted."""
-    candidates = keys.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    counts = dict(keys.groupBy(F.when(F.col("key").isin(candidates), F.col("key"))).count().collect())
-    size = sum(counts.values())
-    return {key: count / size for key, count in counts.items() if key is not None and count >= size * HOT_KEY_SHARE}
+    """Each hot ``key`` with its share of the rows, from one pass of a frequent-items sketch."""
+    most = round(1 / HOT_KEY_SHARE)
+    frequent, size = keys.selectExpr(f"approx_top_k(key, {most}, {most * 15})", "count(*)").first()
+    return {key: count / size for key, count in frequent if count >= size * HOT_KEY_SHARE}
