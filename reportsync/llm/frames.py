@@ -12,7 +12,7 @@ ROW = "_row"
 
 def carry(docs: DataFrame, **working: Column) -> DataFrame:
     """Fold all columns into one struct beside the ``working`` columns, so that no names can clash."""
-    return docs.select(F.struct("*").alias(ROW), *(column.alias(name) for name, column in working.items()))
+    return docs.select(F.struct("*"), *working.values()).toDF(ROW, *working)
 
 
 def carried(name: str) -> Column:
@@ -36,8 +36,8 @@ def fields_of(struct: Column) -> Column:
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """The documents with the fields of a costly struct as further columns."""
-    rows = docs.select(F.struct("*").alias(ROW), fields_of(struct))
-    return restore(rows, *rows.columns[1:])
+    rows = docs.select(fields_of(struct), F.struct("*").alias(ROW))
+    return restore(rows, *rows.columns[:-1])
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
