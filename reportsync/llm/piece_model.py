@@ -83,7 +83,11 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         """Encodes text that is normalised and has its dummy prefix; decodes to text without it."""
         tokenizer = Tokenizer(self._unigram() if self.is_unigram else self._bpe())
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)
+        steps = [pre_tokenizers.Metaspace(MARKER, prepend_scheme="never", split=False)]
+        if self.is_unigram and self.byte_fallback:
+            # The unigram model would take a text that spells the name of a byte piece for that byte.
+            steps.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         atoms = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
         tokenizer.add_tokens([AddedToken(text, normalized=False) for text in atoms])
         tokenizer.decoder = decoders.Sequence(
@@ -113,10 +117,8 @@ class PieceModel:
         return [f" <{number}>" if piece.kind in reserved else piece.text for number, piece in enumerate(self.pieces)]
 
     def _unigram(self) -> models.Unigram:
-        # A byte piece scores below any way of spelling out its name, so only the fallback picks it.
-        lowest = min(piece.score for piece in self.pieces) - 1
-        scores = [lowest * len(piece.text) if piece.kind == Kind.BYTE else piece.score for piece in self.pieces]
-        return models.Unigram(list(zip(self._names(), scores, strict=True)), self.unknown_id, self.byte_fallback)
+        scored = [(name, piece.score) for name, piece in zip(self._names(), self.pieces, strict=True)]
+        return models.Unigram(scored, self.unknown_id, self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
         """Any two pieces may merge into a third, best score first.
