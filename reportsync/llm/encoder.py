@@ -9,14 +9,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reportsync.llm.arrays import offsets_of
-from reportsync.llm.segments import PUNCTUATION, SEPARATORS, Boundaries, SegmentCache, joined
+from reportsync.llm.segments import LETTERS, PUNCTUATION, SEPARATORS, Boundaries, SegmentCache, joined
 from reportsync.shipping import ship_package
 
+_ONE_WORD = f"^ ?[{''.join(sorted(LETTERS))}]+$"
+_DIVIDER = "\x01"
+_RUN = 64
+
 
 def use_threads(threads: int) -> None:
     """Size the tokenizers library's thread pool in this worker. It would take every core of the machine."""
@@ -67,22 +72,58 @@ class TextEncoder:
             return Boundaries()
         return Boundaries(SEPARATORS, PUNCTUATION)
 
+    @cached_property
+    def _length_cache(self) -> SegmentCache:
+        return SegmentCache(self.boundaries, lambda segments: self._encode(segments).value_lengths())
+
+    @cached_property
+    def _id_cache(self) -> SegmentCache:
+        return SegmentCache(self.boundaries, self._encode)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        return self._new_tokenizer()
+
+    @cached_property
+    def _word_tokenizer(self) -> Tokenizer | None:
+        """The tokenizer without its splitting pattern, if the divider is a token that merges with nothing."""
+        if self.boundaries == Boundaries():
+            return None
+        tokenizer = self._new_tokenizer()
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        [(divider, _)] = tokenizer.pre_tokenizer.pre_tokenize_str(_DIVIDER)
+        model = tokenizer.model
+        is_plain = isinstance(model, models.BPE) and not (
+            model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix
+        )
+        holders = [token for token in tokenizer.get_vocab() if divider in token or _DIVIDER in token]
+        return tokenizer if is_plain and holders == [divider] else None
+
+    def _new_tokenizer(self) -> Tokenizer:
         use_threads(self._threads)
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _length_cache(self) -> SegmentCache:
-        return SegmentCache(self.boundaries, lambda texts: pa.array(map(len, self._encode(texts)), pa.int32()))
-
-    @cached_property
-    def _id_cache(self) -> SegmentCache:
-        id_lists = pa.list_(pa.int32())
-        return SegmentCache(self.boundaries, lambda texts: pa.array([one.ids for one in self._encode(texts)], id_lists))
-
-    def _encode(self, texts: list[str]) -> list[Encoding]:
-        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, segments: pa.Array) -> pa.ListArray:
+        """Most segments are one word, for which the library's work per text outweighs that of encoding it.
+
+        Those go in as runs with a divider between them, which is then taken out of the ids again.
+        """
+        if self._word_tokenizer is None:
+            return encode_batch(self._tokenizer, segments.to_pylist())
+        is_word = pc.match_substring_regex(segments, _ONE_WORD).to_numpy(zero_copy_only=False)
+        words = segments.filter(is_word).to_numpy(zero_copy_only=False).tolist()
+        runs = [_DIVIDER.join(words[start : start + _RUN]) + _DIVIDER for start in range(0, len(words), _RUN)]
+        ids = encode_batch(self._word_tokenizer, runs).flatten().to_numpy()
+        ends = np.flatnonzero(ids == ids[-1:])
+        of_words = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        of_others = encode_batch(self._tokenizer, segments.filter(~is_word).to_pylist())
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([of_words, of_others]).take(places)
+
+
+def encode_batch(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))

@@ -105,9 +105,10 @@ class PieceCodec:
         tokenizer = self._tokenizer
         library = SentencePieceProcessor(model_proto=without_normalizer(self._serialized))
 
-        def encode_and_verify(segments: list[str]) -> pa.Array:
-            ids = [one.ids for one in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
-            disputed = [own != other for own, other in zip(ids, library.encode(segments, num_threads=1), strict=True)]
+        def encode_and_verify(segments: pa.Array) -> pa.Array:
+            texts = segments.to_pylist()
+            ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            disputed = [own != other for own, other in zip(ids, library.encode(texts, num_threads=1), strict=True)]
             fields = [pa.array(ids, pa.list_(pa.int32())), pa.array(disputed, pa.bool_())]
             return pa.StructArray.from_arrays(fields, ["ids", "disputed"])
 

@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 
-LANE_LENGTH = 1024
+LANE_LENGTH = 512
 
 _ORDER0_SLOTS_PER_ID = 16
 _ORDER2_BITS = 17
@@ -93,7 +93,9 @@ class _Mixer:
         confidence = self._confidence + 3 * hit - 1
         exhausted = confidence >> 31
         guess = self._guess - (gap & exhausted)
-        self._successors.put(self._contexts, guess << _CONFIDENCE_BITS | confidence.clip(0, _MAX_CONFIDENCE))
+        entries = guess << _CONFIDENCE_BITS | np.minimum(confidence - exhausted, _MAX_CONFIDENCE)
+        # Of the lanes that share a context, the last one's entry stays.
+        self._successors[self._contexts.ravel()] = entries.ravel()
         latest = ids.view(np.uint32)
         self._contexts[0] = ids + (1 << _ORDER2_BITS)
         self._contexts[1] = (self._previous * 0x85EBCA6B + latest * 0x9E3779B1) >> 32 - _ORDER2_BITS

@@ -9,26 +9,32 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reportsync.llm.arrays import byte_lengths, even_slices
+from reportsync.llm.arrays import byte_lengths, even_slices, scrambled
 
 SEPARATORS = " \n"
 PUNCTUATION = ".,"
 # Letters are recognised up to the end of the Cyrillic blocks, where two bytes identify a character.
 LETTERS = frozenset(filter(str.isalpha, map(chr, range(0x530))))
 # Whatever a tokenizer may take for white space: Unicode's, the Mongolian vowel separator and the metaspace marker.
-BLANKS = frozenset([*map(chr, range(0x21)), *filter(str.isspace, map(chr, range(0x3001))), "᠎", "▁"])
+BLANKS = frozenset([*map(chr, [*range(0x21), 0x180E, 0x2581]), *filter(str.isspace, map(chr, range(0x3001)))])
 
 CACHE_BYTES = 64 << 20
 CALL_BYTES = 128 << 10
 
 _BLANK, _VISIBLE, _LETTER = range(3)
 
+_SLOT_BITS = 21
+_SEGMENTS_PER_PROBE = 1 << 16
+_KEY_BYTES = 24
+_KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 0xFF).view(np.uint64)
+_KEY_FACTORS = scrambled(np.arange(1, _KEY_BYTES // 8 + 1, dtype=np.uint64)) | 1
+
 
 @dataclass(frozen=True)
 class Boundaries:
@@ -39,12 +45,7 @@ class Boundaries:
 
     def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The segments of all texts, sharing their memory, and the offsets of each text's segments among them."""
-        texts = texts.cast(pa.large_binary()).fill_null(b"")
-        _, offsets, content = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        content = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]]
-        offsets = offsets - offsets[0]
-
+        offsets, content = _buffers_of(texts.cast(pa.large_binary()).fill_null(b""))
         allowed = np.zeros((3, 256), bool)
         allowed[_VISIBLE:, list(self.after_visible.encode())] = True
         allowed[_LETTER, list(self.after_letter.encode())] = True
@@ -69,40 +70,80 @@ def _kinds_by_ending() -> np.ndarray:
 
 
 class SegmentCache:
-    """Remembers what ``encode`` gave for each segment, and starts afresh when that exceeds ``capacity`` bytes."""
+    """Remembers what ``encode`` gave for short segments, and starts afresh when that exceeds ``capacity`` bytes.
+
+    A slot holds one segment's bytes and the row of its value. A newcomer whose own slot is taken takes over
+    its neighbour. So a lookup is a few array operations, and never gives another segment's value.
+    """
 
-    def __init__(self, boundaries: Boundaries, encode: Callable[[list[str]], pa.Array], capacity: int = CACHE_BYTES):
+    def __init__(self, boundaries: Boundaries, encode: Callable[[pa.Array], pa.Array], capacity: int = CACHE_BYTES):
         self._boundaries, self._encode, self._capacity = boundaries, encode, capacity
         self._forget()
 
     def lookup(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """One value per segment of the texts, and the offsets of each text's values among them."""
-        if self._segments.nbytes + self._values.nbytes > self._capacity:
+        if self._values[0].nbytes > self._capacity:
             self._forget()
         segments, offsets = self._boundaries.cut(texts)
-        coded = segments.dictionary_encode()
-        rows = self._rows_of(coded.dictionary)
-        return self._values.take(rows.take(coded.indices.to_numpy())), offsets
+        rows = np.empty(len(segments), np.int32)
+        for start in range(0, len(segments), _SEGMENTS_PER_PROBE):
+            part = slice(start, start + _SEGMENTS_PER_PROBE)
+            rows[part] = self._rows_of(segments[part])
+        self._values = [pa.concat_arrays(self._values)]
+        return self._values[0].take(rows), offsets
 
     def _forget(self) -> None:
-        self._segments, self._values = pa.array([], pa.large_binary()), self._encode([])
-
-    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
-        """Where the cache holds some distinct segments, once it has encoded those that are new."""
-        rows = np.full(len(distinct), -1, np.int32)
-        places = pc.index_in(self._segments, value_set=distinct)
-        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        missing = np.flatnonzero(rows < 0)
-        rows[missing] = len(self._segments) + np.arange(len(missing))
-        new = distinct.take(missing)
-        values = [
-            self._encode([segment.decode(errors="replace") for segment in new[call].to_numpy(zero_copy_only=False)])
-            for call in even_slices(byte_lengths(new), CALL_BYTES)
-        ]
-        self._segments = pa.concat_arrays([self._segments, new])
-        self._values = pa.concat_arrays([self._values, *values])
+        self._slots = np.zeros(1 << _SLOT_BITS, f"V{_KEY_BYTES + 8}")
+        self._values = [self._encode(pa.array([], pa.string()))]
+
+    def _rows_of(self, segments: pa.Array) -> np.ndarray:
+        """Where the values of some segments lie, once those that the table lacks have been encoded."""
+        keys, is_short = _keys_of(segments)
+        slots = (scrambled(keys @ _KEY_FACTORS) >> 64 - _SLOT_BITS).astype(np.intp)
+        rows, is_known = self._probe(slots, keys)
+        missing = np.flatnonzero(~(is_known & is_short))
+        rows[missing], is_known = self._probe(slots[missing] ^ 1, keys[missing])
+        missing = missing[~(is_known & is_short[missing])]
+
+        new = segments.take(missing).dictionary_encode()
+        rows[missing] = sum(map(len, self._values)) + new.indices.to_numpy()
+        texts = _as_text(new.dictionary)
+        self._values += [self._encode(texts[call]) for call in even_slices(byte_lengths(texts), CALL_BYTES)]
+        added = missing[is_short[missing]]
+        is_taken = self._slots.take(slots[added]) != np.zeros(1, self._slots.dtype)
+        self._slots[slots[added] ^ is_taken] = np.column_stack([keys[added], rows[added]]).view(self._slots.dtype)[:, 0]
         return rows
 
+    def _probe(self, slots: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        *stored, rows = self._slots.take(slots).view(np.uint64).reshape(-1, keys.shape[1] + 1).T
+        return rows, reduce(np.logical_and, map(np.equal, stored, keys.T))
+
+
+def _keys_of(segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each segment's first bytes as 64-bit words, and whether that is all of it.
+
+    The bytes are inverted and padded with zeros, which stand for 0xFF. No UTF-8 text holds that byte.
+    """
+    offsets, content = _buffers_of(segments)
+    lengths = np.diff(offsets)
+    padded = np.append(content, np.zeros(_KEY_BYTES, np.uint8))
+    windows = np.ndarray(len(content), f"V{_KEY_BYTES}", ~padded, strides=(1,))
+    keys = windows[offsets[:-1]].view(np.uint64).reshape(len(lengths), -1)
+    return keys & _KEY_MASKS.take(lengths, axis=0, mode="clip"), lengths <= _KEY_BYTES
+
+
+def _buffers_of(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return offsets - offsets[0], np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]]
+
+
+def _as_text(segments: pa.Array) -> pa.Array:
+    try:
+        return segments.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([segment.decode(errors="replace") for segment in segments.to_pylist()], pa.string())
+
 
 def joined(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Each text's segment lists, end to end."""
