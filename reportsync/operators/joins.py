@@ -4,23 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.functions.literals import lookup
 from reportsync.jvm import broadcast_threshold, row_width, will_broadcast
-from reportsync.operators.layout import shuffle_width
 
 # Keys with at least this share of the rows are salted; there are at most 200 of them.
 HOT_KEY_SHARE = 0.005
 # A hot key is cut into pieces this many times smaller than a partition, so that they spread evenly.
 PIECES_PER_PARTITION = 16
 
-# A Bloom filter has at most this many 64-bit words: 32 MB, in which 25 million keys give 1% of false hits.
-BLOOM_WORDS = 1 << 22
-BLOOM_BITS_PER_KEY = 4
+# A Bloom filter has at most so many blocks of so many 64-bit words, and a key sets one bit in each word of its
+# block. That is 32 MB of bits, in which 25 million keys give under 1% of false hits.
+BLOOM_BLOCKS = 1 << 19
+BLOOM_BLOCK_WORDS = 8
 
 
 def skew_join(
@@ -43,7 +42,7 @@ def skew_join(
         other = other.hint("merge")
     if not shares:
         return rows.join(other, on, how)
-    scale = shuffle_width(rows) * PIECES_PER_PARTITION
+    scale = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * PIECES_PER_PARTITION
     by_key = lookup({str(hot): math.ceil(share * scale) for hot, share in shares.items()}, key.cast("string"), "int")
     pieces = F.when(key.isin(*shares), by_key).otherwise(1)
     dealt = rows.withColumn("_piece", F.pmod(F.hash(spread_by), pieces))
@@ -58,15 +57,26 @@ def bloom_filtered(rows: DataFrame, keys: DataFrame) -> DataFrame:
     size has a fixed bound however many keys there are.
     """
     key = _key_hash(rows, keys.columns)
-    word = F.pmod(key, F.lit(BLOOM_WORDS))
-    places = (F.shiftrightunsigned(key, 58 - 6 * number).bitwiseAND(63) for number in range(BLOOM_BITS_PER_KEY))
-    ones = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int")) for place in places)
-    mask = reduce(lambda bits, one: bits.bitwiseOR(one), ones)
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(mask) == 0)
+    block = F.pmod(F.xxhash64(key), F.lit(BLOOM_BLOCKS))
+    places = {f"_word{n}": F.shiftright(key, 6 * n).bitwiseAND(63).cast("int") for n in range(BLOOM_BLOCK_WORDS)}
+    words = (F.bit_or(single_bit(place)).alias(name) for name, place in places.items())
+    bloom = keys.groupBy(block.alias("_block")).agg(*words)
+    may_match = [block == F.col("_block"), *(F.getbit(name, place) == 1 for name, place in places.items())]
     return rows.join(F.broadcast(bloom), may_match, "left_semi")
 
 
+def single_bit(place: Column) -> Column:
+    """The 64-bit word with only that bit set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """:func:`bloom_filtered`, or exactly the matching rows while ``keys`` are few enough to broadcast."""
+    if will_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return bloom_filtered(rows, keys)
+
+
 def _key_hash(rows: DataFrame, names: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in names))
 

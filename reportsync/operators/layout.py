@@ -5,17 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportsync.functions.literals import one_of
-from reportsync.jvm import will_broadcast
+from reportsync.functions.literals import constant
+from reportsync.operators.joins import narrowed, single_bit
 
-MAX_BROADCAST_IDS = 2_000_000
-
-# Picking data files pays off from this many on, and is given up when more than so many are needed.
+# Picking data files pays off from this many on.
 MIN_FILES_TO_PICK = 100
-MAX_PICKED_FILES = 20_000
 
 
 def picked_files(scan: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -23,31 +20,38 @@ def picked_files(scan: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> D
 
     An hourly job needs a sliver of a log that grows for years, but Parquet statistics cannot answer a
     join or a parsed period. One pass over the key columns finds the files, and the bulky columns of
-    all others are never read.
+    all others are never read. The choice is a bitmap over the hashes of the paths, with 64 bits for each
+    file that Spark has listed, so it works for any number of files and rarely admits another.
     """
-    if len(scan.inputFiles()) < MIN_FILES_TO_PICK:
+    words = len(scan.inputFiles())
+    if words < max(1, MIN_FILES_TO_PICK):
         return scan
     try:
         located = scan.withColumn("_file", F.col("_metadata.file_path"))
     except AnalysisException:
         return scan
-    files = wanted(located).select("_file").distinct().take(MAX_PICKED_FILES + 1)
-    if len(files) > MAX_PICKED_FILES:
-        return scan
-    return scan.where(one_of("_metadata.file_path", [row[0] for row in files], "string"))
+
+    def place(path: str) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(path), F.lit(64 * words))
+        return F.shiftright(slot, 6).cast("int"), (slot % 64).cast("int")
+
+    word, bit = place("_file")
+    masks = dict(wanted(located).groupBy(word).agg(F.bit_or(single_bit(bit))).collect())
+    bitmap = constant([masks.get(number, 0) for number in range(words)], "array<bigint>")
+    word, bit = place("_metadata.file_path")
+    return scan.where(F.getbit(F.get(bitmap, word), bit) == 1)
 
 
 def ready_to_parse(scan: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Prepare a scan of bulky rows for costly work on each of them, never shuffling a large one.
 
-    Rows outside the one-column ``ids`` are skipped if the ids are few enough to broadcast. Otherwise
-    all rows come back, and the caller joins once it has reduced them to something small. A scan with
-    far fewer splits than there are cores is dealt out evenly.
+    Rows outside the one-column ``ids`` are skipped, but for a few that the caller's own join drops once
+    it has reduced them to something small. A scan with far fewer splits than there are cores is dealt out evenly.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     few_splits = scan.rdd.getNumPartitions() * 2 <= cores
-    if ids is not None and (will_broadcast(ids) or ids.count() <= MAX_BROADCAST_IDS):
-        scan = scan.join(F.broadcast(ids), ids.columns, "left_semi")
+    if ids is not None:
+        scan = narrowed(scan, ids)
     return scan.repartition(cores) if few_splits else scan
 
 

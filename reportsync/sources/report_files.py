@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reportsync.functions.csv_text import csv_cells, csv_names, csv_records, fitted, report_lines
 from reportsync.functions.literals import lookup
 from reportsync.jvm import will_broadcast
-from reportsync.operators.joins import skew_join
+from reportsync.operators.joins import bloom_filtered, skew_join
 from reportsync.operators.layout import ready_to_parse
 from reportsync.operators.ordering import with_total_before
 from reportsync.scratch import materialize
@@ -33,16 +33,16 @@ _BAD_BYTE_MARK = "\N{REPLACEMENT CHARACTER}"
 
 
 def distinct_files(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Each file once, however often it landed; or only those that ``wanted`` has a row for, with its columns.
+    """Each file once, however often it landed; or once for each of the distinct rows of ``wanted``, with its columns.
 
-    The bytes are shuffled once, by file, and copies are thinned out before that.
+    The bytes are shuffled once, by file. Unwanted files and copies are thinned out before that.
     """
     files = files.select(*FILE_KEY, "file_bytes")
     if wanted is None:
         return files.dropDuplicates(FILE_KEY)
     if will_broadcast(wanted):
-        return files.join(F.broadcast(wanted), FILE_KEY).dropDuplicates(FILE_KEY)
-    return files.dropDuplicates(FILE_KEY).join(wanted.hint("merge"), FILE_KEY)
+        return files.join(F.broadcast(wanted), FILE_KEY).dropDuplicates(wanted.columns)
+    return bloom_filtered(files, wanted.select(*FILE_KEY)).dropDuplicates(FILE_KEY).join(wanted.hint("merge"), FILE_KEY)
 
 
 def decode_files(files: DataFrame) -> DataFrame:

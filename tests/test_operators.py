@@ -14,7 +14,7 @@ from reportsync.operators import selection
 from reportsync.operators.batching import delete_batches, insert_batches
 from reportsync.operators.chains import walk_chains
 from reportsync.operators.changes import union_all
-from reportsync.operators.joins import skew_join
+from reportsync.operators.joins import bloom_filtered, skew_join
 from reportsync.operators.ordering import top_per_group, with_position, with_previous, with_total_before
 from reportsync.operators.paging import read_page
 from reportsync.operators.routing import routed_label
@@ -72,6 +72,19 @@ def test_a_salted_join_spreads_the_hot_key(skewed):
     assert len(shares) > 1 and max(shares.values()) < 0.6 * shares.total()
 
 
+def test_a_side_that_only_looks_small_is_not_broadcast(spark, capsys):
+    exploded = spark.range(1).selectExpr("explode(sequence(id, id + 2000000)) AS id")
+    skew_join(spark.range(10**8, 10**8 + 2_000_000), exploded, ["id"], "left", spread_by="id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_a_crowded_bloom_filter_keeps_every_match_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr("reportsync.operators.joins.BLOOM_BLOCKS", 32)
+    keys = spark.range(0, 20_000, 20).select(F.col("id").cast("int"))
+    passed = {row.id for row in bloom_filtered(spark.range(20_000), keys).collect()}
+    assert passed >= set(range(0, 20_000, 20)) and len(passed) < 1400
+
+
 def test_chains_are_walked_to_their_end_or_their_loop(spark):
     nodes, expected = [], []
     for chain, (length, last) in enumerate([(1, None), (1, 0), (2, 0), (8, None), (8, 3), (9, 8), (37, 1)]):
