@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportsync.functions.cells import NUMBER_TYPE, TOTAL_TYPE, number, total
+from reportsync.functions.cells import NUMBER_TYPE, TOTAL_TYPE, number, or_zero, total
 from reportsync.functions.times import month_start
 from reportsync.operators.changes import union_all
 from reportsync.operators.ordering import with_previous
 from reportsync.operators.selection import timed
-from reportsync.specs import RECHARGES, SPENDING, STOCK
+from reportsync.specs import GOODS, RECHARGES, SPENDING, STOCK, TICKETS
+
+# The pay tool code of a member card.
+MEMBER_CARD = "05"
 
 STOCK_INFLOWS = ("opening_qty", "purchase_qty", "transfer_in_qty", "recall_qty", "adjust_qty")
 STOCK_OUTFLOWS = ("return_qty", "transfer_out_qty", "issue_qty", "waste_qty", "sold_qty")
@@ -81,6 +84,44 @@ def settle_cards(recharges: DataFrame, spends: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_card_payments(tickets: DataFrame, goods: DataFrame, spends: DataFrame) -> DataFrame:
+    """Order by order, the sales paid by member card against the charges in the card spending report.
+
+    Refunds are left out, and repeats count, so that a double load shows as a difference. Both sides
+    are summed in one aggregation; there is no join.
+    """
+    by_card = F.col("pay_tool_code") == MEMBER_CARD
+    sides = ((TICKETS, tickets.where(by_card)), (GOODS, goods.where(by_card)), (SPENDING, spends))
+    entries = union_all(
+        records.where(F.col("order_no").isNotNull()).select(
+            *("cinema_id", "order_no"),
+            spec.event_time().alias("event_time"),
+            F.lit(spec is SPENDING).alias("is_charge"),
+            or_zero(number(spec.amount_cell)).alias("amount"),
+        )
+        for spec, records in sides
+    )
+    is_charge, amount = F.col("is_charge"), F.col("amount")
+    status = (
+        F.when(F.col("charge_rows") == 0, "no_charge")
+        .when(F.col("sale_rows") == 0, "no_sale")
+        .when(F.col("sale_amount") == F.col("charged_amount"), "match")
+        .otherwise("differs")
+    )
+    return (
+        entries.where(amount >= 0)
+        .groupBy("cinema_id", "order_no")
+        .agg(
+            F.min("event_time").alias("first_at"),
+            F.count_if(~is_charge).alias("sale_rows"),
+            total(F.when(~is_charge, amount)).alias("sale_amount"),
+            F.count_if(is_charge).alias("charge_rows"),
+            total(F.when(is_charge, amount)).alias("charged_amount"),
+        )
+        .withColumn("status", status)
+    )
+
+
 def roll_stock_forward(stock: DataFrame) -> DataFrame:
     """For each count, how far its closing misses its movements, and its opening the previous closing."""
     article = ["cinema_id", "goods_code"]

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportsync.analytics import forecasts, health, ledgers, shows, sketches, snapshots, takings
+from reportsync.analytics import forecasts, health, ledgers, members, shows, sketches, snapshots, takings
 from reportsync.queries.scenario import NOW, RETENTION_CUTOFF, TODAY, fresh_warehouse
 from reportsync.sources.inputs import HOSTED, Inputs
 from reportsync.specs import GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS
@@ -83,6 +83,16 @@ def card_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledgers.settle_cards(inputs.records(RECHARGES), inputs.records(SPENDING))
 
 
+def card_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each order's sales by member card agree with the card spending report."""
+    return ledgers.reconcile_card_payments(*map(Inputs(spark, data_dir).records, (TICKETS, GOODS, SPENDING)))
+
+
+def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's activity, amounts, main cinema and rank across the chain."""
+    return members.member_profiles(*map(Inputs(spark, data_dir).records, (TICKETS, GOODS, RECHARGES)))
+
+
 def stock_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps within each stock count and between successive counts."""
     return ledgers.roll_stock_forward(Inputs(spark, data_dir).records(STOCK))
