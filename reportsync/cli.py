@@ -12,19 +12,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportsync.analytics import health, ledgers, shows, snapshots, takings
+from reportsync.analytics import health, ledgers, members, shows, snapshots, takings
 from reportsync.errors import InvalidConfiguration, InvalidRequest, SchemaMismatch
-from reportsync.jvm import qualified
+from reportsync.functions.times import moment
 from reportsync.operators.routing import EVENT_BASIS, RUN_BASIS
 from reportsync.periods import Period, yesterday
-from reportsync.plans import append, cycle, delivery, download, publish, refresh, repair, timetable
+from reportsync.plans import append, cycle, delivery, download, outbox, publish, refresh, repair, timetable
 from reportsync.scratch import scratch_scope
 from reportsync.session import build_session
 from reportsync.sources.csv_files import CsvFolder
+from reportsync.sources.exports import ExportArchive
 from reportsync.sources.inputs import HOSTED, Inputs
-from reportsync.sources.journal import Journal, Run
+from reportsync.sources.raw_files import RawFolder
 from reportsync.sources.records import RecordTable, import_hosted, table_sizes
-from reportsync.sources.warehouse import Warehouse
+from reportsync.sources.warehouse import TARGET_FILE_BYTES, Warehouse
 from reportsync.specs import GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS, ReportSpec, Routing
 from reportsync.streaming import ingest, monitors
 from reportsync.streaming.running import run_available, table_stream
@@ -42,6 +43,11 @@ class Call:
     def cinemas(self) -> DataFrame:
         return self.inputs.table("cinemas")
 
+    @property
+    def hourly_archive(self) -> ExportArchive:
+        """The archive for the commands that run many times a day."""
+        return self.inputs.archive.remembering(self.warehouse)
+
     def spec(self, category: str) -> ReportSpec:
         return self.inputs.archive.spec(category)
 
@@ -54,6 +60,8 @@ class Call:
 
 _COMMANDS: dict[str, tuple[Callable[..., DataFrame | None], dict[str, dict]]] = {}
 
+_ALL_ROWS = 2**31 - 1
+
 _CATEGORY = {"help": "a report category, such as C02"}
 _LABEL = {"help": "the name of the hosted table"}
 
@@ -63,6 +71,11 @@ def period(text: str) -> Period:
     return Period.parse(text)
 
 
+_PERIODS = {"nargs": "+", "type": period, "help": "days (Y-M-D) and months (Y-M)"}
+_CSV_FOLDER = {"help": "where the CSV files go"}
+_SWITCH = {"action": "store_true"}
+
+
 def _command(name: str, arguments: dict[str, dict] | None = None) -> Callable:
     """Register a function as a command. It gets a :class:`Call` and its arguments by keyword."""
 
@@ -95,8 +108,21 @@ def _backfill(call: Call) -> None:
 def _run(call: Call, first: datetime, last: datetime | None) -> DataFrame:
     """Run the hourly and daily jobs that fell due and have not run yet."""
     last = last or call.now - timetable.EXPORT_WAIT
-    ticks = timetable.run_due_jobs(call.warehouse, call.inputs.archive, call.cinemas, first, last)
-    return ticks.groupBy("tick_at", "job", "status").count().orderBy(F.desc("tick_at"), "status")
+    is_new = F.col("tick_at") > moment(timetable.last_finished_tick(call.warehouse))
+    ticks = timetable.run_due_jobs(call.warehouse, call.hourly_archive, call.cinemas, first, last)
+    return ticks.where(is_new).groupBy("tick_at", "job", "status").count().orderBy("tick_at", "status")
+
+
+@_command("requests", {"job": {"choices": list(timetable.TIMETABLE)}, "folder": {"help": "a new folder for the list"}})
+def _requests(call: Call, job: str, folder: str) -> None:
+    """Write each cinema's signed export requests for the hourly or daily job as Parquet."""
+    timetable.tick_requests(call.cinemas, call.inputs.specs, timetable.Tick(call.now, job)).write.parquet(folder)
+
+
+@_command("sync", {"jobs": {"nargs": "+", "choices": list(outbox.JOBS)}})
+def _sync(call: Call, jobs: list[str]) -> None:
+    """Run sync jobs and queue their changes for delivery."""
+    outbox.sync_and_queue(call.warehouse, call.hourly_archive, call.now, jobs)
 
 
 @_command("daily")
@@ -109,7 +135,13 @@ def _daily(call: Call) -> DataFrame:
 @_command("refresh", {"--day": {"type": date.fromisoformat, "help": "the business day; today by default"}})
 def _refresh(call: Call, day: date | None) -> None:
     """Replace the open ticket day by the newest snapshots."""
-    refresh.refresh_open_day(call.warehouse, call.inputs.archive, call.now, day)
+    refresh.refresh_open_day(call.warehouse, call.hourly_archive, call.now, day)
+
+
+@_command("refresh-night")
+def _refresh_night(call: Call) -> None:
+    """Refresh the tickets by business day from the night log, for the tick at the last full hour."""
+    timetable.refresh_business_days(call.warehouse, call.inputs.night_archive, call.now.replace(minute=0, second=0))
 
 
 @_command("refresh-schedule", {"--days": {"type": int, "default": refresh.SCHEDULE_DAYS}})
@@ -143,10 +175,11 @@ def _catch_up(call: Call, days: int) -> DataFrame:
     return missing.groupBy("category", "status").count().orderBy("category", "status")
 
 
-@_command("upload", {"category": _CATEGORY, "label": _LABEL, "periods": {"nargs": "+", "type": period}})
-def _upload(call: Call, category: str, label: str, periods: list[Period]) -> None:
-    """Append days (Y-M-D) and months (Y-M) to a named table, all or nothing."""
-    append.upload_periods(call.warehouse, call.inputs.archive, call.cinemas, category, periods, label, call.now)
+@_command("upload", {"category": _CATEGORY, "label": _LABEL, "periods": _PERIODS, "--by-quarter": _SWITCH})
+def _upload(call: Call, category: str, label: str, periods: list[Period], by_quarter: bool) -> None:
+    """Append days and months to a named table, in order and all or nothing."""
+    archive = call.inputs.archive
+    append.upload_periods(call.warehouse, archive, call.cinemas, category, periods, label, call.now, by_quarter)
 
 
 @_command("upload-runs", {"label": _LABEL, "run_ids": {"nargs": "+", "type": int}})
@@ -156,7 +189,7 @@ def _upload_runs(call: Call, label: str, run_ids: list[int]) -> None:
     append.load_requests(call.warehouse, call.inputs.archive, requests, label, call.now)
 
 
-@_command("upload-year", {"category": _CATEGORY, "--by-quarter": {"action": "store_true"}})
+@_command("upload-year", {"category": _CATEGORY, "--by-quarter": _SWITCH})
 def _upload_year(call: Call, category: str, by_quarter: bool) -> None:
     """Load a category's year so far."""
     routing = Routing.QUARTERLY if by_quarter else Routing.YEARLY
@@ -170,12 +203,27 @@ def _upload_added(call: Call) -> None:
     append.load_unconfigured(call.warehouse, call.inputs.archive, call.now)
 
 
-@_command("download", {"folder": {"help": "where the CSV files go"}})
-def _download(call: Call, folder: str) -> None:
+@_command("download", {"category": _CATEGORY, "periods": _PERIODS, "folder": _CSV_FOLDER})
+def _download(call: Call, category: str, periods: list[Period], folder: str) -> DataFrame:
+    """Write some days and months as one CSV file each, stopping at a cinema's first failure."""
+    outcomes, _ = download.download_periods(
+        call.warehouse, call.inputs.archive, call.cinemas, category, periods, CsvFolder(folder), call.now
+    )
+    return outcomes.groupBy("period", "status").count().orderBy("period", "status")
+
+
+@_command("export", {"folder": _CSV_FOLDER})
+def _export(call: Call, folder: str) -> None:
     """Write every current export as a clean, sorted CSV file."""
     download.export_periods(call.warehouse, call.inputs.archive, CsvFolder(folder), call.now)
 
 
+@_command("export-runs", {"run_ids": {"nargs": "+", "type": int}, "folder": _CSV_FOLDER})
+def _export_runs(call: Call, run_ids: list[int], folder: str) -> None:
+    """Merge the extracts of logged runs into one CSV file per run and category."""
+    download.merge_runs(call.warehouse, call.inputs.archive, F.col("run_id").isin(run_ids), CsvFolder(folder), call.now)
+
+
 @_command("validate")
 def _validate(call: Call) -> DataFrame:
     """Assess every export and quarantine the bad ones."""
@@ -227,20 +275,32 @@ def _publish(call: Call) -> None:
     publish.publish_typed(call.warehouse, table.read(), table.spec, publish.TICKET_NUMBERS)
 
 
-@_command("compact", {"category": _CATEGORY, "periods": {"nargs": "+", "type": period}})
-def _compact(call: Call, category: str, periods: list[Period]) -> None:
-    """Merge the small files of some days or months."""
-    RecordTable(call.warehouse, call.spec(category)).compact([day for chosen in periods for day in chosen.dates])
+@_command(
+    "compact",
+    {
+        "category": _CATEGORY,
+        "periods": _PERIODS | {"nargs": "*"},
+        "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES},
+    },
+)
+def _compact(call: Call, category: str, periods: list[Period], target_bytes: int) -> None:
+    """Merge the small files of some days or months, or of all."""
+    days = [day for chosen in periods for day in chosen.dates]
+    RecordTable(call.warehouse, call.spec(category)).compact(days or None, target_bytes)
+
+
+@_command("queue-table", {"category": _CATEGORY})
+def _queue_table(call: Call, category: str) -> None:
+    """Queue the requested deletes and all other records of a category, for a first delivery."""
+    spec = call.spec(category)
+    outbox.queue_table(call.warehouse, spec, call.records(spec), call.inputs.table("delete_requests"), call.now)
 
 
 @_command("deliver", {"category": _CATEGORY, "folder": {"help": "the drop folder of the service's gateway"}})
 def _deliver(call: Call, category: str, folder: str) -> DataFrame:
-    """Send the requested deletes and all other records as batches. The same --now resumes."""
-    journal = Journal(call.warehouse, Run("deliver", call.now, category))
-    spec = call.spec(category)
-    outbox = delivery.queue_table(journal, spec, call.records(spec), call.inputs.table("delete_requests"))
-    transport = delivery.folder_transport(qualified(call.warehouse.spark, folder))
-    return delivery.deliver(journal, outbox, transport).groupBy("action", "status").count()
+    """Send the queued batches that have not been sent yet."""
+    transport = delivery.folder_transport(RawFolder.at(call.warehouse.spark, folder))
+    return delivery.deliver(call.warehouse, call.spec(category), transport).groupBy("action", "status").count()
 
 
 REPORTS: dict[str, Callable[[Call], DataFrame]] = {
@@ -260,6 +320,8 @@ REPORTS: dict[str, Callable[[Call], DataFrame]] = {
     "presales": lambda call: snapshots.presale_progress(call.inputs.archive),
     "card-balances": lambda call: ledgers.check_card_balances(call.records(RECHARGES), call.records(SPENDING)),
     "card-settlement": lambda call: ledgers.settle_cards(call.records(RECHARGES), call.records(SPENDING)),
+    "card-payments": lambda call: ledgers.reconcile_card_payments(*map(call.records, (TICKETS, GOODS, SPENDING))),
+    "members": lambda call: members.member_profiles(*map(call.records, (TICKETS, GOODS, RECHARGES))),
     "stock": lambda call: ledgers.roll_stock_forward(call.records(STOCK)),
 }
 
@@ -325,7 +387,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             if (summary := function(call, **arguments)) is not None:
-                summary.show(100, truncate=False)
+                summary.show(_ALL_ROWS, truncate=False)
     except (InvalidRequest, InvalidConfiguration, SchemaMismatch) as error:
         print(f"reportsync: {error}", file=sys.stderr)
         return 2

@@ -42,6 +42,19 @@ def csv_cells(record: Column | str) -> Column:
     return F.transform(_raw_cells(record), lambda cell: F.when(cell != "", _unescaped(cell)))
 
 
+def csv_line(cells: Column | str, quote_all: bool) -> Column:
+    """One RFC 4180 record with its line end. Nulls are empty cells; a lone empty cell is quoted, or it would vanish."""
+
+    def encoded(cell: Column) -> Column:
+        text = F.coalesce(cell, F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        if quote_all:
+            return quoted
+        return F.when(text.rlike(r'[",\r\n]') | ((text == "") & (F.array_size(cells) == 1)), quoted).otherwise(text)
+
+    return F.concat(F.array_join(F.transform(cells, encoded), ","), F.lit("\n"))
+
+
 def fitted(cells: Column, width: Column) -> Column:
     """Exactly ``width`` cells: surplus ones are cut and missing ones are null."""
     padded = F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width))

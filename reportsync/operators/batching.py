@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportsync.errors import InvalidRequest, SchemaMismatch
-from reportsync.functions.cells import cell_array, named_cells
+from reportsync.functions.cells import cell_array, named_cells, or_zero
+from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import with_position
 from reportsync.operators.selection import HOSTED_TABLE
 from reportsync.specs import ReportSpec
@@ -15,22 +18,74 @@ from reportsync.specs import ReportSpec
 INSERT_BATCH_SIZE = 1000
 DELETE_BATCH_SIZE = 500
 
+_DELETES, _CLOSED_INSERTS, _OPEN_INSERTS = range(3)
+
 
 def insert_batches(records: DataFrame, spec: ReportSpec, size: int = INSERT_BATCH_SIZE) -> DataFrame:
     """Payloads ``{"records":[{"fields":{name:cell}}]}`` per hosted table, in time order."""
+    return _batches(records, spec, size, cell_array(spec.cells), _insert_payload(spec))
+
+
+def delete_batches(records: DataFrame, spec: ReportSpec, size: int = DELETE_BATCH_SIZE) -> DataFrame:
+    """Payloads ``{"records":[id]}`` per hosted table, in time order."""
+    return _batches(records, spec, size, F.col("record_id"), _payload(F.col("entries.item")))
+
+
+def change_batches(deletes: DataFrame, inserts: DataFrame, spec: ReportSpec, today: date) -> DataFrame:
+    """One change as each hosted table's batches: ``batch_no``, ``action``, ``item_count`` and ``payload``.
+
+    Deletes come first, by time and id. Inserts follow by export period and then in extract order, for which
+    they need their ``period``, ``file_no`` and ``row_no``. Rows of closed periods share no batch with those
+    of ``today`` or later, which are still to change.
+    """
+    second_key = F.lit(None) if spec.second_index is None else F.get(cell_array(spec.cells), spec.second_index)
+    shared = [*HOSTED_TABLE, "record_id", spec.event_time().alias("event_time")]
+    deleted = deletes.select(*shared, F.lit(_DELETES).alias("section"), F.array("record_id").alias("item"))
+    inserted = inserts.select(
+        *shared,
+        F.when(F.col("period") >= today.isoformat(), _OPEN_INSERTS).otherwise(_CLOSED_INSERTS).alias("section"),
+        cell_array(spec.cells).alias("item"),
+        second_key.cast("string").alias("second_key"),
+        *("period", "file_no", "row_no"),
+    )
+    section = [*HOSTED_TABLE, "section"]
+    order = ["period", "event_time", "second_key", "file_no", "row_no", "record_id"]
+    numbered = with_position(deleted.unionByName(inserted, allowMissingColumns=True), section, order)
+    size = f"if(section = {_DELETES}, {DELETE_BATCH_SIZE}, {INSERT_BATCH_SIZE})"
+    batched = numbered.withColumn("batch", F.expr(f"(position - 1) div {size} + 1"))
+    earlier_sections = Window.partitionBy(*HOSTED_TABLE).orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        batched.groupBy(*section)
+        .agg(F.max("batch").alias("batches"))
+        .select(*section, or_zero(F.sum("batches").over(earlier_sections)).alias("batches_before"))
+    )
+    is_delete = F.col("section") == _DELETES
+    return (
+        skew_join(batched, starts, section, spread_by="batch")
+        .groupBy(*section, (F.col("batches_before") + F.col("batch")).cast("int").alias("batch_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "item"))).alias("entries"))
+        .select(
+            *HOSTED_TABLE,
+            "batch_no",
+            F.when(is_delete, "delete").otherwise("insert").alias("action"),
+            F.array_size("entries").alias("item_count"),
+            F.when(is_delete, _payload(F.flatten("entries.item"))).otherwise(_insert_payload(spec)).alias("payload"),
+        )
+    )
+
+
+def _insert_payload(spec: ReportSpec) -> Column:
     if len(spec.header_names) != len(spec.cells):
         raise SchemaMismatch(f"{spec.category} needs a header name for each of its {len(spec.cells)} cells")
     fields = ", ".join(named_cells(spec.header_names, "entry.item"))
-    encoded = F.expr(f"transform(entries, entry -> struct(struct({fields}) AS fields))")
-    return _batches(records, spec, size, cell_array(spec.cells), encoded)
+    return _payload(F.expr(f"transform(entries, entry -> struct(struct({fields}) AS fields))"))
 
 
-def delete_batches(records: DataFrame, spec: ReportSpec, size: int = DELETE_BATCH_SIZE) -> DataFrame:
-    """Payloads ``{"records":[id]}`` per hosted table, in time order."""
-    return _batches(records, spec, size, F.col("record_id"), F.col("entries.item"))
+def _payload(records: Column) -> Column:
+    return F.to_json(F.struct(records.alias("records")), {"ignoreNullFields": "false"})
 
 
-def _batches(records: DataFrame, spec: ReportSpec, size: int, item: Column, encoded: Column) -> DataFrame:
+def _batches(records: DataFrame, spec: ReportSpec, size: int, item: Column, payload: Column) -> DataFrame:
     """``batch_no``, ``item_count`` and ``payload``; only a table's last batch may be short.
 
     Field names are attached after the last shuffle, as they outweigh the cells several times.
@@ -46,6 +101,6 @@ def _batches(records: DataFrame, spec: ReportSpec, size: int, item: Column, enco
             *HOSTED_TABLE,
             "batch_no",
             F.array_size("entries").alias("item_count"),
-            F.to_json(F.struct(encoded.alias("records")), {"ignoreNullFields": "false"}).alias("payload"),
+            payload.alias("payload"),
         )
     )

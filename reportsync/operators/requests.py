@@ -60,7 +60,22 @@ def sign_requests(
     path: str = SIGNED_PATH,
     utc_offset: timedelta = SERVICE_UTC_OFFSET,
 ) -> DataFrame:
-    """``request_id``, ``message`` and ``signature`` of every valid request of a known cinema.
+    """``request_id``, ``message`` and ``signature`` of every valid request of a known cinema."""
+    known = skew_join(valid_requests(requests), accounts(cinemas), ["cinema_id"], spread_by="request_id")
+    return with_signature(known, path, utc_offset).select("request_id", "message", "signature")
+
+
+def accounts(cinemas: DataFrame) -> DataFrame:
+    """What signing needs to know of each cinema."""
+    return cinemas.select(
+        "cinema_id", "lease_code", "link_code", "channel_code", "app_key", hmac_pads("secret_key").alias("pads")
+    )
+
+
+def with_signature(
+    requests: DataFrame, path: str = SIGNED_PATH, utc_offset: timedelta = SERVICE_UTC_OFFSET
+) -> DataFrame:
+    """Add ``message`` and ``signature`` to requests that have the columns of their cinema's account.
 
     The message is the path, the app key, and each parameter's name and value in order of the names.
     """
@@ -76,14 +91,8 @@ def sign_requests(
         "_aop_timestamp": F.floor(seconds_between(epoch, "requested_at") * 1000).cast("string"),
     }
     pairs = (F.concat(F.lit(name), parameters[name]) for name in sorted(parameters))
-    accounts = cinemas.select(
-        "cinema_id", "lease_code", "link_code", "channel_code", "app_key", hmac_pads("secret_key").alias("pads")
-    )
-    return (
-        skew_join(valid_requests(requests), accounts, ["cinema_id"], spread_by="request_id")
-        .withColumn("message", F.concat(F.lit(path), "app_key", *pairs))
-        .select("request_id", "message", hmac_sha1("message", F.col("pads")).alias("signature"))
-    )
+    message = F.concat(F.lit(path), "app_key", *pairs)
+    return requests.withColumn("message", message).withColumn("signature", hmac_sha1("message", F.col("pads")))
 
 
 def list_entries(requests: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from reportsync.specs import ReportSpec
 # One hosted table is one label of one cinema.
 HOSTED_TABLE = ["cinema_id", "table_label"]
 RECORD_KEY = [*HOSTED_TABLE, "record_id"]
+# In a stored table: a record's own business day, as text, if it is filed under another.
+STRAY_DAY = "stray_day"
 
 
 def with_time(records: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -35,19 +37,19 @@ def timed(records: DataFrame, spec: ReportSpec) -> DataFrame:
 
 def before(records: DataFrame, spec: ReportSpec, cutoff: datetime) -> DataFrame:
     """The records strictly before a cutoff."""
-    return _of_years(records, spec, last=cutoff.year).where(F.col("event_time") < moment(cutoff))
+    return _around(records, spec, last=cutoff.date()).where(F.col("event_time") < moment(cutoff))
 
 
 def since(records: DataFrame, spec: ReportSpec, cutoff: datetime) -> DataFrame:
     """The records at or after a cutoff."""
-    return _of_years(records, spec, first=cutoff.year).where(F.col("event_time") >= moment(cutoff))
+    return _around(records, spec, first=cutoff.date()).where(F.col("event_time") >= moment(cutoff))
 
 
 def on_dates(records: DataFrame, spec: ReportSpec, dates: Iterable[date | str]) -> DataFrame:
     """The records on any of the calendar dates, each once, with its ``calendar_date``."""
     wanted = sorted({_as_date(value) for value in dates})
-    years = (wanted[0].year, wanted[-1].year) if wanted else ()
-    return _with_calendar_date(_of_years(records, spec, *years)).where(F.col("calendar_date").isin(wanted))
+    span = (wanted[0], wanted[-1]) if wanted else ()
+    return _with_calendar_date(_around(records, spec, *span)).where(F.col("calendar_date").isin(wanted))
 
 
 def on_first_date(records: DataFrame, spec: ReportSpec, tables: DataFrame | None = None) -> DataFrame:
@@ -75,12 +77,12 @@ def in_window(
         for day in period.dates
     ]
     days = [row[0] for row in calendar]
-    # The last business day of a year ends in the next.
-    years = (min(days).year, max(days).year + 1) if days else ()
+    # The last business day ends on the next date.
+    span = (min(days), _shifted(max(days), 1)) if days else ()
     periods = small_frame(
         records.sparkSession, calendar, "business_date date, run_date date, seq int, span string, period string"
     )
-    return _of_years(records, spec, *years).join(F.broadcast(periods), "business_date")
+    return _around(records, spec, *span).join(F.broadcast(periods), "business_date")
 
 
 def answering(records: DataFrame, spec: ReportSpec, requests: DataFrame) -> DataFrame:
@@ -97,13 +99,22 @@ def answering(records: DataFrame, spec: ReportSpec, requests: DataFrame) -> Data
     return skew_join(stored, asked, ["cinema_id", "business_date"], spread_by="record_id")
 
 
-def _of_years(records: DataFrame, spec: ReportSpec, first: int = 1, last: int = 9999) -> DataFrame:
-    """:func:`with_time`, after a test on the raw text that Parquet can answer from its statistics.
+def _around(records: DataFrame, spec: ReportSpec, first: date = date.min, last: date = date.max) -> DataFrame:
+    """:func:`with_time` of the records that may lie between two calendar dates, by tests that spare the scan work.
 
-    Only the year has a fixed width, so no tighter bound on the text is safe.
+    Of a stored table only those days are read, and elsewhere the row groups whose statistics show a stray
+    record of those days. Of the time's raw text only the year has a fixed width, so no tighter bound is safe.
     """
-    cell = spec.time_cell()
-    return with_time(records.where(cell.between(f"{first:04d}-", f"{min(last, 9999):04d}-:")), spec)
+    if {STRAY_DAY, "business_date"} <= set(records.columns):
+        days = _shifted(first, -1 if spec.day_start_hour else 0).isoformat(), last.isoformat()
+        filed_there = F.col("business_date").between(*days)
+        strays = records.where(~filed_there & F.col(STRAY_DAY).between(*days))
+        records = records.where(filed_there).unionByName(strays)
+    return with_time(records.where(spec.time_cell().between(f"{first.year:04d}-", f"{last.year:04d}-:")), spec)
+
+
+def _shifted(day: date, days: int) -> date:
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
 
 
 def _with_calendar_date(records: DataFrame) -> DataFrame:

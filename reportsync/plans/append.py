@@ -23,9 +23,11 @@ from reportsync.plans.loading import (
     Selection,
     covered_periods,
     for_each_cinema,
+    in_list_order,
     known_cinemas,
     load_exports,
     plan_periods,
+    require_periods,
     require_text,
     same_period,
     select_exports,
@@ -174,23 +176,26 @@ def upload_periods(
     periods: Sequence[Period],
     label: str,
     now: datetime,
+    by_quarter: bool = False,
 ) -> None:
-    """Append the current exports of some days and months to each cinema's table ``label``.
+    """Append the current exports of some days and months, in that order, to each cinema's table ``label``.
 
-    A cinema gets all of the periods or, if one has no good export, none. Periods that overlap, and a
-    second call, repeat their rows. Pass any window of :mod:`reportsync.periods` to load it.
+    A cinema gets all of the periods or, if one has no good export, none. Periods that overlap or are
+    listed twice, and a second call, repeat their rows. ``by_quarter`` adds the run date's quarter and
+    year to the label. Pass any window of :mod:`reportsync.periods` to load it.
     """
     require_text(label, "table label")
-    if not periods:
-        raise InvalidRequest("the list of periods is empty")
+    require_periods(periods)
+    spec = replace(archive.spec(category), base_label=label, routing=Routing.QUARTERLY)
     journal = Journal(warehouse, Run.unique("upload", now))
-    selection = select_exports(archive, plan_periods(archive.spec(category), periods, label), cinemas, now)
+    plan = plan_periods(spec, periods, spec.label(now.date()) if by_quarter else label)
+    selection = select_exports(archive, plan, cinemas, now)
     incomplete = selection.planned.where(F.col("request_id").isNull())
-    exports = materialize(selection.exports.join(incomplete, "cinema_id", "left_anti"))
+    exports = materialize(in_list_order(selection.exports.join(incomplete, "cinema_id", "left_anti"), periods))
     concurrently(
         warehouse.spark,
         [
-            partial(load_exports, warehouse, archive, exports, journal.run, numbered_within=EACH_EXPORT),
+            partial(load_exports, warehouse, archive, exports, journal.run, numbered_within=["cinema_id"]),
             partial(journal.write, SKIPPED_TABLE, selection.skipped),
         ],
     )
@@ -209,7 +214,7 @@ def load_requests(
     if requests.isEmpty():
         raise InvalidRequest("the request list is empty")
     journal = Journal(warehouse, Run.unique("load", now))
-    verdicts = replace(archive, requests=requests, verdicts=None).assess(F.lit(True))
+    verdicts = archive.assess_listed(requests)
     faults = verdicts.where(F.col("status") != GOOD).select(
         "run_id", "cinema_id", "request_id", F.col("status").alias("reason"), "bad_file_no"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -15,17 +15,20 @@ from reportsync.functions.times import business_day
 from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import first_per_group
 from reportsync.periods import Period
-from reportsync.plans.loading import SKIPPED_TABLE, plan_periods, select_exports
+from reportsync.plans.loading import SKIPPED_TABLE, in_list_order, plan_periods, require_periods, select_exports
 from reportsync.scratch import materialize
 from reportsync.session import concurrently
-from reportsync.sources.csv_files import EXTRACT_KEY, CsvFolder
-from reportsync.sources.exports import GOOD, REQUEST_ORDER, ExportArchive, good, made_by, newest, rejected
+from reportsync.sources.csv_files import CsvFolder
+from reportsync.sources.exports import GOOD, PERIOD_KEY, REQUEST_ORDER, ExportArchive, good, made_by, newest, rejected
 from reportsync.sources.journal import Journal, Run
 from reportsync.sources.landing import read_landed_files
 from reportsync.sources.report_files import FILE_KEY, decode_files
 from reportsync.sources.warehouse import Table, Warehouse
 
 CSV_INDEX_TABLE = "csv_files"
+DOWNLOAD_TABLE = "download_outcomes"
+
+WRITTEN = "written"
 
 
 def quarantine_exports(warehouse: Warehouse, archive: ExportArchive, now: datetime) -> DataFrame:
@@ -36,11 +39,13 @@ def quarantine_exports(warehouse: Warehouse, archive: ExportArchive, now: dateti
 
 
 def transcode_landed_files(warehouse: Warehouse, landing_folder: str) -> Table:
-    """Store the UTF-8 text of every landed file.
+    """Store the UTF-8 text of every landed file that has none stored yet, without shuffling it.
 
     The ``quarantined`` partition holds the files that are not GBK, with their bytes as they came.
     """
-    files = read_landed_files(warehouse.spark, landing_folder)
+    schema = "request_id bigint, file_no int, byte_count bigint, file_text string, file_bytes binary, outcome string"
+    table = Table(warehouse, "report_texts", schema, "outcome", bulky=True)
+    files = read_landed_files(warehouse.spark, landing_folder, known=table.read())
     decoded = F.col("file_text").isNotNull()
     texts = decode_files(files.withColumn("raw", F.col("file_bytes"))).select(
         *FILE_KEY,
@@ -49,8 +54,7 @@ def transcode_landed_files(warehouse: Warehouse, landing_folder: str) -> Table:
         F.when(~decoded, F.col("raw")).alias("file_bytes"),
         F.when(decoded, "decoded").otherwise("quarantined").alias("outcome"),
     )
-    table = Table(warehouse, "report_texts", texts.schema, "outcome", bulky=True)
-    table.overwrite_all(texts)
+    table.append_in_place(texts)
     return table
 
 
@@ -63,10 +67,9 @@ def read_periods(
     good export are logged.
     """
     spec = archive.spec(category)
-    plan = plan_periods(spec, map(Period.parse, periods))
-    if not plan:
-        raise InvalidRequest("the list of periods is empty")
-    selection = select_exports(archive, plan, archive.cinemas(), now)
+    parsed = [Period.parse(text) for text in periods]
+    require_periods(parsed)
+    selection = select_exports(archive, plan_periods(spec, parsed), archive.cinemas(), now)
     Journal(warehouse, Run("read", now, category)).write(SKIPPED_TABLE, selection.skipped)
     origin = ["cinema_id", "period", "request_id", "file_no", "row_no", "event_time", "business_date"]
     own_day = F.coalesce(business_day("event_time", spec.day_start_hour), "period_start")
@@ -77,21 +80,66 @@ def read_periods(
 def export_periods(warehouse: Warehouse, archive: ExportArchive, target: CsvFolder, now: datetime) -> DataFrame:
     """Write each current export as one time-sorted, fully quoted CSV file; returns the files' index.
 
-    An export with files but no rows gives a header-only file, and an empty manifest gives none.
+    The file is ``<category>/<cinema>/<period>.csv``. An export with files but no rows gives a header-only
+    file. An empty manifest gives none, and the file that an earlier run wrote for its period is set aside.
     """
     journal = Journal(warehouse, Run("export", now))
+    path = F.format_string("%s/%d/%s.csv", "category", "cinema_id", "period")
     verdicts = archive.assess(made_by(now))
-    named = {"owner": F.col("cinema_id"), "extract": F.col("period")}
-    exports = materialize(newest(good(verdicts)).withColumns(named))
-    rows = materialize(archive.ordered_rows(exports).select(*EXTRACT_KEY, "position", "cells"), ["category"])
-    index, _ = concurrently(
+    exports = materialize(newest(good(verdicts)).withColumn("path", path))
+    extracts = archive.headers(exports).select(*PERIOD_KEY, "path", "header", "row_count")
+    index, *_ = concurrently(
         warehouse.spark,
         [
-            partial(target.write, archive.headers(exports), rows, quote_all=True),
+            lambda: _write_files(journal, target, extracts, archive.ordered_rows(exports), quote_all=True),
+            partial(target.set_aside, exports.where(F.col("listed_files") == 0), journal.run.key),
             partial(journal.write, SKIPPED_TABLE, rejected(verdicts)),
         ],
     )
-    return journal.write(CSV_INDEX_TABLE, index)
+    return index
+
+
+def download_periods(
+    warehouse: Warehouse,
+    archive: ExportArchive,
+    cinemas: DataFrame,
+    category: str,
+    periods: Sequence[Period],
+    target: CsvFolder,
+    now: datetime,
+) -> tuple[DataFrame, DataFrame]:
+    """For each cinema, work through a list of periods and write their current exports as CSV files.
+
+    The files are ``<cinema>/<category>_<period>.csv``. Outcomes and index are as for :func:`download_runs`.
+    """
+    require_periods(periods)
+    journal = Journal(warehouse, Run("download", now, category))
+    selection = select_exports(archive, plan_periods(archive.spec(category), periods), cinemas, now)
+    journal.write(SKIPPED_TABLE, selection.skipped)
+    asked = in_list_order(selection.planned, periods).withColumns(
+        {
+            "status": F.when(F.col("request_id").isNull(), "no_good_export").otherwise(GOOD),
+            "path": F.format_string("%d/%s_%s.csv", *PERIOD_KEY),
+        }
+    )
+    return _download(journal, archive, asked, ["cinema_id"], ["seq"], target)
+
+
+def download_runs(
+    warehouse: Warehouse, archive: ExportArchive, requests: DataFrame, target: CsvFolder, now: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Write the exports of logged requests as ``<cinema>/<run>/<category>_<date as typed>.csv``.
+
+    The requests of one cinema and run are a download, which stops at the first without a good export.
+    Returns the files' index after the outcome of each request: ``written``, ``replaced`` by a later one
+    of the same name, ``empty``, ``failed`` with a ``reason``, or ``skipped``. No other file is touched.
+    """
+    if requests.isEmpty():
+        raise InvalidRequest("the request list is empty")
+    path = F.format_string("%d/%d/%s_%s.csv", "cinema_id", "run_id", "category", "search_date")
+    asked = archive.assess_listed(requests).join(requests.select("request_id", path.alias("path")), "request_id")
+    journal = Journal(warehouse, Run("download", now))
+    return _download(journal, archive, asked, ["cinema_id", "run_id"], REQUEST_ORDER, target)
 
 
 def merge_runs(
@@ -113,16 +161,65 @@ def merge_runs(
         .withColumn("status", F.when(differs, "other_columns").otherwise(F.col("status")))
         .drop("first_digest")
     )
-    named = {"owner": F.col("run_id"), "extract": F.lit("merged")}
+    path = F.format_string("%s/run_%d.csv", *group).alias("path")
     sizes = good(checked).groupBy(*group).agg(F.sum("row_count").alias("row_count"))
-    extracts = archive.headers(firsts.drop("row_count")).join(sizes, group).withColumns(named)
-    ordered = archive.ordered_rows(good(checked), group)
-    rows = materialize(ordered.select(*group, "position", "period", "cells"), ["category"])
+    extracts = archive.headers(firsts.drop("row_count")).join(sizes, group).select(path, "header", "row_count")
+    rows = materialize(archive.ordered_rows(good(checked), group).select(*group, "position", "period", "cells"))
     concurrently(
         warehouse.spark,
         [
-            lambda: journal.write(CSV_INDEX_TABLE, target.write(extracts, rows.withColumns(named), quote_all=False)),
+            partial(_write_files, journal, target, extracts, rows.select(path, "*"), quote_all=False),
             partial(journal.write, SKIPPED_TABLE, rejected(checked)),
         ],
     )
     return rows
+
+
+def _download(
+    journal: Journal,
+    archive: ExportArchive,
+    asked: DataFrame,
+    download: list[str],
+    order: list[str],
+    target: CsvFolder,
+) -> tuple[DataFrame, DataFrame]:
+    """Settle what each request of each ``download`` comes to, then write only the files that remain."""
+    place, is_good = F.col("place"), F.col("status") == GOOD
+    asked = materialize(asked.withColumn("place", F.struct(*order)))
+    stops = asked.where(~is_good).groupBy(*download).agg(F.min(place).alias("stop"))
+    outcome = (
+        F.when(place > F.col("stop"), "skipped")
+        .when(~is_good, "failed")
+        .when(F.col("listed_files") == 0, "empty")
+        .otherwise(WRITTEN)
+    )
+    tried = skew_join(asked, stops, download, "left", spread_by="place").withColumns(
+        {"reason": F.when(outcome == "failed", F.col("status")), "status": outcome}
+    )
+    is_written = F.col("status") == WRITTEN
+    last_writes = tried.where(is_written).groupBy("path").agg(F.max(place).alias("last_write"))
+    settled = materialize(
+        skew_join(tried, materialize(last_writes), ["path"], "left", spread_by="place")
+        .withColumn("status", F.when(is_written & (place < F.col("last_write")), "replaced").otherwise(F.col("status")))
+        .drop("place", "stop", "last_write", "bad_file_no")
+    )
+    exports = settled.where(is_written).drop("status", "reason")
+    request = ["request_id", "run_id", *PERIOD_KEY]
+    extracts = archive.headers(exports).select(*request, "path", "header", "row_count")
+    outcomes, index = concurrently(
+        journal.warehouse.spark,
+        [
+            partial(journal.write, DOWNLOAD_TABLE, settled.select(*request, "status", "reason", "row_count")),
+            lambda: _write_files(journal, target, extracts, archive.ordered_rows(exports), quote_all=True),
+        ],
+    )
+    return outcomes, index
+
+
+def _write_files(
+    journal: Journal, target: CsvFolder, extracts: DataFrame, rows: DataFrame, quote_all: bool
+) -> DataFrame:
+    index = materialize(target.write(extracts, rows, quote_all))
+    files = index.groupBy(F.lit(target.folder).alias("folder"), "path", "row_count").agg(F.sum("length").alias("bytes"))
+    journal.write(CSV_INDEX_TABLE, files)
+    return index

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reportsync.errors import InvalidRequest
 from reportsync.functions.cells import or_zero
-from reportsync.functions.literals import each_of
+from reportsync.functions.literals import each_of, lookup
 from reportsync.operators.changes import union_all
 from reportsync.operators.requests import period_dates
 from reportsync.operators.selection import HOSTED_TABLE
@@ -62,6 +62,19 @@ def require_text(value: str | None, what: str) -> None:
         raise InvalidRequest(f"the {what} must not be blank")
 
 
+def require_periods(periods: Sequence[Period]) -> None:
+    if not periods:
+        raise InvalidRequest("the list of periods is empty")
+
+
+def in_list_order(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Each row once for every place, ``seq`` from 1, that its ``period`` has in a list."""
+    places = defaultdict(list)
+    for seq, period in enumerate(periods, start=1):
+        places[period.text].append(seq)
+    return rows.withColumn("seq", F.explode(lookup(places, "period", "array<int>")))
+
+
 def plan_periods(spec: ReportSpec, periods: Iterable[Period], label: str | None = None) -> list[PlannedRequest]:
     """Send periods to one table or, without a ``label``, each to the table of its own first date."""
     return [PlannedRequest(spec.category, period, label or spec.label(period.start)) for period in periods]
@@ -141,6 +154,7 @@ def load_exports(
         numbered_within: The columns within which the records get a ``position``, if any.
         skip_loaded: Leave out the exports whose rows their table holds already.
     """
+    create_tables = partial(Directory(warehouse).create, exports)
     days = days_by_category(exports)
     if skip_loaded and (stored := _stored_on(warehouse, archive, days)):
         exports = materialize(_not_loaded(exports, union_all(stored)))
@@ -161,7 +175,7 @@ def load_exports(
             table.append(records)
 
     writes = [partial(load, category) for category in days]
-    concurrently(warehouse.spark, [*writes, partial(Directory(warehouse).create, exports)])
+    concurrently(warehouse.spark, [*writes, create_tables])
 
 
 def days_by_category(exports: DataFrame) -> dict[str, set[str]]:
@@ -186,7 +200,8 @@ def _stored_on(warehouse: Warehouse, archive: ExportArchive, days: dict[str, set
 def _not_loaded(exports: DataFrame, stored: DataFrame) -> DataFrame:
     """The exports whose period is stored from another export, in part, or not at all."""
     held = stored.groupBy(*_LOADED_PERIOD).agg(F.count("*").alias("held_rows"), F.max("request_id").alias("held_id"))
-    differs = (or_zero("held_rows") != F.col("row_count")) | (F.col("held_id") != F.col("request_id"))
+    other_export = F.coalesce("held_id", "request_id") != F.col("request_id")
+    differs = (or_zero("held_rows") != F.col("row_count")) | other_export
     return exports.join(held, _LOADED_PERIOD, "left").where(differs).drop("held_rows", "held_id")
 
 

@@ -5,6 +5,7 @@ Every job assesses its exports before it deletes anything, so a failed download
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -44,7 +45,7 @@ def refresh_open_day(
 
     Corrected sales change and withdrawn ones vanish. An empty export clears the day; a cinema without
     a good export keeps its records and is reported. ``today`` defaults to the calendar date of
-    ``now``; between midnight and 06:00, pass the day before to pick up its last sales.
+    ``now``; :func:`reportsync.plans.timetable.refresh_business_days` goes by business day instead.
     """
     today = today or now.date()
     journal = Journal(warehouse, Run("refresh", now, today.isoformat()))
@@ -78,6 +79,30 @@ def replace_open_day(
     return table
 
 
+def refresh_days(
+    warehouse: Warehouse, archive: ExportArchive, days: Sequence[date], run: Run, as_of: datetime
+) -> RecordTable:
+    """Replace some business days of tickets, under any label, by each cinema's current exports.
+
+    An empty export clears its day. A cinema's day without a good export stays and is reported.
+    """
+    journal = Journal(warehouse, run)
+    table = RecordTable(warehouse, archive.spec(TICKETS.category))
+    plan = plan_periods(table.spec, map(Period.day, days))
+    selection = select_exports(archive, plan, known_cinemas(warehouse, archive), as_of)
+    replaced = selection.exports.select("cinema_id", F.col("period_start").alias("business_date"))
+    concurrently(
+        warehouse.spark,
+        [
+            partial(table.replace, days, replaced, table.new_records(archive.rows(selection.exports), run)),
+            partial(Directory(warehouse).create, selection.exports),
+            partial(journal.write, SKIPPED_TABLE, selection.skipped),
+        ],
+    )
+    journal.status("done")
+    return table
+
+
 def first_kept_day(today: date, retention_days: int = RETENTION_DAYS) -> date:
     """The oldest business day that is still within retention."""
     if retention_days < 0:
@@ -95,7 +120,7 @@ def expire_rows(
     table = RecordTable(warehouse, spec)
     expired = table.days_before(first_kept_day(today, retention_days))
     deleted = table.read(expired).count()
-    table.drop(expired)
+    table.expire(expired)
     Journal(warehouse, Run.unique("expire", spec.day_start(today))).status("done", deleted_rows=deleted)
     return table
 

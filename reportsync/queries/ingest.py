@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportsync.functions.cells import row_text
+from reportsync.functions.literals import small_frame
 from reportsync.operators import requests
 from reportsync.plans import download
 from reportsync.plans.append import backfill_requests
+from reportsync.plans.timetable import due_ticks, tick_requests
 from reportsync.queries.scenario import NOW, TODAY, fresh_warehouse
 from reportsync.scratch import new_folder
 from reportsync.sources import report_files
@@ -20,6 +23,8 @@ from reportsync.sources.landing import land_files
 from reportsync.sources.report_files import FILE_KEY
 from reportsync.specs import GOODS
 
+_RUN_DATES = [date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1), TODAY]
+
 
 def validate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request with its first error, or else its period."""
@@ -30,8 +35,14 @@ def validate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cinema's first-load requests on New Year's Day, after a leap day, at a quarter's start and today."""
     inputs = Inputs(spark, data_dir)
-    run_dates = [date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1), TODAY]
-    return backfill_requests(inputs.table("cinemas"), inputs.specs, *run_dates)
+    return backfill_requests(inputs.table("cinemas"), inputs.specs, *_RUN_DATES)
+
+
+def plan_tick_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cinema's signed requests for every hourly and daily tick of the same four dates."""
+    inputs = Inputs(spark, data_dir)
+    days = (due_ticks(datetime.combine(day, time.min), datetime.combine(day, time.max)) for day in _RUN_DATES)
+    return tick_requests(inputs.table("cinemas"), inputs.specs, *chain.from_iterable(days))
 
 
 def sign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,12 +118,22 @@ def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     target = CsvFolder(new_folder(spark, "csv"))
     index = download.export_periods(fresh_warehouse(inputs), inputs.archive, target, NOW)
-    return target.read(index).select(
-        F.col("owner").alias("cinema_id"),
-        "category",
-        F.col("extract").alias("period"),
-        "position",
-        row_text().alias("row_text"),
+    return target.read(index).select("cinema_id", "category", "period", "position", row_text().alias("row_text"))
+
+
+def download_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the files that the manual downloads leave, and one row for each request that leaves none."""
+    inputs = Inputs(spark, data_dir)
+    manual = inputs.archive.requests.where(F.col("run_kind") == "manual")
+    if manual.isEmpty():
+        request = "request_id bigint, run_id bigint, cinema_id bigint"
+        return small_frame(spark, [], f"{request}, status string, reason string, position bigint, row_text string")
+    target = CsvFolder(new_folder(spark, "csv"))
+    outcomes, index = download.download_runs(fresh_warehouse(inputs), inputs.archive, manual, target, NOW)
+    rows = target.read(index).withColumns({"status": F.lit(download.WRITTEN), "row_text": row_text()})
+    others = outcomes.where((F.col("status") != download.WRITTEN) | (F.col("row_count") == 0))
+    return rows.unionByName(others.withColumn("position", F.lit(0)), allowMissingColumns=True).select(
+        "request_id", "run_id", "cinema_id", "status", "reason", "position", "row_text"
     )
 
 

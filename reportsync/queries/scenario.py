@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from reportsync.plans.refresh import first_kept_day
-from reportsync.scratch import new_folder
+from reportsync.scratch import at_end_of_scope, new_folder
 from reportsync.sources.inputs import Inputs
 from reportsync.sources.records import import_hosted
 from reportsync.sources.warehouse import Warehouse
@@ -17,8 +17,9 @@ RETENTION_CUTOFF = TICKETS.day_start(first_kept_day(TODAY))
 
 
 def fresh_warehouse(inputs: Inputs, *reports: ReportSpec) -> Warehouse:
-    """A new warehouse that holds the hosted records of some categories."""
+    """A new warehouse that holds the hosted records of some categories, until the scratch scope ends."""
     warehouse = Warehouse(inputs.spark, new_folder(inputs.spark, "warehouse"))
+    at_end_of_scope(lambda: inputs.spark.sql(f"DROP DATABASE {warehouse.database} CASCADE"))
     if reports:
         import_hosted(warehouse, inputs.tables(*reports))
     return warehouse

@@ -8,18 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportsync.functions.cells import row_text
+from reportsync.functions.times import moment
 from reportsync.operators.changes import union_all
 from reportsync.operators.routing import EVENT_BASIS, RUN_BASIS, routed_label
 from reportsync.periods import Period, last_days
-from reportsync.plans import append, cycle, publish, refresh, repair, timetable
+from reportsync.plans import append, cycle, outbox, publish, refresh, repair, timetable
 from reportsync.queries.scenario import NOW, TODAY, fresh_warehouse
+from reportsync.scratch import materialize
 from reportsync.sources.inputs import HOSTED, Inputs
-from reportsync.sources.records import read_cells, table_sizes
+from reportsync.sources.records import RecordTable, read_cells, table_sizes
 from reportsync.specs import CARD_ISSUES, GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS, ReportSpec
 
 DAILY_TICK = datetime.combine(TODAY, time(8, 15))
 
 _HOSTED_DAILY = (GOODS, RECHARGES, SPENDING, STOCK)
+_SMALL_APPENDS = 8
 
 
 def refresh_open_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +32,46 @@ def refresh_open_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_cells().select("cinema_id", _kept_id(), "business_date", _text())
 
 
+def refresh_after_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticket table after tonight's refresh at 00:00 and after tomorrow's first, both by business day."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = fresh_warehouse(inputs, TICKETS)
+
+    def table_after(clock: time) -> DataFrame:
+        tick = datetime.combine(TODAY + timedelta(days=1), clock)
+        records = timetable.refresh_business_days(warehouse, inputs.night_archive, tick).read_cells()
+        columns = moment(tick).alias("tick_at"), "cinema_id", _kept_id(), "request_id", "business_date", _text()
+        return records.select(*columns)
+
+    return union_all([materialize(table_after(time(0))), table_after(time(8))])
+
+
+def queue_sync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox after the daily append, the schedule refresh, retention and the hourly refresh."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = fresh_warehouse(inputs, *HOSTED.values())
+    outbox.sync_and_queue(warehouse, inputs.archive, NOW)
+    queued = outbox.read_outbox(warehouse, inputs.specs.values())
+    return queued.withColumnRenamed("item_count", "record_count").drop("run_key")
+
+
+def compact_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ticket table that eight appends have filled, after compaction, with each day's files before and after."""
+    inputs = Inputs(spark, data_dir)
+    table = RecordTable(fresh_warehouse(inputs), TICKETS)
+    for number in range(_SMALL_APPENDS):
+        table.import_records(inputs.records(TICKETS).where(F.pmod(F.xxhash64("record_id"), _SMALL_APPENDS) == number))
+    before = materialize(table.file_sizes().toDF("day", "files_before", "bytes_before"))
+    table.compact()
+    after = table.file_sizes().select("business_date", F.col("files").alias("files_after"))
+    same_day = F.col("day").eqNullSafe(F.col("business_date"))
+    days = before.join(after, same_day).drop("business_date")
+    return table.read_cells().join(F.broadcast(days), same_day).select(
+        *("record_id", "cinema_id", "table_label", "loaded_at", "business_date", _text()),
+        *("files_before", "bytes_before", "files_after"),
+    )
+
+
 def expire_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket table after everything older than 14 business days was dropped."""
     table = refresh.expire_rows(fresh_warehouse(Inputs(spark, data_dir), TICKETS), TODAY)
@@ -104,7 +147,7 @@ def load_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A review table of the goods sales of March and of the last two days, for the cinemas that have all."""
+    """A review table of the goods sales of March and of the last two days, in that order."""
     inputs = Inputs(spark, data_dir)
     warehouse = fresh_warehouse(inputs)
     periods = [Period.month(2024, 3), *last_days(TODAY, 2)]

@@ -5,8 +5,8 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from reportsync.jvm import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,11 +36,21 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
     folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+
+    def remove() -> None:
+        system, path = hadoop_path(spark, folder)
+        system.delete(path, True)
+
+    at_end_of_scope(remove)
     return folder
 
 
+def at_end_of_scope(release: Callable[[], object]) -> None:
+    """Have the enclosing :func:`scratch_scope`, if there is one, release something that was made inside it."""
+    if (scope := _scope.get()) is not None:
+        scope.callback(release)
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet.
 
@@ -58,12 +68,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Wrap each job of a long-lived application in it. DataFrames built inside must not be used after.
     """
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
-        yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            system, path = hadoop_path(spark, folder)
-            system.delete(path, True)
+    with ExitStack() as scope:
+        token = _scope.set(scope)
+        try:
+            yield
+        finally:
+            _scope.reset(token)

@@ -1,130 +1,129 @@
-"""Sorted UTF-8 CSV files, one for each extract."""
+"""Sorted UTF-8 CSV files, exactly one for each extract, whatever its size."""
 
 from __future__ import annotations
 
+import shutil
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import chain, groupby
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportsync.functions.cells import cell_array, named_cells
+from reportsync.functions.cells import or_zero
+from reportsync.functions.csv_text import csv_cells, csv_line, csv_records
 from reportsync.operators.changes import union_all
 from reportsync.operators.layout import shuffle_width
-from reportsync.scratch import materialize
-from reportsync.session import concurrently
+from reportsync.scratch import materialize, new_folder
+from reportsync.sources.raw_files import RawFolder, with_content
 from reportsync.sources.report_files import digest_of
 
-ROWS_PER_FILE = 1_000_000
+LINES_PER_PIECE = 20_000
+SUPERSEDED_FOLDER = "_superseded"
 
-EXTRACT_KEY = ["category", "owner", "extract"]
-
-# RFC 4180, with every space kept.
-_DIALECT = {
-    "encoding": "UTF-8",
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_PIECE_KEY = ["path", "piece"]
 
 
 @dataclass(frozen=True)
 class CsvFolder:
-    """Extracts laid out as ``<category>-<columns>/owner=<id>/file=<extract>/``, one file in each.
+    """A folder of CSV files, each named by its ``path`` within it. Writing a path again replaces its file.
 
-    One task writes a file, so an extract of more than ``rows_per_file`` rows goes on in further
-    files, ``<extract>.2`` and so on, each with the header. Writing an extract again replaces its files.
+    An extract is sorted and encoded in pieces of ``lines_per_piece`` lines, side by side. If it has several,
+    one task then streams their bytes into the file. Tasks give the files their names, so no step lists or
+    renames them one by one, and the index lets a large file be read in pieces again.
     """
 
     folder: str
-    rows_per_file: int = ROWS_PER_FILE
+    lines_per_piece: int = LINES_PER_PIECE
 
     def write(self, extracts: DataFrame, rows: DataFrame, quote_all: bool) -> DataFrame:
-        """Write the files and return their index, one row per file.
+        """Write the files and return their index: a row per ``piece``, with its ``offset`` and ``length``.
 
-        Both inputs name their extract by ``category``, ``owner`` and ``extract``. ``extracts`` has
-        its ``header`` and ``row_count``; ``rows`` has ``position`` and ``cells`` and is read once per
-        layout. The header travels as row 0, so an extract without rows still gets its file.
+        ``extracts`` has each file's ``path``, ``header`` and ``row_count``; its further columns go into the
+        index. ``rows`` has ``path``, ``position`` and ``cells``. The header travels as row 0, so an extract
+        without rows still gets its file.
         """
-        last_part = F.expr(f"greatest(row_count - 1, 0) div {self.rows_per_file}")
-        files = materialize(
-            extracts.withColumn("part", F.explode(F.sequence(F.lit(0), last_part))).select(
-                *EXTRACT_KEY,
-                _file_name(F.col("part")).alias("file"),
-                (F.col("part") * self.rows_per_file).alias("rows_before"),
-                F.array_size("header").alias("width"),
-                "header",
-            )
+        spark = rows.sparkSession
+        target, staging = RawFolder.at(spark, self.folder), RawFolder.at(spark, new_folder(spark, "pieces"))
+
+        def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lines = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
+            receipts = []
+            for (path, piece), own in groupby(lines, key=lambda line: line[:2]):
+                *_, is_only_piece, texts = zip(*own, strict=True)
+                with target.create(path) if any(is_only_piece) else staging.create(f"{path}.{piece}") as stream:
+                    length = stream.write(b"".join(texts))
+                receipts.append({"path": path, "piece": piece, "length": length})
+            if receipts:
+                yield pa.RecordBatch.from_pylist(receipts)
+
+        def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path, last_piece in zip(*batch.to_pydict().values(), strict=True):
+                    with target.create(path) as stream:
+                        for piece in range(last_piece + 1):
+                            with staging.open(f"{path}.{piece}") as source:
+                                shutil.copyfileobj(source, stream)
+                yield batch
+
+        extracts = materialize(extracts.withColumn("last_piece", F.expr(f"row_count div {self.lines_per_piece}")))
+        headers = extracts.selectExpr("path", "0L AS position", "header AS cells", "last_piece = 0 AS is_only_piece")
+        lines = union_all([headers, rows.selectExpr("path", "position", "cells", "false AS is_only_piece")]).select(
+            "path",
+            F.expr(f"position div {self.lines_per_piece}").alias("piece"),
+            *("position", "is_only_piece"),
+            csv_line("cells", quote_all).cast("binary").alias("line"),
+        )
+        written = materialize(
+            lines.repartition(shuffle_width(rows), *_PIECE_KEY)
+            .sortWithinPartitions(*_PIECE_KEY, "position")
+            .drop("position")
+            .mapInArrow(write_pieces, "path string, piece bigint, length bigint")
         )
-        file_of_row = _file_name(F.expr(f"(position - 1) div {self.rows_per_file}"))
-        lines = union_all(
-            [
-                rows.select("category", "owner", file_of_row.alias("file"), "position", "cells"),
-                files.selectExpr("category", "owner", "file", "0L AS position", "header AS cells"),
-            ]
+        large = extracts.where("last_piece > 0").select("path", "last_piece").repartition(shuffle_width(rows))
+        large.mapInArrow(join_pieces, large.schema).count()
+        earlier = Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+        return (
+            written.withColumn("offset", or_zero(F.sum("length").over(earlier)))
+            .join(extracts, "path")
+            .withColumn("header_digest", digest_of("header"))
+            .drop("header", "last_piece")
         )
-        writes = (partial(self._write_layout, lines, *layout, quote_all) for layout in _layouts(files))
-        concurrently(rows.sparkSession, writes)
-        return files.withColumn("header_digest", digest_of("header")).drop("header")
 
     def read(self, index: DataFrame) -> DataFrame:
-        """The data rows of the indexed files, as ``position`` and ``cells`` of their extract.
+        """The data rows of the indexed files, as ``position`` and ``cells`` beside their extract's columns.
 
-        Each category is read with its own all-text schema. A file with another header fails the read.
+        No row is shuffled. A file whose header is not that of its category fails the read.
         """
-        key = ["category", "width", "owner", "file"]
-        nothing = index.limit(0).selectExpr(*key, "0 AS place", "cast(NULL AS array<string>) AS cells")
-        lines = union_all([nothing, *(self._read_layout(index, *layout) for layout in _layouts(index))])
+        pieces = with_content(index, RawFolder.at(index.sparkSession, self.folder))
+        records = csv_records(F.array(F.col("content").cast("string")))
+        position = F.col("piece") * self.lines_per_piece + F.col("place")
         is_data = (
-            F.when(F.col("place") > 0, True)
-            .when(digest_of("cells") == F.col("header_digest"), False)
-            .otherwise(F.raise_error(F.concat_ws(" ", F.lit("unexpected header in"), *key)))
+            F.when(position > 0, True)
+            .when(digest_of(csv_cells("record")) == F.col("header_digest"), False)
+            .otherwise(F.raise_error(F.concat(F.lit("unexpected header in "), "path")))
         )
         return (
-            lines.join(index, key)
+            pieces.select(*index.columns, F.posexplode(records).alias("place", "record"))
             .where(is_data)
-            .select(*EXTRACT_KEY, (F.col("rows_before") + F.col("place")).alias("position"), "cells")
-        )
-
-    def _write_layout(self, lines: DataFrame, category: str, width: int, quote_all: bool) -> None:
-        (
-            lines.where((F.col("category") == category) & (F.array_size("cells") == width))
-            .repartition(shuffle_width(lines), "owner", "file")
-            .sortWithinPartitions("owner", "file", "position")
-            .selectExpr("owner", "file", *named_cells(_columns(width)))
-            .write.partitionBy("owner", "file")
-            .options(**_DIALECT, quoteAll=quote_all, partitionOverwriteMode="dynamic")
-            .csv(self._path(category, width), mode="overwrite")
-        )
-
-    def _read_layout(self, index: DataFrame, category: str, width: int) -> DataFrame:
-        columns = _columns(width)
-        schema = ", ".join([*(f"{name} string" for name in columns), "owner bigint", "file string"])
-        reader = index.sparkSession.read.schema(schema).options(**_DIALECT, multiLine=True)
-        # A multi-line file is never split, so the order of reading is the order in the file.
-        lines = reader.csv(self._path(category, width)).select(
-            "owner", "file", F.monotonically_increasing_id().alias("read_order"), cell_array(columns).alias("cells")
+            .withColumns({"position": position, "cells": csv_cells("record")})
+            .drop("piece", "offset", "length", "header_digest", "place", "record")
         )
-        place = F.row_number().over(Window.partitionBy("owner", "file").orderBy("read_order")) - 1
-        return lines.select(
-            F.lit(category).alias("category"),
-            F.lit(width).alias("width"),
-            *("owner", "file", place.alias("place"), "cells"),
-        )
-
-    def _path(self, category: str, width: int) -> str:
-        return f"{self.folder}/{category}-{width}"
-
-
-def _file_name(part: Column) -> Column:
-    return F.when(part == 0, F.col("extract")).otherwise(F.concat_ws(".", "extract", part + 1))
-
-
-def _columns(width: int) -> list[str]:
-    return [f"cell_{place}" for place in range(width)]
-
 
-def _layouts(index: DataFrame) -> list[tuple[str, int]]:
-    """The categories and header widths in use; a configured category has exactly one width."""
-    return sorted(map(tuple, index.select("category", "width").distinct().collect()))
+    def set_aside(self, paths: DataFrame, name: str) -> None:
+        """Take the files at some paths out of use, where there are any. They are kept in ``_superseded/<name>``."""
+        target = RawFolder.at(paths.sparkSession, self.folder)
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for path in batch["path"].to_pylist():
+                    system, current = target.locate(path)
+                    if system.get_file_info(current).type == fs.FileType.File:
+                        _, kept = target.locate(f"{SUPERSEDED_FOLDER}/{name}/{path}.superseded")
+                        system.create_dir(kept.rpartition("/")[0])
+                        system.move(current, kept)
+                yield batch
+
+        paths.select("path").repartition(shuffle_width(paths)).mapInArrow(move, "path string").count()

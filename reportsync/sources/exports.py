@@ -27,6 +27,7 @@ from reportsync.sources.report_files import (
     inspect_files,
     split_files,
 )
+from reportsync.sources.warehouse import Table, Warehouse
 from reportsync.specs import ReportSpec
 
 GOOD = "good"
@@ -91,6 +92,7 @@ class ExportArchive:
     files: DataFrame
     specs: Mapping[str, ReportSpec]
     verdicts: DataFrame | None = None
+    memory: Table | None = None
 
     def spec(self, category: str) -> ReportSpec:
         if category not in self.specs:
@@ -122,6 +124,14 @@ class ExportArchive:
         """The part of the archive inside a scope, assessed once for any number of jobs."""
         return replace(self, verdicts=self.assess(scope))
 
+    def remembering(self, warehouse: Warehouse) -> ExportArchive:
+        """The same archive for jobs that run again and again: it stores its good verdicts, which are final.
+
+        Landed files never change, so a good export is not decoded again unless its configured header does.
+        """
+        schema = self._verdicts_of(with_period(self.requests), self.files).schema
+        return replace(self, memory=Table(warehouse, "good_exports", schema, "period_start", ["request_id"]))
+
     def assess(self, scope: Column | None = None) -> DataFrame:
         """One verdict per request in scope.
 
@@ -132,20 +142,28 @@ class ExportArchive:
         if self.verdicts is not None:
             return self.verdicts if scope is None else self.verdicts.where(scope)
         if scope is None:
-            requests = with_period(self.requests)
-            files = inspect_files(ready_to_parse(self.files.select(*FILE_KEY, "file_bytes")))
-        else:
-            requests = with_period(picked_files(self.requests, lambda log: with_period(log).where(scope))).where(scope)
-            files = inspect_files(ready_to_parse(self._files_near(requests), requests.select("request_id")))
-        asked = requests.select(*_REQUEST_COLUMNS, F.array_size(manifest_entries("response")).alias("listed_files"))
-        return materialize(self._verdicts(self._file_faults(asked, files)))
+            files = ready_to_parse(self.files.select(*FILE_KEY, "file_bytes"))
+            return materialize(self._verdicts_of(with_period(self.requests), files))
+        requests = with_period(picked_files(self.requests, lambda log: with_period(log).where(scope))).where(scope)
+        if self.memory is None:
+            return self._assess_only(requests)
+        same_header = F.coalesce(self.expected_digest() == F.col("header_digest"), F.lit(True))
+        still_good = self.memory.read().where(scope & of_reports(self.specs.values()) & same_header)
+        known = materialize(still_good.join(requests, "request_id", "left_semi"))
+        new = self._assess_only(materialize(requests.join(known, "request_id", "left_anti")))
+        self.memory.append(new.where(F.col("status") == GOOD))
+        return new.unionByName(known)
+
+    def assess_listed(self, requests: DataFrame) -> DataFrame:
+        """:meth:`assess` for some rows of the request log."""
+        return replace(self, requests=requests, verdicts=None).assess(F.lit(True))
 
     def current(self, scope: Column, as_of: datetime) -> DataFrame:
         """The newest good export, as of a moment, of each cinema, category and period in scope."""
         return newest(good(self.assess(scope & made_by(as_of))))
 
     def rows(self, exports: DataFrame) -> DataFrame:
-        """The clean rows of some good exports, which must not name a request twice."""
+        """The clean rows of some good exports. A request that is named twice needs a ``seq`` to tell the two apart."""
         listed = exports.where(F.col("row_count") > 0).withColumn(
             "file_no", F.explode(listed_file_numbers(F.col("listed_files")))
         )
@@ -155,10 +173,12 @@ class ExportArchive:
     def ordered_rows(self, exports: DataFrame, within: Sequence[str] = EACH_EXPORT) -> DataFrame:
         """:meth:`rows` with a ``position`` that runs through the exports that agree in ``within``.
 
-        Exports follow one another in request order, each sorted by time, second key, file and row.
+        Exports follow one another by ``seq`` if they have one, else in request order. Each is sorted by
+        time, second key, file and row.
         """
         largest = exports.groupBy(*within).agg(F.sum("row_count").alias("size")).agg(F.max("size")).first()[0]
-        order = [name for name in (*REQUEST_ORDER, *EXTRACT_ORDER) if name not in within]
+        export_order = ["seq"] if "seq" in exports.columns else REQUEST_ORDER
+        order = [name for name in (*export_order, *EXTRACT_ORDER) if name not in within]
         return with_position(self.rows(exports), within, order, largest_group=largest or 0)
 
     def headers(self, exports: DataFrame) -> DataFrame:
@@ -197,6 +217,14 @@ class ExportArchive:
             }
         ).drop("found_cells", "period_end")
 
+    def _assess_only(self, requests: DataFrame) -> DataFrame:
+        files = ready_to_parse(self._files_near(requests), requests.select("request_id"))
+        return materialize(self._verdicts_of(requests, files))
+
+    def _verdicts_of(self, requests: DataFrame, files: DataFrame) -> DataFrame:
+        asked = requests.select(*_REQUEST_COLUMNS, F.array_size(manifest_entries("response")).alias("listed_files"))
+        return self._verdicts(self._file_faults(asked, inspect_files(files)))
+
     def _files_near(self, requests: DataFrame) -> DataFrame:
         """The files of some requests, and whichever others are stored together with them."""
         nearby = picked_files(self.files, lambda files: files.join(requests, "request_id", "left_semi"))

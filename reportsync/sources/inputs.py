@@ -23,15 +23,21 @@ HOSTED = {
     "screening_records": SCREENINGS,
 }
 
+_REQUESTS = """request_id bigint, run_id bigint, run_kind string, cinema_id bigint,
+    category string, span string, search_date string, requested_at timestamp_ntz, response string"""
+_FILES = "request_id bigint, file_no int, file_path string, landed_at timestamp_ntz, file_bytes binary"
+
 SCHEMAS = {
     "report_specs": """category string, base_label string, header_names array<string>, time_index int,
         accuracy string, second_index int""",
     "cinemas": """cinema_id bigint, cinema_code string, cinema_name string, region_name string,
         lease_code string, link_code string, channel_code string, app_key string, secret_key string""",
-    "export_requests": """request_id bigint, run_id bigint, run_kind string, cinema_id bigint,
-        category string, span string, search_date string, requested_at timestamp_ntz, response string""",
-    "export_files": """request_id bigint, file_no int, file_path string, landed_at timestamp_ntz,
-        file_bytes binary""",
+    "export_requests": _REQUESTS,
+    "export_files": _FILES,
+    "night_requests": _REQUESTS,
+    "night_files": _FILES,
+    "service_replies": """reply_id bigint, cinema_id bigint, table_label string, http_status int,
+        message string, id_prefix string""",
     "record_pages": """page_id bigint, scan_id bigint, cinema_id bigint, table_label string,
         request_token string, dumped_at timestamp_ntz, body string""",
     "delete_requests": "record_id string, cinema_id bigint, table_label string, requested_at timestamp_ntz",
@@ -72,3 +78,8 @@ class Inputs:
     @cached_property
     def archive(self) -> ExportArchive:
         return ExportArchive(self.table("export_requests"), self.table("export_files"), self.specs)
+
+    @cached_property
+    def night_archive(self) -> ExportArchive:
+        """The separate log of a ticket sync that asks by business day."""
+        return ExportArchive(self.table("night_requests"), self.table("night_files"), self.specs)

@@ -25,11 +25,15 @@ _KEY_TIME = "%Y%m%dT%H%M%S"
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a job, known by its clock time. ``part`` tells apart runs that share both."""
+    """One run of a job, known by its clock time. ``part`` tells apart runs that share both.
+
+    A run that is not ``clocked`` is known by its ``part`` alone, so a repeat at a later time is the same run.
+    """
 
     job: str
     at: datetime
     part: str = ""
+    clocked: bool = True
 
     @classmethod
     def unique(cls, job: str, at: datetime) -> Run:
@@ -43,7 +47,7 @@ class Run:
 
     @property
     def key(self) -> str:
-        return "-".join(filter(None, [self.job, self.at.strftime(_KEY_TIME), self.part]))
+        return "-".join(filter(None, [self.job, self.clocked and self.at.strftime(_KEY_TIME), self.part]))
 
 
 def log_table(warehouse: Warehouse, name: str) -> Table | None:
@@ -52,6 +56,12 @@ def log_table(warehouse: Warehouse, name: str) -> Table | None:
     return None if schema is None else Table(warehouse, name, schema, "run_key")
 
 
+def logged_runs(warehouse: Warehouse, name: str) -> list[Run]:
+    """The runs that have rows in a log table of clocked runs, oldest first."""
+    table = log_table(warehouse, name)
+    return sorted(map(Run.from_key, table.partitions() if table else []), key=lambda run: (run.at, run.key))
+
+
 @dataclass(frozen=True)
 class Journal:
     """A run's own partition in each log table, so that repeating the run replaces its rows."""

@@ -1,68 +1,33 @@
-"""The landing area: downloaded report files as they lie in folders."""
+"""The landing area: downloaded report files as they lie in folders, and a table of receipts that lists them."""
 
 from __future__ import annotations
 
-import posixpath
-import re
-import uuid
-from collections.abc import Callable, Iterator
-from urllib.parse import quote
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportsync.jvm import qualified
 from reportsync.operators.layout import shuffle_width
+from reportsync.scratch import materialize
+from reportsync.sources.raw_files import RawFolder, with_content
 from reportsync.sources.report_files import FILE_KEY, distinct_files
 
 _FILE_NAME = r"/request_(-?[0-9]+)_part_(-?[0-9]+)\.csv\z"
 _RECEIPT_SCHEMA = "path string, length bigint"
 
 
-def file_writer(folder: str) -> Callable[[], Callable[[str, bytes], None]]:
-    """A function that a task calls once to get ``write(relative_path, content)`` for a shared folder.
-
-    Spark has no sink for raw bytes. A file gets its name only when it is complete, so a lost or
-    repeated task leaves no half file. Nested functions are shipped to the executors by value.
-    """
-
-    def connect() -> Callable[[str, bytes], None]:
-        if re.match(r"\w+:/", folder):
-            system, root = fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
-        else:
-            system, root = fs.LocalFileSystem(), folder
-        made = set()
-
-        def write(relative_path: str, content: bytes) -> None:
-            path = posixpath.join(root, relative_path)
-            parent = posixpath.dirname(path)
-            if parent not in made:
-                system.create_dir(parent)
-                made.add(parent)
-            partial = posixpath.join(parent, f".{uuid.uuid4().hex}")
-            with system.open_output_stream(partial, compression=None) as stream:
-                stream.write(content)
-            system.move(partial, path)
-
-        return write
-
-    return connect
-
-
 def land_files(files: DataFrame, folder: str) -> None:
     """Write each distinct file's bytes to ``files/<shard>/request_<id>_part_<no>.csv``, with a receipt.
 
     Shards keep folders at an even size however files are divided among cinemas and requests.
     """
-    connect = file_writer(qualified(files.sparkSession, folder))
+    area = RawFolder.at(files.sparkSession, folder)
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        write = connect()
         for batch in batches:
             for path, content in zip(batch["path"], batch["file_bytes"], strict=True):
-                write(path.as_py(), content.as_py())
+                area.write(path.as_py(), content.as_py())
             yield batch.select(["path", "length"])
 
     shard = F.pmod(F.hash(*FILE_KEY), F.lit(shuffle_width(files)))
@@ -74,20 +39,20 @@ def land_files(files: DataFrame, folder: str) -> None:
     named.mapInArrow(land, _RECEIPT_SCHEMA).write.mode("append").parquet(f"{folder}/receipts")
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_landed_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
     """``request_id``, ``file_no`` and ``file_bytes`` of the landed files, numbered by their location.
 
-    Spark's file sources skip files of no length; those are known from their receipts.
+    Tasks open the files that the receipts name, so the area is never listed. Those in ``known`` are skipped.
     """
-    receipts = spark.read.schema(_RECEIPT_SCHEMA).parquet(f"{folder}/receipts")
-    empty = receipts.where(F.col("length") == 0).distinct().select("path", F.lit(b"").alias("content"))
-    filled = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="request_*.csv")
-    return (
-        filled.select("path", "content")
-        .unionByName(empty)
-        .select(
-            F.regexp_extract("path", _FILE_NAME, 1).cast("bigint").alias("request_id"),
-            F.regexp_extract("path", _FILE_NAME, 2).cast("int").alias("file_no"),
-            F.col("content").alias("file_bytes"),
-        )
+    receipts = spark.read.schema(_RECEIPT_SCHEMA).parquet(f"{folder}/receipts").dropDuplicates(["path"])
+    located = receipts.withColumns(
+        {
+            "request_id": F.regexp_extract("path", _FILE_NAME, 1).cast("bigint"),
+            "file_no": F.regexp_extract("path", _FILE_NAME, 2).cast("int"),
+            "offset": F.lit(0),
+        }
     )
+    if known is not None:
+        located = located.join(known, FILE_KEY, "left_anti")
+    files = with_content(materialize(located), RawFolder.at(spark, folder))
+    return files.select(*FILE_KEY, F.col("content").alias("file_bytes"))

@@ -13,11 +13,15 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reportsync.jvm import qualified
 from reportsync.shipping import ship_package
 
+_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_BATCH = 16 << 20
+
 
 @dataclass(frozen=True)
 class RawFolder:
@@ -60,6 +64,24 @@ class RawFolder:
             return stream.read(length)
 
 
+def with_content(ranges: DataFrame, folder: RawFolder) -> DataFrame:
+    """Add the ``content`` of byte ranges, given by ``path``, ``offset`` and ``length``, read in evenly loaded tasks."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contents, size = [], 0
+            for place, row in enumerate(batch.select(["path", "offset", "length"]).to_pylist(), start=1):
+                contents.append(folder.read(*row.values()))
+                size += row["length"]
+                if size >= _BYTES_PER_BATCH or place == len(batch):
+                    yield batch[place - len(contents) : place].append_column("content", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    total = ranges.select(F.sum("length")).first()[0] or 0
+    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, total // _BYTES_PER_TASK)
+    return ranges.repartition(tasks).mapInArrow(read, f"{ranges.schema.toNullable().toDDL()}, content binary")
+
+
 @lru_cache(maxsize=16)
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=":/@"))

@@ -7,7 +7,7 @@ in which records are appended, replaced and expired.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 from reportsync.errors import InvalidRequest
 from reportsync.functions.cells import cell_array, named_cells, quoted
 from reportsync.functions.literals import constant, small_frame
-from reportsync.functions.times import moment
+from reportsync.functions.times import business_day, moment, parse_time
 from reportsync.operators.changes import require_columns, union_all
 from reportsync.operators.joins import skew_join
-from reportsync.operators.selection import HOSTED_TABLE
+from reportsync.operators.selection import HOSTED_TABLE, STRAY_DAY
+from reportsync.scratch import materialize
 from reportsync.session import concurrently
 from reportsync.sources.inputs import RECORD_KEYS
 from reportsync.sources.journal import Run
 from reportsync.sources.warehouse import Table, Warehouse
 from reportsync.specs import RESERVED_NAMES, ReportSpec, column_names, place_in_header
 
-# Where a loaded record came from; all null for imported records.
+# Where a loaded record came from; all null for imported records. A record is filed under a day of its
+# export's period. If its time lies on another, that is its ``stray_day``.
 ORIGIN = {
     "run_id": "bigint",
     "request_id": "bigint",
@@ -36,6 +38,7 @@ ORIGIN = {
     "file_no": "int",
     "row_no": "bigint",
     "position": "bigint",
+    STRAY_DAY: "string",
 }
 
 DIRECTORY_KEY = ["category", *HOSTED_TABLE]
@@ -61,6 +64,20 @@ class RecordTable(Table):
         schema = record_schema(spec.cells, self.extra_columns)
         super().__init__(warehouse, table_name(spec), schema, "business_date", [*HOSTED_TABLE, spec.time_cell()])
         self.spec = spec
+        self._watcher = warehouse.watcher
+
+    def append(self, rows: DataFrame) -> None:
+        super().append(self._announced(None, rows))
+
+    def replace(self, partitions: Collection, keys: DataFrame, rows: DataFrame | None = None) -> None:
+        if self._watcher:
+            rows = self._announced(self._matching(self.read(partitions), keys, "left_semi"), rows)
+        super().replace(partitions, keys, rows)
+
+    def expire(self, days: Collection) -> None:
+        """Delete all records of some days."""
+        self._announced(self.read(days), None)
+        self.drop(days)
 
     def days_before(self, day: date) -> set[str]:
         """The business days with records that lie before a date."""
@@ -85,18 +102,30 @@ class RecordTable(Table):
     def import_records(self, records: DataFrame) -> None:
         """Take over records dumped from the hosted service, with their ids."""
         require_columns(records, ["record_id", *HOSTED_TABLE, "loaded_at", *self.spec.cells], self.name)
-        self.append(_with_origin(records).withColumn("business_date", self.spec.day()))
+        self.append(with_origin(records).withColumn("business_date", self.spec.day()))
 
     def new_records(self, rows: DataFrame, run: Run) -> DataFrame:
         """Turn clean rows with a ``table_label`` into records of this table.
 
         An id names the run and the row's place in its file: unique, and the same when a task is retried.
         """
-        record_id = F.concat_ws("-", F.lit(run.key), "request_id", "file_no", "row_no")
-        records = _with_origin(rows).withColumns({"record_id": record_id, "loaded_at": moment(run.at)})
+        place = [name for name in ("seq", "request_id", "file_no", "row_no") if name in rows.columns]
+        record_id = F.concat_ws("-", F.lit(run.key), *place)
+        time = parse_time(F.get("cells", self.spec.time_index), self.spec.accuracy)
+        stray_day = F.nullif(business_day(time, self.spec.day_start_hour), "business_date").cast("string")
+        added = {"record_id": record_id, "loaded_at": moment(run.at), STRAY_DAY: stray_day}
+        records = with_origin(rows).withColumns(added)
         keys = [name for name in self.schema.names if name not in self.spec.cells]
         return records.selectExpr(*keys, *named_cells(self.spec.cells))
 
+    def _announced(self, deleted: DataFrame | None, added: DataFrame | None) -> DataFrame | None:
+        """Show a change to the warehouse's watcher, if it has one. Returns the added records, computed only once."""
+        if self._watcher:
+            nothing = self.read().limit(0)
+            added = None if added is None else materialize(added)
+            self._watcher(self.spec, *(nothing if records is None else records for records in (deleted, added)))
+        return added
+
     def _matching(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return skew_join(stored, keys, keys.columns, how, spread_by="record_id")
 
@@ -194,6 +223,7 @@ def table_sizes(warehouse: Warehouse, specs: Sequence[ReportSpec]) -> DataFrame:
     return tables.join(counts, DIRECTORY_KEY, "left").fillna({"records": 0})
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add, as nulls, the columns of :data:`ORIGIN` that the rows lack."""
     absent = (name for name in ORIGIN if name not in rows.columns)
     return rows.selectExpr("*", *(f"cast(NULL AS {ORIGIN[name]}) AS {name}" for name in absent))

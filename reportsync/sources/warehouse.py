@@ -7,8 +7,10 @@ table one writer at a time, and run a stopped job again to finish it.
 
 from __future__ import annotations
 
+import copy
 import hashlib
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -17,10 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reportsync import jvm
-from reportsync.errors import SchemaMismatch
+from reportsync.errors import InvalidRequest, SchemaMismatch
 from reportsync.functions.cells import quoted
-from reportsync.functions.literals import one_of, sql_string
+from reportsync.functions.literals import lookup, one_of, sql_string
 from reportsync.operators.changes import require_columns, union_all
+from reportsync.specs import ReportSpec
+
+# Is given a category's spec, the records about to be deleted and those about to be added.
+ChangeWatcher = Callable[[ReportSpec, DataFrame, DataFrame], object]
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,10 +47,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
         self.spark = spark
+        self.watcher: ChangeWatcher | None = None
         self.folder = jvm.qualified(spark, folder)
         self.database = database or f"reportsync_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {sql_string(self.path('_new'))}")
 
+    def watched_by(self, watcher: ChangeWatcher) -> Warehouse:
+        """The same warehouse, whose record tables show each change to ``watcher`` before they make it."""
+        watched = copy.copy(self)
+        watched.watcher = watcher
+        return watched
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
@@ -127,6 +142,10 @@ class Table:
         """Add rows, whatever is there already."""
         self._sorted(self._balanced(rows)).write.insertInto(self.name)
 
+    def append_in_place(self, rows: DataFrame) -> None:
+        """:meth:`append` without a shuffle, for bulky rows that fall into very few partitions."""
+        self._sorted(self._conformed(rows)).write.insertInto(self.name)
+
     def overwrite_partition(self, value: object, rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition, all at once and without a shuffle."""
         if not self._write_over(self._conformed(rows.withColumn(self.partition, F.lit(value)))):
@@ -160,9 +179,27 @@ class Table:
         if content:
             self.drop(stored - self._write_over(union_all(content)))
 
-    def compact(self, partitions: Collection) -> None:
-        """Rewrite some partitions into few, sorted files; for those that many small appends have filled."""
-        self.overwrite_present(self.read(partitions))
+    def file_sizes(self, partitions: Collection | None = None) -> DataFrame:
+        """The number of data ``files`` in each partition and their ``bytes``. No column is read."""
+        files = self.read(partitions).select(self.partition, "_metadata.file_path", "_metadata.file_size").distinct()
+        return files.groupBy(self.partition).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+
+    def compact(self, partitions: Collection | None = None, target_bytes: int = TARGET_FILE_BYTES) -> set[str | None]:
+        """Merge the small files that many appends leave, in all partitions or some; returns those rewritten.
+
+        A partition may have as many files as it takes to hold its bytes at ``target_bytes`` each. One that
+        has no more keeps them. Any other is dealt evenly into that many sorted files, a task for each.
+        """
+        if target_bytes < 1:
+            raise InvalidRequest(f"files cannot have a target size of {target_bytes} bytes")
+        sizes = self.file_sizes(partitions).select(self._partition_text(), "files", "bytes").collect()
+        allowances = {value: most for value, files, size in sizes if files > (most := math.ceil(size / target_bytes))}
+        if allowances:
+            by_name = {value or _NULL_PARTITION: most for value, most in allowances.items()}
+            allowance = lookup(by_name, F.coalesce(self._partition_text(), F.lit(_NULL_PARTITION)), "int")
+            file_no = F.pmod(F.xxhash64("*"), allowance)
+            self._write_over(self.read(allowances).repartition(sum(allowances.values()), self.partition, file_no))
+        return set(allowances)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> set[str | None]:
         """Insert rows in place of those with the same key and partition; returns the partitions touched."""

@@ -12,21 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportsync import layouts
-from reportsync.errors import InvalidConfiguration
 from reportsync.functions.cells import cell_array, quoted, row_text
 from reportsync.functions.times import business_day, parse_time
 
 # The category codes that the export service accepts.
 CATEGORIES = tuple(f"C{number:02d}" for number in (*range(1, 16), 18))
 
-# Specs are configuration and are held in memory; a larger table is taken for a mistake.
-MAX_SPECS = 10_000
-
 # Columns that the stored tables keep beside the cells; no cell may take one of these names.
 RESERVED_NAMES = frozenset(
     """
     record_id cinema_id table_label loaded_at business_date event_time category cells
-    run_id request_id period file_no row_no position file_header file_cells page_id copies
+    run_id request_id period file_no row_no position stray_day seq file_header file_cells page_id copies
     """.split()
 )
 
@@ -153,11 +149,8 @@ def read_specs(settings: DataFrame) -> dict[str, ReportSpec]:
     The table decides headers, labels and time cells. Built-in categories keep their English column
     names as long as the header has the expected width; others are named after their header.
     """
-    rows = settings.take(MAX_SPECS + 1)
-    if len(rows) > MAX_SPECS:
-        raise InvalidConfiguration(f"more than {MAX_SPECS} report specs")
     specs = {}
-    for row in sorted(rows, key=lambda row: row.category):
+    for row in sorted(settings.collect(), key=lambda row: row.category):
         known = BUILT_IN.get(row.category, ReportSpec(row.category, row.base_label))
         header = [name or "" for name in row.header_names]
         specs[row.category] = replace(

@@ -51,7 +51,9 @@ class _Builder:
         for spec in HOSTED.values():
             self.records(spec)
         self.scheduled_requests()
+        self.night_log()
         self.other_requests()
+        self.replies()
         self.pages()
         for rows in self.sample.rows.values():
             self.rng.shuffle(rows)
@@ -80,6 +82,7 @@ class _Builder:
                 cells[name] = self.pick(ODD_NUMBERS if self.chance(0.08) else NUMBERS)
             elif name.endswith(("_no", "_code", "_payer")):
                 cells[name] = self.pick(KEYS)
+        cells["pay_tool_code"] = self.pick(["05", "05", "05", "5", "05 ", None])
         cells["show_time"] = self.pick(SHOW_TIMES)
         if spec is TICKETS:
             cells["show_date"] = self.pick(DAYS)
@@ -155,6 +158,22 @@ class _Builder:
                     moment = datetime.fromisoformat(day) + timedelta(hours=hours) + self.pick(delays)
                     self.request("C01", day, moment, cinema, self.pick(["hourly", "hourly", "manual"]))
 
+    def night_log(self):
+        """The scheduled requests again, and two for each night tick: just in time for it, and just too late."""
+        rows = self.sample.rows
+        day_log = list(rows["export_requests"]), list(rows["export_files"])
+        for moment in ["00:30:00", "00:30:00.000001", "08:30:00", "08:30:00.000001"]:
+            for day in ["2024-04-06", "2024-04-07"]:
+                self.request("C01", day, f"2024-04-07 {moment}", self.pick(CINEMAS), "hourly")
+        rows["night_requests"], rows["night_files"] = rows["export_requests"], rows["export_files"]
+        rows["export_requests"], rows["export_files"] = day_log
+
+    def replies(self):
+        for reply_id in range(-3, 24):
+            table = {"cinema_id": self.pick(CINEMAS), "table_label": self.pick(["tickets", "tickets", "tickets ", ""])}
+            status = self.pick([200, 299, 199, 300, 429, None])
+            self.sample.add("service_replies", reply_id=reply_id, **table, http_status=status, id_prefix=f"r{reply_id}")
+
     def other_requests(self):
         moments = ["2024-04-04 10:00:00", "2024-04-06 15:30:00", "2024-04-06 15:30:00.000001", "2024-03-10 02:30:00"]
         for run in range(9000, 9030):

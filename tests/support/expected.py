@@ -3,6 +3,9 @@
 Each public function is named after a query, takes :class:`plain.Tables` and yields the expected rows.
 """
 
+import hmac
+import json
+import re
 from base64 import b64decode
 from collections import Counter
 from datetime import date, datetime, time, timedelta
@@ -10,7 +13,7 @@ from hashlib import sha1
 
 from reportsync import layouts
 from tests.support.aes import decrypt_ecb
-from tests.support.plain import grouped, row_text, total
+from tests.support.plain import Tables, grouped, nulls_first, row_text, total
 
 NOW = datetime(2024, 4, 6, 15, 30)
 TODAY = NOW.date()
@@ -438,9 +441,9 @@ def coupon_subsidies(t):
 def upload_periods(t):
     for cinema in t.cinemas:
         exports = [t.current(NOW).get((cinema, "C02", period)) for period in ["2024-03", "2024-04-04", "2024-04-05"]]
-        for export in exports if all(exports) else []:
-            for position, row in enumerate(export.rows, start=1):
-                yield cinema, "goods review", export.period, position, row.text
+        rows = [(export.period, row.text) for export in exports for row in export.rows] if all(exports) else []
+        for position, (period, text) in enumerate(rows, start=1):
+            yield cinema, "goods review", period, position, text
 
 
 @expected
@@ -450,3 +453,89 @@ def plan_retries(t):
         if tries[-1].status != "good":
             last_good = max((r.requested_at for r in tries if r.status == "good"), default=None)
             yield *key, len(tries), tries[-1].requested_at, tries[-1].status, last_good
+
+
+@expected
+def refresh_after_midnight(t):
+    night = Tables(t.folder, "night")
+    table = [(record.cinema_id, record.record_id, None, record.day, record.text) for record in t.records("C01")]
+    for tick, days in [(datetime(2024, 4, 7), [TODAY]), (datetime(2024, 4, 7, 8), [TODAY, TODAY + DAY])]:
+        for day in days:
+            for cinema, export in night.current_of(tick + timedelta(minutes=30), "C01", day).items():
+                table = [record for record in table if (record[0], record[3]) != (cinema, day)]
+                table += [(cinema, None, export.request_id, day, row.text) for row in export.rows]
+        yield from ((tick, *record) for record in table)
+
+
+@expected
+def download_periods(t):
+    manual = [request for request in t.requests if request.run_kind == "manual"]
+    for download in grouped(manual, lambda request: (request.cinema_id, request.run_id)).values():
+        outcomes, files = {}, {}
+        for r in download:
+            if r.status != "good":
+                outcomes[r.request_id] = "failed", r.status
+                break
+            outcomes[r.request_id] = "written" if r.files else "empty", None
+            if r.files:
+                outcomes[files.get((r.category, r.search_date))] = "replaced", None
+                files[r.category, r.search_date] = r.request_id
+        for r in download:
+            rows = list(enumerate((row.text for row in r.rows), start=1)) if r.request_id in files.values() else []
+            for row in rows or [(0, None)]:
+                yield r.request_id, r.run_id, r.cinema_id, *outcomes.get(r.request_id, ("skipped", None)), *row
+
+
+@expected
+def plan_tick_requests(t):
+    for c in t.read("cinemas"):
+        for today in (date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1), TODAY):
+            daily = [(category, today - DAY) for category in DAILY] + [("C18", today + n * DAY) for n in range(-1, 30)]
+            ticks = [(time(hour), "hourly", [("C01", today)]) for hour in (0, *range(8, 24))]
+            for clock, job, requests in [*ticks, (time(8, 15), "daily", daily)]:
+                tick = datetime.combine(today, clock)
+                millis = (tick - datetime(1970, 1, 1, 8)) // timedelta(milliseconds=1)
+                for seq, (category, day) in enumerate(requests, start=1):
+                    message = (
+                        f"v1/export/{c.app_key}_aop_timestamp{millis}channelCode{c.channel_code}cinemaLinkId"
+                        f"{c.link_code}dataType{category}leaseCode{c.lease_code}searchDate{day}searchDateTypeday"
+                    )
+                    signature = hmac.digest(c.secret_key.encode(), message.encode(), "sha1").hex().upper()
+                    yield c.cinema_id, tick, job, seq, category, str(day), t.label(category, today), message, signature
+
+
+@expected
+def queue_sync_changes(t):
+    numbers = Counter()
+
+    def batches(table, job, action, items, size):
+        for start in range(0, len(items), size):
+            numbers[table] += 1
+            records = items[start : start + size]
+            payload = json.dumps({"records": records}, ensure_ascii=False, separators=(",", ":"))
+            payload = re.sub(r"\\(?:u(....)|.)", lambda escape: escape[0][:2] + (escape[1] or "").upper(), payload)
+            yield *table, numbers[table], job, action, len(records), payload
+
+    def deletes(job, category, doomed):
+        records = sorted(filter(doomed, t.records(category)), key=lambda r: nulls_first(r.time, r.record_id))
+        for table, own in grouped(records, lambda r: (category, r.cinema_id, r.table_label)).items():
+            yield from batches(table, job, "delete", [record.record_id for record in own], 500)
+
+    def inserts(job, category, *days):
+        exports = [export for day in days for export in t.current_of(NOW, category, day).values()]
+        for cinema, own in grouped(exports, lambda export: export.cinema_id).items():
+            rows = [{"fields": dict(zip(t.specs[category].header_names, row.cells))} for e in own for row in e.rows]
+            yield from batches((category, cinema, t.label(category, TODAY)), job, "insert", rows, 1000)
+
+    window = {TODAY + offset * DAY: t.current_of(NOW, "C18", TODAY + offset * DAY) for offset in range(-1, 30)}
+    snapshots = t.current_of(NOW, "C01", TODAY)
+    for category in DAILY:
+        yield from inserts("append_yesterday", category, TODAY - DAY)
+    yield from deletes(
+        "refresh_schedule", "C18", lambda r: r.table_label == "screenings 2024" and r.cinema_id in window.get(r.day, {})
+    )
+    yield from inserts("refresh_schedule", "C18", TODAY - DAY)
+    yield from inserts("refresh_schedule", "C18", *list(window)[1:])
+    yield from deletes("expire_rows", "C01", lambda record: (record.day or TODAY) < HORIZON)
+    yield from deletes("refresh_open_day", "C01", lambda record: _is_replaced(record, snapshots))
+    yield from inserts("refresh_open_day", "C01", TODAY)

@@ -1,6 +1,7 @@
 """Stopping a job half way, and starting afresh as a new process would."""
 
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
@@ -12,9 +13,9 @@ class Stopped(Exception):
     """Stands for a crash of the application."""
 
 
-def stopped_before_writing(table_name):
-    """Expect the block to crash when it is about to overwrite part of a table."""
-    return _stopped_at(table_name, written=False)
+def stopped_before_writing(table_name, spared=0):
+    """Expect the block to crash when it is about to overwrite part of a table, after ``spared`` such writes."""
+    return _stopped_at(table_name, written=False, spared=spared)
 
 
 def stopped_after_writing(table_name):
@@ -23,11 +24,11 @@ def stopped_after_writing(table_name):
 
 
 @contextmanager
-def _stopped_at(table_name, written):
-    write = Table._write_over
+def _stopped_at(table_name, written, spared=0):
+    write, earlier_writes = Table._write_over, count()
 
     def failing(table, rows):
-        if not table.name.endswith(f"`{table_name}`"):
+        if not table.name.endswith(f"`{table_name}`") or next(earlier_writes) < spared:
             return write(table, rows)
         if written:
             write(table, rows)

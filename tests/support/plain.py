@@ -70,10 +70,10 @@ def read_file(content):
 
 
 class Tables:
-    """One folder of input tables."""
+    """One folder of input tables, with its ``export`` or its ``night`` log."""
 
-    def __init__(self, folder):
-        self.folder = folder
+    def __init__(self, folder, log="export"):
+        self.folder, self.log = folder, log
         self.specs = {spec.category: spec for spec in self.read("report_specs")}
         self.cinemas = [cinema.cinema_id for cinema in self.read("cinemas")]
 
@@ -105,12 +105,13 @@ class Tables:
 
     @cached_property
     def files(self):
-        return {(file.request_id, file.file_no): read_file(file.file_bytes) for file in self.read("export_files")}
+        files = self.read(f"{self.log}_files")
+        return {(file.request_id, file.file_no): read_file(file.file_bytes) for file in files}
 
     @cached_property
     def requests(self):
         """All requests in the order they were made, each assessed and, if good, with its clean rows."""
-        requests = sorted(self.read("export_requests"), key=lambda request: (request.requested_at, request.request_id))
+        requests = sorted(self.read(f"{self.log}_requests"), key=lambda made: (made.requested_at, made.request_id))
         for request in requests:
             suffix = {"day": "", "month": "-1"}.get(request.span, "?")
             known = re.fullmatch("C(0[1-9]|1[0-5]|18)", request.category or "")

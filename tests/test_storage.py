@@ -1,5 +1,6 @@
 """Stored tables, logs and the scratch folder."""
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,11 +9,13 @@ import pytest
 
 from reportsync.errors import InvalidConfiguration, SchemaMismatch
 from reportsync.functions.literals import small_frame
+from reportsync.queries import sync
 from reportsync.scratch import materialize, scratch_scope, shared_folder
 from reportsync.sources.journal import Journal, Run, log_table
 from reportsync.sources.warehouse import Table
-from tests.support.compare import data_files, rows_of
-from tests.support.faults import reopened
+from tests.support import plain
+from tests.support.compare import assert_same_rows, data_files, rows_of
+from tests.support.faults import reopened, stopped_before_writing
 
 SCHEMA = "id int, day date"
 FIRST, SECOND, THIRD = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
@@ -60,6 +63,28 @@ def test_compacting_merges_the_files_of_the_chosen_days(spark, table):
     assert [len(data_files(table)[day]) for day in ("2024-01-01", "2024-01-03")] == [1, 3]
 
 
+def test_compacting_follows_the_target_size_and_survives_a_stop(spark, table):
+    for number in range(6, 10):
+        table.append(small_frame(spark, [(number, None)], SCHEMA))
+    rows, before = rows_of(table.read()), data_files(table)
+    [(files, size)] = rows_of(table.file_sizes([None]), "files", "bytes")
+    with stopped_before_writing("things"):
+        table.compact(target_bytes=size // 2 + 1)
+    assert files == 5 and table.compact(target_bytes=size // 2 + 1) == {None}
+    assert table.file_sizes([None]).first().files <= 2 and rows_of(table.read()) == rows
+    assert data_files(table)["2024-01-02"] == before["2024-01-02"]
+
+
+def test_compacting_the_ticket_table_changes_no_record(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    records = sync.compact_days(spark, folder).collect()
+    stored = plain.tables(folder).records("C01")
+    expected = [(r.record_id, r.cinema_id, r.table_label, r.loaded_at, r.day, r.text) for r in stored]
+    assert_same_rows([record[:6] for record in records], expected)
+    sizes = Counter(record.business_date for record in records)
+    assert all(r.files_after == 1 and (r.files_before >= 8 or sizes[r.business_date] < 100) for r in records)
+
+
 def test_other_columns_are_refused(spark, warehouse, table):
     with pytest.raises(SchemaMismatch):
         table.append(ids(spark, 1))
@@ -100,3 +125,10 @@ def test_a_cluster_session_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(InvalidConfiguration):
         shared_folder(cluster)
+
+
+def test_an_example_leaves_no_database_behind_its_scratch_scope(spark, sample):
+    before = spark.catalog.listDatabases()
+    with scratch_scope(spark):
+        sync.expire_rows(spark, sample.write()).collect()
+    assert spark.catalog.listDatabases() == before
