@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,10 +58,9 @@ def fit_references(docs: DataFrame, *, min_documents: int = 10) -> DataFrame:
     hide several.
     """
     texts = docs.select(F.struct("lang").alias("language"), "text").where(F.octet_length("text") > 0)
-    shares = let(words_of("text"), lambda words: _class_shares(F.col("text"), _word_chars(words)))
     medians = (F.median(F.rint(F.col("shares")[place] * 1000)) for place in range(_CLASS_COUNT))
     classes = (
-        texts.select("language", fields_of(F.struct(shares.alias("shares"))))
+        texts.select("language", fields_of(_characters(F.col("text"))))
         .groupBy("language")
         .agg(F.array(*medians).alias("medians"), F.count("*").alias("n_documents"))
         .where(F.col("n_documents") >= min_documents)
@@ -130,37 +131,39 @@ def keep_quality(
 
 
 def _measures(text: Column, rules: QualityRules) -> Column:
-    def of_words(words: Column, word_chars: Column) -> Column:
+    def measured(words: Column, characters: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]"))
         counts = {
             "n_words": F.size(words),
-            "word_chars": word_chars,
-            "n_symbols": F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")),
+            "word_chars": characters["in_words"],
+            "n_symbols": characters["symbols"],
             "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             "n_repeat_words": _repeated_words(words),
         }
-        char_distance = _distance(_class_shares(text, word_chars), F.col("class_shares"))
+        char_distance = _distance(characters["shares"], F.col("class_shares"))
         word_distance = _distance(_word_shares(words, F.col("common_words")), F.col("word_shares"))
         return F.struct(
             *(count.cast("bigint").alias(name) for name, count in counts.items()),
-            F.when(word_chars >= rules.min_chars_for_distance, char_distance).alias("char_distance"),
-            F.when(F.size(words) >= rules.min_words_for_distance, word_distance).alias("word_distance"),
+            F.when(counts["word_chars"] >= rules.min_chars_for_distance, char_distance).alias("char_distance"),
+            F.when(counts["n_words"] >= rules.min_words_for_distance, word_distance).alias("word_distance"),
         )
 
-    return let(words_of(text), lambda words: let(_word_chars(words), lambda chars: of_words(words, chars)))
-
-
-def _word_chars(words: Column) -> Column:
-    return F.length(F.array_join(words, ""))
+    return let(words_of(text), lambda words: let(_characters(text), lambda characters: measured(words, characters)))
 
 
 def _repeated_words(words: Column) -> Column:
-    """Hashes show cheaply that most texts repeat no window. In the others the windows themselves are sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+    """Hashes show cheaply that most texts repeat no window. In the others the windows themselves are sorted.
+
+    No lambda here slices the words, since a slice copies the whole array first.
+    """
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for width in (1, 2, 4):
+        hashes = let(hashes, partial(_doubled_windows, width=width))
 
     def window(start: Column) -> Column:
-        return F.struct(F.array_join(F.slice(words, start, REPEAT_WINDOW), " ").alias("words"), start.alias("start"))
+        inside = (F.get(words, start + step) for step in range(REPEAT_WINDOW))
+        return F.struct(F.concat_ws(" ", *inside).alias("words"), start.alias("start"))
 
     def repeated_starts(windows: Column) -> Column:
         def equals_a_neighbour(own: Column, place: Column) -> Column:
@@ -178,27 +181,51 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
-def _class_shares(text: Column, word_chars: Column) -> Column:
-    """One pass removes white space and plain letters; the rare classes are counted in the little that is left."""
+def _doubled_windows(hashes: Column, width: int) -> Column:
+    """The hashes of all windows of twice ``width`` words, from those of ``width`` words."""
+    halves = (F.slice(hashes, first, F.size(hashes) - width) for first in (1, width + 1))
+    return F.zip_with(*halves, lambda left, right: F.shiftleft(left, width).bitwiseXOR(right))
 
-    def shares(rare: Column) -> Column:
-        named = (F.length(F.regexp_replace(rare, f"[^{members}]+", "")) for members in _RARE_CLASSES)
-        return let(
-            F.length(text),
-            lambda length: _shares_with_rest(F.array(length - word_chars, word_chars - F.length(rare), *named), length),
+
+def _characters(text: Column) -> Column:
+    """A text's ``shares`` of the character classes, its characters ``in_words`` and its ``symbols``.
+
+    The most frequent characters are removed first and cheaply, so the Unicode classes see little of the text.
+    """
+
+    def count(rest: Column, members: str) -> Column:
+        return F.length(F.regexp_replace(rest, f"[^{members}]+", ""))
+
+    def summary(length: Column, spaces: Column, rare: Column) -> Column:
+        counts = F.array(spaces, length - spaces - F.length(rare), *(count(rare, members) for members in _RARE_CLASSES))
+        return F.struct(
+            _shares_with_rest(counts, length).alias("shares"),
+            (length - spaces).alias("in_words"),
+            count(rare, "#*$%&|<>").alias("symbols"),
         )
 
-    return let(F.regexp_replace(text, rf"[a-z{SPACE}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+", ""), shares)
+    def of_rest(rest: Column, visible: Column) -> Column:
+        parts = F.struct(
+            F.length(text).alias("length"),
+            (F.octet_length(rest) - F.octet_length(visible)).alias("spaces"),
+            F.regexp_replace(visible, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "").alias("rare"),
+        )
+        return let(parts, lambda known: summary(known["length"], known["spaces"], known["rare"]))
+
+    def without_spaces(rest: Column) -> Column:
+        return let(F.regexp_replace(F.replace(rest, F.lit(" ")), f"[{SPACE}]+", ""), partial(of_rest, rest))
+
+    return let(F.regexp_replace(text, f"[{ascii_lowercase}]+", ""), without_spaces)
 
 
 def _word_shares(words: Column, common: Column) -> Column:
-    short = F.filter(words, lambda word: F.length(word) <= COMMON_WORD_LENGTH)
-    ranks = F.array_remove(F.transform(short, lambda word: F.array_position(common, word).cast("int")), 0)
+    def ranks_in(listed: Column) -> Column:
+        return F.array_remove(F.transform(words, lambda word: F.find_in_set(word, listed)), 0)
 
     def counts(found: Column) -> Column:
         return F.transform(common, lambda _, place: F.size(found) - F.size(F.array_remove(found, place + 1)))
 
-    return _shares_with_rest(let(ranks, counts), F.size(words))
+    return _shares_with_rest(let(let(F.array_join(common, ","), ranks_in), counts), F.size(words))
 
 
 def _shares_with_rest(counts: Column, total: Column) -> Column:
