@@ -15,10 +15,11 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reportsync.llm.arrays import offsets_of
-from reportsync.llm.segments import LETTERS, PUNCTUATION, SEPARATORS, Boundaries, SegmentCache, joined
+from reportsync.llm.segments import PUNCTUATION, SEPARATORS, Boundaries, SegmentCache, joined
 from reportsync.shipping import ship_package
 
-_ONE_WORD = f"^ ?[{''.join(sorted(LETTERS))}]+$"
+# A word of Latin, Greek or Cyrillic letters, which the byte-level pattern never splits.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
 _DIVIDER = "\x01"
 _RUN = 64
 
@@ -114,9 +115,9 @@ class TextEncoder:
         if self._word_tokenizer is None:
             return encode_batch(self._tokenizer, segments.to_pylist())
         is_word = pc.match_substring_regex(segments, _ONE_WORD).to_numpy(zero_copy_only=False)
-        words = segments.filter(is_word).to_numpy(zero_copy_only=False).tolist()
-        runs = [_DIVIDER.join(words[start : start + _RUN]) + _DIVIDER for start in range(0, len(words), _RUN)]
-        ids = encode_batch(self._word_tokenizer, runs).flatten().to_numpy()
+        words = segments.filter(is_word)
+        runs = pc.binary_join(pa.ListArray.from_arrays([*range(0, len(words), _RUN), len(words)], words), _DIVIDER)
+        ids = encode_batch(self._word_tokenizer, [run + _DIVIDER for run in runs.to_pylist()]).flatten().to_numpy()
         ends = np.flatnonzero(ids == ids[-1:])
         of_words = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
         of_others = encode_batch(self._tokenizer, segments.filter(~is_word).to_pylist())

@@ -15,7 +15,7 @@ import numpy as np
 LANE_LENGTH = 512
 
 _ORDER0_SLOTS_PER_ID = 16
-_ORDER2_BITS = 17
+_ORDER2_BITS = 16
 _CONFIDENCE_BITS = 3
 _MAX_CONFIDENCE = (1 << _CONFIDENCE_BITS) - 1
 _SITUATIONS = 2 << 2 * _CONFIDENCE_BITS
@@ -38,7 +38,7 @@ class _Mixer:
     """
 
     def __init__(self, vocabulary: int, lanes: int):
-        self._steps, self._unlearned = 0, []
+        self._steps = 0
         self._counts = np.zeros(vocabulary, np.int64)
         self._successors = np.zeros((1 << _ORDER2_BITS) + vocabulary, np.int32)
         self._credits = np.repeat([[1 << 12], [1 << 12], [1 << 15]], _SITUATIONS, axis=1)
@@ -76,10 +76,8 @@ class _Mixer:
 
         self._follow(ids, gap, hit)
         self._steps += 1
-        self._unlearned.append(ids)
+        np.add.at(self._counts, places, 1)
         if self._steps.bit_count() == 1:
-            self._counts += np.bincount(np.concatenate(self._unlearned), minlength=len(self._counts))
-            self._unlearned = []
             self._rescale_order0()
         if self._steps < _REWEIGH_EVERY or self._steps % _REWEIGH_EVERY == 0:
             for credits, supplied in zip(self._credits, (*gained, own_width), strict=True):
@@ -119,18 +117,23 @@ class _Mixer:
         return np.repeat(np.arange(len(self._widths), dtype=np.min_scalar_type(len(self._widths))), self._widths)
 
 
-def encode(ids: np.ndarray, vocabulary: int) -> bytes:
-    """Compress one or more ids below ``vocabulary``: each lane's word count, then the lanes' words in turn."""
+def encode(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """The distinct ids among one or more, and the code: each lane's word count, then the lanes' words in turn.
+
+    The model knows an id by its place in that alphabet, so absent ids cost neither probability nor memory.
+    """
     steps, lanes = _shape(len(ids))
-    padded = np.zeros(lanes * steps, np.int32)
-    padded[: len(ids)] = ids
-    mixer = _Mixer(vocabulary, lanes)
+    occurs = np.zeros(int(ids.max()) + 1, bool)
+    occurs[ids] = True
+    alphabet, letters = np.flatnonzero(occurs), np.cumsum(occurs, dtype=np.int32) - 1
+    by_lane = np.pad(ids, (0, lanes * steps - len(ids)), "edge").reshape(lanes, steps)
+    mixer = _Mixer(len(alphabet), lanes)
     low, span = np.zeros(lanes, np.int64), np.full(lanes, _FULL_RANGE)
     words, cursor = np.zeros((steps + 1, lanes), np.int64), np.arange(lanes)
     word_and_carry = (2 << _WORD_BITS) - 1
-    for step_ids in np.ascontiguousarray(padded.reshape(lanes, steps).T):
+    for step_ids in _transposed(by_lane):
         unit = span // mixer.predict()
-        start, width = mixer.advance(step_ids)
+        start, width = mixer.advance(letters.take(step_ids))
         low += unit * start
         span = unit * width
         narrow = np.flatnonzero(span < 1 << _KEPT_BITS)
@@ -145,10 +148,10 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     words = words[: lengths.max()]
     for row in range(len(words) - 1, 0, -1):
         words[row - 1] += words[row] >> _WORD_BITS
-    return lengths.astype("<u2").tobytes() + words[_used(lengths, len(words))].astype("<u4").tobytes()
+    return alphabet, lengths.astype("<u2").tobytes() + words[_used(lengths, len(words))].astype("<u4").tobytes()
 
 
-def decode(payload: bytes, count: int, vocabulary: int) -> np.ndarray:
+def decode(alphabet: np.ndarray, payload: bytes, count: int) -> np.ndarray:
     """The ``count`` ids that ``encode`` compressed."""
     steps, lanes = _shape(count)
     lengths = np.frombuffer(payload, "<u2", lanes)
@@ -157,13 +160,14 @@ def decode(payload: bytes, count: int, vocabulary: int) -> np.ndarray:
     # The first 63 bits fill the range, so the words that follow are read one bit early.
     words = stored >> 1
     words[1:] |= stored[:-1] << _KEPT_BITS
-    mixer = _Mixer(vocabulary, lanes)
+    mixer, alphabet = _Mixer(len(alphabet), lanes), alphabet.astype(np.int32)
     code, span = words[0].astype(np.int64) << _WORD_BITS | words[1], np.full(lanes, _FULL_RANGE)
     ids, cursor = np.empty((steps, lanes), np.int32), np.arange(lanes) + 2 * lanes
     for step_ids in ids:
         unit = span // mixer.predict()
-        step_ids[:] = mixer.id_at((code // unit).astype(np.int32))
-        start, width = mixer.advance(step_ids)
+        letters = mixer.id_at((code // unit).astype(np.int32))
+        step_ids[:] = alphabet.take(letters)
+        start, width = mixer.advance(letters)
         code -= unit * start
         span = unit * width
         narrow = np.flatnonzero(span < 1 << _KEPT_BITS)
@@ -171,7 +175,7 @@ def decode(payload: bytes, count: int, vocabulary: int) -> np.ndarray:
         code[narrow] = code[narrow] << _WORD_BITS | words.take(places)
         cursor[narrow] = places + lanes
         span[narrow] <<= _WORD_BITS
-    return ids.T.ravel()[:count]
+    return _transposed(ids).ravel()[:count]
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -179,5 +183,13 @@ def _shape(count: int) -> tuple[int, int]:
     return -(-count // lanes), lanes
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """Copied in strips that stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), 32):
+        result[:, start : start + 32] = matrix[start : start + 32].T
+    return result
+
+
 def _used(lengths: np.ndarray, rows: int) -> np.ndarray:
     return np.arange(rows)[:, None] < lengths

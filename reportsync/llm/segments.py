@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from reportsync.llm.arrays import byte_lengths, even_slices, scrambled
 
 SEPARATORS = " \n"
-PUNCTUATION = ".,"
+PUNCTUATION = "!\"#$%&'()*+,-./"
 # Letters are recognised up to the end of the Cyrillic blocks, where two bytes identify a character.
 LETTERS = frozenset(filter(str.isalpha, map(chr, range(0x530))))
 # Whatever a tokenizer may take for white space: Unicode's, the Mongolian vowel separator and the metaspace marker.

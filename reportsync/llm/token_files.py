@@ -4,8 +4,9 @@ A folder holds ``part-<n>.tok`` files, ascending by document id, and a Parquet `
 per block. The manifest is committed last, so a folder that has one is complete. A file is a series of
 blocks, each holding whole documents and decodable on its own. All numbers are little-endian:
 
-    header    magic, documents, documents without id, ids, vocabulary, index bytes, payload bytes
-    index     zlib of 64-bit integers: the differences between document ids, then the documents' lengths
+    header    magic, documents, documents without id, ids, index bytes, payload bytes
+    index     zlib of 64-bit integers: the steps between document ids, the documents' lengths, and the
+              steps between the distinct ids of the block
     payload   the range coder's output
     checksum  CRC-32 of all the above
 """
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from reportsync.errors import InvalidRequest
 from reportsync.llm import range_coder
-from reportsync.llm.arrays import byte_lengths, even_slices, offsets_of
+from reportsync.llm.arrays import balanced_batches, byte_lengths, even_slices, offsets_of
 from reportsync.llm.encoder import TextEncoder
 from reportsync.operators.ordering import with_total_before
 from reportsync.sources.raw_files import RawFolder
@@ -34,7 +35,7 @@ BLOCK_TEXT_BYTES = 12 << 20
 BLOCKS_PER_READ_TASK = 4
 
 _MAGIC = b"TOK1"
-_HEADER = struct.Struct("<4sIIQIIQ")
+_HEADER = struct.Struct("<4sIIQIQ")
 _CHECKSUM = struct.Struct("<I")
 _MANIFEST_SCHEMA = """file_no bigint, offset bigint, length bigint, first_doc_id bigint, last_doc_id bigint,
     n_documents bigint, n_tokens bigint"""
@@ -67,7 +68,8 @@ def write_token_files(
         file_no, entries = TaskContext.get().partitionId(), []
         with target.create(_file_name(file_no)) as stream:
             for block in chain([first], blocks):
-                doc_ids, encoded = block["doc_id"], encoder.value.ids(block["text"])
+                doc_ids = block["doc_id"]
+                encoded = pa.concat_arrays([encoder.value.ids(texts) for texts in balanced_batches([block["text"]])])
                 lengths = encoded.value_lengths().to_numpy()
                 ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(lengths), end_id)
                 packed = pack_block(doc_ids, lengths + 1, ids)
@@ -114,11 +116,10 @@ def read_token_files(spark: SparkSession, folder: str, *, as_bytes: bool = False
 
 def pack_block(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """One block of documents, those without id first."""
-    steps = np.diff(doc_ids.drop_null().to_numpy(), prepend=0)
-    index = zlib.compress(np.concatenate([steps, lengths]).astype("<i8").tobytes())
-    vocabulary = int(ids.max()) + 1
-    payload = range_coder.encode(ids, vocabulary)
-    header = _HEADER.pack(_MAGIC, len(doc_ids), doc_ids.null_count, len(ids), vocabulary, len(index), len(payload))
+    alphabet, payload = range_coder.encode(ids)
+    doc_steps, id_steps = (np.diff(values, prepend=0) for values in (doc_ids.drop_null().to_numpy(), alphabet))
+    index = zlib.compress(np.concatenate([doc_steps, lengths, id_steps]).astype("<i8").tobytes())
+    header = _HEADER.pack(_MAGIC, len(doc_ids), doc_ids.null_count, len(ids), len(index), len(payload))
     body = header + index + payload
     return body + _CHECKSUM.pack(zlib.crc32(body))
 
@@ -128,11 +129,11 @@ def unpack_block(block: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     body, checksum = block[: -_CHECKSUM.size], block[-_CHECKSUM.size :]
     if not body.startswith(_MAGIC) or _CHECKSUM.pack(zlib.crc32(body)) != checksum:
         raise CorruptBlock("a block of token ids does not match its checksum")
-    _, documents, without_id, count, vocabulary, index_bytes, payload_bytes = _HEADER.unpack_from(body)
+    _, documents, without_id, count, index_bytes, payload_bytes = _HEADER.unpack_from(body)
     index = np.frombuffer(zlib.decompress(body[_HEADER.size : _HEADER.size + index_bytes]), "<i8")
-    steps, lengths = np.split(index, [documents - without_id])
-    doc_ids = pa.concat_arrays([pa.nulls(without_id, pa.int64()), pa.array(np.cumsum(steps))])
-    return doc_ids, lengths, range_coder.decode(body[-payload_bytes:], count, vocabulary)
+    doc_steps, lengths, id_steps = np.split(index, np.cumsum([documents - without_id, documents]))
+    doc_ids = pa.concat_arrays([pa.nulls(without_id, pa.int64()), pa.array(np.cumsum(doc_steps))])
+    return doc_ids, lengths, range_coder.decode(np.cumsum(id_steps), body[-payload_bytes:], count)
 
 
 def _cut_into_blocks(batches: Iterable[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
