@@ -48,11 +48,11 @@ def top_k_search(
     if k < 1:
         raise InvalidRequest("k must be at least 1")
     spark = candidates.sparkSession
-    candidates = materialize(_usable(candidates))
+    candidates = materialize(_usable(candidates).withColumn("row_no", F.monotonically_increasing_id()))
     queries = materialize(_usable(queries).groupBy("vec_id").agg(F.max("vector")).toDF("query_id", "vector"))
     shards = max(WAVE_GROWTH, math.ceil(_count_values(candidates) / shard_values))
     blocks = math.ceil(_count_values(queries) / BLOCK_VALUES)
-    sharded = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shards)))
+    sharded = candidates.select("vec_id", "vector", F.pmod(F.xxhash64("row_no"), F.lit(shards)).alias("shard"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
 
     best, done = spark.range(0).selectExpr("id AS query_id", "0 AS rank", "id AS vec_id", "id AS score"), 0
