@@ -197,7 +197,7 @@ class Table:
         if allowances:
             by_name = {value or _NULL_PARTITION: most for value, most in allowances.items()}
             allowance = lookup(by_name, F.coalesce(self._partition_text(), F.lit(_NULL_PARTITION)), "int")
-            file_no = F.pmod(F.xxhash64("*"), allowance)
+            file_no = F.pmod(F.xxhash64(*map(quoted, self.schema.names)), allowance)
             self._write_over(self.read(allowances).repartition(sum(allowances.values()), self.partition, file_no))
         return set(allowances)
 
