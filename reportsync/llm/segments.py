@@ -13,7 +13,6 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from reportsync.llm.arrays import byte_lengths, even_slices, scrambled
 

@@ -66,14 +66,16 @@ def test_quality_verdicts_agree_with_the_labels(spark, folder, database, texts):
 
 def test_shards_are_nearly_equal(spark, folder, texts):
     rows = queries.shard_assignments(spark, folder).collect()
-    assert {row.doc_id: row.text_crc32 for row in rows} == {n: zlib.crc32(text.encode()) for n, text in texts.items()}
+    checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.text_crc32 for row in rows} == checksums
     shards, groups = (grouped(rows, key).values() for key in (lambda row: row.shard, lambda row: texts[row.doc_id]))
     loads = [sum(row.size for row in own) for own in shards]
     assert len(loads) == 8 and max(loads) <= sum(loads) / 8 + max(sum(row.size for row in own) for own in groups)
 
 
 def test_the_mix_meets_every_target(spark, folder, database, texts):
-    rows, sources = queries.source_mix(spark, folder).collect(), dict(database.sql("SELECT doc_id, source FROM documents").fetchall())
+    rows = queries.source_mix(spark, folder).collect()
+    sources = dict(database.sql("SELECT doc_id, source FROM documents").fetchall())
     assert {row.doc_id: row.size for row in rows} == {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
     for own in grouped(rows, lambda row: sources[row.doc_id]).values():
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2 + 1
