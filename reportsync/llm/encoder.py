@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 from functools import cached_property
 from pathlib import Path
 
@@ -16,7 +15,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from reportsync.llm.arrays import offsets_of
 from reportsync.llm.segments import PUNCTUATION, SEPARATORS, Boundaries, SegmentCache, joined
-from reportsync.shipping import ship_package
+from reportsync.llm.workers import prepare_session, prepare_worker, task_cores
 
 # A word of Latin, Greek or Cyrillic letters, which the byte-level pattern never splits.
 _ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+$"
@@ -24,16 +23,6 @@ _DIVIDER = "\x01"
 _RUN = 64
 
 
-def use_threads(threads: int) -> None:
-    """Size the tokenizers library's thread pool in this worker. It would take every core of the machine."""
-    os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
-    os.environ["RAYON_NUM_THREADS"] = str(threads)
-
-
-def task_cores(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.task.cpus", "1"))
-
-
 class TextEncoder:
     """Encodes texts without added special tokens, truncation or padding. Null counts as empty.
 
@@ -47,7 +36,7 @@ class TextEncoder:
     @classmethod
     def broadcast(cls, spark: SparkSession, tokenizer_path: str) -> Broadcast[TextEncoder]:
         """Read the file where the job is submitted, so that the executors need no copy of it."""
-        ship_package(spark)
+        prepare_session(spark)
         return spark.sparkContext.broadcast(cls(Path(tokenizer_path).read_text(encoding="utf-8"), task_cores(spark)))
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
@@ -101,7 +90,7 @@ class TextEncoder:
         return tokenizer if is_plain and holders == [divider] else None
 
     def _new_tokenizer(self) -> Tokenizer:
-        use_threads(self._threads)
+        prepare_worker(self._threads)
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

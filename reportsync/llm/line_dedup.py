@@ -21,6 +21,7 @@ from reportsync.errors import InvalidRequest
 from reportsync.llm.arrays import BATCH_BYTES, byte_lengths, even_slices, offsets_of
 from reportsync.llm.frames import ROW, carried, carry, fields_of, restore, row_key
 from reportsync.llm.perfect_hash import PerfectHash
+from reportsync.llm.workers import prepare_session
 from reportsync.operators.joins import skew_join
 from reportsync.operators.layout import shuffle_width
 from reportsync.scratch import materialize, new_folder
@@ -51,6 +52,7 @@ def dedup_lines(
     """
     if min_documents < 2:
         raise InvalidRequest("a line can only recur in two documents or more")
+    prepare_session(docs.sparkSession)
     index, shards = _build_index(docs, min_length, min_documents)
     rows = carry(docs, key=row_key())
     if (shards.select(F.sum("n_bytes")).first()[0] or 0) <= max_resident_bytes:

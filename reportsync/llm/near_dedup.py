@@ -31,10 +31,10 @@ from reportsync.llm import hyperminhash
 from reportsync.llm.arrays import offsets_of
 from reportsync.llm.components import connected_components
 from reportsync.llm.frames import carry, restore, row_key
+from reportsync.llm.workers import prepare_session
 from reportsync.operators.joins import bloom_filtered, skew_join
 from reportsync.operators.layout import shuffle_width
 from reportsync.scratch import materialize
-from reportsync.shipping import ship_package
 
 # A node weighs its shingles plus this much, so a block holds at most 256 nodes on average, and fewer long ones.
 NODE_WEIGHT = 4096
@@ -72,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _verdicts(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), F.col("text").cast("binary").alias("text"))
     sketches = materialize(_sketched(texts, similarity).withColumn("row_no", F.monotonically_increasing_id()))
     # A node is the first row of each distinct set. Sets with a single row, most of them, need no entry here.

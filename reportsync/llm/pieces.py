@@ -14,11 +14,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from reportsync.llm.arrays import BATCH_BYTES, balanced_batches, even_slices, offsets_of
-from reportsync.llm.encoder import task_cores, use_threads
 from reportsync.llm.frames import with_fields
 from reportsync.llm.piece_model import PieceModel, without_normalizer
 from reportsync.llm.segments import SegmentCache, joined
-from reportsync.shipping import ship_package
+from reportsync.llm.workers import prepare_session, prepare_worker, task_cores
 
 IDS_PER_DECODE_CALL = 1 << 18
 
@@ -97,7 +96,7 @@ class PieceCodec:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        use_threads(self._threads)
+        prepare_worker(self._threads)
         return self._model.tokenizer()
 
     @cached_property
@@ -119,5 +118,5 @@ def _broadcast_codec(spark: SparkSession, model_path: str, threads: int | None)
     """Read the file where the job is submitted, and refuse an unusable one before any task starts."""
     serialized = Path(model_path).read_bytes()
     PieceModel.parse(serialized)
-    ship_package(spark)
+    prepare_session(spark)
     return spark.sparkContext.broadcast(PieceCodec(serialized, threads or max(2, task_cores(spark))))

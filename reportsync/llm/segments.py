@@ -23,12 +23,12 @@ LETTERS = frozenset(filter(str.isalpha, map(chr, range(0x530))))
 # Whatever a tokenizer may take for white space: Unicode's, the Mongolian vowel separator and the metaspace marker.
 BLANKS = frozenset([*map(chr, [*range(0x21), 0x180E, 0x2581]), *filter(str.isspace, map(chr, range(0x3001)))])
 
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 32 << 20
 CALL_BYTES = 128 << 10
 
 _BLANK, _VISIBLE, _LETTER = range(3)
 
-_SLOT_BITS = 21
+_SLOT_BITS = 20
 _SEGMENTS_PER_PROBE = 1 << 16
 _KEY_BYTES = 24
 _KEY_MASKS = (np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 0xFF).view(np.uint64)
