@@ -24,7 +24,7 @@ def folder(data_root):
 @pytest.fixture(scope="module")
 def database(folder):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "labels"):
+        for name in ("documents", "embeddings"):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         yield connection
 
@@ -56,11 +56,16 @@ def test_token_counts_and_files_follow_the_library(spark, folder, texts, library
     assert rows_of(queries.token_file_contents(spark, folder)) == stored
 
 
-def test_quality_verdicts_agree_with_the_labels(spark, folder, database, texts):
-    verdicts = queries.quality_verdicts(spark, folder).checkpoint()
+def test_quality_counts_equal_brute_force(spark, folder, texts):
+    verdicts = queries.quality_verdicts(spark, folder)
     assert rows_of(verdicts, "doc_id", *COUNTS) == [(doc_id, *base_counts(text)) for doc_id, text in texts.items()]
-    labels = dict(database.sql("SELECT doc_id, quality FROM labels").fetchall())
-    outcomes = Counter((labels.get(row.doc_id), row.kept) for row in verdicts.where("NOT base_failed").collect())
+
+
+def test_quality_verdicts_agree_with_the_labels(spark, data_root):
+    """Only the largest sample has enough labelled junk, some 300 documents past the base rules, to give a rate."""
+    folder = str(data_root / "sf0.1")
+    labelled = queries.quality_verdicts(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    outcomes = Counter((row.quality, row.kept) for row in labelled.where("NOT base_failed").collect())
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.15 * outcomes[0, False]
 
 

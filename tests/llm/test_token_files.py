@@ -1,11 +1,13 @@
 """The range coder and the token files. The damage to a file is made up for the test."""
 
+import os
 from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from reportsync.llm import range_coder
+from reportsync.llm import range_coder, token_files
 from reportsync.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support.compare import rows_of
@@ -66,6 +68,19 @@ def test_a_damaged_block_is_refused_and_a_finished_folder_is_not_overwritten(spa
         read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_a_task_lost_in_the_middle_of_its_file_is_repeated(spark, tmp_path, tokenizer_path, monkeypatch):
+    pack = token_files.pack_block
+
+    def dying_once(doc_ids, lengths, ids):
+        if TaskContext.get().attemptNumber() == 0 and doc_ids[0].as_py() == 2:
+            os._exit(1)
+        return pack(doc_ids, lengths, ids)
+
+    monkeypatch.setattr(token_files, "pack_block", dying_once)
+    write_token_files(documents(spark, ["word"] * 4), str(tmp_path), tokenizer_path, end_id=2, block_text_bytes=1)
+    assert rows_of(read_token_files(spark, str(tmp_path)), "doc_id", "start") == [(n, 2 * n) for n in range(4)]
+
+
 def test_an_empty_table_gives_an_empty_folder(spark, tmp_path, tokenizer_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_path, end_id=2)
     assert read_token_files(spark, str(tmp_path)).collect() == [] == list(tmp_path.glob("*.tok"))
