@@ -79,10 +79,16 @@ def queue_changes(journal: Journal, spec: ReportSpec, deletes: DataFrame, insert
 
 
 def queue_table(warehouse: Warehouse, spec: ReportSpec, records: DataFrame, requests: DataFrame, now: datetime) -> None:
-    """Queue a whole table: a delete for each record that a delete request names, and an insert for each other."""
+    """Queue a whole table: a delete for each record that a delete request names, and an insert for each other.
+
+    This is a category's first delivery. A second call, at whatever time, queues nothing.
+    """
+    run = Run("queue_table", now)
+    if any(earlier.job == run.job for earlier in logged_runs(warehouse, table_name(spec, "outbox"))):
+        return
     named = requests.select(*RECORD_KEY).distinct()
     deletes, inserts = (records.join(named, RECORD_KEY, how) for how in ("left_semi", "left_anti"))
-    queue_changes(Journal(warehouse, Run("queue_table", now)), spec, deletes, inserts)
+    queue_changes(Journal(warehouse, run), spec, deletes, inserts)
 
 
 def read_outbox(warehouse: Warehouse, specs: Iterable[ReportSpec]) -> DataFrame:
