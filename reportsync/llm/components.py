@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reportsync.llm.frames import materialize_narrow
 from reportsync.operators.joins import skew_join
 from reportsync.scratch import materialize
 from reportsync.shipping import ship_package
@@ -24,18 +25,18 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES,
     """
     ship_package(edges.sparkSession)
     pairs = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    edges = materialize(pairs.distinct())
+    edges = materialize_narrow(pairs.distinct())
     if edges.count() <= max_task_edges:
         return materialize(edges.coalesce(1).mapInArrow(_union_find, "node bigint, component bigint"))
 
     neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
     first = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
-    parents = materialize(neighbours.groupBy("node").agg(first.alias("parent")))
+    parents = materialize_narrow(neighbours.groupBy("node").agg(first.alias("parent")))
     half = skew_join(edges, parents.toDF("a", "new_a"), ["a"], spread_by="b")
     merged = skew_join(half, parents.toDF("b", "new_b"), ["b"], spread_by="a").selectExpr("new_a AS a", "new_b AS b")
     above = connected_components(merged, max_task_edges, seed + 1).withColumnRenamed("node", "parent")
     labelled = skew_join(parents, above, ["parent"], "left", spread_by="node")
-    return materialize(labelled.select("node", F.coalesce("component", "parent").alias("component")))
+    return materialize_narrow(labelled.select("node", F.coalesce("component", "parent").alias("component")))
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

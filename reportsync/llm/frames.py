@@ -7,8 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportsync.operators.layout import shuffle_width
+from reportsync.scratch import materialize
+
 ROW = "_row"
 
+_TEXT_TO_KEY_RATIO = 32
+
 
 def carry(docs: DataFrame, **working: Column) -> DataFrame:
     """Fold all columns into one struct beside the ``working`` columns, so that no names can clash."""
@@ -48,3 +53,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def row_key() -> Column:
     """Tells documents apart in joins even where ids are null or repeated."""
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """``materialize`` for short rows that come out of a shuffle.
+
+    The session's shuffle width suits whole texts. Ids and hashes are worked on at that width too, but would
+    be stored as that many tiny files, so they are dealt into fewer.
+    """
+    files = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_width(rows) // _TEXT_TO_KEY_RATIO)
+    return materialize(rows.repartition(files))

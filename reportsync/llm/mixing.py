@@ -14,11 +14,10 @@ from pyspark.sql.types import ArrayType
 from reportsync.errors import InvalidRequest
 from reportsync.functions.literals import small_frame
 from reportsync.llm.flow import Pattern, Source, capped_targets, route_tokens
-from reportsync.llm.frames import ROW, carry, fields_of, restore
+from reportsync.llm.frames import ROW, carry, fields_of, materialize_narrow, restore
 from reportsync.llm.text import word_count
 from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import with_total_before
-from reportsync.scratch import materialize
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
@@ -65,7 +64,7 @@ def mix_sources(
         _pattern(docs).alias("pattern"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    draws = materialize(rows.groupBy("pattern", "draw").agg(F.sum("size").alias("size")))
+    draws = materialize_narrow(rows.groupBy("pattern", "draw").agg(F.sum("size").alias("size")))
     capacities = dict(sorted(draws.groupBy("pattern").agg(F.sum("size")).collect()))
     arcs = small_frame(docs.sparkSession, _plan_arcs(capacities, weights, total, max_epochs), _ARC_SCHEMA)
     planned = skew_join(rows, _stretches(draws, arcs), ["pattern"], "left", spread_by="draw")
@@ -131,7 +130,7 @@ def _stretches(draws: DataFrame, arcs: DataFrame) -> DataFrame:
     placed = with_total_before(draws, ["pattern"], ["draw"], F.col("size"), "offset")
     rests = arcs.groupBy("pattern").agg(F.collect_list(F.struct("place", "rest")).alias("rests"))
     last_draws = (
-        skew_join(placed, materialize(rests), ["pattern"], spread_by="draw")
+        skew_join(placed, materialize_narrow(rests), ["pattern"], spread_by="draw")
         .select("pattern", "draw", (2 * F.col("offset") + F.col("size")).alias("twice_middle"), F.inline("rests"))
         .where(F.col("twice_middle") < 2 * F.col("rest"))
         .groupBy("pattern", "place")
@@ -142,4 +141,4 @@ def _stretches(draws: DataFrame, arcs: DataFrame) -> DataFrame:
         {"start": F.lag(end).over(Window.partitionBy("pattern").orderBy("place")), "end": end}
     )
     stretch = F.struct("place", "source", "source_size", "target", "start", "end")
-    return materialize(marks.groupBy("pattern").agg(F.sort_array(F.collect_list(stretch)).alias("stretches")))
+    return materialize_narrow(marks.groupBy("pattern").agg(F.sort_array(F.collect_list(stretch)).alias("stretches")))

@@ -30,7 +30,7 @@ from reportsync.errors import InvalidRequest
 from reportsync.llm import hyperminhash
 from reportsync.llm.arrays import offsets_of
 from reportsync.llm.components import connected_components
-from reportsync.llm.frames import carry, restore, row_key
+from reportsync.llm.frames import carry, materialize_narrow, restore, row_key
 from reportsync.llm.workers import prepare_session
 from reportsync.operators.joins import bloom_filtered, skew_join
 from reportsync.operators.layout import shuffle_width
@@ -76,30 +76,27 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_weight: int) -> Dat
     texts = docs.select(row_key().alias("key"), F.col("text").cast("binary").alias("text"))
     sketches = materialize(_sketched(texts, similarity).withColumn("row_no", F.monotonically_increasing_id()))
     # A node is the first row of each distinct set. Sets with a single row, most of them, need no entry here.
-    copied_sets = materialize(
+    copied_sets = materialize_narrow(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("set_hash")
         .agg(F.min("row_no").alias("node"), F.count("*").alias("rows"))
         .where(F.col("rows") > 1)
         .drop("rows")
     )
-    narrow = sketches.select("key", "row_no", "n_shingles", "set_hash")
+    node, row_no = F.col("node"), F.col("row_no")
     members = materialize(
-        skew_join(narrow, copied_sets, ["set_hash"], "left", spread_by="row_no").select(
-            "key", "row_no", "n_shingles", F.coalesce("node", "row_no").alias("node")
-        )
+        skew_join(sketches, copied_sets, ["set_hash"], "left", spread_by="row_no")
+        .withColumn("node", F.coalesce(node, row_no))
+        .select("key", row_no, "n_shingles", node, F.when(node == row_no, F.col("bands")).alias("bands"))
     )
-    copies = members.where("row_no <> node").select("row_no")
-    nodes = sketches.join(copies, "row_no", "left_anti").withColumnRenamed("row_no", "node")
-
-    stars = _stars(nodes)
+    stars = _stars(members)
     links = _links(stars, _contents(stars, sketches, texts), similarity, block_weight)
-    grouped = materialize(
+    grouped = materialize_narrow(
         skew_join(members, connected_components(links), ["node"], "left", spread_by="row_no").select(
             "key", "row_no", "n_shingles", F.coalesce("component", "node").alias("component")
         )
     )
-    names = materialize(
+    names = materialize_narrow(
         grouped.groupBy("component")
         .agg(F.min("key.doc_id").alias("smallest_id"), F.count("*").alias("rows"))
         .where(F.col("rows") > 1)
@@ -143,23 +140,23 @@ def _stars(nodes: DataFrame) -> DataFrame:
     """``pivot``, ``node`` and ``weight`` of the nodes that share a bucket, each pivot among its own."""
     weight = F.col("n_shingles") + NODE_WEIGHT
     banded = nodes.select("node", weight.alias("weight"), F.explode("bands").alias("bucket"))
-    sizes = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    suspects = materialize(bloom_filtered(banded, sizes.select("bucket")))
-    shared = materialize(
-        skew_join(suspects, sizes, ["bucket"], spread_by="node").withColumn(
+    sizes = materialize_narrow(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = materialize_narrow(
+        skew_join(banded, sizes, ["bucket"], spread_by="node").withColumn(
             "centrality", F.sum("count").over(Window.partitionBy("node"))
         )
     )
-    pivots = materialize(shared.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot")))
+    most_central = F.max(F.struct("centrality", "node"))["node"]
+    pivots = materialize_narrow(shared.groupBy("bucket").agg(most_central.alias("pivot")))
     starred = skew_join(shared, pivots, ["bucket"], spread_by="node")
-    return materialize(starred.select("pivot", "node", "weight").distinct())
+    return materialize_narrow(starred.select("pivot", "node", "weight").distinct())
 
 
 def _contents(stars: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """The registers and text of each node in a star. The texts of all other documents stay where they are."""
     wanted = stars.select("node")
     narrow = sketches.select(F.col("row_no").alias("node"), "key", "n_shingles", "registers")
-    found = materialize(bloom_filtered(narrow, wanted).join(wanted, "node", "left_semi"))
+    found = materialize_narrow(bloom_filtered(narrow, wanted).join(wanted, "node", "left_semi"))
     their_texts = bloom_filtered(texts, found.select("key")).dropDuplicates(["key"])
     return materialize(found.join(their_texts, "key").drop("key"))
 
@@ -173,8 +170,8 @@ def _links(stars: DataFrame, contents: DataFrame, similarity: Similarity, block_
     def dealt(blocks: str) -> Column:
         return F.pmod(F.xxhash64("node"), blocks)
 
-    sizes = materialize(stars.groupBy("pivot").agg(blocks_for(F.col("weight")).alias("blocks")).where("blocks > 1"))
-    sized = skew_join(stars, sizes, ["pivot"], "left", spread_by="node").fillna(1, "blocks")
+    sizes = stars.groupBy("pivot").agg(blocks_for(F.col("weight")).alias("blocks")).where("blocks > 1")
+    sized = skew_join(stars, materialize_narrow(sizes), ["pivot"], "left", spread_by="node").fillna(1, "blocks")
     is_pivot = F.col("node") == F.col("pivot")
     places = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(dealt("blocks")))
     first_tiles = sized.withColumn("tile", F.explode(places)).select(
@@ -183,9 +180,9 @@ def _links(stars: DataFrame, contents: DataFrame, similarity: Similarity, block_
     first = _compared(first_tiles, contents, similarity)
 
     linked = first.where("a = pivot").select("pivot", F.col("b").alias("node"), F.lit(True).alias("settled"))
-    large = materialize(sized.where((F.col("blocks") > 1) & ~is_pivot).join(linked, ["pivot", "node"], "left"))
+    large = materialize_narrow(sized.where("blocks > 1 AND node <> pivot").join(linked, ["pivot", "node"], "left"))
     loose = F.col("settled").isNull()
-    grids = materialize(
+    grids = materialize_narrow(
         large.groupBy("pivot")
         .agg(
             blocks_for(F.when(loose, F.col("weight"))).alias("loose_blocks"),
@@ -221,7 +218,7 @@ def _compared(tiles: DataFrame, contents: DataFrame, similarity: Similarity) ->
         .repartition(shuffle_width(tiles), "pivot", "tile")
         .sortWithinPartitions("pivot", "tile", F.col("node") != F.col("pivot"), "node")
     )
-    return materialize(ordered.mapInArrow(compare_tiles, "pivot bigint, a bigint, b bigint"))
+    return materialize_narrow(ordered.mapInArrow(compare_tiles, "pivot bigint, a bigint, b bigint"))
 
 
 def _spanning_links(members: list[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
