@@ -69,12 +69,11 @@ def test_a_damaged_block_is_refused_and_a_finished_folder_is_not_overwritten(spa
 
 
 def test_a_task_lost_in_the_middle_of_its_file_is_repeated(spark, tmp_path, tokenizer_path, monkeypatch):
-    pack = token_files.pack_block
-
     def dying_once(doc_ids, lengths, ids):
+        """Runs in a worker, whose own copy of the module is not patched."""
         if TaskContext.get().attemptNumber() == 0 and doc_ids[0].as_py() == 2:
             os._exit(1)
-        return pack(doc_ids, lengths, ids)
+        return token_files.pack_block(doc_ids, lengths, ids)
 
     monkeypatch.setattr(token_files, "pack_block", dying_once)
     write_token_files(documents(spark, ["word"] * 4), str(tmp_path), tokenizer_path, end_id=2, block_text_bytes=1)
