@@ -7,8 +7,11 @@
 3. Stars are cut into blocks of bounded size. A task compares nodes of one or two blocks, first by their
    estimate and then on their full sets, skips those that it has connected already, and reports only a
    spanning forest. In a star of several blocks, all nodes first meet the pivot, which settles a family of
-   near copies in linear time. Only those that the pivot does not link then meet all the others.
-4. The links' connected components are the groups.
+   near copies in linear time.
+4. A large star with loose nodes, those that its pivot does not link, is regrouped by its nodes' rarest
+   shingles. That loses no link, and takes apart a crowd that only shares a passage. The new stars are
+   treated as in step 3, and only the nodes that are loose again meet all the others of their star.
+5. The links' connected components are the groups.
 
 No bucket or list of candidates is capped, and no pairs are emitted but the links themselves.
 """
@@ -31,6 +34,7 @@ from reportsync.llm import hyperminhash
 from reportsync.llm.arrays import offsets_of
 from reportsync.llm.components import connected_components
 from reportsync.llm.frames import carry, materialize_narrow, restore, row_key
+from reportsync.llm.prefix_filter import rarest_shingles
 from reportsync.llm.workers import prepare_session
 from reportsync.operators.joins import bloom_filtered, skew_join
 from reportsync.operators.layout import shuffle_width
@@ -89,7 +93,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_weight: int) -> Dat
         .withColumn("node", F.coalesce(node, row_no))
         .select("key", row_no, "n_shingles", node, F.when(node == row_no, F.col("bands")).alias("bands"))
     )
-    stars = _stars(members)
+    stars = _stars(members.select("node", "n_shingles", F.explode("bands").alias("bucket")))
     links = _links(stars, _contents(stars, sketches, texts), similarity, block_weight)
     grouped = materialize_narrow(
         skew_join(members, connected_components(links), ["node"], "left", spread_by="row_no").select(
@@ -136,20 +140,18 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch_batches, schema)
 
 
-def _stars(nodes: DataFrame) -> DataFrame:
-    """``pivot``, ``node`` and ``weight`` of the nodes that share a bucket, each pivot among its own."""
-    weight = F.col("n_shingles") + NODE_WEIGHT
-    banded = nodes.select("node", weight.alias("weight"), F.explode("bands").alias("bucket"))
-    sizes = materialize_narrow(banded.groupBy("bucket").count().where(F.col("count") > 1))
+def _stars(bucketed: DataFrame) -> DataFrame:
+    """``pivot``, ``node`` and ``n_shingles`` of the nodes that share a ``bucket``, each pivot among its own."""
+    sizes = materialize_narrow(bucketed.groupBy("bucket").count().where(F.col("count") > 1))
     shared = materialize_narrow(
-        skew_join(banded, sizes, ["bucket"], spread_by="node").withColumn(
+        skew_join(bucketed, sizes, ["bucket"], spread_by="node").withColumn(
             "centrality", F.sum("count").over(Window.partitionBy("node"))
         )
     )
     most_central = F.max(F.struct("centrality", "node"))["node"]
     pivots = materialize_narrow(shared.groupBy("bucket").agg(most_central.alias("pivot")))
     starred = skew_join(shared, pivots, ["bucket"], spread_by="node")
-    return materialize_narrow(starred.select("pivot", "node", "weight").distinct())
+    return materialize_narrow(starred.select("pivot", "node", "n_shingles").distinct())
 
 
 def _contents(stars: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -163,44 +165,76 @@ def _contents(stars: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFr
 
 def _links(stars: DataFrame, contents: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
     """Verified links ``a``, ``b`` that connect the nodes of each star just as all its links would."""
+    links, crowd = _meet_pivots(stars, contents, similarity, block_weight)
+    if crowd is None:
+        return links
+    further, crowd = _meet_pivots(_stars(_regrouped(crowd, contents, similarity)), contents, similarity, block_weight)
+    links = links.unionByName(further)
+    return links if crowd is None else links.unionByName(_compared(_loose_tiles(crowd), contents, similarity))
+
+
+def _meet_pivots(
+    stars: DataFrame, contents: DataFrame, similarity: Similarity, block_weight: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The links within small stars and to the pivots of large ones, and the nodes of stars left with loose ones."""
+    weight = F.col("n_shingles") + NODE_WEIGHT
 
-    def blocks_for(weight: Column) -> Column:
-        return F.coalesce(F.ceil(F.sum(weight) / block_weight), F.lit(0))
-
-    def dealt(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), blocks)
+    def blocks_for(weights: Column) -> Column:
+        return F.coalesce(F.ceil(F.sum(weights) / block_weight), F.lit(0))
 
-    sizes = stars.groupBy("pivot").agg(blocks_for(F.col("weight")).alias("blocks")).where("blocks > 1")
+    sizes = stars.groupBy("pivot").agg(blocks_for(weight).alias("blocks")).where("blocks > 1")
     sized = skew_join(stars, materialize_narrow(sizes), ["pivot"], "left", spread_by="node").fillna(1, "blocks")
     is_pivot = F.col("node") == F.col("pivot")
-    places = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(dealt("blocks")))
-    first_tiles = sized.withColumn("tile", F.explode(places)).select(
+    places = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_dealt("blocks")))
+    tiles = sized.withColumn("tile", F.explode(places)).select(
         "pivot", "tile", "node", (is_pivot | (F.col("blocks") == 1)).alias("asks"), F.lit(True).alias("answers")
     )
-    first = _compared(first_tiles, contents, similarity)
+    links = _compared(tiles, contents, similarity)
 
-    linked = first.where("a = pivot").select("pivot", F.col("b").alias("node"), F.lit(True).alias("settled"))
-    large = materialize_narrow(sized.where("blocks > 1 AND node <> pivot").join(linked, ["pivot", "node"], "left"))
-    loose = F.col("settled").isNull()
+    linked = links.where("a = pivot").select("pivot", F.col("b").alias("node"), F.lit(False).alias("loose"))
+    others = sized.where("blocks > 1 AND node <> pivot")
+    large = materialize_narrow(others.join(linked, ["pivot", "node"], "left").fillna(True, "loose"))
     grids = materialize_narrow(
         large.groupBy("pivot")
         .agg(
-            blocks_for(F.when(loose, F.col("weight"))).alias("loose_blocks"),
-            blocks_for(F.when(~loose, F.col("weight"))).alias("settled_blocks"),
+            blocks_for(F.when(F.col("loose"), weight)).alias("loose_blocks"),
+            blocks_for(F.when(~F.col("loose"), weight)).alias("settled_blocks"),
+            F.min("n_shingles").alias("smallest"),
         )
         .where("loose_blocks > 0")
     )
-    # Loose blocks come first. A tile is a loose block with itself or with any later block.
-    loose_blocks, own, partner = F.col("loose_blocks"), F.col("own"), F.col("partner")
+    return links, None if grids.isEmpty() else skew_join(large, grids, ["pivot"], spread_by="node")
+
+
+def _regrouped(crowd: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """``node``, ``n_shingles`` and ``bucket``, such that a loose node shares a bucket with all that it can link."""
+    nodes = crowd.groupBy("node").agg(F.bool_or("loose").alias("loose"), F.min("smallest").alias("smallest"))
+    # A link takes that share of the union. The union is at least the node's own set, and at least that and the
+    # smallest set of its stars together, less what they share.
+    size, percent = F.col("n_shingles"), similarity.percent
+    min_shared = F.ceil(F.greatest(percent * size / 100, percent * (size + F.col("smallest")) / (100 + percent)))
+    texts = contents.join(materialize_narrow(nodes), "node").withColumn("min_shared", min_shared)
+    prefixes = materialize(rarest_shingles(texts.drop("registers", "smallest"), similarity.words))
+    bucketed = prefixes.select("node", "n_shingles", "loose", F.explode("prefix").alias("bucket"))
+    with_loose = materialize_narrow(bucketed.where("loose").select("bucket").distinct())
+    return materialize(skew_join(bucketed.drop("loose"), with_loose, ["bucket"], "left_semi", spread_by="node"))
+
+
+def _loose_tiles(crowd: DataFrame) -> DataFrame:
+    """A star's loose blocks come first. A tile is a loose block with itself or with any later block."""
+    loose, loose_blocks, own, partner = map(F.col, ("loose", "loose_blocks", "own", "partner"))
     all_blocks = loose_blocks + F.col("settled_blocks")
-    second_tiles = (
-        skew_join(large, grids, ["pivot"], spread_by="node")
-        .withColumn("own", F.when(loose, dealt("loose_blocks")).otherwise(loose_blocks + dealt("settled_blocks")))
+    own_block = F.when(loose, _dealt("loose_blocks")).otherwise(loose_blocks + _dealt("settled_blocks"))
+    return (
+        crowd.withColumn("own", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(loose, all_blocks).otherwise(loose_blocks) - 1)))
         .withColumn("tile", F.least(own, partner) * all_blocks + F.greatest(own, partner))
         .select("pivot", "tile", "node", (own <= partner).alias("asks"), (own >= partner).alias("answers"))
     )
-    return first if grids.isEmpty() else first.unionByName(_compared(second_tiles, contents, similarity))
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
 
 
 def _compared(tiles: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:

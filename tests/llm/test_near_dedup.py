@@ -7,9 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from reportsync.llm import hyperminhash
+from reportsync.llm import hyperminhash, near_dedup
 from reportsync.llm.components import connected_components
 from reportsync.llm.near_dedup import NODE_WEIGHT, Similarity, drop_near_duplicates, near_duplicate_groups
+from reportsync.llm.prefix_filter import COUNTERS, rarest_shingles
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, words_of
 from tests.support.compare import rows_of
 from tests.support.plain import grouped
@@ -67,6 +68,27 @@ def test_groups_equal_brute_force(request, session, percent, nodes_per_block):
     assert rows_of(groups) == brute_force(texts, percent)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, passage = random.Random(4), prose(0, 160)
+    texts = [f"{passage} {prose(seed, 45)}" for seed in range(1, 150)]
+    texts += [edited(text, 1, rng) for text in texts[::2]]
+    monkeypatch.setattr(near_dedup, "_loose_tiles", lambda crowd: pytest.fail("the crowd was not taken apart"))
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(85), block_weight=10 * NODE_WEIGHT)
+    assert rows_of(groups) == brute_force(texts, 85)
+
+
+@pytest.mark.parametrize("counters", [1, 64, COUNTERS])
+def test_sets_that_share_enough_meet_in_their_prefixes_however_rough_the_counts(spark, counters):
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(16), rng.randint(6, 10))) | {100 + n} for n in range(80)]
+    rows = [(n, " ".join(map(str, words)).encode(), 6) for n, words in enumerate(sets)]
+    found = rarest_shingles(table(spark, rows, "node int, text binary, min_shared int"), 1, counters)
+    prefixes = {row.node: set(row.prefix) for row in found.collect()}
+    close = [(a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= 6]
+    assert close and all(prefixes[a] & prefixes[b] for a, b in close)
+    assert all(len(prefixes[n]) <= len(words) - 5 for n, words in enumerate(sets))
+
+
 def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
     stay = [(3, first), (3, second), (None, third), (8, None), (9, None)]
