@@ -66,16 +66,38 @@ def near_duplicate_groups(
     words, has no shingles and is linked with nothing. Rows are told apart by id and text, so repeated rows
     share their verdict. A null id never names a group, and is kept only where its group has no other.
     """
-    return _verdicts(docs, similarity, block_weight).select("key.doc_id", "n_shingles", "component_id", "kept")
+    grouped = _grouped(docs, similarity, block_weight)
+    names = _per_group_of_several(grouped, F.min("key.doc_id").alias("smallest_id"))
+    return (
+        skew_join(grouped, names, ["component"], "left", spread_by="row_no")
+        .select("key.doc_id", "n_shingles", F.coalesce("smallest_id", "key.doc_id").alias("component_id"))
+        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The documents that ``near_duplicate_groups`` keeps: the one with the smallest id of each group."""
-    losers = materialize(_verdicts(docs, similarity, BLOCK_WEIGHT).where(~F.col("kept")).select("key"))
-    return restore(carry(docs, key=row_key()).join(losers, "key", "left_anti"))
+    """Exactly one row of each group that ``near_duplicate_groups`` finds: that with the smallest id, null last.
+
+    A hash of the text decides between equal ids. Of rows that repeat both id and text, any one stays.
+    Rows without words are in no group, so they all stay.
+    """
+    grouped = _grouped(docs, similarity, BLOCK_WEIGHT)
+    keepers = _per_group_of_several(grouped, F.min(F.struct(F.isnull("key.doc_id"), "key", "row_no")).alias("keeper"))
+    surplus = materialize_narrow(
+        skew_join(grouped, keepers, ["component"], spread_by="row_no")
+        .where(F.col("row_no") != F.col("keeper.row_no"))
+        .select("key", (F.col("key") == F.col("keeper.key")).alias("repeats_keeper"))
+        .distinct()
+    )
+    rows, repeated = carry(docs, key=row_key()), surplus.where("repeats_keeper")
+    kept = rows.join(surplus, "key", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return restore(kept)
 
 
-def _verdicts(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+def _grouped(docs: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """Each row's ``key``, a unique ``row_no``, ``n_shingles`` and the ``component`` that it belongs to."""
     prepare_session(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), F.col("text").cast("binary").alias("text"))
     sketches = materialize(_sketched(texts, similarity).withColumn("row_no", F.monotonically_increasing_id()))
@@ -95,21 +117,16 @@ def _verdicts(docs: DataFrame, similarity: Similarity, block_weight: int) -> Dat
     )
     stars = _stars(members.select("node", "n_shingles", F.explode("bands").alias("bucket")))
     links = _links(stars, _contents(stars, sketches, texts), similarity, block_weight)
-    grouped = materialize_narrow(
+    return materialize_narrow(
         skew_join(members, connected_components(links), ["node"], "left", spread_by="row_no").select(
             "key", "row_no", "n_shingles", F.coalesce("component", "node").alias("component")
         )
     )
-    names = materialize_narrow(
-        grouped.groupBy("component")
-        .agg(F.min("key.doc_id").alias("smallest_id"), F.count("*").alias("rows"))
-        .where(F.col("rows") > 1)
-    )
-    return (
-        skew_join(grouped, names, ["component"], "left", spread_by="row_no")
-        .select("key", "n_shingles", F.coalesce("smallest_id", "key.doc_id").alias("component_id"))
-        .withColumn("kept", F.col("component_id").eqNullSafe(F.col("key.doc_id")))
-    )
+
+
+def _per_group_of_several(grouped: DataFrame, summary: Column) -> DataFrame:
+    counted = grouped.groupBy("component").agg(summary, F.count("*").alias("rows"))
+    return materialize_narrow(counted.where(F.col("rows") > 1).drop("rows"))
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:

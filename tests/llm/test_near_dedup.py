@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -91,10 +92,11 @@ def test_sets_that_share_enough_meet_in_their_prefixes_however_rough_the_counts(
 
 def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     first, second, third = (prose(seed, 200) for seed in range(3))
-    stay = [(3, first), (3, second), (None, third), (8, None), (9, None)]
-    go = [(7, first), (7, first), (None, first), (5, second + " more")]
-    docs = table(spark, stay + go, "doc_id int, text string")
-    assert set(rows_of(drop_near_duplicates(docs))) == set(stay)
+    stay = [(3, first), (3, second), (None, third), (8, None), (9, None), (9, None)]
+    go = [(7, first), (7, first), (None, first), (5, second + " more"), (3, first), (None, third)]
+    tied = [(None, prose(3, 200)), (None, prose(3, 200) + " more")]
+    kept = Counter(rows_of(drop_near_duplicates(table(spark, stay + go + tied, "doc_id int, text string"))))
+    assert kept in [Counter([*stay, winner]) for winner in tied]
 
 
 def test_contraction_finds_the_components_of_paths_stars_and_cycles(spread_spark):
