@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reportsync.jvm import estimated_bytes
 from reportsync.llm.line_dedup import dedup_lines
+from reportsync.llm.main_text import extract_main_text, fit_weights, label_by_markup
 from reportsync.llm.mixing import cyclic_weights, mix_sources
 from reportsync.llm.near_dedup import Similarity, near_duplicate_groups
 from reportsync.llm.pieces import encode_pieces
@@ -110,3 +111,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_LEVEL_TOKENIZER))
     n_bytes = F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > CONTEXT_LIMIT).alias("over_limit"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's main text, with weights learnt from the pages that mark their own."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_weights(label_by_markup(pages))).select("page_id", "url", "text", "n_chars")
