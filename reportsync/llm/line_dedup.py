@@ -4,11 +4,7 @@ A line's key is the line without ASCII white space at its ends and with A-Z lowe
 The index spends about 8 bytes on each distinct key and holds no text.
 """
 
-import io
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,47 +15,46 @@ from xxhash import xxh3_128_digest
 
 from reportsync.errors import InvalidRequest
 from reportsync.llm.arrays import BATCH_BYTES, byte_lengths, even_slices, offsets_of
-from reportsync.llm.frames import ROW, carried, carry, fields_of, restore, row_key
-from reportsync.llm.perfect_hash import PerfectHash
+from reportsync.llm.frames import with_fields
+from reportsync.llm.line_index import CACHED_SHARDS, LineIndex
 from reportsync.llm.workers import prepare_session
-from reportsync.operators.joins import skew_join
-from reportsync.operators.layout import shuffle_width
-from reportsync.scratch import materialize, new_folder
-from reportsync.sources.raw_files import RawFolder
-
-KEYS_PER_SHARD = 2_000_000
-PROBES_PER_TASK = 4_000_000
-MAX_RESIDENT_BYTES = 128 << 20
+from reportsync.scratch import materialize
 
 _NO_ID = np.iinfo(np.int64).min
-_RESULT_SCHEMA = "text string, n_lines bigint, n_dropped bigint"
 
 
 def dedup_lines(
-    docs: DataFrame, *, min_length: int = 20, min_documents: int = 3, max_resident_bytes: int = MAX_RESIDENT_BYTES
+    docs: DataFrame, *, min_length: int = 20, min_documents: int = 3, cached_shards: int = CACHED_SHARDS
 ) -> DataFrame:
     """Drop recurring lines from ``text``, and add ``n_lines`` (before dropping) and ``n_dropped``.
 
     A key of ``min_length`` code points or more that ``min_documents`` documents hold loses all its lines,
     except in the largest ``doc_id`` among them. The other lines stay as they are.
 
-    Lines are never joined. While the index is within ``max_resident_bytes``, every worker loads it and the
-    documents probe it where they are read. A larger index stays one shard to a task: the probes go to
-    their shard, and only the numbers of the lines to drop come back. The result is the same.
+    Only the keys are shuffled, to be counted. At every size the documents probe the index where they are read,
+    with at most ``cached_shards`` of its shards in a worker's memory.
 
     A null or empty text is one empty line and stays as it is; a text that loses every line becomes empty.
     Every row counts as a document, and all rows with the largest id keep the line. A null id is the smallest.
+    An empty table gives no rows. Other columns stay, unless they have the name of a result.
     """
     if min_documents < 2:
         raise InvalidRequest("a line can only recur in two documents or more")
     prepare_session(docs.sparkSession)
-    index, shards = _build_index(docs, min_length, min_documents)
-    rows = carry(docs, key=row_key())
-    if (shards.select(F.sum("n_bytes")).first()[0] or 0) <= max_resident_bytes:
-        cleaned = _probe_in_place(rows, index)
-    else:
-        cleaned = _probe_by_shard(rows, index, shards)
-    return restore(cleaned, "text", "n_lines", "n_dropped")
+    doc_id = F.col("doc_id").cast("bigint")
+    keys = _line_keys(docs.select(doc_id.alias("doc_id"), "text"), min_length)
+    counted = keys.groupBy("high", "low").agg(F.count("*").alias("count"), F.max("doc_id").alias("keeper"))
+    index = docs.sparkSession.sparkContext.broadcast(LineIndex.build(materialize(counted), min_documents, cached_shards))
+
+    @F.arrow_udf("text string, n_lines bigint, n_dropped bigint")
+    def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, doc_ids in batches:
+            for part in even_slices(byte_lengths(texts), BATCH_BYTES):
+                lines = _Lines(texts[part])
+                places, owners, own_keys = lines.keyed(min_length)
+                yield lines.without(places[index.value.kept_elsewhere(own_keys, _ids_of(doc_ids[part])[owners])])
+
+    return with_fields(docs, cleaned("text", doc_id))
 
 
 class _Lines:
@@ -88,167 +83,19 @@ class _Lines:
         return pa.StructArray.from_arrays(fields, ["text", "n_lines", "n_dropped"])
 
 
-@dataclass(frozen=True)
-class _Shard:
-    """Arrays by slot: 32 bits of the key, and its number of documents. Only keys of several have a keeper."""
-
-    words: np.ndarray
-    level_words: np.ndarray
-    fingerprints: np.ndarray
-    counts: np.ndarray
-    keepers: np.ndarray
-
-    @staticmethod
-    def serialized(keys: np.ndarray, counts: np.ndarray, keepers: np.ndarray) -> bytes:
-        function = PerfectHash.build(keys)
-        by_slot = np.argsort(function.slots(keys))
-        counts = np.minimum(counts[by_slot], np.iinfo(np.uint32).max).astype(np.uint32)
-        content = io.BytesIO()
-        np.savez(
-            content,
-            words=function.words,
-            level_words=function.level_words,
-            fingerprints=keys[by_slot, 1].astype(np.uint32),
-            counts=counts,
-            keepers=keepers[by_slot][counts > 1],
-        )
-        return content.getvalue()
-
-    def must_drop(self, keys: np.ndarray, doc_ids: np.ndarray, min_documents: int) -> np.ndarray:
-        slots = self._function.slots(keys)
-        known = (slots >= 0) & (self.fingerprints[slots] == keys[:, 1].astype(np.uint32))
-        drop = known & (self.counts[slots] >= min_documents)
-        drop[drop] = self.keepers[np.searchsorted(self._shared_slots, slots[drop])] != doc_ids[drop]
-        return drop
-
-    @cached_property
-    def _function(self) -> PerfectHash:
-        return PerfectHash(self.words, self.level_words)
-
-    @cached_property
-    def _shared_slots(self) -> np.ndarray:
-        return np.flatnonzero(self.counts > 1)
-
-
-@dataclass
-class _Index:
-    """The shard files, of which a worker keeps those that it has read."""
-
-    folder: RawFolder
-    shards: int
-    min_length: int
-    min_documents: int
-    _loaded: dict[int, _Shard] = field(default_factory=dict)
-
-    def read(self, shard: int) -> _Shard:
-        return _Shard(**np.load(io.BytesIO(self.folder.read(f"{shard}.npz"))))
-
-    def must_drop(self, keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-        homes = keys[:, 0].view(np.int64) % self.shards
-        order = np.argsort(homes)
-        shards, firsts = np.unique(homes[order], return_index=True)
-        drop = np.zeros(len(keys), bool)
-        for shard, probes in zip(shards.tolist(), np.split(order, firsts[1:])):
-            if shard not in self._loaded:
-                self._loaded[shard] = self.read(shard)
-            drop[probes] = self._loaded[shard].must_drop(keys[probes], doc_ids[probes], self.min_documents)
-        return drop
-
-
-def _build_index(docs: DataFrame, min_length: int, min_documents: int) -> tuple[_Index, DataFrame]:
-    """Count each key's documents, summing before the shuffle, and write one file per shard of distinct keys."""
-    folder = RawFolder.at(docs.sparkSession, new_folder(docs.sparkSession, "line-index"))
-    distinct = materialize(
-        _line_keys(docs.select(row_key().alias("key"), "text"), min_length)
-        .groupBy("high", "low")
-        .agg(F.count_if("is_first").alias("count"), F.max("doc_id").alias("keeper"), F.count("*").alias("probes"))
-    )
-    shards = max(shuffle_width(docs), math.ceil(distinct.count() / KEYS_PER_SHARD))
-
-    def write_shard(key: tuple, rows: pa.Table) -> pa.Table:
-        shard = key[0].as_py()
-        content = _Shard.serialized(_keys_of(rows), rows["count"].to_numpy(), rows["keeper"].to_numpy())
-        folder.write(f"{shard}.npz", content)
-        return pa.table({"shard": [shard], "n_bytes": [len(content)], "probes": [pc.sum(rows["probes"]).as_py()]})
-
-    by_shard = distinct.withColumn("shard", F.pmod("high", F.lit(shards))).groupBy("shard")
-    written = materialize(by_shard.applyInArrow(write_shard, "shard bigint, n_bytes bigint, probes bigint"))
-    return _Index(folder, shards, min_length, min_documents), written
-
-
 def _line_keys(texts: DataFrame, min_length: int) -> DataFrame:
-    """One row per line that is long enough; ``is_first`` marks one line of each key in a document."""
+    """One row for each distinct key of each document."""
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in even_slices(byte_lengths(batch["text"]), BATCH_BYTES):
-                lines, row_keys = _Lines(batch["text"][rows]), batch["key"][rows]
-                places, owners, keys = lines.keyed(min_length)
-                high, low = keys.view(np.int64).T
-                order = np.lexsort((low, high, owners))
-                is_first = np.ones(len(order), bool)
-                is_first[order[1:]] = np.diff(np.stack([owners, high, low])[:, order]).any(axis=0)
-                yield pa.record_batch(
-                    {
-                        "key": row_keys.take(owners),
-                        "doc_id": _ids_of(row_keys.field("doc_id"))[owners],
-                        "line_no": places - lines.offsets[owners],
-                        "high": high,
-                        "low": low,
-                        "is_first": is_first,
-                    }
-                )
-
-    key = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key}, doc_id bigint, line_no bigint, high bigint, low bigint, is_first boolean"
-    return texts.mapInArrow(hash_lines, schema)
-
-
-def _probe_in_place(rows: DataFrame, index: _Index) -> DataFrame:
-    resident = rows.sparkSession.sparkContext.broadcast(index)
-
-    @F.arrow_udf(_RESULT_SCHEMA)
-    def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, doc_ids in batches:
-            for part in even_slices(byte_lengths(texts), BATCH_BYTES):
-                lines = _Lines(texts[part])
-                places, owners, keys = lines.keyed(resident.value.min_length)
-                yield lines.without(places[resident.value.must_drop(keys, _ids_of(doc_ids[part])[owners])])
+                _, owners, keys = _Lines(batch["text"][rows]).keyed(min_length)
+                found = np.vstack([keys.view(np.int64).T, owners])
+                found = found[:, np.lexsort(found)]
+                high, low, owners = found[:, np.diff(found, prepend=-1).any(axis=0)]
+                yield pa.record_batch({"doc_id": _ids_of(batch["doc_id"][rows])[owners], "high": high, "low": low})
 
-    return rows.select(ROW, fields_of(cleaned(carried("text"), "key.doc_id")))
-
-
-def _probe_by_shard(rows: DataFrame, index: _Index, shards: DataFrame) -> DataFrame:
-    """The probes of a shard with a very common line are dealt to as many tasks as they need."""
-
-    def probe(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = index.read(key[0].as_py())
-        for batch in batches:
-            drop = shard.must_drop(_keys_of(batch), batch["doc_id"].to_numpy(), index.min_documents)
-            yield batch.select(["key", "line_no"]).filter(drop)
-
-    @F.arrow_udf(_RESULT_SCHEMA)
-    def cleaned(texts: pa.Array, line_numbers: pa.Array) -> pa.Array:
-        lines = _Lines(texts)
-        firsts = np.repeat(lines.offsets[:-1], line_numbers.value_lengths().fill_null(0))
-        return lines.without(firsts + line_numbers.flatten().to_numpy())
-
-    texts = rows.select("key", carried("text").alias("text"))
-    probes = materialize(_line_keys(texts, index.min_length).withColumn("shard", F.pmod("high", F.lit(index.shards))))
-    tasks = shards.select("shard", F.ceil(F.col("probes") / PROBES_PER_TASK).alias("tasks"))
-    drops = (
-        skew_join(probes, tasks, ["shard"], spread_by="key")
-        .withColumn("task", F.pmod(F.xxhash64("key", "line_no"), "tasks"))
-        .groupBy("shard", "task")
-        .applyInArrow(probe, probes.select("key", "line_no").schema)
-        .groupBy("key")
-        .agg(F.collect_set("line_no").alias("line_numbers"))
-    )
-    return rows.join(materialize(drops), "key", "left").select(ROW, fields_of(cleaned(carried("text"), "line_numbers")))
-
-
-def _keys_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.stack([rows["high"].to_numpy(), rows["low"].to_numpy()], axis=1).view(np.uint64)
+    return texts.mapInArrow(hash_lines, "doc_id bigint, high bigint, low bigint")
 
 
 def _ids_of(doc_ids: pa.Array) -> np.ndarray:

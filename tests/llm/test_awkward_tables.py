@@ -19,7 +19,7 @@ from tests.support.compare import rows_of
 OPERATORS = {
     "quality": score_quality,
     "lines": dedup_lines,
-    "lines by shard": lambda docs: dedup_lines(docs, max_resident_bytes=-1),
+    "lines without a cache": lambda docs: dedup_lines(docs, cached_shards=0),
     "shards": lambda docs: assign_shards(docs, 3),
     "mix": lambda docs: mix_sources(docs, SOURCE_WEIGHTS),
     "pieces": lambda docs: encode_pieces(docs, tokenizer_file(PIECE_MODEL)),

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from reportsync.llm import line_dedup
+from reportsync.llm import line_dedup, line_index
 from reportsync.llm.perfect_hash import PerfectHash
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support.compare import assert_same_rows
@@ -34,9 +34,11 @@ def test_the_hash_is_minimal_and_perfect(count):
     assert function.words.nbytes <= count / 2 + 64
 
 
-@pytest.mark.parametrize("session, resident_bytes", [("spark", line_dedup.MAX_RESIDENT_BYTES), ("spread_spark", 0)])
-def test_both_ways_of_probing_equal_brute_force(request, monkeypatch, session, resident_bytes):
-    monkeypatch.setattr(line_dedup, "PROBES_PER_TASK", 50)
+@pytest.mark.parametrize("session, cramped", [("spark", False), ("spread_spark", True)])
+def test_probing_equals_brute_force_even_with_a_full_filter_and_a_tiny_cache(request, monkeypatch, session, cramped):
+    if cramped:
+        monkeypatch.setattr(line_index, "KEYS_PER_SHARD", 2)
+        monkeypatch.setattr(line_index, "MAX_FILTER_WORDS", 1)
     rng, hot = random.Random(0), "All rights reserved by nobody."
     lines = [hot, hot, f" \t{hot.upper()}\r", f"{hot}\u00a0", "é" * 19, "é" * 20, "É" * 20, "", "short"]
     lines += prose(1, 1200).split("\n")
@@ -45,4 +47,17 @@ def test_both_ways_of_probing_equal_brute_force(request, monkeypatch, session, r
     rows += [(300, "\n".join([hot] * 20_000)), (301, "only ever in one document\n" * 3)]
     rows += [(None, "a line of rows without id")] * 3
     docs = table(request.getfixturevalue(session), rows, "doc_id bigint, text string")
-    assert_same_rows(line_dedup.dedup_lines(docs, max_resident_bytes=resident_bytes).collect(), brute_force(rows))
+    assert_same_rows(line_dedup.dedup_lines(docs, cached_shards=2 if cramped else 100).collect(), brute_force(rows))
+
+
+def test_only_the_shards_of_recurring_keys_are_read_and_few_are_held(spark, monkeypatch):
+    keys = spark.range(200_000).selectExpr(
+        "xxhash64(id) AS high", "xxhash64(id, id) AS low", "if(id < 30, 3L, 1L + id % 2) AS count", "id AS keeper"
+    )
+    monkeypatch.setattr(line_index, "KEYS_PER_FILTER_WORD", 1)
+    index, rows = line_index.LineIndex.build(keys, 3, cached_shards=5), keys.where("id < 20000").toArrow()
+    pairs = np.stack([rows["high"].to_numpy(), rows["low"].to_numpy()], axis=1).view(np.uint64)
+    answers = index.kept_elsewhere(pairs, np.full(len(pairs), 7))
+    assert rows["keeper"].filter(answers).to_pylist() == [n for n in range(30) if n != 7]
+    reads = index._shard.cache_info()
+    assert index.shards >= 200 and reads.misses < 50 and reads.currsize == 5
