@@ -14,6 +14,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reportsync.functions.literals import constant
 from reportsync.llm.frames import ROW, carried, carry, fields_of, let, restore
 from reportsync.llm.text import SPACE, or_empty, words_of
 from reportsync.operators.joins import skew_join
@@ -22,8 +23,8 @@ from reportsync.scratch import materialize
 
 REPEAT_WINDOW = 8
 COMMON_WORDS = 20
-# A language's common words are looked for among its words of letters up to this length.
-COMMON_WORD_LENGTH = 5
+# In a language's class shares, those of the whole corpus weigh as much as this many documents of its own.
+POOLED_DOCUMENTS = 3
 
 # The character classes besides white space and the plain letters, that is lower-case or caseless ones.
 # A last class takes every character that is left.
@@ -49,25 +50,28 @@ class QualityRules:
     noise_allowance: float = 2.0
 
 
-def fit_references(docs: DataFrame, *, min_documents: int = 10) -> DataFrame:
+def fit_references(docs: DataFrame) -> DataFrame:
     """One row per ``lang`` with ``class_shares``, ``common_words`` and ``word_shares``, from all the documents.
 
     A class's share is its exact median over the language's documents, which a minority of junk cannot
-    move. The last word share is that of all other words. A language with fewer than ``min_documents``
-    non-empty texts gets no reference. Null is a language of its own, but has no common words, as it may
-    hide several.
+    move. It is drawn towards the mean over all languages, the more the fewer non-empty texts the language has, so
+    junk cannot be its own standard. The last word share is that of all other words. Null is a language of its own,
+    but has no common words, as it may hide several.
     """
     texts = docs.select(F.struct("lang").alias("language"), "text").where(F.octet_length("text") > 0)
     medians = (F.median(F.rint(F.col("shares")[place] * 1000)) for place in range(_CLASS_COUNT))
-    classes = (
+    classes = materialize(
         texts.select("language", fields_of(_characters(F.col("text"))))
         .groupBy("language")
         .agg(F.array(*medians).alias("medians"), F.count("*").alias("n_documents"))
-        .where(F.col("n_documents") >= min_documents)
     )
+    n_documents, own_shares = F.col("n_documents"), _normalised(F.col("medians"))
+    means = (F.sum(own_shares[place] * n_documents) / F.sum(n_documents) for place in range(_CLASS_COUNT))
+    pooled = constant(list(classes.select(*means).first()), "array<double>")
+    weighted = F.zip_with(own_shares, pooled, lambda own, usual: n_documents * own + POOLED_DOCUMENTS * usual)
     counts = materialize(
         texts.select(F.col("language.lang").alias("lang"), F.explode(words_of("text")).alias("word"))
-        .groupBy("lang", F.when(F.length("word") <= COMMON_WORD_LENGTH, F.col("word")).alias("word"))
+        .groupBy("lang", "word")
         .count()
     )
     candidates = counts.where(F.col("word").rlike(r"\A[\p{L}\p{M}]+\z"))
@@ -82,7 +86,7 @@ def fit_references(docs: DataFrame, *, min_documents: int = 10) -> DataFrame:
         classes.join(words, "language", "left").select(
             "language.lang",
             "n_documents",
-            _normalised(F.col("medians")).alias("class_shares"),
+            _normalised(weighted).alias("class_shares"),
             F.col("top.word").alias("common_words"),
             _shares_with_rest(F.col("top.count"), F.col("total")).alias("word_shares"),
         )
@@ -100,9 +104,10 @@ def score_quality(
     - ``n_repeat_words``: words inside any run of 8 words that occurs twice or more.
     - ``base_failed``: too few words, or too many of them repeated.
     - ``char_distance``, ``word_distance``: from the reference of the document's ``lang``. They are null,
-      and reject nothing, for a text below the minimum length or a language without reference.
+      and reject nothing, for a text below the minimum length or a language that ``references`` lacks.
 
-    A null or empty text has no words and fails the base rules. Repeated rows get the same verdict.
+    A null or empty text has no words and fails the base rules. Repeated rows get the same verdict. An empty table
+    gives no rows. Other columns stay, unless they have the name of a result.
     """
     references = fit_references(docs) if references is None else references
     by_language = references.select(F.struct("lang").alias("language"), "class_shares", "common_words", "word_shares")

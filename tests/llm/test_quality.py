@@ -64,8 +64,17 @@ def test_junk_goes_and_clean_text_stays_even_when_junk_is_part_of_the_reference(
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in range(len(CLEAN))]
 
 
-def test_a_language_without_reference_is_judged_by_the_base_rules_alone(spark):
-    rows = [(n, text, None, "web") for n, text in enumerate(CLEAN)] + [(-1, prose(1, 99).upper(), "rare", None)]
-    scored = rows_of(score_quality(table(spark, rows)), "doc_id", "kept", "word_distance", "char_distance")
-    assert scored[0] == (-1, True, None, None)
-    assert all(kept and by_words is None and by_characters < 0.1 for _, kept, by_words, by_characters in scored[1:])
+def test_the_same_junk_is_rejected_in_languages_of_any_size(spark):
+    junk, rows = prose(1, 99).upper(), [(n, text, None, "web") for n, text in enumerate(CLEAN)]
+    for size in (1, 9, 10):
+        rows += [(-size, junk, str(size), None), *((100 * size + n, CLEAN[n], str(size), None) for n in range(size - 1))]
+    scored = score_quality(table(spark, [*rows, (99, CLEAN[0], "clean and alone", None)])).collect()
+    assert all(row.kept == (row.doc_id >= 0) for row in scored)
+    assert all(row.word_distance is None and row.char_distance < 0.1 for row in scored if row.lang is None)
+
+
+def test_long_words_can_be_common_and_an_unknown_language_meets_only_the_base_rules(spark):
+    fitted = fit_references(documents(spark, ["nevertheless " * 3 + "so so 42 42 42 42"]))
+    assert fitted.first().common_words == ["nevertheless", "so"]
+    scored = score_quality(documents(spark, [prose(1, 99).upper()], lang="other"), fitted)
+    assert rows_of(scored, "kept", "word_distance", "char_distance") == [(True, None, None)]
