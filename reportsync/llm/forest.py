@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +37,16 @@ class Forest:
         learner = RandomForestRegressor(
             numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", minInstancesPerNode=2, seed=seed
         )
+        return cls.from_model(learner.setMaxMemoryInMB(32).fit(data))
+
+    @classmethod
+    def from_model(cls, model: RandomForestRegressionModel) -> Forest:
+        """Take over the trees of a fitted model whose features are all continuous."""
         fitted = []
-        for tree in learner.setMaxMemoryInMB(32).fit(data).trees:
+        for tree in model.trees:
             fitted.append([])
             _read_node(map(str.strip, tree.toDebugString.splitlines()[1:]), fitted[-1])
-        return cls(fitted, depth)
+        return cls(fitted, model.getMaxDepth())
 
     def probability(self, features: Column) -> Column:
         """The mean over the trees of the leaf's share of positives."""

@@ -6,6 +6,7 @@ Candidates, features and scoring are built-in Spark SQL within each document's r
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +22,24 @@ CONTEXT_LENGTH = 48
 DICTIONARY_SIZE = 2000
 MAX_TRAINING_FINDINGS = 20_000
 
-# What a candidate is: a private key block, the password in a URL, a value assigned to a name that ends like a
-# credential's, a cloud access key id, or any long token with both letters and digits. Every candidate starts a
-# token, which the first look-behind checks cheaply for all of them.
+# What a candidate is: the password in a URL, a value assigned to a name that ends like a credential's, a private key
+# block, a cloud access key id, or any long token with both letters and digits. The first two are matched together
+# with their lead, which is the pattern's first or second group. No part has a greatest length.
 _TOKEN = r"A-Za-z0-9_+/\-"
 _CREDENTIAL_NAME = r"(?i:password|passwd|passphrase|pwd|secret|token|key|credentials?|auth)"
+_KEY_BLOCK = (
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]++|-(?!----(?:END|BEGIN) ))*+-----END [A-Z0-9 ]*+-----"
+    r"|(?:\s*+[\w-]++: [^\n]*+)*+[A-Za-z0-9+/=\s\\]*+)"
+)
+_QUOTED = "|".join(rf"(?<={quote})(?=[^{quote}\n]{{6}}|[^{quote}\n]*\\)(?:[^{quote}\\\n]++|\\.)++" for quote in "\"'")
 _CANDIDATE = (
-    rf"(?<![{_TOKEN}])(?:"
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"
-    r"|(?<=:)(?<=://[\w.\-]{1,32}:)[^\s@/]{4,200}+(?=@)"
-    rf"""|(?<=[:="']|[:=] )(?<={_CREDENTIAL_NAME}["']? ?[:=] ?["']?)[^\s"',;]{{6,}}+"""
-    r"|(?:AKIA|ASIA)[A-Z0-9]{16}\b"
+    r"(://[^\s:/]*+:)[^\s/]+(?=@)"
+    rf"""|(?<=[A-Za-z])(?=["']?\h*+[:=])(?<={_CREDENTIAL_NAME})(["']?\h*+[:=][=>]?+\h*+["']?+)"""
+    rf"""(?:{_KEY_BLOCK}|{_QUOTED}|[^\s"',;]{{6,}}+)"""
+    rf"|(?<![{_TOKEN}])(?:{_KEY_BLOCK}|(?:AKIA|ASIA)[A-Z0-9]{{16}}\b"
     rf"|(?=[{_TOKEN}]{{20}})(?=[A-Za-z_+/\-]*+[0-9])(?=[0-9_+/\-]*+[A-Za-z])"
-    rf"[{_TOKEN}]++(?:\.[{_TOKEN}]{{10,}}+){{0,2}}+={{0,2}}"
-    r")"
+    rf"[{_TOKEN}]++(?:\.[{_TOKEN}]{{10,}}+)*+(?:(?<!{_CREDENTIAL_NAME})={{1,2}})?)"
 )
 
 # The published prefixes of well-known kinds of credential.
@@ -110,7 +115,11 @@ def scan_secrets(
     secret. ``path`` says where a document came from; without one, or where it is null, the path decides nothing.
 
     Whole texts are scanned, and a secret that recurs is found each time. A null or empty text has no
-    candidates and stays as it is, as does any text without findings. Repeated rows are scanned alike.
+    candidates and stays as it is, as does any text without findings. Repeated rows are scanned alike. An empty table
+    gives no rows. Other columns stay, unless they have the name of a result.
+
+    A candidate may have any length, but an assigned value needs 6 characters and a bare token 20. A quoted value
+    reaches to its closing quote, and a key block from BEGIN to END.
     """
     text = F.col("text")
     path = F.lit(None).cast("string") if path is None else path
@@ -118,7 +127,7 @@ def scan_secrets(
     def scanned(values: Column, gaps: Column) -> Column:
         def judged(end: Column, place: Column) -> Column:
             value = F.get(values, place)
-            before = F.right(F.get(gaps, place), F.lit(CONTEXT_LENGTH))
+            before = F.right(F.regexp_replace(F.get(gaps, place), r"\h{2,}|\t", " "), F.lit(CONTEXT_LENGTH))
             after = F.left(F.get(gaps, place + 1), F.lit(CONTEXT_LENGTH))
             return F.struct(
                 (end - F.length(value)).alias("start"),
@@ -141,11 +150,21 @@ def scan_secrets(
         steps = F.transform(values, lambda value, place: F.length(F.get(gaps, place)) + F.length(value))
         return let(F.transform(let(steps, _running_totals), judged), summary)
 
-    def with_gaps(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, _CANDIDATE)).otherwise(F.array(text))
-        return let(gaps, lambda between: scanned(values, between))
+    def matched(group: int) -> Column:
+        return F.regexp_extract_all(or_empty(text), F.lit(_CANDIDATE), group)
+
+    def taken_apart(matches: Column, leads: Column) -> Column:
+        """The candidates without their leads, and the text between them."""
+        values = F.zip_with(matches, leads, lambda match, lead: F.substr(match, F.length(lead) + 1))
+        gaps = F.zip_with(F.split(text, _CANDIDATE), leads, lambda gap, lead: F.concat_ws("", gap, lead))
+        return F.struct(values.alias("values"), gaps.alias("gaps"))
+
+    def parts_of(matches: Column) -> Column:
+        leads = F.zip_with(matched(1), matched(2), lambda in_url, assigned: F.concat(in_url, assigned))
+        untouched = F.struct(matches.alias("values"), F.array(text).alias("gaps"))
+        return F.when(F.size(matches) > 0, let(leads, partial(taken_apart, matches))).otherwise(untouched)
 
-    return with_fields(docs, let(F.regexp_extract_all(or_empty(text), F.lit(_CANDIDATE), 0), with_gaps))
+    return with_fields(docs, let(let(matched(0), parts_of), lambda parts: scanned(parts["values"], parts["gaps"])))
 
 
 def _features(value: Column, before: Column, after: Column, path: Column, dictionary: list[str]) -> Column:

@@ -1,13 +1,17 @@
 """The secret scan. Every credential here is made up for the tests by a random generator."""
 
+import hashlib
 import random
 import string
 
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from reportsync.errors import InvalidRequest
 from reportsync.llm.forest import Forest
+from reportsync.llm.queries import secret_report
 from reportsync.llm.secret_scan import corpus_dictionary, fit_secret_model, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.support.compare import rows_of
@@ -68,7 +72,17 @@ def test_every_kind_of_candidate_is_proposed(spark, model):
     rng = random.Random(3)
     body = made_up(rng, LETTERS, 30)
     block = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n{body}==\n-----END RSA PRIVATE KEY-----"
+    encrypted = block.replace("-----\n", "-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n", 1)
+    armoured = f"-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 1.0\n\n{body}\n=ab\n-----END PGP PRIVATE KEY BLOCK-----"
     cases = [
+        ("", encrypted, " rest"),
+        ("", encrypted[: encrypted.index("\n-----END")], "; cut off"),
+        ('private_key = "', armoured, '" rest'),
+        ("redis://:", "pw", "@host"),
+        (f"https://{'user' * 40}:", "p@ss!" * 300, "@host/"),
+        ('password  = "', "short,but; secret", '" rest'),
+        ("password:\t'", 'it"s \\\' odd', "' rest"),
+        (f"TOKEN{' ' * 500}:={' ' * 500}", "abcdef", ""),
         ("", block, " rest"),
         ("mysql://root:", "s3cr!t", "@host/db"),
         ('{"client_secret": "', "hunter22", '"}'),
@@ -80,6 +94,40 @@ def test_every_kind_of_candidate_is_proposed(spark, model):
     assert rows_of(scanned, "doc_id", "redacted") == [(n, f"{a}<>{b}") for n, (a, _, b) in enumerate(cases)]
 
 
+def test_secrets_planted_at_known_places_are_exactly_the_candidates(spark, model):
+    rng, texts, planted = random.Random(5), [], []
+    for doc_id in range(60):
+        text, places = "", []
+        for _ in range(rng.randint(0, 4)):
+            blanks, quote = " " * rng.choice([0, 1, 2, 90]), rng.choice(["", '"', "'"])
+            lead, trail = rng.choice([(f"apiKey{blanks}={blanks}{quote}", quote), (f"ftp://{'u' * len(blanks)}:", "@h")])
+            value = made_up(rng, LETTERS + "!#%", rng.choice([6, 19, 200, 5000]))
+            text += f"{prose(rng.random(), 9)} {lead}"
+            places.append((len(text), len(value)))
+            text += f"{value}{trail} "
+        texts.append(text + rng.choice([" " * 50_000, "-----BEGIN " * 5000, "key" * 20_000, "://:" * 20_000]))
+        planted.append((doc_id, places))
+    scanned = rows_of(scan_secrets(documents(spark, texts), model, threshold=0.0), "doc_id", "findings")
+    assert [(doc_id, [one[:2] for one in found]) for doc_id, found in scanned] == planted
+
+
+def test_the_forest_scores_as_mllib_does(spark):
+    examples = spark.range(400).selectExpr("array(sin(id), id % 7, cos(id) / 1e5) AS values", "double(id % 3 = 0) AS label")
+    examples = examples.withColumn("features", array_to_vector("values"))
+    fitted = RandomForestRegressor(numTrees=5, maxDepth=7, seed=1).fit(examples)
+    scored = fitted.transform(examples).select("prediction", Forest.from_model(fitted).probability(F.col("values")))
+    theirs, own = zip(*scored.collect())
+    assert own == pytest.approx(theirs) and len(set(own)) > 20
+
+
+def test_the_report_learns_from_the_findings_that_it_is_given(spark):
+    lead = f'{prose(1, 9)} token = "'
+    docs = documents(spark, [f'{lead}{made_up(random.Random(6), HEX, 40)}"', None])
+    report = secret_report(docs, table(spark, list(findings(2, 300)), FINDING), ["the"])
+    digest = hashlib.sha256(f'{lead}[SECRET]"'.encode()).hexdigest()
+    assert rows_of(report, "doc_id", "n_secrets", "redacted_sha256") == [(0, 1, digest), (1, 0, None)]
+
+
 def test_the_path_can_clear_a_finding_and_other_columns_survive(spark, model):
     text = f'{prose(1, 9)} token = "{made_up(random.Random(4), HEX, 40)}" {prose(2, 9)}'
     rows = [(1, text, ".env", "old"), (None, text, "tests/fixtures.py", None)]
