@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from itertools import pairwise
 from typing import NamedTuple
 
-from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, pre_tokenizers
 
 from reportsync.errors import InvalidConfiguration
+from reportsync.llm.character_map import CharacterMap
 from reportsync.llm.segments import BLANKS, LETTERS, PUNCTUATION, SEPARATORS, Boundaries
 
 MARKER = "▁"
@@ -73,12 +75,19 @@ class PieceModel:
     def unknown_id(self) -> int:
         return next(number for number, piece in enumerate(self.pieces) if piece.kind == Kind.UNKNOWN)
 
-    def normalizer(self) -> normalizers.Normalizer | None:
-        """The steps that have to see a whole text, if the model has any."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
-        if self.squeeze_spaces:
-            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), "")]
-        return normalizers.Sequence(steps) if steps else None
+    def normalizer(self) -> Callable[[str], str]:
+        """The steps that have to see a whole text: the character map, squeezing spaces, and the dummy prefix."""
+        mapped = CharacterMap(self.character_map) if self.character_map else str
+
+        def normalize(text: str) -> str:
+            if not text:
+                return text
+            text = mapped(text)
+            if self.squeeze_spaces and not (text := re.sub(" {2,}", " ", text).lstrip(" ").rstrip(f" {MARKER}")):
+                return text
+            return f" {text}" if self.dummy_prefix else text
+
+        return normalize
 
     def tokenizer(self) -> Tokenizer:
         """Encodes text that is normalised and has its dummy prefix; decodes to text without it."""

@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding of documents, with the tokenizers library as the backend."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from reportsync.llm.arrays import BATCH_BYTES, balanced_batches, even_slices, offsets_of
 from reportsync.llm.frames import with_fields
-from reportsync.llm.piece_model import PieceModel, without_normalizer
+from reportsync.llm.piece_model import MARKER, PieceModel, without_normalizer
 from reportsync.llm.segments import SegmentCache, joined
 from reportsync.llm.workers import prepare_session, prepare_worker, task_cores
 
@@ -27,13 +27,15 @@ def encode_pieces(
 ) -> DataFrame:
     """Add each whole text's ``ids`` under a SentencePiece model file, their number ``n_tokens``, and two checks.
 
-    ``parity`` says that the sentencepiece library gives the same ids for every segment of the text.
+    ``parity`` says that the sentencepiece library, under the untouched model, normalises the whole raw text alike,
+    and gives the same ids for every segment of it. Segments end only where no piece of the model can reach across.
     ``round_trip`` says that the ids decode to the text; that fails where the model normalises, and for
     a text that holds the marker U+2581 itself.
 
     Batches are encoded on ``threads`` threads per task: by default the task's cores, and at least two.
     No begin or end id is added, and ``<s>`` in a text is ordinary text. A null text counts as empty and
-    has no ids. Texts of any length are encoded in full, each row on its own, and nothing is shuffled.
+    has no ids. Texts of any length are encoded in full, each row on its own, and nothing is shuffled. An empty table
+    gives no rows. Other columns stay, unless they have the name of a result.
     """
     codec = _broadcast_codec(docs.sparkSession, model_path, threads)
 
@@ -53,7 +55,8 @@ def decode_pieces(rows: DataFrame, model_path: str, *, threads: int | None = Non
     """Add the ``text`` that each row's ``ids`` stand for.
 
     Control ids give nothing. A null id, or one outside the vocabulary, reads as the unknown piece.
-    Bytes that are not UTF-8 become U+FFFD. Null ``ids`` give a null text.
+    Bytes that are not UTF-8 become U+FFFD. Null ``ids`` give a null text, and an empty table no rows. Other columns
+    stay, but for one named ``text``.
     """
     codec = _broadcast_codec(rows.sparkSession, model_path, threads)
 
@@ -72,13 +75,12 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """The ids of non-null texts, and for each text whether the sentencepiece library agrees."""
-        if (normalizer := self._model.normalizer()) is not None:
-            texts = pa.array(map(normalizer.normalize_str, texts.to_pylist()), pa.string())
-        if self._model.dummy_prefix:
-            texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
-        segments, offsets = self._cache.lookup(texts)
+        raw = texts.to_pylist()
+        normal = list(map(self._normalize, raw))
+        alike = [self._library.normalize(text) == own.replace(" ", MARKER) for text, own in zip(raw, normal)]
+        segments, offsets = self._cache.lookup(pa.array(normal, pa.string()))
         disputes = offsets_of(segments.field("disputed").to_numpy(zero_copy_only=False))
-        return joined(segments.field("ids"), offsets), np.diff(disputes[offsets]) == 0
+        return joined(segments.field("ids"), offsets), (np.diff(disputes[offsets]) == 0) & np.array(alike, bool)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         lengths = ids.value_lengths().fill_null(0).to_numpy()
@@ -94,6 +96,14 @@ class PieceCodec:
     def _model(self) -> PieceModel:
         return PieceModel.parse(self._serialized)
 
+    @cached_property
+    def _normalize(self) -> Callable[[str], str]:
+        return self._model.normalizer()
+
+    @cached_property
+    def _library(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._serialized)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         prepare_worker(self._threads)
