@@ -16,11 +16,12 @@ from reportsync.llm.near_dedup import Similarity, near_duplicate_groups
 from reportsync.llm.pieces import encode_pieces
 from reportsync.llm.quality import score_quality
 from reportsync.llm.search import quantized, top_k_search
-from reportsync.llm.sharding import assign_shards
+from reportsync.llm.secret_scan import fit_secret_model, scan_secrets
+from reportsync.llm.sharding import assign_shards, text_group, text_size
 from reportsync.llm.text import or_empty
 from reportsync.llm.token_counts import count_tokens
 from reportsync.llm.token_files import read_token_files, write_token_files
-from reportsync.scratch import new_folder
+from reportsync.scratch import materialize, new_folder
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -77,10 +78,12 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
     These shards are balanced anew when their number changes, so none is named for a ninth.
     """
-    return assign_shards(read_table(spark, data_dir, "documents"), SHARDS).select(
+    measures = {"size": text_size(), "group": text_group(), "text_crc32": F.crc32(or_empty("text").cast("binary"))}
+    docs = materialize(read_table(spark, data_dir, "documents").withColumns(measures).select("doc_id", *measures))
+    return assign_shards(docs, SHARDS, size=F.col("size"), group=F.col("group")).select(
         "doc_id",
         "size",
-        F.crc32(or_empty("text").cast("binary")).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -100,6 +103,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(percent=85))
 
 
+def secret_report(docs: DataFrame, findings: DataFrame, dictionary: list[str]) -> DataFrame:
+    """Every document's secrets under a model of some labelled findings, and a digest of its text without them."""
+    scanned = scan_secrets(docs, fit_secret_model(findings, dictionary), path=F.col("source"))
+    n_secrets, digest = F.size("findings").alias("n_secrets"), F.sha2("redacted", 256).alias("redacted_sha256")
+    return scanned.select("doc_id", "n_candidates", n_secrets, "findings", digest)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many recurring lines every document loses, with a digest of the text that stays."""
     cleaned = dedup_lines(read_table(spark, data_dir, "documents"))

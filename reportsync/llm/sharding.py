@@ -21,24 +21,35 @@ from reportsync.scratch import materialize
 ZOOM_BITS = 10
 
 
+def text_size() -> Column:
+    """The default size of a document: its text's UTF-8 bytes plus 1."""
+    return F.octet_length(or_empty("text")).cast("bigint") + 1
+
+
+def text_group() -> Column:
+    """The default group of a document: a hash of its text, which keeps equal texts together and shuffles the rest."""
+    return F.xxhash64(or_empty("text"))
+
+
 def assign_shards(
     docs: DataFrame, shards: int, *, size: Column | None = None, group: Column | None = None
 ) -> DataFrame:
     """Add ``size``, ``shard`` (from 0) and ``slot`` (from 0 within the shard, without gaps).
 
-    Rows with the same integer ``group`` stay together, and shards are runs of ascending groups. By default
-    the group is a hash of the text, which keeps equal texts together and shuffles the corpus, and the
-    size is the text's UTF-8 bytes plus 1. The shards are filled in turn up to the smallest capacity
-    with which they hold everything, so a very large group can leave the last ones empty.
+    Rows with the same integer ``group`` stay together, and shards are runs of ascending groups. They are filled in
+    turn up to the smallest capacity with which they hold everything. A group beyond that capacity gets a shard to
+    itself, so the largest shard is as small as it can be and the others stay even beside it.
+
+    The rows are sorted with all their columns. To only plan the shards, pass ids, sizes and groups without texts.
 
     A null text counts as empty; a null group or size, or a negative size, as 0. Within a group, rows go by
     ``doc_id``, nulls first, and repeated rows get consecutive slots. A group may be of any size: it is
-    summed before any shuffle, and numbered in slices.
+    summed before any shuffle, and numbered in slices. An empty table gives no rows. Other columns stay, unless
+    they have the name of a result.
     """
     if shards < 1:
         raise InvalidRequest("there must be at least one shard")
-    size = F.octet_length(or_empty("text")).cast("bigint") + 1 if size is None else size
-    group = F.xxhash64(or_empty("text")) if group is None else group
+    size, group = text_size() if size is None else size, text_group() if group is None else group
     rows = carry(docs, size=F.greatest(size, F.lit(0)).cast("bigint"), key=F.coalesce(group, F.lit(0)).cast("bigint"))
     first_keys = minimax_cuts(materialize(rows.select("key", "size")), shards)
     sharded = rows.withColumn("shard", _shard_of(F.col("key"), first_keys))
@@ -54,7 +65,7 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 def minimax_cuts(sizes: DataFrame, shards: int) -> list[int]:
     """The first ``key`` of each non-empty shard but the first, given a ``size`` for every row of a key."""
     outline = _Outline(sizes, shards)
-    capacities = range(-(-outline.total // shards), outline.total + 1)
+    capacities = range(outline.least_capacity, outline.total + 1)
     return outline.first_keys(capacities[bisect_left(capacities, True, key=outline.fits)])
 
 
@@ -63,6 +74,13 @@ class _Span(NamedTuple):
     last_key: int
     size: int
 
+    @property
+    def divisible(self) -> bool:
+        return self.first_key < self.last_key
+
+    def can_release(self, key: int) -> bool:
+        return self.divisible and self.first_key <= key <= self.last_key
+
 
 class _Outline:
     """The ordered groups, summed into a few spans that are split only where a cut is in doubt.
@@ -70,13 +88,20 @@ class _Outline:
     The greedy check runs twice: hopefully, as if a span of several groups could be cut at any byte, and
     cautiously, as if it could not be cut at all. The truth lies between. Where they disagree, the spans
     under the hopeful cuts are split. So the answer is exact, and the number of spans depends on the
-    number of shards, not of groups.
+    number of shards, not of groups. The few groups that may outgrow a shard are spans of their own from the start.
     """
 
     def __init__(self, sizes: DataFrame, shards: int):
         self._sizes, self._shards = sizes, shards
         self._adopt([], F.shiftright("key", 64 - ZOOM_BITS))
         self.total = self._starts[-1]
+        largest = sizes.groupBy("key").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "key").take(shards)
+        # Whichever of them go alone, the other shards have to hold the rest.
+        alone = accumulate((size for _, size in largest[: shards - 1]), initial=0)
+        self.least_capacity = min(-((taken - self.total) // (shards - count)) for count, taken in enumerate(alone))
+        heavy = [key for key, size in largest if size > self.least_capacity]
+        while self._split({span for span in self._spans if any(span.can_release(key) for key in heavy)}):
+            pass
 
     def fits(self, capacity: int) -> bool:
         while self._greedy_ends(capacity, hopeful=True)[-1] == self.total:
@@ -97,17 +122,23 @@ class _Outline:
         for _ in range(self._shards):
             reach = min(ends[-1] + capacity, self.total)
             place = self._span_at(reach)
-            divisible = reach < self.total and self._spans[place].first_key < self._spans[place].last_key
-            ends.append(reach if hopeful and divisible else self._starts[place])
+            if reach == self.total or (hopeful and self._spans[place].divisible):
+                ends.append(reach)
+            else:
+                goes_alone = self._starts[place] == ends[-1] and not self._spans[place].divisible
+                ends.append(self._starts[place + goes_alone])
         return ends[1:]
 
     def _span_at(self, offset: int) -> int:
         return bisect_right(self._starts, offset) - 1
 
     def _split_doubtful(self, capacity: int) -> bool:
-        """Split the spans that a hopeful cut falls into, by the next bits of their keys. False if there are none."""
+        """Split the spans that a hopeful cut falls into. False if there are none."""
         ends = self._greedy_ends(capacity, hopeful=True)
-        doubtful = {self._spans[self._span_at(end)] for end in ends if self._starts[self._span_at(end)] < end}
+        return self._split({self._spans[self._span_at(end)] for end in ends if self._starts[self._span_at(end)] < end})
+
+    def _split(self, doubtful: set[_Span]) -> bool:
+        """Split some spans by the next bits of their keys. False if there are none."""
         prefixes = defaultdict(list)
         for span in doubtful:
             free_bits = (span.first_key ^ span.last_key).bit_length()

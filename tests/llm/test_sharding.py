@@ -60,6 +60,16 @@ def test_equal_texts_stay_together_and_slots_have_no_gaps(spread_spark, tmp_path
     assert len(shards) == 8 and all(sorted(row.slot for row in own) == list(range(len(own))) for own in shards)
 
 
+@pytest.mark.parametrize("hot_key", [0, 1234, 2999])
+def test_the_other_shards_stay_even_beside_a_dominant_group(spark, hot_key):
+    docs = spark.range(4500).selectExpr("id AS doc_id", f"if(id < 3000, id, {hot_key}) AS part")
+    sharded = sharding.assign_shards(docs, 8, size=F.lit(1), group=F.col("part"))
+    *others, hot = sorted(count for _, count in sharded.groupBy("shard").count().collect())
+    sides = hot_key, 2999 - hot_key
+    least = next(load for load in range(1, 3000) if sum(-(-side // load) for side in sides) <= 7)
+    assert (hot, len(others), max(others)) == (1501, 7, least)
+
+
 def test_there_must_be_a_shard(spark):
     with pytest.raises(InvalidRequest):
         sharding.assign_shards(table(spark, []), 0)
