@@ -7,21 +7,28 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from itertools import cycle
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reportsync.errors import InvalidRequest
+from reportsync.functions.cells import or_zero
 from reportsync.functions.literals import small_frame
 from reportsync.llm.flow import Pattern, Source, capped_targets, route_tokens
 from reportsync.llm.frames import ROW, carry, fields_of, materialize_narrow, restore
 from reportsync.llm.text import word_count
 from reportsync.operators.joins import skew_join
-from reportsync.operators.ordering import with_total_before
+from reportsync.operators.ordering import top_per_group, with_total_before
 
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
-_ARC_SCHEMA = "pattern string, place int, source string, source_size bigint, target double, epochs int, rest bigint"
+# The flow is planned in memory, over one row per distinct combination of sources.
+MAX_PATTERNS = 100_000
+# So many documents beside the end of a stretch may be added or left out to meet it more closely.
+ADJUSTING_DOCUMENTS = 1000
+
+_ARC_SCHEMA = """pattern string, place int, source string, source_size bigint, target double, epochs int,
+    rest bigint, loop bigint"""
 
 
 def cyclic_weights(*weights: float) -> Weights:
@@ -47,13 +54,14 @@ def mix_sources(
 
     Documents are summed by their pattern of sources, and a min-cost flow routes the patterns' tokens to
     the targets with as little repetition as possible. A pattern's documents then lie on a loop in seeded
-    order, and its sources take stretches of that loop one after the other. A copy belongs to the stretch
-    that holds its middle, so a stretch is met to within one document and no document is taken more than
+    order, and its sources take stretches of that loop one after the other. The document at a stretch's end is
+    taken whole or not at all, and shorter ones beside it make up the difference. No document is taken more than
     ``max_epochs`` times. Targets that overlapping sources cannot meet together are met as far as possible.
 
     A null source is a source like any other, and so is a null array; an empty array is none. Documents of
     size 0, such as null and empty texts, are not taken. Repeated rows are taken alike. The result depends
-    on the seed, but not on the order or partitioning of the rows.
+    on the seed, but not on the order or partitioning of the rows. An empty table gives no rows. Other columns stay,
+    unless they have the name of a result.
     """
     if max_epochs < 1 or (total or 0) < 0:
         raise InvalidRequest("a mix needs at least one epoch and a total that is not negative")
@@ -65,16 +73,21 @@ def mix_sources(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
     )
     draws = materialize_narrow(rows.groupBy("pattern", "draw").agg(F.sum("size").alias("size")))
-    capacities = dict(sorted(draws.groupBy("pattern").agg(F.sum("size")).collect()))
+    capacities = dict(sorted(draws.groupBy("pattern").agg(F.sum("size")).take(MAX_PATTERNS + 1)))
+    if len(capacities) > MAX_PATTERNS:
+        raise InvalidRequest(f"the documents have more than {MAX_PATTERNS} combinations of sources; group the sources")
     arcs = small_frame(docs.sparkSession, _plan_arcs(capacities, weights, total, max_epochs), _ARC_SCHEMA)
     planned = skew_join(rows, _stretches(draws, arcs), ["pattern"], "left", spread_by="draw")
 
-    def copies_before(mark: Column) -> Column:
-        in_last_epoch = F.coalesce(F.col("draw") <= mark["last_draw"], F.lit(False))
-        return F.coalesce(mark["epochs"], F.lit(0)) + in_last_epoch.cast("int")
+    def copies_up_to(stretch: Column) -> Column:
+        in_last_epoch = (F.col("draw") <= stretch["last_draw"]) != F.array_contains(stretch["flipped"], F.col("draw"))
+        return stretch["epochs"] + in_last_epoch.eqNullSafe(True).cast("int")
+
+    def copies_within(stretches: Column) -> Column:
+        return or_zero(F.array_max(F.transform(F.slice("stretches", 1, stretches), copies_up_to)))
 
-    def credit(stretch: Column) -> Column:
-        copies = F.when(F.col("size") > 0, copies_before(stretch["end"]) - copies_before(stretch["start"])).otherwise(0)
+    def credit(stretch: Column, place: Column) -> Column:
+        copies = F.when(F.col("size") > 0, copies_within(place + 1) - copies_within(place)).otherwise(0)
         facts = (stretch[name].alias(name) for name in ("source", "source_size", "target"))
         return F.struct(*facts, copies.alias("copies"))
 
@@ -121,24 +134,48 @@ def _plan_arcs(capacities: Mapping[str, int], weights: Weights, total: int | Non
         for place, source in enumerate(pattern):
             end += flows.get((pattern, source), 0)
             epochs, rest = divmod(end, max(1, capacities[name]))
-            arcs.append((name, place, source, sizes[source], float(targets[source]), epochs, rest))
+            arcs.append((name, place, source, sizes[source], float(targets[source]), epochs, rest, capacities[name]))
     return arcs
 
 
 def _stretches(draws: DataFrame, arcs: DataFrame) -> DataFrame:
-    """Each pattern's stretches, with their ends turned into draws so that every document can place itself."""
-    placed = with_total_before(draws, ["pattern"], ["draw"], F.col("size"), "offset")
-    rests = arcs.groupBy("pattern").agg(F.collect_list(F.struct("place", "rest")).alias("rests"))
-    last_draws = (
-        skew_join(placed, materialize_narrow(rests), ["pattern"], spread_by="draw")
-        .select("pattern", "draw", (2 * F.col("offset") + F.col("size")).alias("twice_middle"), F.inline("rests"))
-        .where(F.col("twice_middle") < 2 * F.col("rest"))
-        .groupBy("pattern", "place")
-        .agg(F.max("draw").alias("last_draw"))
-    )
-    end = F.struct("epochs", "last_draw")
-    marks = arcs.join(last_draws, ["pattern", "place"], "left").withColumns(
-        {"start": F.lag(end).over(Window.partitionBy("pattern").orderBy("place")), "end": end}
+    """Each pattern's stretches, with their ends turned into draws so that every document can place itself.
+
+    In its last epoch a stretch reaches up to ``last_draw``, except that the ``flipped`` draws change sides.
+    """
+    placed = with_total_before(draws.where("size > 0"), ["pattern"], ["draw"], F.col("size"), "offset")
+    size, offset, rest, end = F.col("size"), F.col("offset"), F.col("rest"), ["pattern", "place"]
+
+    def beside_each(ends: DataFrame) -> DataFrame:
+        lists = ends.groupBy("pattern").agg(F.collect_list(F.struct(*ends.columns[1:])).alias("ends"))
+        joined = skew_join(placed, materialize_narrow(lists), ["pattern"], spread_by="draw")
+        return joined.select(*placed.columns, F.inline("ends"))
+
+    # The document across an end is taken if that leaves less to miss by at best, or else less to make up.
+    if_taken = F.array(F.greatest(size - rest, F.lit(0)), offset + size - rest)
+    if_left = F.array(F.greatest(rest - (F.col("loop") - size), F.lit(0)), rest - offset)
+    crossings = materialize_narrow(
+        beside_each(arcs.select(*end, "rest", "loop"))
+        .where((offset < rest) & (rest <= offset + size))
+        .select(
+            *end,
+            F.col("draw").alias("last_draw"),
+            (if_taken < if_left).alias("is_taken"),
+            F.least(if_taken, if_left)[1].alias("gap"),
+        )
     )
-    stretch = F.struct("place", "source", "source_size", "target", "start", "end")
-    return materialize_narrow(marks.groupBy("pattern").agg(F.sort_array(F.collect_list(stretch)).alias("stretches")))
+    draw, is_taken, last_draw = F.col("draw"), F.col("is_taken"), F.col("last_draw")
+    fitting = beside_each(crossings).where((size <= F.col("gap")) & (draw != last_draw) & (is_taken == (draw < last_draw)))
+    outwards = F.when(is_taken, F.bitwise_not(draw)).otherwise(draw)
+    nearest = top_per_group(fitting.drop("offset"), end, [outwards], ADJUSTING_DOCUMENTS, spread_by="draw")
+    lined_up = nearest.groupBy(*end).agg(F.sort_array(F.collect_list(F.struct("rank", "size", "draw"))).alias("nearest"))
+
+    def flip_if_it_fits(state: Column, document: Column) -> Column:
+        gap, flipped = state["gap"] - document["size"], F.array_append(state["flipped"], document["draw"])
+        return F.when(gap >= 0, F.struct(gap.alias("gap"), flipped.alias("flipped"))).otherwise(state)
+
+    left_out = F.when(is_taken, F.array()).otherwise(F.array(last_draw)).cast("array<bigint>")
+    adjusted = F.aggregate(F.coalesce("nearest", F.array()), F.struct("gap", left_out.alias("flipped")), flip_if_it_fits)
+    ends = arcs.join(crossings, end, "left").join(lined_up, end, "left").withColumn("flipped", adjusted["flipped"])
+    stretch = F.struct("place", "source", "source_size", "target", "epochs", "last_draw", "flipped")
+    return materialize_narrow(ends.groupBy("pattern").agg(F.sort_array(F.collect_list(stretch)).alias("stretches")))

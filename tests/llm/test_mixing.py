@@ -17,6 +17,16 @@ from tests.support.plain import grouped
 OVERLAPPING = "doc_id int, text string, source array<string>"
 
 
+def water_level_targets(sizes, weights):
+    """Each source gets its weight times one level, up to three times its size; the level is found by halving."""
+    low, high = 0, sum(sizes.values())
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = {source: min(3 * size, weights[source] * level) for source, size in sizes.items()}
+        low, high = (level, high) if sum(targets.values()) < sum(sizes.values()) else (low, level)
+    return targets
+
+
 def test_the_excess_over_a_cap_is_shared_anew_until_none_is_left():
     sizes, weights = {"a": 10, "b": 100, "c": 890, "d": 50}, {"a": 3, "b": 1, "c": 1, "absent": 9}
     assert capped_targets(sizes, weights, 1000, 3) == {"a": 30, "b": 300, "c": 670, "d": 0}
@@ -51,10 +61,10 @@ def test_sources_meet_their_targets_however_the_rows_are_laid_out(spark, spread_
 
     sizes = {source: sum(len(words_of(row[1])) for row in own) for source, own in grouped(rows, lambda r: r[3]).items()}
     weights = {"Z": 1, "b": 2, "hot": 3, "tiny": 1, "é": 2, None: 3}
-    targets = capped_targets(sizes, weights, sum(sizes.values()), 3)
+    targets = water_level_targets(sizes, weights)
     for source, own in grouped(mixed, lambda row: row.source).items():
-        assert {tuple(row.credits[0][:3]) for row in own} == {(source, sizes[source], float(targets[source]))}
-        assert abs(sum(row.taken for row in own) - targets[source]) <= 23
+        assert [*{row.credits[0][:3] for row in own}] == [(source, sizes[source], pytest.approx(targets[source]))]
+        assert abs(sum(row.taken for row in own) - targets[source]) <= 5
         copies = {row.copies for row in own if row.size}
         assert max(copies) <= min(3, min(copies) + 1) and all(row.taken == row.copies * row.size for row in own)
 
@@ -62,6 +72,13 @@ def test_sources_meet_their_targets_however_the_rows_are_laid_out(spark, spread_
     assert Counter(rows_of(again)) == Counter(tuple(row[:4]) for row in mixed for _ in range(row.copies))
 
 
+@pytest.mark.parametrize("total", [600, 1800, 3400])
+def test_shorter_documents_make_up_for_a_long_one_at_the_end(spark, total):
+    docs = spark.range(404).selectExpr("id AS doc_id", "'' AS text", "string(id % 4) AS source", "if(id < 4, 500, 5) AS n")
+    mixed = mix_sources(docs, cyclic_weights(1), total=total, size=F.col("n"))
+    assert rows_of(mixed.groupBy("source").sum("taken")) == [(str(source), total // 4) for source in range(4)]
+
+
 def test_shared_documents_go_to_the_source_that_needs_them(spark):
     memberships = [["news"]] * 300 + [["science", "news", "news"]] * 100 + [[], None, ["unweighted"]]
     docs = table(spark, [(n, "", own) for n, own in enumerate(memberships)], OVERLAPPING)

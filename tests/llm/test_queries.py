@@ -2,7 +2,7 @@
 
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import duckdb
 import numpy as np
@@ -11,6 +11,7 @@ import pytest
 from reportsync.llm import queries
 from reportsync.llm.statements import statement
 from tests.llm.corpus import words_of
+from tests.llm.test_mixing import water_level_targets
 from tests.llm.test_quality import COUNTS, base_counts
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain import grouped
@@ -82,8 +83,12 @@ def test_the_mix_meets_every_target(spark, folder, database, texts):
     rows = queries.source_mix(spark, folder).collect()
     sources = dict(database.sql("SELECT doc_id, source FROM documents").fetchall())
     assert {row.doc_id: row.size for row in rows} == {doc_id: len(words_of(text)) for doc_id, text in texts.items()}
-    for own in grouped(rows, lambda row: sources[row.doc_id]).values():
-        assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2 + 1
+    by_source = grouped(rows, lambda row: sources[row.doc_id])
+    sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
+    for source, target in water_level_targets(sizes, dict(zip(sorted(sizes), cycle([1, 2, 3])))).items():
+        own = by_source[source]
+        assert own[0].target == pytest.approx(target)
+        assert abs(sum(row.taken for row in own) - target) <= min(max(row.size for row in own) / 2 + 1, target / 100)
 
 
 @pytest.mark.parametrize("query", [queries.quality_verdicts, queries.shard_assignments])
