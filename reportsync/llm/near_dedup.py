@@ -10,8 +10,11 @@
    near copies in linear time.
 4. A large star with loose nodes, those that its pivot does not link, is regrouped by its nodes' rarest
    shingles. That loses no link, and takes apart a crowd that only shares a passage. The new stars are
-   treated as in step 3, and only the nodes that are loose again meet all the others of their star.
-5. The links' connected components are the groups.
+   treated as in step 3.
+5. Variations on a template hang together through each other and not through any pivot. A star that still has
+   many loose nodes is dealt into blocks anew, again and again while that ties them to its largest component.
+   Only the nodes that stay outside it meet all the others of their star.
+6. The links' connected components are the groups.
 
 No bucket or list of candidates is capped, and no pairs are emitted but the links themselves.
 """
@@ -20,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -43,6 +46,9 @@ from reportsync.scratch import materialize
 # A node weighs its shingles plus this much, so a block holds at most 256 nodes on average, and fewer long ones.
 NODE_WEIGHT = 4096
 BLOCK_WEIGHT = 1 << 20
+# Dealing anew stops when it leaves more than this share of the loose nodes, or a star's fit into so many blocks.
+STALLED_SHARE = 0.9
+FEW_LOOSE_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,8 @@ def near_duplicate_groups(
 
     Whole texts are compared, and every link is confirmed on the full sets. A null text, or one without
     words, has no shingles and is linked with nothing. Rows are told apart by id and text, so repeated rows
-    share their verdict. A null id never names a group, and is kept only where its group has no other.
+    share their verdict. A null id never names a group, and is kept only where its group has no other. Other
+    columns are ignored, and an empty table gives no rows.
     """
     grouped = _grouped(docs, similarity, block_weight)
     names = _per_group_of_several(grouped, F.min("key.doc_id").alias("smallest_id"))
@@ -187,19 +194,24 @@ def _links(stars: DataFrame, contents: DataFrame, similarity: Similarity, block_
         return links
     further, crowd = _meet_pivots(_stars(_regrouped(crowd, contents, similarity)), contents, similarity, block_weight)
     links = links.unionByName(further)
-    return links if crowd is None else links.unionByName(_compared(_loose_tiles(crowd), contents, similarity))
+    loose_before = None
+    for seed in count():
+        if crowd is None:
+            return links
+        loose, widest = crowd.select(F.count_if("loose"), F.max("loose_blocks")).first()
+        if widest <= FEW_LOOSE_BLOCKS or (seed > 1 and loose > STALLED_SHARE * loose_before):
+            return links.unionByName(_compared(_loose_tiles(crowd), contents, similarity))
+        tile = F.pmod(F.xxhash64(F.lit(seed), "pivot", "node"), "blocks").alias("tile")
+        dealt = crowd.select("pivot", tile, "node", F.col("loose").alias("asks"), F.lit(True).alias("answers"))
+        links = links.unionByName(_compared(dealt, contents, similarity))
+        crowd, loose_before = _crowd_of(_outside_largest_component(crowd, links), block_weight), loose
 
 
 def _meet_pivots(
     stars: DataFrame, contents: DataFrame, similarity: Similarity, block_weight: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The links within small stars and to the pivots of large ones, and the nodes of stars left with loose ones."""
-    weight = F.col("n_shingles") + NODE_WEIGHT
-
-    def blocks_for(weights: Column) -> Column:
-        return F.coalesce(F.ceil(F.sum(weights) / block_weight), F.lit(0))
-
-    sizes = stars.groupBy("pivot").agg(blocks_for(weight).alias("blocks")).where("blocks > 1")
+    sizes = stars.groupBy("pivot").agg(_blocks_for(F.lit(True), block_weight).alias("blocks")).where("blocks > 1")
     sized = skew_join(stars, materialize_narrow(sizes), ["pivot"], "left", spread_by="node").fillna(1, "blocks")
     is_pivot = F.col("node") == F.col("pivot")
     places = F.when(is_pivot, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(_dealt("blocks")))
@@ -210,17 +222,37 @@ def _meet_pivots(
 
     linked = links.where("a = pivot").select("pivot", F.col("b").alias("node"), F.lit(False).alias("loose"))
     others = sized.where("blocks > 1 AND node <> pivot")
-    large = materialize_narrow(others.join(linked, ["pivot", "node"], "left").fillna(True, "loose"))
+    return links, _crowd_of(others.join(linked, ["pivot", "node"], "left").fillna(True, "loose"), block_weight)
+
+
+def _blocks_for(counts: Column, block_weight: int) -> Column:
+    """The blocks that it takes to hold the nodes for which a condition holds."""
+    return F.ceil(F.sum(F.when(counts, F.col("n_shingles") + NODE_WEIGHT).otherwise(0)) / block_weight)
+
+
+def _outside_largest_component(crowd: DataFrame, links: DataFrame) -> DataFrame:
+    """The same nodes, of which those are ``loose`` that the links do not tie to most of their star."""
+    members = crowd.select("pivot", "node", "n_shingles", "blocks").join(connected_components(links), "node", "left")
+    placed = materialize_narrow(members.withColumn("component", F.coalesce("component", "node")))
+    sizes = placed.groupBy("pivot", "component").count()
+    largest = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    marked = skew_join(placed, materialize_narrow(largest), ["pivot"], spread_by="node")
+    return marked.withColumn("loose", F.col("component") != F.col("largest")).drop("component", "largest")
+
+
+def _crowd_of(nodes: DataFrame, block_weight: int) -> DataFrame | None:
+    """The nodes of the stars that have ``loose`` ones, with their star's numbers of blocks; None if there are none."""
+    large = materialize_narrow(nodes)
     grids = materialize_narrow(
         large.groupBy("pivot")
         .agg(
-            blocks_for(F.when(F.col("loose"), weight)).alias("loose_blocks"),
-            blocks_for(F.when(~F.col("loose"), weight)).alias("settled_blocks"),
+            _blocks_for(F.col("loose"), block_weight).alias("loose_blocks"),
+            _blocks_for(~F.col("loose"), block_weight).alias("settled_blocks"),
             F.min("n_shingles").alias("smallest"),
         )
         .where("loose_blocks > 0")
     )
-    return links, None if grids.isEmpty() else skew_join(large, grids, ["pivot"], spread_by="node")
+    return None if grids.isEmpty() else skew_join(large, grids, ["pivot"], spread_by="node")
 
 
 def _regrouped(crowd: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reportsync.llm import hyperminhash, near_dedup
 from reportsync.llm.components import connected_components
@@ -78,6 +79,34 @@ def test_a_crowd_that_only_shares_a_passage_is_not_compared_pair_by_pair(spark,
     assert rows_of(groups) == brute_force(texts, 85)
 
 
+def form_letters(count):
+    """One text of 200 words with ten slots, each of which takes one of four values."""
+    rng, words = random.Random(6), prose(7, 200).split()
+    slots = [[f"{word}{value}" for value in range(4)] if n % 20 == 10 else [word] for n, word in enumerate(words)]
+    return [" ".join(map(rng.choice, slots)) for _ in range(count)]
+
+
+def test_form_letters_are_tied_together_before_any_are_compared_with_all(spark, monkeypatch):
+    texts, loose_counts, tiles = form_letters(700), [], near_dedup._loose_tiles
+
+    def counted_tiles(crowd):
+        loose_counts.append(crowd.where("loose").select("node").distinct().count())
+        return tiles(crowd)
+
+    monkeypatch.setattr(near_dedup, "_loose_tiles", counted_tiles)
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(80), block_weight=40 * NODE_WEIGHT)
+    assert rows_of(groups) == brute_force(texts, 80) and sum(loose_counts) < 35
+
+
+def test_groups_take_odd_ids_clashing_names_and_an_empty_table(spark):
+    first, second = prose(1, 50), prose(2, 50)
+    docs = table(spark, [(4, first), (4, first), (None, first), (9, first), (None, second)], "doc_id int, text string")
+    docs = docs.withColumns(dict.fromkeys(["key", "node", "kept", "component_id"], F.lit("extra")))
+    expected = [(None, None, True), (None, 4, False), (4, 4, True), (4, 4, True), (9, 4, False)]
+    assert rows_of(near_duplicate_groups(docs), "doc_id", "component_id", "kept") == expected
+    assert near_duplicate_groups(docs.where("doc_id < 0")).collect() == []
+
+
 @pytest.mark.parametrize("counters", [1, 64, COUNTERS])
 def test_sets_that_share_enough_meet_in_their_prefixes_however_rough_the_counts(spark, counters):
     rng = random.Random(5)
