@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,9 +26,21 @@ def will_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
+def needs_shuffle(rows: DataFrame) -> bool:
+    """Whether computing the rows takes an aggregation, a join or a window, and not just a scan."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    patterns = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    return any(plan.containsPattern(patterns.withName(name)) for name in ("AGGREGATE", "JOIN", "WINDOW"))
+
+
+def count_scanned(rows: DataFrame) -> int:
+    """The number of rows of a scan, in one job. ``count`` takes two and a shuffle."""
+    return rows.select()._jdf.queryExecution().toRdd().count()
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of a location, with the session's credentials."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -40,6 +54,29 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The locations in a folder that match a pattern. The folder's own name is taken literally."""
+    system, path = hadoop_path(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    return [status.getPath().toString() for status in system.globStatus(path) or []]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    system, path = hadoop_path(spark, source)
+    if not system.rename(path, hadoop_path(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """Read one small file."""
+    system, path = hadoop_path(spark, location)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write one small new file."""
     system, path = hadoop_path(spark, location)

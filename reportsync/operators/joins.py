@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.functions.literals import lookup
-from reportsync.jvm import broadcast_threshold, row_width, will_broadcast
+from reportsync.jvm import broadcast_threshold, count_scanned, needs_shuffle, row_width, will_broadcast
+from reportsync.scratch import materialize
 
 # Keys with at least this share of the rows are salted; there are at most 200 of them.
 HOT_KEY_SHARE = 0.005
@@ -30,9 +31,11 @@ def skew_join(
     If ``other`` is within the session's broadcast threshold, it is broadcast and nothing is shuffled.
     Otherwise the rows of each hot key are cut into pieces by the ``spread_by`` column, and its partners
     copied to each piece. Adaptive execution cannot be relied on for this, as it does not split a join
-    whose other side is an aggregate of the same key.
+    whose other side is an aggregate of the same key. Such a side is computed once, and judged by its stored size.
     """
     on = list(on)
+    if needs_shuffle(other) and broadcast_threshold(other.sparkSession) >= 0:
+        other = materialize(other)
     if _fits_broadcast(other):
         return rows.join(F.broadcast(other), on, how)
     key = _key_hash(rows, on)
@@ -83,7 +86,7 @@ def _key_hash(rows: DataFrame, names: Sequence[str]) -> Column:
 
 def _fits_broadcast(rows: DataFrame) -> bool:
     """The planner's estimate ignores generators and compression, so a count has to confirm it."""
-    return will_broadcast(rows) and rows.count() * row_width(rows) <= broadcast_threshold(rows.sparkSession)
+    return will_broadcast(rows) and count_scanned(rows) * row_width(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def _hot_shares(keys: DataFrame) -> dict[int, float]:

@@ -16,6 +16,10 @@ from reportsync.jvm import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet reads thousands of rows at a time, but never across a row group. Small groups keep rows of
+# a megabyte each from exhausting a task's memory.
+BULKY_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -51,14 +55,14 @@ def at_end_of_scope(release: Callable[[], object]) -> None:
         scope.callback(release)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), bulky: bool = False) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet.
 
     Besides cutting the lineage, this lets later steps prune columns and gives the planner the true
-    size of the result, so it is broadcast exactly when it is small.
+    size of the result, so it is broadcast exactly when it is small. ``bulky`` is for rows that hold whole files.
     """
     folder = new_folder(rows.sparkSession, "stage")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**(BULKY_OPTIONS if bulky else {})).partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,41 +1,41 @@
 """The stored tables: partitioned Parquet tables in Spark's catalog, under one folder.
 
 Parquet rows cannot be changed in place, so a change rewrites the partitions it touches and no others.
-Spark writes the new files before it retires the old ones. Partitions commit one by one: give each
-table one writer at a time, and run a stopped job again to finish it.
+The new ones are staged before the old ones go, and a change that was stopped after that is finished when the
+table is next used. Give each table one writer at a time.
 """
 
 from __future__ import annotations
 
 import copy
 import hashlib
+import json
 import math
+import threading
+import uuid
 from collections.abc import Callable, Collection, Sequence
-from urllib.parse import unquote
+from itertools import accumulate
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from reportsync import jvm
 from reportsync.errors import InvalidRequest, SchemaMismatch
 from reportsync.functions.cells import quoted
 from reportsync.functions.literals import lookup, one_of, sql_string
 from reportsync.operators.changes import require_columns, union_all
-from reportsync.specs import ReportSpec
-
-# Is given a category's spec, the records about to be deleted and those about to be added.
-ChangeWatcher = Callable[[ReportSpec, DataFrame, DataFrame], object]
+from reportsync.scratch import BULKY_OPTIONS
+from reportsync.sources.staging import NULL_PARTITION, StagedChange, partition_value
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A search for up to so many ids hands them to the scan. More would match nearly every row group anyway.
+MAX_PUSHED_IDS = 10_000
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-_TABLE_OPTIONS = {"partitionOverwriteMode": "dynamic"}
-# Parquet reads thousands of rows at a time, but never across a row group. Small groups keep rows of
-# a megabyte each from exhausting a task's memory.
-_BULKY_OPTIONS = {"parquet.block.size": 4 * 1024 * 1024, "parquet.page.size.row.check.min": 1}
+_ADDED_LATER = {"comment": "added later"}
+# Keep two threads from creating one table, and one from taking the change that another installs for a stopped one.
+_LOCKS = [threading.Lock() for _ in range(61)]
 
 
 class Warehouse:
@@ -43,16 +43,20 @@ class Warehouse:
 
     A session without a metastore forgets its tables when it ends. Opening a table whose folder is
     already there registers it again, so the folder alone carries the state from run to run.
+
+    A process that reads while another writes must pass ``recover=False``: it cannot tell a stopped change from
+    one that is under way, and then leaves both to the writer.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, database: str | None = None, recover: bool = True):
         self.spark = spark
-        self.watcher: ChangeWatcher | None = None
+        self.recover = recover
+        self.watcher: Callable | None = None
         self.folder = jvm.qualified(spark, folder)
         self.database = database or f"reportsync_{hashlib.sha256(self.folder.encode()).hexdigest()[:16]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {sql_string(self.path('_new'))}")
 
-    def watched_by(self, watcher: ChangeWatcher) -> Warehouse:
+    def watched_by(self, watcher: Callable) -> Warehouse:
         """The same warehouse, whose record tables show each change to ``watcher`` before they make it."""
         watched = copy.copy(self)
         watched.watcher = watcher
@@ -64,12 +68,19 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 
+    def staging_area(self, name: str) -> str:
+        return self.path(f"_staged/{name}")
+
     def stored_schema(self, name: str) -> StructType | None:
-        """The schema of a table, from the catalog or else from its files; None if there is no table."""
+        """The schema of a table, from the catalog or else from the folder; None if there is no table."""
         if self.spark.catalog.tableExists(self.qualified(name)):
             return self.spark.table(self.qualified(name)).schema
         if not jvm.exists(self.spark, self.path(name)):
             return None
+        if versions := jvm.glob(self.spark, self.path(f"_schemas/{name}"), "*.json"):
+            return StructType.fromJson(json.loads(jvm.read_bytes(self.spark, max(versions))))
+        for change in StagedChange.unfinished(self.spark, self.staging_area(name)):
+            return change.schema
         try:
             return self.spark.read.parquet(self.path(name)).schema
         except AnalysisException as error:
@@ -77,20 +88,32 @@ class Warehouse:
                 return None
             raise
 
+    def record_schema(self, name: str, schema: StructType) -> None:
+        """Note the columns of a table that has gained some, since no single data file tells them any more."""
+        folder = self.path(f"_schemas/{name}")
+        draft, version = f"{folder}/{uuid.uuid4().hex}", len(jvm.glob(self.spark, folder, "*.json")) + 1
+        jvm.write_bytes(self.spark, draft, schema.json().encode())
+        jvm.rename(self.spark, draft, f"{folder}/{version:06d}.json")
+
     def register(self, name: str, schema: StructType, partition: str, options: dict) -> StructType:
-        """Make sure that the catalog knows a table with these columns; returns them in its order."""
+        """Make sure that the catalog knows a table with these columns; returns all that it has, in its order.
+
+        ``schema`` may leave out columns that were added later, so jobs that do not know them keep working.
+        """
         table = self.qualified(name)
         stored = self.stored_schema(name)
         if stored is not None:
-            if sorted(stored.names) != sorted(schema.names):
+            required = {field.name for field in stored if field.metadata != _ADDED_LATER}
+            if not required <= set(schema.names) <= set(stored.names):
                 raise SchemaMismatch(f"{name} has the columns {stored.names}, not {schema.names}")
             if self.spark.catalog.tableExists(table):
                 return stored
+            schema = StructType([schema[partition] if field.name == partition else field for field in stored])
         settings = ", ".join(f"{sql_string(key)} {sql_string(value)}" for key, value in options.items())
         # A location given at creation would make the table external, and dropped days would stay on disk.
         self.spark.sql(
             f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
-            f"OPTIONS ({settings}) PARTITIONED BY ({quoted(partition)})"
+            f"{settings and f'OPTIONS ({settings})'} PARTITIONED BY ({quoted(partition)})"
         )
         jvm.make_folder(self.spark, self.path(name))
         self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(self.path(name))}")
@@ -104,7 +127,8 @@ class Table:
 
     ``partition`` must have few values, such as dates, since sets of them are held in memory, as text.
     Files are sorted by ``sort_by``, which lets Parquet statistics skip other cinemas and labels.
-    ``bulky`` is for tables whose rows hold whole files or payloads.
+    ``bulky`` is for tables whose rows hold whole files or payloads. An ``id_column`` of text gets a Bloom filter in
+    every row group, by which :meth:`find` skips those that hold none of the ids that it is after.
     """
 
     def __init__(
@@ -115,50 +139,72 @@ class Table:
         partition: str,
         sort_by: Sequence[Column | str] = (),
         bulky: bool = False,
+        id_column: str | None = None,
     ):
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.spark = warehouse.spark
         self.name = warehouse.qualified(name)
         self.partition = partition
         self.sort_by = sort_by
-        self.schema = warehouse.register(name, fields, partition, _TABLE_OPTIONS | (_BULKY_OPTIONS if bulky else {}))
+        self.id_column = id_column
+        self._warehouse, self._short_name = warehouse, name
+        self._lock = _LOCKS[hash(warehouse.path(name)) % len(_LOCKS)]
+        self._options = (BULKY_OPTIONS if bulky else {}) | (_bloom_filter_options(id_column) if id_column else {})
+        with self._lock:
+            self.schema = warehouse.register(name, fields, partition, self._options)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions."""
+        self._finish_stopped_changes()
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
         return rows if partitions is None else rows.where(self._among(partitions))
 
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys`` in all of their columns."""
+        rows = self.read()
+        if self.id_column in keys.columns:
+            ids = [row[0] for row in keys.select(self.id_column).dropna().distinct().take(MAX_PUSHED_IDS + 1)]
+            if len(ids) <= MAX_PUSHED_IDS:
+                rows = rows.where(one_of(quoted(self.id_column), ids, "string"))
+        return self._matching(rows, keys, "left_semi")
+
     def partitions(self) -> set[str | None]:
         """The stored partitions, from the catalog."""
-        values = (row[0].split("=", 1)[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
-        return {None if value == _NULL_PARTITION else unquote(value) for value in values}
+        self._finish_stopped_changes()
+        return {partition_value(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
     def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions in which some rows fall."""
         return {row[0] for row in rows.select(self._partition_text()).distinct().collect()}
 
+    def add_columns(self, columns: str) -> None:
+        """Add columns, given as DDL, after the stored ones. No data file is touched; old rows read them as null."""
+        new = [StructField(field.name, field.dataType, metadata=_ADDED_LATER) for field in StructType.fromDDL(columns)]
+        *old, partition = self.schema
+        self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(new).toDDL()})")
+        self.schema = StructType([*old, *new, partition])
+        self._warehouse.record_schema(self._short_name, self.schema)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, whatever is there already."""
-        self._sorted(self._balanced(rows)).write.insertInto(self.name)
+        self._insert(self._balanced(rows))
 
     def append_in_place(self, rows: DataFrame) -> None:
         """:meth:`append` without a shuffle, for bulky rows that fall into very few partitions."""
-        self._sorted(self._conformed(rows)).write.insertInto(self.name)
+        self._insert(self._conformed(rows))
 
     def overwrite_partition(self, value: object, rows: DataFrame) -> None:
         """Make ``rows`` the content of one partition, all at once and without a shuffle."""
-        if not self._write_over(self._conformed(rows.withColumn(self.partition, F.lit(value)))):
-            self.drop([value])
+        self._write_over(self._conformed(rows.withColumn(self.partition, F.lit(value))), [_text(value)])
 
-    def overwrite_present(self, rows: DataFrame) -> set[str | None]:
-        """Replace the partitions in which the rows fall, and tell which those were."""
-        return self._write_over(self._balanced(rows))
+    def overwrite_present(self, rows: DataFrame) -> None:
+        """Replace the partitions in which the rows fall."""
+        self._write_over(self._balanced(rows))
 
     def overwrite_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        filled = self.overwrite_present(rows)
-        self.drop(self.partitions() - filled)
+        self._write_over(self._balanced(rows), self.partitions())
 
     def replace(self, partitions: Collection, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """In one write of some partitions, delete the rows that match ``keys`` and add ``rows``.
@@ -177,7 +223,7 @@ class Table:
             checked = F.when(self._among(partitions), F.col(self.partition)).otherwise(stray)
             content.append(self._balanced(rows).withColumn(self.partition, checked))
         if content:
-            self.drop(stored - self._write_over(union_all(content)))
+            self._write_over(union_all(content), stored)
 
     def file_sizes(self, partitions: Collection | None = None) -> DataFrame:
         """The number of data ``files`` in each partition and their ``bytes``. No column is read."""
@@ -195,10 +241,12 @@ class Table:
         sizes = self.file_sizes(partitions).select(self._partition_text(), "files", "bytes").collect()
         allowances = {value: most for value, files, size in sizes if files > (most := math.ceil(size / target_bytes))}
         if allowances:
-            by_name = {value or _NULL_PARTITION: most for value, most in allowances.items()}
-            allowance = lookup(by_name, F.coalesce(self._partition_text(), F.lit(_NULL_PARTITION)), "int")
-            file_no = F.pmod(F.xxhash64(*map(quoted, self.schema.names)), allowance)
-            self._write_over(self.read(allowances).repartition(sum(allowances.values()), self.partition, file_no))
+            # The files are numbered through all partitions, and each number is a task.
+            spans = zip(accumulate(allowances.values(), initial=0), allowances.values())
+            by_name = {value or NULL_PARTITION: span for value, span in zip(allowances, spans)}
+            span = lookup(by_name, F.coalesce(self._partition_text(), F.lit(NULL_PARTITION)), "array<int>")
+            file_no = span[0] + F.pmod(F.xxhash64(*map(quoted, self.schema.names)), span[1]).cast("int")
+            self._write_over(self.read(allowances).repartitionById(sum(allowances.values()), file_no))
         return set(allowances)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> set[str | None]:
@@ -209,15 +257,14 @@ class Table:
 
     def delete(self, keys: DataFrame) -> int:
         """Delete the rows that match ``keys`` and return their number. Only partitions with one are rewritten."""
-        hits = self._matching(self.read(), keys, "left_semi")
-        counts = dict(hits.groupBy(self._partition_text()).count().collect())
+        counts = dict(self.find(keys).groupBy(self._partition_text()).count().collect())
         self.replace(counts.keys(), keys)
         return sum(counts.values())
 
     def drop(self, partitions: Collection) -> None:
         """Drop whole partitions, without reading or rewriting anything."""
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
+        self._finish_stopped_changes()
+        self._drop(partitions)
 
     def _matching(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         """Join on all columns of ``keys``. A table in which a key can be hot overrides this."""
@@ -232,13 +279,54 @@ class Table:
     def _among(self, partitions: Collection) -> Column:
         return one_of(quoted(self.partition), partitions, self.schema[self.partition].dataType.simpleString())
 
-    def _write_over(self, rows: DataFrame) -> set[str | None]:
-        written = Observation()
-        filled = F.collect_set(F.struct(self._partition_text())).alias("filled")
-        self._sorted(rows.observe(written, filled)).write.insertInto(self.name, overwrite=True)
-        return {row[0] for row in written.get["filled"]}
+    def _drop(self, partitions: Collection) -> None:
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._spec, partitions))}")
+
+    def _adopt(self, partitions: Collection) -> None:
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._spec, partitions))}")
+
+    def _insert(self, rows: DataFrame) -> None:
+        self._finish_stopped_changes()
+        self._sorted(rows).write.insertInto(self.name)
+
+    def _write_over(self, rows: DataFrame, emptied: Collection = ()) -> None:
+        """Replace the partitions in which the rows fall and drop the ``emptied`` ones: all of them, or none."""
+        self._finish_stopped_changes()
+        writer = self._sorted(rows).write.options(**self._options).partitionBy(self.partition)
+        area = self._warehouse.staging_area(self._short_name)
+        change = StagedChange.write(self.spark, area, writer, self.schema, emptied)
+        with self._lock:
+            change.commit()
+            self._install(change)
+            system, own_folder = jvm.hadoop_path(self.spark, change.folder)
+            system.delete(own_folder, True)
+
+    def _finish_stopped_changes(self) -> None:
+        if self._warehouse.recover:
+            with self._lock:
+                for change in StagedChange.unfinished(self.spark, self._warehouse.staging_area(self._short_name)):
+                    self._install(change)
+                    change.mark_finished()
+
+    def _install(self, change: StagedChange) -> None:
+        """Put a staged change in place. Any step may be repeated."""
+        folder = self._warehouse.path(self._short_name)
+        if not change.is_cleared():
+            self._drop(change.replaced)
+            # A stopped write can leave files in a partition that the catalog does not list.
+            unlisted = [value for name, value in change.filled.items() if jvm.exists(self.spark, f"{folder}/{name}")]
+            self._adopt(unlisted)
+            self._drop(unlisted)
+            change.mark_cleared()
+        change.move_into(folder)
+        self._adopt(change.filled.values())
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
+        given = set(rows.columns)
+        if absent := [field for field in self.schema if field.metadata == _ADDED_LATER and field.name not in given]:
+            rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
         require_columns(rows, self.schema.names, self.name)
         return rows.to(self.schema)
 
@@ -250,5 +338,15 @@ class Table:
         return rows.sortWithinPartitions(self.partition, *self.sort_by)
 
 
+def _bloom_filter_options(column: str) -> dict[str, object]:
+    """Each row group's filter is the smallest of ten sizes that keeps false hits to one in a thousand."""
+    return {
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        f"parquet.bloom.filter.candidates.number#{column}": 10,
+        f"parquet.bloom.filter.fpp#{column}": 0.001,
+    }
+
+
 def _text(value: object) -> str | None:
     return None if value is None else str(value)

@@ -5,7 +5,7 @@ from itertools import count
 
 import pytest
 
-from reportsync import Warehouse
+from reportsync import Warehouse, jvm
 from reportsync.sources.warehouse import Table
 
 
@@ -27,11 +27,11 @@ def stopped_after_writing(table_name):
 def _stopped_at(table_name, written, spared=0):
     write, earlier_writes = Table._write_over, count()
 
-    def failing(table, rows):
+    def failing(table, *content):
         if not table.name.endswith(f"`{table_name}`") or next(earlier_writes) < spared:
-            return write(table, rows)
+            return write(table, *content)
         if written:
-            write(table, rows)
+            write(table, *content)
         raise Stopped("the application stopped")
 
     with pytest.MonkeyPatch.context() as patch:
@@ -40,6 +40,22 @@ def _stopped_at(table_name, written, spared=0):
             yield
 
 
+@contextmanager
+def stopped_inside_commit(table_name, moved=0):
+    """Expect the block to crash when a table's old partitions are gone and only ``moved`` new ones are in place."""
+    rename, earlier_moves = jvm.rename, count()
+
+    def failing(spark, source, target):
+        if f"/_staged/{table_name}/" in source and "/_staged/" not in target and next(earlier_moves) >= moved:
+            raise Stopped("the application stopped")
+        rename(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jvm, "rename", failing)
+        with pytest.raises(Exception, match="the application stopped"):
+            yield
+
+
 def reopened(warehouse):
     """The same folder under a catalog that has never seen its tables."""
     return Warehouse(warehouse.spark, warehouse.folder, database=f"{warehouse.database}_again")

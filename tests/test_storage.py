@@ -1,5 +1,6 @@
 """Stored tables, logs and the scratch folder."""
 
+import shutil
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -7,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from reportsync import Warehouse
 from reportsync.errors import InvalidConfiguration, SchemaMismatch
 from reportsync.functions.literals import small_frame
 from reportsync.queries import sync
@@ -15,7 +17,7 @@ from reportsync.sources.journal import Journal, Run, log_table
 from reportsync.sources.warehouse import Table
 from tests.support import plain
 from tests.support.compare import assert_same_rows, data_files, rows_of
-from tests.support.faults import reopened, stopped_before_writing
+from tests.support.faults import reopened, stopped_before_writing, stopped_inside_commit
 
 SCHEMA = "id int, day date"
 FIRST, SECOND, THIRD = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
@@ -48,6 +50,62 @@ def test_a_row_outside_the_replaced_days_fails_the_write_and_changes_nothing(spa
     assert data_files(table) == before
 
 
+@pytest.mark.parametrize("moved", [0, 1])
+def test_a_stop_between_the_old_days_and_the_new_loses_no_row(spark, warehouse, table, moved):
+    with stopped_inside_commit("things", moved):
+        table.replace([SECOND, THIRD, None], ids(spark, 2, 4), small_frame(spark, [(6, None)], SCHEMA))
+    assert len(data_files(table)) == 1 + moved
+
+    bystander = Warehouse(spark, warehouse.folder, database=f"{warehouse.database}_reader", recover=False)
+    Table(bystander, "things", SCHEMA, "day").read().collect()
+    assert len(data_files(table)) == 1 + moved
+
+    again = Table(reopened(warehouse), "things", SCHEMA, "day")
+    with stopped_inside_commit("things"):
+        again.read()
+    assert rows_of(again.read()) == [(1, FIRST), (3, SECOND), (5, None), (6, None)]
+    again.delete(ids(spark, 6))
+    assert len(rows_of(Table(reopened(reopened(warehouse)), "things", SCHEMA, "day").read())) == 3
+
+
+def test_a_move_that_copied_some_files_is_finished_without_repeating_them(spark, tmp_path):
+    folder = tmp_path / "a [b] {c}"
+    warehouse = Warehouse(spark, str(folder))
+    table = Table(warehouse, "things", SCHEMA, "day")
+    with stopped_inside_commit("things"):
+        table.overwrite_partition(FIRST, spark.range(6, numPartitions=3).selectExpr("int(id) AS id"))
+    (folder / "things/day=2024-01-01").mkdir()
+    shutil.copy(next(folder.glob("_staged/things/*/rows/*/*.parquet")), folder / "things/day=2024-01-01")
+    assert rows_of(Table(reopened(warehouse), "things", SCHEMA, "day").read(), "id") == [(n,) for n in range(6)]
+
+
+def test_a_compaction_that_stops_inside_its_commit_ends_in_even_files(spark, warehouse):
+    table = Table(warehouse, "things", "id bigint, day date", "day")
+    table.append_in_place(spark.range(240_000, numPartitions=30).selectExpr("xxhash64(id) AS id", "date'2024' AS day"))
+    before, target = table.read().selectExpr("count(*)", "bit_xor(id)").first(), table.file_sizes().first().bytes // 12 + 1
+    with stopped_inside_commit("things"):
+        table.compact(target_bytes=target)
+    assert not data_files(table)
+    again = Table(reopened(warehouse), "things", "id bigint, day date", "day")
+    sizes = [size for _, size in again.read().select("_metadata.file_path", "_metadata.file_size").distinct().collect()]
+    assert len(sizes) == 12 and all(0.9 * target < size < 1.1 * target for size in sizes)
+    assert again.read().selectExpr("count(*)", "bit_xor(id)").first() == before
+
+
+def test_a_search_for_few_ids_opens_no_row_group_without_one(spark, warehouse):
+    table = Table(warehouse, "things", "id string, day int", "day", id_column="id")
+    table.overwrite_all(spark.range(4000).selectExpr("md5(string(id)) AS id", "int(id % 4) AS day").where("day < 2"))
+    table.append(spark.range(4000).selectExpr("md5(string(id)) AS id", "int(id % 4) AS day").where("day >= 2"))
+    for path in Path(warehouse.path("things").removeprefix("file:")).glob("day=[123]/*.parquet"):
+        # The first page is destroyed for the test. Its ids span the same range, so statistics cannot skip it.
+        with path.open("r+b") as stream:
+            stream.write(b"PAR1" + bytes(200))
+    wanted = spark.range(0, 100, 4).selectExpr("md5(string(id)) AS id")
+    assert table.delete(wanted) == 25 and table.read([0]).count() == 975
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.read([1]).collect()
+
+
 def test_overwriting_everything_drops_the_days_that_are_gone(spark, table):
     table.overwrite_all(small_frame(spark, [(7, SECOND)], SCHEMA))
     assert rows_of(table.read()) == [(7, SECOND)]
