@@ -2,28 +2,53 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportsync.errors import InvalidRequest, SchemaMismatch
 from reportsync.functions.cells import cell_array, named_cells, or_zero
+from reportsync.functions.times import parse_time
 from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import with_position
 from reportsync.operators.selection import HOSTED_TABLE
+from reportsync.scratch import materialize
 from reportsync.specs import ReportSpec
 
 # The most records and the most ids that the service takes in one call.
 INSERT_BATCH_SIZE = 1000
 DELETE_BATCH_SIZE = 500
 
-_DELETES, _CLOSED_INSERTS, _OPEN_INSERTS = range(3)
+# What a batch can ask of the service. Within one change they follow in this order, which is also the alphabet's.
+CREATE, DELETE, INSERT = "create", "delete", "insert"
+# The service's code for a text field.
+TEXT_FIELD = 1
+
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+
+
+@dataclass(frozen=True)
+class InsertOrder:
+    """How a job's new records are lined up, as SQL over their origin. No batch spans two values of ``section``.
+
+    Within a section, records go by ``rank``, then by period, then in extract order.
+    """
+
+    section: str = "0"
+    rank: str = "0"
+
+    @classmethod
+    def closed_first(cls, today: date) -> InsertOrder:
+        """Rows of closed periods share no batch with those of ``today`` or later, which are still to change."""
+        return cls(section=f"if(period >= '{today.isoformat()}', 1, 0)")
 
 
 def insert_batches(records: DataFrame, spec: ReportSpec, size: int = INSERT_BATCH_SIZE) -> DataFrame:
     """Payloads ``{"records":[{"fields":{name:cell}}]}`` per hosted table, in time order."""
-    return _batches(records, spec, size, cell_array(spec.cells), _insert_payload(spec))
+    return _batches(records, spec, size, cell_array(spec.cells), _payload(_named_records(spec)))
 
 
 def delete_batches(records: DataFrame, spec: ReportSpec, size: int = DELETE_BATCH_SIZE) -> DataFrame:
@@ -31,58 +56,116 @@ def delete_batches(records: DataFrame, spec: ReportSpec, size: int = DELETE_BATC
     return _batches(records, spec, size, F.col("record_id"), _payload(F.col("entries.item")))
 
 
-def change_batches(deletes: DataFrame, inserts: DataFrame, spec: ReportSpec, today: date) -> DataFrame:
-    """One change as each hosted table's batches: ``batch_no``, ``action``, ``item_count`` and ``payload``.
+def insert_batch_sizes(records: DataFrame, size: int = INSERT_BATCH_SIZE) -> DataFrame:
+    """``batch_no`` and ``item_count`` of :func:`insert_batches`, from one count per hosted table."""
+    counted = records.groupBy(*HOSTED_TABLE).count()
+    numbered = counted.withColumn("batch_no", F.expr(f"explode(sequence(1, int((count - 1) div {size} + 1)))"))
+    item_count = f"int(least({size}, count - (batch_no - 1L) * {size})) AS item_count"
+    return numbered.selectExpr(*HOSTED_TABLE, "batch_no", item_count)
+
 
-    Deletes come first, by time and id. Inserts follow by export period and then in extract order, for which
-    they need their ``period``, ``file_no`` and ``row_no``. Rows of closed periods share no batch with those
-    of ``today`` or later, which are still to change.
+def change_batches(
+    spec: ReportSpec,
+    creates: DataFrame | None,
+    deletes: DataFrame | None,
+    inserts: DataFrame | None,
+    order: InsertOrder,
+    queued: DataFrame,
+) -> DataFrame:
+    """One change as each hosted table's next batches, numbered on from the last ``batch_no`` of those ``queued``.
+
+    ``creates`` are tables with their ``header``. The records have their ``header``, ``cells`` and origin, and
+    ``deletes`` also a ``hosted_id``; they go by time and that id. A batch has its ``action``, ``record_ids``, their
+    ``item_count`` and the ``items`` of its :func:`batch_payload`. Those stay apart so that one can be withdrawn.
     """
-    second_key = F.lit(None) if spec.second_index is None else F.get(cell_array(spec.cells), spec.second_index)
-    shared = [*HOSTED_TABLE, "record_id", spec.event_time().alias("event_time")]
-    deleted = deletes.select(*shared, F.lit(_DELETES).alias("section"), F.array("record_id").alias("item"))
-    inserted = inserts.select(
-        *shared,
-        F.when(F.col("period") >= today.isoformat(), _OPEN_INSERTS).otherwise(_CLOSED_INSERTS).alias("section"),
-        cell_array(spec.cells).alias("item"),
-        second_key.cast("string").alias("second_key"),
-        *("period", "file_no", "row_no"),
+    parts = []
+    if creates is not None:
+        parts.append(creates.selectExpr(*HOSTED_TABLE, f"'{CREATE}' AS action", "0L AS section", "header AS item"))
+    if deletes is not None:
+        parts.append(_sortable(deletes, spec, DELETE, "0L AS section", "hosted_id", "array(hosted_id) AS item"))
+    if inserts is not None:
+        item = "cells AS item" if spec.header_names else "concat(header, cells) AS item"
+        place = f"bigint({order.section}) AS section", f"{order.rank} AS rank", "period"
+        parts.append(_sortable(inserts, spec, INSERT, *place, item))
+    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    if "record_id" not in rows.columns:
+        rows = rows.withColumn("record_id", F.lit(None).cast("string"))
+
+    section = [*HOSTED_TABLE, "action", "section"]
+    size = f"if(action = '{DELETE}', {DELETE_BATCH_SIZE}, {INSERT_BATCH_SIZE})"
+    in_table = Window.partitionBy(*HOSTED_TABLE).orderBy("action", "section")
+    earlier = F.sum(F.expr(f"(count - 1) div {size} + 1")).over(in_table.rowsBetween(Window.unboundedPreceding, -1))
+    starts = materialize(
+        rows.groupBy(*section)
+        .count()
+        .join(queued.groupBy(*HOSTED_TABLE).agg(F.max("batch_no").alias("last_queued")), HOSTED_TABLE, "left")
+        .select(*section, "count", (or_zero("last_queued") + or_zero(earlier)).alias("batches_before"))
     )
-    section = [*HOSTED_TABLE, "section"]
-    order = ["period", "event_time", "second_key", "file_no", "row_no", "record_id"]
-    numbered = with_position(deleted.unionByName(inserted, allowMissingColumns=True), section, order)
-    size = f"if(section = {_DELETES}, {DELETE_BATCH_SIZE}, {INSERT_BATCH_SIZE})"
-    batched = numbered.withColumn("batch", F.expr(f"(position - 1) div {size} + 1"))
-    earlier_sections = Window.partitionBy(*HOSTED_TABLE).orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        batched.groupBy(*section)
-        .agg(F.max("batch").alias("batches"))
-        .select(*section, or_zero(F.sum("batches").over(earlier_sections)).alias("batches_before"))
+    keys = ["rank", "period", "event_time", "hosted_id", "second_key", "file_no", "row_no", "record_id"]
+    largest = starts.select(F.max("count")).first()[0] or 0
+    numbered = with_position(rows, section, [key for key in keys if key in rows.columns], largest_group=largest)
+    record_ids = F.array_compact("entries.record_id")
+    items = F.flatten("entries.item")
+    if inserts is not None:
+        items = F.when(F.col("action") == INSERT, _encoded_records(spec)).otherwise(items)
+    return (
+        skew_join(numbered, starts.drop("count"), section, spread_by="position")
+        .groupBy(*section, F.expr(f"int(batches_before + (position - 1) div {size} + 1)").alias("batch_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "record_id", "item"))).alias("entries"))
+        .withColumns({"record_ids": record_ids, "item_count": F.array_size(record_ids), "items": items})
+        .select(*HOSTED_TABLE, "batch_no", "action", "item_count", "record_ids", "items")
     )
-    is_delete = F.col("section") == _DELETES
+
+
+def batch_payload() -> Column:
+    """The JSON text of a batch, whose ``items`` are field names, hosted ids or encoded records."""
+    fields = F.transform("items", lambda name: F.struct(name.alias("field_name"), F.lit(TEXT_FIELD).alias("type")))
+    table = F.struct(F.col("table_label").alias("name"), fields.alias("fields"))
     return (
-        skew_join(batched, starts, section, spread_by="batch")
-        .groupBy(*section, (F.col("batches_before") + F.col("batch")).cast("int").alias("batch_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", "item"))).alias("entries"))
-        .select(
-            *HOSTED_TABLE,
-            "batch_no",
-            F.when(is_delete, "delete").otherwise("insert").alias("action"),
-            F.array_size("entries").alias("item_count"),
-            F.when(is_delete, _payload(F.flatten("entries.item"))).otherwise(_insert_payload(spec)).alias("payload"),
-        )
+        F.when(F.col("action") == CREATE, F.to_json(F.struct(table.alias("table"))))
+        .when(F.col("action") == DELETE, _payload(F.col("items")))
+        .otherwise(F.concat(F.lit('{"records":['), F.array_join("items", ","), F.lit("]}")))
+    )
+
+
+def _sortable(records: DataFrame, spec: ReportSpec, action: str, *columns: str) -> DataFrame:
+    second_key = F.lit(None) if spec.second_index is None else F.get("cells", spec.second_index)
+    return records.select(
+        *(*HOSTED_TABLE, "record_id", "file_no", "row_no"),
+        F.lit(action).alias("action"),
+        parse_time(F.get("cells", spec.time_index), spec.accuracy).alias("event_time"),
+        second_key.cast("string").alias("second_key"),
+        *map(F.expr, columns),
     )
 
 
-def _insert_payload(spec: ReportSpec) -> Column:
+def _encoded_records(spec: ReportSpec) -> Column:
+    """Each of a batch's ``entries`` as JSON. Without a configured header, an item's first half is its own."""
+    if spec.header_names:
+        return F.transform(_named_records(spec), lambda record: F.to_json(record, _KEEP_NULLS))
+
+    def encoded(item: Column) -> Column:
+        width = F.shiftright(F.array_size(item), 1)
+
+        def member(name: Column, place: Column) -> Column:
+            alone = F.to_json(F.create_map(name, F.get(item, width + place)))
+            return F.substr(alone, F.lit(2), F.length(alone) - 2)
+
+        members = F.array_join(F.transform(F.slice(item, 1, width), member), ",")
+        return F.concat(F.lit('{"fields":{'), members, F.lit("}}"))
+
+    return F.transform("entries.item", encoded)
+
+
+def _named_records(spec: ReportSpec) -> Column:
     if len(spec.header_names) != len(spec.cells):
         raise SchemaMismatch(f"{spec.category} needs a header name for each of its {len(spec.cells)} cells")
     fields = ", ".join(named_cells(spec.header_names, "entry.item"))
-    return _payload(F.expr(f"transform(entries, entry -> struct(struct({fields}) AS fields))"))
+    return F.expr(f"transform(entries, entry -> struct(struct({fields}) AS fields))")
 
 
 def _payload(records: Column) -> Column:
-    return F.to_json(F.struct(records.alias("records")), {"ignoreNullFields": "false"})
+    return F.to_json(F.struct(records.alias("records")), _KEEP_NULLS)
 
 
 def _batches(records: DataFrame, spec: ReportSpec, size: int, item: Column, payload: Column) -> DataFrame:

@@ -177,43 +177,44 @@ def upload_periods(
     label: str,
     now: datetime,
     by_quarter: bool = False,
+    run: Run | None = None,
 ) -> None:
     """Append the current exports of some days and months, in that order, to each cinema's table ``label``.
 
     A cinema gets all of the periods or, if one has no good export, none. Periods that overlap or are
     listed twice, and a second call, repeat their rows. ``by_quarter`` adds the run date's quarter and
-    year to the label. Pass any window of :mod:`reportsync.periods` to load it.
+    year to the label. Pass any window of :mod:`reportsync.periods` to load it. Calls that name the same ``run``
+    count as one.
     """
     require_text(label, "table label")
     require_periods(periods)
     spec = replace(archive.spec(category), base_label=label, routing=Routing.QUARTERLY)
-    journal = Journal(warehouse, Run.unique("upload", now))
+    journal = Journal(warehouse, run or Run.unique("upload", now))
     plan = plan_periods(spec, periods, spec.label(now.date()) if by_quarter else label)
     selection = select_exports(archive, plan, cinemas, now)
     incomplete = selection.planned.where(F.col("request_id").isNull())
     exports = materialize(in_list_order(selection.exports.join(incomplete, "cinema_id", "left_anti"), periods))
+    load = partial(load_exports, warehouse, archive, exports, journal.run, resume=run is not None)
     concurrently(
         warehouse.spark,
-        [
-            partial(load_exports, warehouse, archive, exports, journal.run, numbered_within=["cinema_id"]),
-            partial(journal.write, SKIPPED_TABLE, selection.skipped),
-        ],
+        [partial(load, numbered_within=["cinema_id"]), partial(journal.write, SKIPPED_TABLE, selection.skipped)],
     )
 
 
 def load_requests(
-    warehouse: Warehouse, archive: ExportArchive, requests: DataFrame, label: str, now: datetime
+    warehouse: Warehouse, archive: ExportArchive, requests: DataFrame, label: str, now: datetime, run: Run | None = None
 ) -> None:
     """Append the exports of a list of logged requests to the table ``label``, all or nothing.
 
     Requests that share a ``run_id`` are one load and keep their order; if any of them has no good
     export, the load is refused and logged. ``{base_label}`` in the label stands for the category's.
-    Nothing is deduplicated: periods that overlap, and a second call, repeat their rows.
+    Nothing is deduplicated: periods that overlap, and a second call, repeat their rows. Calls that name the same
+    ``run`` count as one, though: a later one only finishes it.
     """
     require_text(label, "table label")
     if requests.isEmpty():
         raise InvalidRequest("the request list is empty")
-    journal = Journal(warehouse, Run.unique("load", now))
+    journal = Journal(warehouse, run or Run.unique("load", now))
     verdicts = archive.assess_listed(requests)
     faults = verdicts.where(F.col("status") != GOOD).select(
         "run_id", "cinema_id", "request_id", F.col("status").alias("reason"), "bad_file_no"
@@ -222,12 +223,9 @@ def load_requests(
     refused = faults.select("run_id").distinct()
     accepted = skew_join(good(verdicts), refused, ["run_id"], "left_anti", spread_by="request_id")
     exports = materialize(accepted.withColumn("table_label", labels))
+    load = partial(load_exports, warehouse, archive, exports, journal.run, resume=run is not None)
     concurrently(
-        warehouse.spark,
-        [
-            partial(load_exports, warehouse, archive, exports, journal.run, numbered_within=["run_id"]),
-            partial(journal.write, "refused_loads", faults),
-        ],
+        warehouse.spark, [partial(load, numbered_within=["run_id"]), partial(journal.write, "refused_loads", faults)]
     )
 
 

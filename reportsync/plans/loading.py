@@ -8,21 +8,21 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.errors import InvalidRequest
 from reportsync.functions.cells import or_zero
-from reportsync.functions.literals import each_of, lookup
+from reportsync.functions.literals import constant, each_of, lookup
 from reportsync.operators.changes import union_all
 from reportsync.operators.requests import period_dates
 from reportsync.operators.selection import HOSTED_TABLE
 from reportsync.periods import Period
 from reportsync.scratch import materialize
 from reportsync.session import concurrently
-from reportsync.sources.exports import PERIOD_KEY, ExportArchive, good, made_by, newest, rejected
+from reportsync.sources.exports import PERIOD_KEY, REQUEST_ORDER, ExportArchive, good, made_by, newest, rejected
 from reportsync.sources.journal import Run
-from reportsync.sources.records import Directory, RecordTable, has_table, record_table
+from reportsync.sources.records import Change, Directory, RecordTable, has_table, record_table
 from reportsync.sources.warehouse import Warehouse
 from reportsync.specs import ReportSpec
 
@@ -94,6 +94,13 @@ def known_cinemas(warehouse: Warehouse, archive: ExportArchive) -> DataFrame:
     return union_all([archive.cinemas(), Directory(warehouse).read().select("cinema_id")]).distinct()
 
 
+def scope_of(plan: Sequence[PlannedRequest]) -> Column:
+    """Scope: the requests for the planned periods."""
+    pairs = sorted({f"{request.category} {request.period.text}" for request in plan})
+    categories = sorted({request.category for request in plan})
+    return F.col("category").isin(categories) & F.concat_ws(" ", "category", "period").isin(pairs)
+
+
 def select_exports(
     archive: ExportArchive, plan: Sequence[PlannedRequest], cinemas: DataFrame, as_of: datetime
 ) -> Selection:
@@ -105,12 +112,7 @@ def select_wanted(
     archive: ExportArchive, plan: Sequence[PlannedRequest], wanted: DataFrame, as_of: datetime
 ) -> Selection:
     """:func:`select_exports` for some of the rows of :func:`for_each_cinema`."""
-    periods = defaultdict(set)
-    for request in plan:
-        periods[request.category].add(request.period.text)
-    pairs = [f"{category} {period}" for category, texts in periods.items() for period in sorted(texts)]
-    scope = F.col("category").isin(*periods) & F.concat_ws(" ", "category", "period").isin(pairs)
-    verdicts = archive.assess(scope & made_by(as_of))
+    verdicts = archive.assess(scope_of(plan) & made_by(as_of))
     planned = materialize(wanted.join(newest(good(verdicts)), PERIOD_KEY, "left"))
     missing = planned.where(F.col("request_id").isNull()).select(*PERIOD_KEY, F.lit("no_good_export").alias("reason"))
     faulty = rejected(verdicts).join(planned, PERIOD_KEY, "left_semi")
@@ -133,6 +135,16 @@ def same_dates(exports: DataFrame) -> DataFrame:
     return exports.select(*HOSTED_TABLE, F.explode(period_dates()).alias("business_date"))
 
 
+def target_tables(archive: ExportArchive, spec: ReportSpec, exports: DataFrame) -> DataFrame:
+    """The hosted tables that a category's exports go to, with its header or else the first that each is loaded with."""
+    tables = exports.select(*HOSTED_TABLE).distinct()
+    if spec.header_names:
+        return tables.withColumn("header", constant(spec.header_names, "array<string>"))
+    order = F.struct("seq") if "seq" in exports.columns else F.struct("run_id", *REQUEST_ORDER)
+    firsts = archive.headers(exports).groupBy(*HOSTED_TABLE).agg(F.min_by("header", order).alias("header"))
+    return tables.join(firsts, HOSTED_TABLE, "left").withColumn("header", F.coalesce("header", F.array()))
+
+
 def load_exports(
     warehouse: Warehouse,
     archive: ExportArchive,
@@ -142,6 +154,7 @@ def load_exports(
     replacing: Callable[[DataFrame], DataFrame] | None = None,
     numbered_within: Sequence[str] = (),
     skip_loaded: bool = False,
+    resume: bool = False,
 ) -> None:
     """Write the clean rows of good exports to the tables that their ``table_label`` names.
 
@@ -153,9 +166,10 @@ def load_exports(
             write. Without it, this is a plain append.
         numbered_within: The columns within which the records get a ``position``, if any.
         skip_loaded: Leave out the exports whose rows their table holds already.
+        resume: Leave out the records that an earlier attempt at the same run has appended.
     """
-    create_tables = partial(Directory(warehouse).create, exports)
-    days = days_by_category(exports)
+    offered, days = exports, days_by_category(exports)
+    categories = list(days)
     if skip_loaded and (stored := _stored_on(warehouse, archive, days)):
         exports = materialize(_not_loaded(exports, union_all(stored)))
         days = days_by_category(exports)
@@ -165,17 +179,21 @@ def load_exports(
 
     def load(category: str) -> None:
         of_category = F.col("category") == category
-        table = _table_for(warehouse, archive, category, exports.where(of_category))
+        spec, own = archive.spec(category), exports.where(of_category)
+        targets = target_tables(archive, spec, offered.where(of_category)) if warehouse.watcher else None
+        table = _table_for(warehouse, archive, category, own) if category in days else None
         if table is None:
+            if warehouse.watcher:
+                warehouse.watcher(Change(spec, targets=targets))
             return
         records = table.new_records(rows.where(of_category), run)
         if replacing:
-            table.replace(days[category], replacing(exports.where(of_category)), records)
+            table.replace(days[category], replacing(own), records, targets)
         else:
-            table.append(records)
+            table.append(table.unwritten(records, run, days[category]) if resume else records, targets)
 
-    writes = [partial(load, category) for category in days]
-    concurrently(warehouse.spark, [*writes, create_tables])
+    writes = [partial(load, category) for category in categories]
+    concurrently(warehouse.spark, [*writes, partial(Directory(warehouse).create, offered)])
 
 
 def days_by_category(exports: DataFrame) -> dict[str, set[str]]:

@@ -1,81 +1,163 @@
-"""Queueing the changes that the sync jobs make, so that the hosted tables can follow without being sent whole.
-
-Each category has an outbox, in which every hosted table's batches are numbered through all runs.
-"""
+"""Queueing the changes that the jobs make, so that the hosted tables can follow without being sent whole."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import replace
+import hashlib
+import inspect
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.errors import InvalidRequest
-from reportsync.functions.cells import or_zero
 from reportsync.functions.literals import small_frame
-from reportsync.operators.batching import change_batches
-from reportsync.operators.changes import union_all
-from reportsync.operators.joins import skew_join
+from reportsync.operators.batching import InsertOrder, change_batches
 from reportsync.operators.selection import HOSTED_TABLE, RECORD_KEY
+from reportsync.periods import Period, yesterday
 from reportsync.plans import append, refresh
+from reportsync.plans.loading import known_cinemas, plan_periods, scope_of
 from reportsync.plans.timetable import needed_between
 from reportsync.scratch import materialize, scratch_scope
-from reportsync.sources.exports import ExportArchive
-from reportsync.sources.journal import Journal, Run, log_table, logged_runs
-from reportsync.sources.records import table_name, with_origin
+from reportsync.sources.exports import ExportArchive, made_by
+from reportsync.sources.journal import Journal, Run, logged_runs
+from reportsync.sources.outbox import CANCEL, FIRST_DELIVERY, Outbox
+from reportsync.sources.records import Change, Directory, RecordTable, table_name, with_origin
 from reportsync.sources.warehouse import Warehouse
 from reportsync.specs import TICKETS, ReportSpec
 
-JOBS: dict[str, Callable[[Warehouse, ExportArchive, datetime], object]] = {
-    "append_yesterday": append.append_yesterday,
-    "refresh_schedule": refresh.refresh_schedule,
-    "expire_rows": lambda warehouse, archive, now: refresh.expire_rows(
-        warehouse, now.date(), spec=archive.spec(TICKETS.category)
-    ),
-    "refresh_open_day": refresh.refresh_open_day,
-}
-
 FINISHED_TABLE = "queued_jobs"
+ARGUMENTS_TABLE = "job_arguments"
 
-_OUTBOX_COLUMNS = """category string, cinema_id bigint, table_label string, batch_no int, job string, action string,
-    item_count int, payload string, run_key string"""
 
+@dataclass(frozen=True)
+class _Work:
+    """A job that is ready to run: the requests that it may load, and how its new records are lined up."""
 
-def sync_and_queue(
-    warehouse: Warehouse, archive: ExportArchive, now: datetime, jobs: Sequence[str] = tuple(JOBS)
+    scope: Column
+    perform: Callable[[Warehouse, ExportArchive], object]
+    order: InsertOrder | None = None
+
+
+def _timetabled(job: Callable[[Warehouse, ExportArchive, datetime], object]) -> Callable[..., _Work]:
+    return lambda archive, run: _Work(needed_between(run.at, run.at), partial(job, now=run.at))
+
+
+def _expire_tickets(warehouse: Warehouse, archive: ExportArchive, now: datetime) -> None:
+    refresh.expire_rows(warehouse, now.date(), spec=archive.spec(TICKETS.category))
+
+
+def _backfill(archive: ExportArchive, run: Run) -> _Work:
+    plan = [request for requests in append.backfill_plan(archive.specs, run.at.date()).values() for request in requests]
+    return _Work(scope_of(plan) & made_by(run.at), partial(append.backfill, now=run.at))
+
+
+def _load_runs(
+    archive: ExportArchive, run: Run, label: str, run_ids: Sequence[int] = (), run_kind: str | None = None
+) -> _Work:
+    listed = F.col("run_id").isin(*run_ids) | (F.col("run_kind") == run_kind)
+    load = partial(append.load_requests, requests=archive.requests.where(listed), label=label, now=run.at, run=run)
+    return _Work(listed, load, InsertOrder(section="run_id", rank="position"))
+
+
+def _upload(archive: ExportArchive, run: Run, category: str, label: str, periods: Sequence[str]) -> _Work:
+    parsed = [Period.parse(text) for text in periods]
+
+    def upload(warehouse: Warehouse, assessed: ExportArchive) -> None:
+        cinemas = known_cinemas(warehouse, assessed)
+        append.upload_periods(warehouse, assessed, cinemas, category, parsed, label, run.at, run=run)
+
+    scope = scope_of(plan_periods(archive.spec(category), parsed)) & made_by(run.at)
+    return _Work(scope, upload, InsertOrder(rank="position"))
+
+
+def _slide(archive: ExportArchive, run: Run, category: str, label: str) -> _Work:
+    scope = scope_of(plan_periods(archive.spec(category), [yesterday(run.at.date())])) & made_by(run.at)
+    return _Work(scope, partial(refresh.slide_window, category=category, label=label, now=run.at, run=run))
+
+
+SYNC_JOBS = {
+    "append_yesterday": _timetabled(append.append_yesterday),
+    "refresh_schedule": _timetabled(refresh.refresh_schedule),
+    "expire_rows": _timetabled(_expire_tickets),
+    "refresh_open_day": _timetabled(refresh.refresh_open_day),
+}
+LOAD_JOBS = {"backfill_all": _backfill, "load_periods": _load_runs, "upload_periods": _upload, "slide_window": _slide}
+JOBS = SYNC_JOBS | LOAD_JOBS
+
+
+def run_and_queue(
+    warehouse: Warehouse, archive: ExportArchive, job: str, now: datetime, *, create_tables: bool = True, **arguments
 ) -> None:
-    """Run some of :data:`JOBS` in order. Each queues what it deletes and adds before it changes a table.
+    """Run one of :data:`JOBS`. It queues what it creates, deletes and adds before it changes a table.
+
+    ``load_periods`` takes a ``label`` and ``run_ids`` or a ``run_kind``; ``upload_periods`` a ``category``, a
+    ``label`` and ``periods``; ``slide_window`` a ``category`` and a ``label``. Turn off ``create_tables`` for a
+    gateway that makes absent tables by itself.
 
-    A job that was stopped after it had queued something is finished first, at its own clock time and with
-    the exports that it saw. So whenever the restart comes, no change is lost and none is queued twice.
+    A job that was stopped after it had queued something is finished first, at its own clock time and with the
+    arguments and exports that it had. So whenever the restart comes, no change is lost and none is queued twice.
+    A call that equals a finished one does nothing.
     """
-    if unknown := set(jobs) - JOBS.keys():
-        raise InvalidRequest(f"there is no job named {', '.join(sorted(unknown))}")
+    _require_job(job, arguments)
     outboxes = (table_name(spec, "outbox") for spec in archive.specs.values())
-    begun = [run for name in outboxes for run in logged_runs(warehouse, name) if run.job in JOBS]
+    begun = dict.fromkeys(run for name in outboxes for run in logged_runs(warehouse, name) if run.job in JOBS)
     finished = set(logged_runs(warehouse, FINISHED_TABLE))
-    for run in dict.fromkeys([*begun, *(Run(job, now.replace(microsecond=0)) for job in jobs)]):
+    spelled = json.dumps(arguments, sort_keys=True)
+    own = Run(job, now.replace(microsecond=0), hashlib.sha256(spelled.encode()).hexdigest()[:12] if arguments else "")
+    for run, given in (begun | {own: spelled}).items():
         if run not in finished:
             with scratch_scope(warehouse.spark):
-                _run_and_queue(Journal(warehouse, run), archive)
+                _perform(Journal(warehouse, run), archive, given, create_tables)
 
 
-def queue_changes(journal: Journal, spec: ReportSpec, deletes: DataFrame, inserts: DataFrame) -> None:
-    """Put the batches for some records to delete and to insert at the end of the outbox, once per run."""
-    name = table_name(spec, "outbox")
+def sync_and_queue(
+    warehouse: Warehouse,
+    archive: ExportArchive,
+    now: datetime,
+    jobs: Sequence[str] = tuple(SYNC_JOBS),
+    create_tables: bool = True,
+) -> None:
+    """:func:`run_and_queue` for several jobs that take no arguments, in order."""
+    for job in jobs:
+        _require_job(job, {})
+    for job in jobs:
+        run_and_queue(warehouse, archive, job, now, create_tables=create_tables)
+
 
-    def batches() -> DataFrame:
-        new = change_batches(deletes, with_origin(inserts), spec, journal.run.at.date())
-        if (queued := log_table(journal.warehouse, name)) is None:
-            return new
-        ends = materialize(queued.read().groupBy(*HOSTED_TABLE).agg(F.max("batch_no").alias("queued")))
-        continued = skew_join(new, ends, HOSTED_TABLE, "left", spread_by="batch_no")
-        return continued.withColumn("batch_no", F.col("batch_no") + or_zero("queued")).drop("queued")
+def queueing(journal: Journal, order: InsertOrder | None = None, create_tables: bool = True) -> Warehouse:
+    """The journal's warehouse, whose record tables queue every change under its run. Each may change once."""
 
-    journal.write_once(name, batches, bulky=True)
+    def queue(change: Change) -> None:
+        queue_change(journal, change if create_tables else replace(change, targets=None), order)
+
+    return journal.warehouse.watched_by(queue)
+
+
+def queue_change(journal: Journal, change: Change, order: InsertOrder | None = None) -> None:
+    """Put the batches of a change at the end of its category's outbox, in one write and once per run.
+
+    A target that was neither imported nor queued for before is created. A record is deleted by the id that the
+    service knows. If its insert is still unsent, that is cancelled instead, and if it was never queued, nothing is.
+    """
+    warehouse, spec = journal.warehouse, change.spec
+    outbox, order = Outbox(warehouse, [spec]), order or InsertOrder.closed_first(journal.run.at.date())
+
+    def entries() -> DataFrame:
+        queued, deletes, creates = outbox.entries(), _deleted_records(journal, outbox, change), None
+        if change.targets is not None:
+            imported = Directory(warehouse).read([spec.category]).where("imported")
+            known = imported.select(*HOSTED_TABLE).union(queued.select(*HOSTED_TABLE))
+            creates = change.targets.join(known, HOSTED_TABLE, "left_anti")
+        hosted = None if deletes is None else deletes.dropna(subset="hosted_id")
+        batches = change_batches(spec, creates, hosted, change.added, order, queued)
+        return batches if deletes is None else batches.unionByName(_cancellations(deletes), allowMissingColumns=True)
+
+    if any(part is not None for part in (change.deleted, change.added, change.targets)):
+        journal.write_once(table_name(spec, "outbox"), entries, bulky=True)
 
 
 def queue_table(warehouse: Warehouse, spec: ReportSpec, records: DataFrame, requests: DataFrame, now: datetime) -> None:
@@ -83,29 +165,52 @@ def queue_table(warehouse: Warehouse, spec: ReportSpec, records: DataFrame, requ
 
     This is a category's first delivery. A second call, at whatever time, queues nothing.
     """
-    run = Run("queue_table", now)
-    if any(earlier.job == run.job for earlier in logged_runs(warehouse, table_name(spec, "outbox"))):
+    if any(earlier.job == FIRST_DELIVERY for earlier in logged_runs(warehouse, table_name(spec, "outbox"))):
         return
     named = requests.select(*RECORD_KEY).distinct()
-    deletes, inserts = (records.join(named, RECORD_KEY, how) for how in ("left_semi", "left_anti"))
-    queue_changes(Journal(warehouse, run), spec, deletes, inserts)
-
-
-def read_outbox(warehouse: Warehouse, specs: Iterable[ReportSpec]) -> DataFrame:
-    """All batches that were ever queued for some categories, with the ``job`` that queued each."""
-    nothing = small_frame(warehouse.spark, [], _OUTBOX_COLUMNS)
-    tables = {spec.category: log_table(warehouse, table_name(spec, "outbox")) for spec in specs}
-    queued = (
-        table.read().withColumns({"category": F.lit(category), "job": F.col("run_job")}).select(*nothing.columns)
-        for category, table in tables.items()
-        if table is not None
-    )
-    return union_all([nothing, *queued])
+    shaped = RecordTable(warehouse, spec).as_cells(with_origin(records).withColumn("business_date", spec.day()))
+    deletes, inserts = (shaped.join(named, RECORD_KEY, how) for how in ("left_semi", "left_anti"))
+    queue_change(Journal(warehouse, Run(FIRST_DELIVERY, now)), Change(spec, deletes, inserts))
+
+
+def _require_job(job: str, arguments: dict) -> None:
+    if job not in JOBS:
+        raise InvalidRequest(f"there is no job named {job}")
+    try:
+        inspect.signature(JOBS[job]).bind(archive=None, run=None, **arguments)
+    except TypeError as error:
+        raise InvalidRequest(f"{job}: {error}") from None
 
 
-def _run_and_queue(journal: Journal, archive: ExportArchive) -> None:
+def _perform(journal: Journal, archive: ExportArchive, arguments: str | None, create_tables: bool) -> None:
+    """Start or resume a run. ``arguments`` is JSON, and is only needed to start one that has any."""
     warehouse, run = journal.warehouse, journal.run
-    assess = partial(archive.assess, needed_between(run.at, run.at))
-    verdicts = Journal(warehouse, Run("sync", run.at)).write_once("queued_exports", assess)
-    JOBS[run.job](warehouse.watched_by(partial(queue_changes, journal)), replace(archive, verdicts=verdicts), run.at)
+    if run.part:
+        given = partial(small_frame, warehouse.spark, [[arguments]], "arguments string")
+        arguments = journal.write_once(ARGUMENTS_TABLE, given).first().arguments
+    work = JOBS[run.job](archive, run, **json.loads(arguments or "{}"))
+    # The sync jobs of one clock time draw on the same exports.
+    assessing = Journal(warehouse, Run("sync", run.at)) if run.job in SYNC_JOBS else journal
+    verdicts = assessing.write_once("queued_exports", partial(archive.assess, work.scope))
+    work.perform(queueing(journal, work.order, create_tables), replace(archive, verdicts=verdicts))
     journal.write(FINISHED_TABLE, small_frame(warehouse.spark, [[run.job]], "job string"))
+
+
+def _deleted_records(journal: Journal, outbox: Outbox, change: Change) -> DataFrame | None:
+    """Log the records that are about to go, which the service may hold for long after, and find their hosted ids."""
+    if change.deleted is None:
+        return None
+    kept = [*RECORD_KEY, "loaded_at", "request_id", "file_no", "row_no", "cells"]
+    removed = journal.write(table_name(change.spec, "removed"), change.deleted.select(*kept))
+    loaded_since = removed.where("request_id IS NOT NULL").select(F.min("loaded_at")).first()[0] or journal.run.at
+    sort_cells = max(change.spec.time_index, change.spec.second_index or 0, 0) + 1
+    narrow = removed.withColumns({"category": F.lit(change.spec.category), "cells": F.slice("cells", 1, sort_cells)})
+    return materialize(outbox.with_hosted_ids(narrow, loaded_since.replace(microsecond=0)))
+
+
+def _cancellations(deleted: DataFrame) -> DataFrame:
+    """An entry for each unsent insert batch that loses records."""
+    pending = deleted.dropna(subset="pending_batch")
+    return pending.groupBy(*HOSTED_TABLE, F.col("pending_batch").alias("batch_no"), F.lit(CANCEL).alias("action")).agg(
+        F.count("*").cast("int").alias("item_count"), F.sort_array(F.collect_list("record_id")).alias("record_ids")
+    )

@@ -25,12 +25,13 @@ from reportsync.plans.loading import (
     require_text,
     same_dates,
     select_exports,
+    target_tables,
 )
 from reportsync.scratch import materialize
 from reportsync.session import concurrently
 from reportsync.sources.exports import ExportArchive, days_of
 from reportsync.sources.journal import Journal, Run
-from reportsync.sources.records import Directory, RecordTable
+from reportsync.sources.records import Directory, RecordTable, loaded_by
 from reportsync.sources.warehouse import Warehouse
 from reportsync.specs import SCREENINGS, TICKETS, ReportSpec
 
@@ -68,11 +69,11 @@ def replace_open_day(
     """Put each export in place of everything its cinema has stored from the start of ``today`` on."""
     table = RecordTable(warehouse, archive.spec(TICKETS.category))
     open_days = {today, *table.days_after(today)}
-    records = table.new_records(archive.rows(exports), run)
+    records, targets = table.new_records(archive.rows(exports), run), target_tables(archive, table.spec, exports)
     concurrently(
         warehouse.spark,
         [
-            partial(table.replace, open_days, exports.select("cinema_id"), records),
+            partial(table.replace, open_days, exports.select("cinema_id"), records, targets),
             partial(Directory(warehouse).create, exports),
         ],
     )
@@ -91,10 +92,11 @@ def refresh_days(
     plan = plan_periods(table.spec, map(Period.day, days))
     selection = select_exports(archive, plan, known_cinemas(warehouse, archive), as_of)
     replaced = selection.exports.select("cinema_id", F.col("period_start").alias("business_date"))
+    records = table.new_records(archive.rows(selection.exports), run)
     concurrently(
         warehouse.spark,
         [
-            partial(table.replace, days, replaced, table.new_records(archive.rows(selection.exports), run)),
+            partial(table.replace, days, replaced, records, target_tables(archive, table.spec, selection.exports)),
             partial(Directory(warehouse).create, selection.exports),
             partial(journal.write, SKIPPED_TABLE, selection.skipped),
         ],
@@ -126,27 +128,36 @@ def expire_rows(
 
 
 def slide_window(
-    warehouse: Warehouse, archive: ExportArchive, category: str, label: str, now: datetime
+    warehouse: Warehouse, archive: ExportArchive, category: str, label: str, now: datetime, run: Run | None = None
 ) -> RecordTable:
     """Evict the oldest calendar date of each cinema's table and append yesterday's export.
 
-    A cinema without a good export is left alone and reported. Each call evicts one more date.
+    A cinema without a good export is left alone and reported. Each call evicts one more date, but calls that name
+    the same ``run`` count as one: a later one only finishes it.
     """
     require_text(category, "category")
     require_text(label, "table label")
-    journal = Journal(warehouse, Run.unique("slide", now))
+    journal = Journal(warehouse, run or Run.unique("slide", now))
     table = RecordTable(warehouse, archive.spec(category))
     period = yesterday(now.date())
     plan = plan_periods(table.spec, [period], label)
     selection = select_exports(archive, plan, known_cinemas(warehouse, archive), now)
-    oldest = on_first_date(table.labelled(label), table.spec, selection.exports.select(*HOSTED_TABLE))
-    evicted = materialize(oldest.select(*HOSTED_TABLE, "record_id", "business_date"))
+
+    def oldest() -> DataFrame:
+        earlier = table.labelled(label).where(~loaded_by(journal.run))
+        first_date = on_first_date(earlier, table.spec, selection.exports.select(*HOSTED_TABLE))
+        return first_date.select(*HOSTED_TABLE, "record_id", "business_date")
+
+    evicted = journal.write_once("evicted_records", oldest) if run else materialize(oldest())
     days = table.partitions_of(evicted) | {period.start}
     records = table.new_records(archive.rows(selection.exports), journal.run)
+    if run:
+        records = table.unwritten(records, run, [period.start])
+    targets = target_tables(archive, table.spec, selection.exports)
     concurrently(
         warehouse.spark,
         [
-            partial(table.replace, days, evicted.drop("business_date"), records),
+            partial(table.replace, days, evicted.drop("business_date"), records, targets),
             partial(Directory(warehouse).create, selection.exports),
             partial(journal.write, SKIPPED_TABLE, selection.skipped),
         ],

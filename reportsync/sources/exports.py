@@ -129,7 +129,7 @@ class ExportArchive:
 
         Landed files never change, so a good export is not decoded again unless its configured header does.
         """
-        schema = self._verdicts_of(with_period(self.requests), self.files).schema
+        schema = self._verdicts_of(with_period(self.requests), self._inspected(None)).schema
         return replace(self, memory=Table(warehouse, "good_exports", schema, "period_start", ["request_id"]))
 
     def assess(self, scope: Column | None = None) -> DataFrame:
@@ -142,8 +142,7 @@ class ExportArchive:
         if self.verdicts is not None:
             return self.verdicts if scope is None else self.verdicts.where(scope)
         if scope is None:
-            files = ready_to_parse(self.files.select(*FILE_KEY, "file_bytes"))
-            return materialize(self._verdicts_of(with_period(self.requests), files))
+            return materialize(self._verdicts_of(with_period(self.requests), self._inspected(None)))
         requests = with_period(picked_files(self.requests, lambda log: with_period(log).where(scope))).where(scope)
         if self.memory is None:
             return self._assess_only(requests)
@@ -156,7 +155,9 @@ class ExportArchive:
 
     def assess_listed(self, requests: DataFrame) -> DataFrame:
         """:meth:`assess` for some rows of the request log."""
-        return replace(self, requests=requests, verdicts=None).assess(F.lit(True))
+        if self.verdicts is not None:
+            return materialize(self.verdicts.join(requests, "request_id", "left_semi"))
+        return replace(self, requests=requests).assess(F.lit(True))
 
     def current(self, scope: Column, as_of: datetime) -> DataFrame:
         """The newest good export, as of a moment, of each cinema, category and period in scope."""
@@ -168,7 +169,7 @@ class ExportArchive:
             "file_no", F.explode(listed_file_numbers(F.col("listed_files")))
         )
         listed = listed.drop("listed_files", "row_count", "header_digest", "run_kind")
-        return self.clean(file_rows(self._files_near(exports), listed))
+        return self.clean(self._parsed(exports, listed))
 
     def ordered_rows(self, exports: DataFrame, within: Sequence[str] = EACH_EXPORT) -> DataFrame:
         """:meth:`rows` with a ``position`` that runs through the exports that agree in ``within``.
@@ -184,7 +185,7 @@ class ExportArchive:
     def headers(self, exports: DataFrame) -> DataFrame:
         """Add the ``header`` of each good export with files. Only unconfigured ones are read again."""
         unconfigured = exports.where(self.expected_digest().isNull()).select("request_id", F.lit(0).alias("file_no"))
-        found = split_files(distinct_files(self._files_near(unconfigured), unconfigured)).select("request_id", "header")
+        found = self._file_headers(unconfigured).select("request_id", "header")
         configured = self.setting(lambda spec: spec.header_names, "array<string>")
         return (
             exports.where(F.col("listed_files") > 0)
@@ -192,6 +193,10 @@ class ExportArchive:
             .withColumn("header", F.coalesce("header", configured))
         )
 
+    def split(self, wanted: DataFrame) -> DataFrame:
+        """The ``header`` and ``data_lines`` of some files, given by ``request_id`` and ``file_no``."""
+        return split_files(distinct_files(self._files_near(wanted), wanted))
+
     def clean(self, rows: DataFrame) -> DataFrame:
         """Make the time cell of parsed rows canonical, or null, and add what orders and files them.
 
@@ -218,12 +223,23 @@ class ExportArchive:
         ).drop("found_cells", "period_end")
 
     def _assess_only(self, requests: DataFrame) -> DataFrame:
-        files = ready_to_parse(self._files_near(requests), requests.select("request_id"))
-        return materialize(self._verdicts_of(requests, files))
+        return materialize(self._verdicts_of(requests, self._inspected(requests)))
 
-    def _verdicts_of(self, requests: DataFrame, files: DataFrame) -> DataFrame:
+    def _verdicts_of(self, requests: DataFrame, inspected: DataFrame) -> DataFrame:
         asked = requests.select(*_REQUEST_COLUMNS, F.array_size(manifest_entries("response")).alias("listed_files"))
-        return self._verdicts(self._file_faults(asked, inspect_files(files)))
+        return self._verdicts(self._file_faults(asked, inspected))
+
+    def _inspected(self, requests: DataFrame | None) -> DataFrame:
+        """One short row for each file of some requests, or of all."""
+        if requests is None:
+            return inspect_files(ready_to_parse(self.files.select(*FILE_KEY, "file_bytes")))
+        return inspect_files(ready_to_parse(self._files_near(requests), requests.select("request_id")))
+
+    def _parsed(self, exports: DataFrame, listed: DataFrame) -> DataFrame:
+        return file_rows(self._files_near(exports), listed)
+
+    def _file_headers(self, wanted: DataFrame) -> DataFrame:
+        return self.split(wanted)
 
     def _files_near(self, requests: DataFrame) -> DataFrame:
         """The files of some requests, and whichever others are stored together with them."""

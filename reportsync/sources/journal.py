@@ -8,7 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -50,6 +50,11 @@ class Run:
         return "-".join(filter(None, [self.job, self.clocked and self.at.strftime(_KEY_TIME), self.part]))
 
 
+def run_time() -> Column:
+    """The clock time in a ``run_key``. A filter on it prunes the partitions of a log table."""
+    return F.to_timestamp_ntz(F.split_part("run_key", F.lit("-"), F.lit(2)), F.lit("yyyyMMdd'T'HHmmss"))
+
+
 def log_table(warehouse: Warehouse, name: str) -> Table | None:
     """A log table with the rows of all runs; None until a run has written to it."""
     schema = warehouse.stored_schema(name)

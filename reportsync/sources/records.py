@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportsync.errors import InvalidRequest
+from reportsync.errors import InvalidRequest, SchemaMismatch
 from reportsync.functions.cells import cell_array, named_cells, quoted
 from reportsync.functions.literals import constant, small_frame
 from reportsync.functions.times import business_day, moment, parse_time
@@ -55,28 +55,54 @@ def record_schema(cells: Sequence[str], extra: dict[str, str]) -> str:
     return ", ".join([RECORD_KEYS, *(f"{quoted(name)} {kind}" for name, kind in columns.items())])
 
 
+@dataclass(frozen=True)
+class Change:
+    """What a job is about to do to a category's records, as a warehouse's watcher is shown it.
+
+    ``deleted`` and ``added`` are shaped as by :meth:`RecordTable.read_cells`. ``targets`` are the hosted tables that
+    are loaded, even with nothing, each once and with the ``header`` that it would be created with.
+    """
+
+    spec: ReportSpec
+    deleted: DataFrame | None = None
+    added: DataFrame | None = None
+    targets: DataFrame | None = None
+
+
 class RecordTable(Table):
-    """The records of a category whose columns its spec states."""
+    """The records of a category whose columns its spec states.
+
+    A spec that has gained cells at its end widens the stored table. One that has lost or moved any is refused.
+    """
 
     extra_columns = ORIGIN
 
     def __init__(self, warehouse: Warehouse, spec: ReportSpec):
-        schema = record_schema(spec.cells, self.extra_columns)
-        super().__init__(warehouse, table_name(spec), schema, "business_date", [*HOSTED_TABLE, spec.time_cell()])
+        stored = warehouse.stored_schema(table_name(spec))
+        shared = list(spec.cells) if stored is None else [name for name in stored.names if name in spec.cells]
+        if shared != list(spec.cells[: len(shared)]):
+            raise SchemaMismatch(f"the spec of {spec.category} moves columns of its stored table")
+        schema, order = record_schema(shared, self.extra_columns), [*HOSTED_TABLE, spec.time_cell()]
+        super().__init__(warehouse, table_name(spec), schema, "business_date", order, id_column="record_id")
+        if gained := spec.cells[len(shared) :]:
+            self.add_columns(", ".join(f"{quoted(name)} string" for name in gained))
         self.spec = spec
-        self._watcher = warehouse.watcher
 
-    def append(self, rows: DataFrame) -> None:
-        super().append(self._announced(None, rows))
+    def append(self, rows: DataFrame, targets: DataFrame | None = None) -> None:
+        super().append(self._announced(None, rows, targets))
 
-    def replace(self, partitions: Collection, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        if self._watcher:
-            rows = self._announced(self._matching(self.read(partitions), keys, "left_semi"), rows)
+    def replace(
+        self, partitions: Collection, keys: DataFrame, rows: DataFrame | None = None, targets: DataFrame | None = None
+    ) -> None:
+        if self._warehouse.watcher:
+            has_records = not self.partitions().isdisjoint(day and str(day) for day in partitions)
+            deleted = self._matching(self.read(partitions), keys, "left_semi") if has_records else None
+            rows = self._announced(deleted, rows, targets)
         super().replace(partitions, keys, rows)
 
     def expire(self, days: Collection) -> None:
         """Delete all records of some days."""
-        self._announced(self.read(days), None)
+        self._announced(self.read(days), None, None)
         self.drop(days)
 
     def days_before(self, day: date) -> set[str]:
@@ -92,7 +118,11 @@ class RecordTable(Table):
 
     def read_cells(self) -> DataFrame:
         """The records with their ``category``, ``header`` and ``cells``: one shape for all categories."""
-        return self.read().select(
+        return self.as_cells(self.read())
+
+    def as_cells(self, records: DataFrame) -> DataFrame:
+        """Some stored records in the shape of :meth:`read_cells`."""
+        return records.select(
             F.lit(self.spec.category).alias("category"),
             *("record_id", *HOSTED_TABLE, "loaded_at", "business_date", *ORIGIN),
             self._header().alias("header"),
@@ -115,15 +145,22 @@ class RecordTable(Table):
         stray_day = F.nullif(business_day(time, self.spec.day_start_hour), "business_date").cast("string")
         added = {"record_id": record_id, "loaded_at": moment(run.at), STRAY_DAY: stray_day}
         records = with_origin(rows).withColumns(added)
-        keys = [name for name in self.schema.names if name not in self.spec.cells]
+        keys = ["record_id", *HOSTED_TABLE, "loaded_at", *self.extra_columns, "business_date"]
         return records.selectExpr(*keys, *named_cells(self.spec.cells))
 
-    def _announced(self, deleted: DataFrame | None, added: DataFrame | None) -> DataFrame | None:
+    def unwritten(self, records: DataFrame, run: Run, days: Collection) -> DataFrame:
+        """Those of a run's new records that no earlier attempt at it has stored."""
+        written = self.read(days).where(loaded_by(run)).select("record_id")
+        return records if written.isEmpty() else records.join(written, "record_id", "left_anti")
+
+    def _announced(
+        self, deleted: DataFrame | None, added: DataFrame | None, targets: DataFrame | None
+    ) -> DataFrame | None:
         """Show a change to the warehouse's watcher, if it has one. Returns the added records, computed only once."""
-        if self._watcher:
-            nothing = self.read().limit(0)
+        if watcher := self._warehouse.watcher:
             added = None if added is None else materialize(added)
-            self._watcher(self.spec, *(nothing if records is None else records for records in (deleted, added)))
+            shaped = (None if records is None else self.as_cells(records) for records in (deleted, added))
+            watcher(Change(self.spec, *shaped, targets))
         return added
 
     def _matching(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
@@ -174,6 +211,11 @@ class OpenRecordTable(RecordTable):
         return F.coalesce("file_cells", super()._cells())
 
 
+def loaded_by(run: Run) -> Column:
+    """Whether a record is one of that run's."""
+    return F.col("record_id").startswith(f"{run.key}-")
+
+
 def has_table(warehouse: Warehouse, spec: ReportSpec) -> bool:
     return warehouse.stored_schema(table_name(spec)) is not None
 
@@ -184,15 +226,16 @@ def record_table(warehouse: Warehouse, spec: ReportSpec, headers: DataFrame | No
 
 
 class Directory(Table):
-    """The hosted tables that exist, including those that hold no record."""
+    """The hosted tables that exist, including those that hold no record. The ``imported`` ones came from dumps."""
 
     def __init__(self, warehouse: Warehouse):
-        schema = "cinema_id bigint, table_label string, category string"
+        schema = "cinema_id bigint, table_label string, imported boolean, category string"
         super().__init__(warehouse, "hosted_tables", schema, "category", HOSTED_TABLE)
 
-    def create(self, tables: DataFrame) -> None:
+    def create(self, tables: DataFrame, imported: bool = False) -> None:
         """List those of the tables that are not listed yet."""
-        self.append(tables.select(*DIRECTORY_KEY).distinct().join(self.read(), DIRECTORY_KEY, "left_anti"))
+        new = tables.select(*DIRECTORY_KEY).distinct().join(self.read(), DIRECTORY_KEY, "left_anti")
+        self.append(new.withColumn("imported", F.lit(imported)))
 
 
 def import_hosted(warehouse: Warehouse, dumps: Sequence[tuple[ReportSpec, DataFrame]]) -> None:
@@ -204,7 +247,7 @@ def import_hosted(warehouse: Warehouse, dumps: Sequence[tuple[ReportSpec, DataFr
         records.select(F.lit(spec.category).alias("category"), *HOSTED_TABLE) for spec, records in dumps
     )
     imports = [partial(table.import_records, records) for table, records in tables]
-    concurrently(warehouse.spark, [*imports, partial(Directory(warehouse).create, listed)])
+    concurrently(warehouse.spark, [*imports, partial(Directory(warehouse).create, listed, imported=True)])
 
 
 def read_cells(warehouse: Warehouse, specs: Iterable[ReportSpec]) -> DataFrame:

@@ -3,7 +3,7 @@
 import csv
 import io
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -67,6 +67,7 @@ class Sample:
         self.folder = Path(folder)
         self.rows = defaultdict(list)
         self._ids = count(1)
+        self._replies = Counter()
         self._writes = 0
         for spec in BUILT_IN.values():
             time_settings = spec.time_index, spec.accuracy, spec.second_index
@@ -130,6 +131,14 @@ class Sample:
         )
         return record_id
 
+    def replies(self, *statuses, cinema=1, label="tickets"):
+        """The service's next replies to a hosted table. The nth gives ids that start with ``n:``."""
+        table = {"cinema_id": cinema, "table_label": label}
+        for status in statuses:
+            self._replies[cinema, label] += 1
+            prefix = f"{self._replies[cinema, label]}:"
+            self.add("service_replies", reply_id=next(self._ids), **table, http_status=status, id_prefix=prefix)
+
     def page(self, scan_id, token, body, dumped_at="2024-04-06 11:00", label="tickets", cinema=1):
         """A dumped page. Returns its id."""
         page_id = next(self._ids)
