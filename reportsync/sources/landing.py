@@ -39,19 +39,23 @@ def land_files(files: DataFrame, folder: str) -> None:
     named.mapInArrow(land, _RECEIPT_SCHEMA).write.mode("append").parquet(f"{folder}/receipts")
 
 
-def read_landed_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
-    """``request_id``, ``file_no`` and ``file_bytes`` of the landed files, numbered by their location.
-
-    Tasks open the files that the receipts name, so the area is never listed. Those in ``known`` are skipped.
-    """
+def landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``request_id``, ``file_no``, ``path`` and ``length`` of the landed files, from their receipts."""
     receipts = spark.read.schema(_RECEIPT_SCHEMA).parquet(f"{folder}/receipts").dropDuplicates(["path"])
-    located = receipts.withColumns(
+    return receipts.withColumns(
         {
             "request_id": F.regexp_extract("path", _FILE_NAME, 1).cast("bigint"),
             "file_no": F.regexp_extract("path", _FILE_NAME, 2).cast("int"),
-            "offset": F.lit(0),
         }
     )
+
+
+def read_landed_files(spark: SparkSession, folder: str, known: DataFrame | None = None) -> DataFrame:
+    """``request_id``, ``file_no`` and ``file_bytes`` of the landed files, numbered by their location.
+
+    Tasks open the files that the receipts name, so the area is never listed. Those in ``known`` are skipped.
+    """
+    located = landed_files(spark, folder).withColumn("offset", F.lit(0))
     if known is not None:
         located = located.join(known, FILE_KEY, "left_anti")
     files = with_content(materialize(located), RawFolder.at(spark, folder))

@@ -2,6 +2,7 @@
 
 The functions take files as rows of ``request_id``, ``file_no`` and ``file_bytes`` and pass further
 columns through. A file is parsed inside one task; a large export comes as many files and spreads.
+Files too large for that are read from their folder by :mod:`reportsync.sources.file_pieces`.
 """
 
 from __future__ import annotations
@@ -166,15 +167,20 @@ def conformed_rows(files: DataFrame, requests: DataFrame, specs: Mapping[str, Re
     # Categories are found for the keys alone, so that the bytes are shuffled once and by file.
     configured = _with_configured_header(requests, specs)
     categories = skew_join(files.select(*FILE_KEY).distinct(), configured, ["request_id"], spread_by="file_no")
-    known = distinct_files(files, materialize(categories))
+    rows = rows_by_name(split_files(distinct_files(files, materialize(categories))), specs)
+    return rows.select(*FILE_KEY, "row_no", "category", "drifted", "cells")
+
+
+def rows_by_name(split: DataFrame, specs: Mapping[str, ReportSpec]) -> DataFrame:
+    """:func:`explode_rows` with the ``cells`` of each ``category``'s header. A repeated name takes its first column."""
     expected = _configured_header(specs)
     drifted = F.col("header") != expected
     # Most files are in the configured order already, and their cells need not be moved one by one.
     in_order = ~drifted & (F.array_distinct(expected) == expected)
     sources = F.when(~in_order, F.transform(expected, lambda name: _place_of(name, "header")))
-    mapped = split_files(known).withColumns({"drifted": drifted, "sources": sources})
+    mapped = split.withColumns({"drifted": drifted, "sources": sources})
     projected = F.coalesce(F.transform("sources", lambda place: F.get("cells", place)), "cells")
-    return explode_rows(mapped).select(*FILE_KEY, "row_no", "category", "drifted", projected.alias("cells"))
+    return explode_rows(mapped).withColumn("cells", projected).drop("sources")
 
 
 def _with_configured_header(requests: DataFrame, specs: Mapping[str, ReportSpec]) -> DataFrame:
