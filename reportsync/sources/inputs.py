@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -52,10 +53,14 @@ _RECORD_TABLES = {spec.category: name for name, spec in HOSTED.items()}
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a file or a folder of files.
+
+    ``adjust_specs`` is given the specs as they are configured, and returns those that the jobs work with.
+    """
 
     spark: SparkSession
     folder: str
+    adjust_specs: Callable[[Mapping[str, ReportSpec]], dict[str, ReportSpec]] = dict
 
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, f"{name}.parquet")
@@ -73,7 +78,7 @@ class Inputs:
 
     @cached_property
     def specs(self) -> dict[str, ReportSpec]:
-        return read_specs(self.table("report_specs"))
+        return self.adjust_specs(read_specs(self.table("report_specs")))
 
     @cached_property
     def archive(self) -> ExportArchive:
