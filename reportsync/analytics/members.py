@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportsync.functions.cells import number, total
+from reportsync.functions.times import moment, month_start
 from reportsync.operators.changes import union_all
 from reportsync.operators.joins import skew_join
-from reportsync.operators.ordering import with_total_before
+from reportsync.operators.ordering import first_per_group, with_total_before
 from reportsync.operators.selection import timed
 from reportsync.scratch import materialize
-from reportsync.specs import GOODS, RECHARGES, TICKETS
+from reportsync.sources.exports import ExportArchive, of_reports
+from reportsync.specs import CARD_ISSUES, GOODS, RECHARGES, SPENDING, TICKETS
 
 
 def member_profiles(tickets: DataFrame, goods: DataFrame, recharges: DataFrame) -> DataFrame:
@@ -54,3 +58,42 @@ def member_profiles(tickets: DataFrame, goods: DataFrame, recharges: DataFrame)
         *("member_no", "first_at", "last_at", "active_days", "main_cinema_id", *sources),
         (F.col("ahead") + 1).alias("spend_rank"),
     )
+
+
+def card_cohorts(archive: ExportArchive, spending: DataFrame, recharges: DataFrame, now: datetime) -> DataFrame:
+    """For the cards that a cinema issued in a month: how many are used in every month since, and for how much.
+
+    A card belongs to its earliest issue in the current exports, so overlapping days and months count it once. What it
+    spends and recharges from then until ``now`` counts at any cinema. Idle months are listed too.
+    """
+    cohort, known_by_now = ["cinema_id", "cohort_month"], F.col("event_time") <= moment(now)
+    issues = archive.rows(archive.current(of_reports([CARD_ISSUES]), now)).where(known_by_now)
+    issued = issues.select(*CARD_ISSUES.pick("card_no"), F.col("event_time").alias("issued"), "cinema_id").dropna()
+    firsts = first_per_group(issued, ["card_no"], ["issued", "cinema_id"])
+    cards = materialize(firsts.withColumn("cohort_month", month_start("issued")))
+
+    amounts = {"spent": (SPENDING, spending), "recharged": (RECHARGES, recharges)}
+    activity = union_all(
+        timed(records, spec).select(
+            *("card_no", "event_time", "record_id"),
+            *(F.when(F.lit(name == own), number(spec.amount_cell)).alias(name) for name in amounts),
+        )
+        for own, (spec, records) in amounts.items()
+    )
+    used = (
+        skew_join(activity.where(known_by_now).dropna(subset="card_no"), cards, ["card_no"], spread_by="record_id")
+        .where(F.col("event_time") >= F.col("issued"))
+        .select(*cohort, month_start("event_time").alias("month_start"), "card_no", *amounts)
+    )
+    age = 12 * (now.year - F.year("cohort_month")) + now.month - F.month("cohort_month")
+    months = F.transform(F.sequence(F.lit(0), age), lambda later: F.add_months("cohort_month", later))
+    calendar = cards.groupBy(*cohort).count().withColumn("month_start", F.explode(months))
+    return (
+        calendar.unionByName(used, allowMissingColumns=True)
+        .groupBy(*cohort, "month_start")
+        .agg(
+            F.max("count").alias("cards"),
+            F.count_distinct("card_no").alias("active_cards"),
+            *(total(name).alias(name) for name in amounts),
+        )
+    )

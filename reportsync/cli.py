@@ -8,26 +8,42 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportsync.analytics import health, ledgers, members, shows, snapshots, takings
+from reportsync.analytics import health, ledgers, margins, members, shows, snapshots, takings
 from reportsync.errors import InvalidConfiguration, InvalidRequest, SchemaMismatch
 from reportsync.functions.times import moment
 from reportsync.operators.routing import EVENT_BASIS, RUN_BASIS
 from reportsync.periods import Period, yesterday
-from reportsync.plans import append, cycle, delivery, download, outbox, publish, refresh, repair, timetable
+from reportsync.plans import (
+    append,
+    cycle,
+    delivery,
+    download,
+    evolution,
+    mirror,
+    outbox,
+    publish,
+    refresh,
+    repair,
+    timetable,
+)
 from reportsync.scratch import scratch_scope
 from reportsync.session import build_session
 from reportsync.sources.csv_files import CsvFolder
 from reportsync.sources.exports import ExportArchive
 from reportsync.sources.inputs import HOSTED, Inputs
+from reportsync.sources.landing_area import LandingArea
+from reportsync.sources.outbox import BATCH_KEY, Outbox
 from reportsync.sources.raw_files import RawFolder
 from reportsync.sources.records import RecordTable, import_hosted, table_sizes
+from reportsync.sources.service import RecordedService, Service, drop_folder
 from reportsync.sources.warehouse import TARGET_FILE_BYTES, Warehouse
 from reportsync.specs import GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS, ReportSpec, Routing
-from reportsync.streaming import ingest, monitors
+from reportsync.streaming import ingest, landing, monitors
 from reportsync.streaming.running import run_available, table_stream
 
 
@@ -51,6 +67,14 @@ class Call:
     def spec(self, category: str) -> ReportSpec:
         return self.inputs.archive.spec(category)
 
+    def service(self, gateway: str | None, replay: bool) -> Service:
+        """The gateway that takes batches from a drop folder, or else the logged replies."""
+        if replay == bool(gateway):
+            raise InvalidRequest("name either a gateway's folder or --replay")
+        if replay:
+            return RecordedService(self.inputs.table("service_replies"))
+        return drop_folder(RawFolder.at(self.warehouse.spark, gateway))
+
     def records(self, report: ReportSpec) -> DataFrame:
         return RecordTable(self.warehouse, report).read()
 
@@ -74,6 +98,16 @@ def period(text: str) -> Period:
 _PERIODS = {"nargs": "+", "type": period, "help": "days (Y-M-D) and months (Y-M)"}
 _CSV_FOLDER = {"help": "where the CSV files go"}
 _SWITCH = {"action": "store_true"}
+_SPAN = {
+    "first": {"type": datetime.fromisoformat, "help": "the first clock time"},
+    "last": {"type": datetime.fromisoformat, "nargs": "?", "help": "the last; by default the last that is due"},
+}
+_LANDING = {"help": "the landing area"}
+_GATEWAY = {"help": "the drop folder of the service's gateway"}
+_REPLAY = _SWITCH | {"help": "take the answers from service_replies instead of using a gateway"}
+
+# These may run beside a writer, so they leave unfinished changes alone.
+_READING_COMMANDS = {"report", "tables", "dead-letters"}
 
 
 def _command(name: str, arguments: dict[str, dict] | None = None) -> Callable:
@@ -98,33 +132,56 @@ def _backfill(call: Call) -> None:
     append.backfill(call.warehouse, call.inputs.archive, call.now)
 
 
-@_command(
-    "run",
-    {
-        "first": {"type": datetime.fromisoformat, "help": "the first clock time"},
-        "last": {"type": datetime.fromisoformat, "nargs": "?", "help": "the last; by default the last that is due"},
-    },
-)
-def _run(call: Call, first: datetime, last: datetime | None) -> DataFrame:
-    """Run the hourly and daily jobs that fell due and have not run yet."""
-    last = last or call.now - timetable.EXPORT_WAIT
+def _new_ticks(call: Call, run_span: Callable[..., DataFrame], first: datetime, last: datetime | None) -> DataFrame:
     is_new = F.col("tick_at") > moment(timetable.last_finished_tick(call.warehouse))
-    ticks = timetable.run_due_jobs(call.warehouse, call.hourly_archive, call.cinemas, first, last)
+    ticks = run_span(first, last or call.now - timetable.EXPORT_WAIT)
     return ticks.where(is_new).groupBy("tick_at", "job", "status").count().orderBy("tick_at", "status")
 
 
+@_command("run", _SPAN)
+def _run(call: Call, first: datetime, last: datetime | None) -> DataFrame:
+    """Run the hourly and daily jobs that fell due and have not run yet."""
+    run_span = partial(timetable.run_due_jobs, call.warehouse, call.hourly_archive, call.cinemas)
+    return _new_ticks(call, run_span, first, last)
+
+
+@_command("mirror", _SPAN | {"--gateway": _GATEWAY, "--replay": _REPLAY})
+def _mirror(call: Call, first: datetime, last: datetime | None, gateway: str | None, replay: bool) -> DataFrame:
+    """Run the jobs that fell due, and send each one's changes to the hosted tables."""
+    service = call.service(gateway, replay)
+    run_span = partial(mirror.run_and_deliver, call.warehouse, call.hourly_archive, call.cinemas, service)
+    return _new_ticks(call, run_span, first, last)
+
+
 @_command("requests", {"job": {"choices": list(timetable.TIMETABLE)}, "folder": {"help": "a new folder for the list"}})
 def _requests(call: Call, job: str, folder: str) -> None:
     """Write each cinema's signed export requests for the hourly or daily job as Parquet."""
     timetable.tick_requests(call.cinemas, call.inputs.specs, timetable.Tick(call.now, job)).write.parquet(folder)
 
 
-@_command("sync", {"jobs": {"nargs": "+", "choices": list(outbox.JOBS)}})
+@_command("sync", {"jobs": {"nargs": "+", "choices": list(outbox.SYNC_JOBS)}})
 def _sync(call: Call, jobs: list[str]) -> None:
     """Run sync jobs and queue their changes for delivery."""
     outbox.sync_and_queue(call.warehouse, call.hourly_archive, call.now, jobs)
 
 
+@_command(
+    "load",
+    {
+        "job": {"choices": list(outbox.LOAD_JOBS)},
+        "--category": _CATEGORY,
+        "--label": _LABEL,
+        "--periods": {"nargs": "+", "help": _PERIODS["help"]},
+        "--run-ids": {"nargs": "+", "type": int},
+        "--run-kind": {"help": "take all logged runs of this kind"},
+    },
+)
+def _load(call: Call, job: str, **options: object) -> None:
+    """Run a first load, an upload or a slide of a window, and queue its changes for delivery."""
+    given = {name: value for name, value in options.items() if value is not None}
+    outbox.run_and_queue(call.warehouse, call.inputs.archive, job, call.now, **given)
+
+
 @_command("daily")
 def _daily(call: Call) -> DataFrame:
     """Run the daily job: six appends, the schedule refresh and ticket retention."""
@@ -203,6 +260,35 @@ def _upload_added(call: Call) -> None:
     append.load_unconfigured(call.warehouse, call.inputs.archive, call.now)
 
 
+@_command("evolve")
+def _evolve(call: Call) -> None:
+    """Store all exports, giving the tables the new columns of those whose headers have drifted."""
+    evolution.evolve_schema(call.warehouse, call.inputs.archive, call.now)
+
+
+@_command("widen", {"category": _CATEGORY, "names": {"nargs": "+", "help": "the new names at the header's end"}})
+def _widen(call: Call, category: str, names: list[str]) -> None:
+    """Add columns to a category's table, ahead of adding them to its row in report_specs."""
+    spec = call.spec(category)
+    evolution.widen(call.warehouse, spec, [*spec.header_names, *names], call.now)
+
+
+@_command("land", {"folder": _LANDING})
+def _land(call: Call, folder: str) -> None:
+    """Lay out the request log and its files in a new landing area, by category and period."""
+    area, log = LandingArea(call.warehouse.spark, folder), call.inputs.archive
+    area.land_files(log.files, log.requests)
+    area.land_requests(log.requests)
+
+
+@_command("scan", {"folder": _LANDING, "category": _CATEGORY, "periods": _PERIODS, "result": {"help": "a new folder"}})
+def _scan(call: Call, folder: str, category: str, periods: list[Period], result: str) -> None:
+    """Write the clean rows of some periods of a landing area as Parquet. Its files may be of any size."""
+    archive = LandingArea(call.warehouse.spark, folder).archive_of(category, periods, call.inputs.specs)
+    texts = [chosen.text for chosen in periods]
+    download.read_periods(call.warehouse, archive, category, texts, call.now).write.parquet(result)
+
+
 @_command("download", {"category": _CATEGORY, "periods": _PERIODS, "folder": _CSV_FOLDER})
 def _download(call: Call, category: str, periods: list[Period], folder: str) -> DataFrame:
     """Write some days and months as one CSV file each, stopping at a cinema's first failure."""
@@ -296,11 +382,20 @@ def _queue_table(call: Call, category: str) -> None:
     outbox.queue_table(call.warehouse, spec, call.records(spec), call.inputs.table("delete_requests"), call.now)
 
 
-@_command("deliver", {"category": _CATEGORY, "folder": {"help": "the drop folder of the service's gateway"}})
-def _deliver(call: Call, category: str, folder: str) -> DataFrame:
-    """Send the queued batches that have not been sent yet."""
-    transport = delivery.folder_transport(RawFolder.at(call.warehouse.spark, folder))
-    return delivery.deliver(call.warehouse, call.spec(category), transport).groupBy("action", "status").count()
+@_command("deliver", {"category": _CATEGORY, "gateway": _GATEWAY | {"nargs": "?"}, "--replay": _REPLAY})
+def _deliver(call: Call, category: str, gateway: str | None, replay: bool) -> DataFrame:
+    """Send the queued batches that the service has not accepted, dead letters included."""
+    outcomes = delivery.deliver(call.warehouse, [call.spec(category)], call.service(gateway, replay))
+    return outcomes.groupBy("action", "status").count()
+
+
+@_command("dead-letters")
+def _dead_letters(call: Call) -> DataFrame:
+    """List the failed batches that still hold up their tables."""
+    queue = Outbox(call.warehouse, call.inputs.specs.values())
+    blocking = queue.dead_letters().read().join(queue.unsent(), BATCH_KEY, "left_semi")
+    attempts = F.count("*").alias("attempts"), F.sort_array(F.collect_set("error")).alias("errors")
+    return blocking.groupBy(*BATCH_KEY, "action").agg(*attempts).orderBy(*BATCH_KEY)
 
 
 REPORTS: dict[str, Callable[[Call], DataFrame]] = {
@@ -323,6 +418,12 @@ REPORTS: dict[str, Callable[[Call], DataFrame]] = {
     "card-payments": lambda call: ledgers.reconcile_card_payments(*map(call.records, (TICKETS, GOODS, SPENDING))),
     "members": lambda call: members.member_profiles(*map(call.records, (TICKETS, GOODS, RECHARGES))),
     "stock": lambda call: ledgers.roll_stock_forward(call.records(STOCK)),
+    "margins": lambda call: margins.goods_margins(call.records(GOODS), call.records(STOCK)),
+    "card-cohorts": lambda call: members.card_cohorts(
+        call.inputs.archive, call.records(SPENDING), call.records(RECHARGES), call.now
+    ),
+    "deletes": lambda call: repair.preview_deletes(call.warehouse, TICKETS, call.inputs.table("delete_requests")),
+    "sync-states": lambda call: mirror.record_states(call.warehouse, call.inputs.specs.values()),
 }
 
 
@@ -358,6 +459,15 @@ def _stream(call: Call, name: str) -> None:
     run_available(writers[name](), warehouse.path(f"_streams/{name}"))
 
 
+@_command("follow", {"folder": _LANDING})
+def _follow(call: Call, folder: str) -> DataFrame:
+    """Load the exports that have become complete in a landing area since the last run, and count those that wait."""
+    area, requests = LandingArea(call.warehouse.spark, folder), table_stream(call.inputs, "export_requests")
+    writer = landing.follow_landing_area(call.warehouse, area, call.inputs.specs, requests, lambda: call.now)
+    run_available(writer, call.warehouse.path("_streams/landing"))
+    return landing.waiting_list(call.warehouse).read([landing.REQUEST]).groupBy("category").count()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reportsync", description="Keep report tables current from landed exports.")
     parser.add_argument("--inputs", required=True, help="the folder of the input tables")
@@ -378,12 +488,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reportsync").setLevel(logging.INFO)
     spark = build_session(arguments.pop("master"))
-    call = Call(
-        Inputs(spark, arguments.pop("inputs")),
-        Warehouse(spark, arguments.pop("warehouse")),
-        arguments.pop("now") or datetime.now().replace(microsecond=0),
-    )
-    function, _ = _COMMANDS[arguments.pop("command")]
+    command = arguments.pop("command")
+    warehouse = Warehouse(spark, arguments.pop("warehouse"), recover=command not in _READING_COMMANDS)
+    inputs = Inputs(spark, arguments.pop("inputs"), partial(evolution.named_as_stored, warehouse))
+    call = Call(inputs, warehouse, arguments.pop("now") or datetime.now().replace(microsecond=0))
+    function, _ = _COMMANDS[command]
     try:
         with scratch_scope(spark):
             if (summary := function(call, **arguments)) is not None:

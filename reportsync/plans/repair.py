@@ -13,6 +13,7 @@ from reportsync.functions.cells import cell_array, fingerprint, named_cells, row
 from reportsync.functions.literals import small_frame
 from reportsync.functions.times import business_day, format_time
 from reportsync.operators.changes import later_copies, surplus_rows, union_all
+from reportsync.operators.ordering import first_per_group
 from reportsync.operators.selection import HOSTED_TABLE, RECORD_KEY
 from reportsync.plans.loading import SKIPPED_TABLE, require_text
 from reportsync.scratch import materialize
@@ -35,6 +36,27 @@ def delete_by_ids(warehouse: Warehouse, spec: ReportSpec, requests: DataFrame, n
     return table
 
 
+def preview_deletes(warehouse: Warehouse, spec: ReportSpec, requests: DataFrame) -> DataFrame:
+    """Look up the id of each distinct delete request, and tell its ``outcome`` without changing anything.
+
+    It ``deletes`` a record of that ``business_date``, or misses it for an ``other_label`` or an ``other_cinema``, or
+    names an ``unknown_id``. A short list reads only the row groups that may hold one of its ids.
+    """
+    asked = materialize(requests.groupBy(*RECORD_KEY).agg(F.count("*").alias("requests")))
+    found = RecordTable(warehouse, spec).find(asked.select("record_id").dropna())
+    stored = found.selectExpr("record_id", "cinema_id AS own_cinema", "table_label AS own_label", "business_date")
+    distance = (
+        F.when(F.col("own_cinema").isNull(), 3)
+        .when(F.col("own_cinema") != F.col("cinema_id"), 2)
+        .when(~F.col("own_label").eqNullSafe(F.col("table_label")), 1)
+        .otherwise(0)
+    )
+    compared = asked.join(stored, "record_id", "left").withColumn("distance", distance)
+    outcome = F.get(F.lit(["deletes", "other_label", "other_cinema", "unknown_id"]), "distance").alias("outcome")
+    nearest = first_per_group(compared, RECORD_KEY, ["distance", "business_date"])
+    return nearest.select(*RECORD_KEY, "requests", outcome, "business_date")
+
+
 def drop_hosted_tables(warehouse: Warehouse, spec: ReportSpec, label: str, now: datetime) -> None:
     """Remove every cinema's table of that name, with its records, and log their number."""
     require_text(label, "table label")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, time
+from functools import partial
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +12,28 @@ from pyspark.sql import functions as F
 from reportsync.functions.cells import row_text
 from reportsync.functions.literals import small_frame
 from reportsync.operators import requests
+from reportsync.periods import Period
 from reportsync.plans import download
 from reportsync.plans.append import backfill_requests
 from reportsync.plans.timetable import due_ticks, tick_requests
 from reportsync.queries.scenario import NOW, TODAY, fresh_warehouse
 from reportsync.scratch import new_folder
+from reportsync.session import concurrently
 from reportsync.sources import report_files
 from reportsync.sources.csv_files import CsvFolder
+from reportsync.sources.exports import ExportArchive
+from reportsync.sources.file_pieces import DecodedFiles
 from reportsync.sources.inputs import Inputs
-from reportsync.sources.landing import land_files
+from reportsync.sources.landing import land_files, landed_files
+from reportsync.sources.landing_area import LandingArea
+from reportsync.sources.raw_files import RawFolder
 from reportsync.sources.report_files import FILE_KEY
 from reportsync.specs import GOODS
 
 _RUN_DATES = [date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1), TODAY]
+_SCANNED_PERIODS = ["2024-03", "2024-04-04", "2024-04-05"]
+# Far below the default, so that files of everyday size are cut as well.
+_SHORT_RANGE_BYTES = 8 << 10
 
 
 def validate_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +92,14 @@ def parse_ragged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*FILE_KEY, "row_no", "found_cells", "cells")
 
 
+def parse_large_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows, read from the landed files in byte ranges, so that one file is the work of many tasks."""
+    landing = new_folder(spark, "landing")
+    land_files(Inputs(spark, data_dir).table("export_files"), landing)
+    files = DecodedFiles.read(landed_files(spark, landing), RawFolder.at(spark, landing), _SHORT_RANGE_BYTES)
+    return files.rows().select(*FILE_KEY, "row_no", "found_cells", "cells")
+
+
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every request, whether its export can be loaded and if not, why."""
     inputs = Inputs(spark, data_dir)
@@ -105,12 +123,15 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goods sales of March and of the last two days, straight from the exports."""
     inputs = Inputs(spark, data_dir)
-    periods = ["2024-03", "2024-04-04", "2024-04-05"]
-    return download.read_periods(fresh_warehouse(inputs), inputs.archive, GOODS.category, periods, NOW).select(
-        *("cinema_id", "period", *FILE_KEY, "row_no"),
-        F.col("event_time").alias("sold_at"),
-        *("business_date", "order_no", "goods_name", "quantity", "combo_contents", "paid_amount"),
-    )
+    return _scanned_goods(inputs, inputs.archive)
+
+
+def scan_landing_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same sales from a landing area that holds all exports, of which only three periods' folders are opened."""
+    inputs, area = Inputs(spark, data_dir), LandingArea(spark, new_folder(spark, "landing"))
+    log = inputs.archive
+    concurrently(spark, [partial(area.land_requests, log.requests), partial(area.land_files, log.files, log.requests)])
+    return _scanned_goods(inputs, area.archive_of(GOODS.category, map(Period.parse, _SCANNED_PERIODS), log.specs))
 
 
 def export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +164,11 @@ def union_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     target = CsvFolder(new_folder(spark, "csv"))
     rows = download.merge_runs(fresh_warehouse(inputs), inputs.archive, F.col("run_kind") == "backfill", target, NOW)
     return rows.select("run_id", "category", "position", "period", row_text().alias("row_text"))
+
+
+def _scanned_goods(inputs: Inputs, archive: ExportArchive) -> DataFrame:
+    return download.read_periods(fresh_warehouse(inputs), archive, GOODS.category, _SCANNED_PERIODS, NOW).select(
+        *("cinema_id", "period", *FILE_KEY, "row_no"),
+        F.col("event_time").alias("sold_at"),
+        *("business_date", "order_no", "goods_name", "quantity", "combo_contents", "paid_amount"),
+    )

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportsync.analytics import forecasts, health, ledgers, members, shows, sketches, snapshots, takings
+from reportsync.analytics import forecasts, health, ledgers, margins, members, shows, sketches, snapshots, takings
 from reportsync.queries.scenario import NOW, RETENTION_CUTOFF, TODAY, fresh_warehouse
 from reportsync.sources.inputs import HOSTED, Inputs
 from reportsync.specs import GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS
@@ -188,3 +188,15 @@ def refund_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refund probability of each sale of the last three weeks."""
     tickets = Inputs(spark, data_dir).records(TICKETS)
     return forecasts.score_refund_risk(tickets, TICKETS.day_start(TODAY - timedelta(weeks=3)))
+
+
+def goods_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gross margin of every article per cinema and month, at the stock cost in force at each sale."""
+    inputs = Inputs(spark, data_dir)
+    return margins.goods_margins(inputs.records(GOODS), inputs.records(STOCK))
+
+
+def card_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, the use of the member cards that each cinema issued in a month."""
+    inputs = Inputs(spark, data_dir)
+    return members.card_cohorts(inputs.archive, inputs.records(SPENDING), inputs.records(RECHARGES), NOW)

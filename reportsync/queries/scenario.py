@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time, timedelta
 
 from reportsync.plans.refresh import first_kept_day
 from reportsync.scratch import at_end_of_scope, new_folder
@@ -13,6 +13,8 @@ from reportsync.specs import TICKETS, ReportSpec
 
 NOW = datetime(2024, 4, 6, 15, 30)
 TODAY = NOW.date()
+DAILY_TICK = datetime.combine(TODAY, time(8, 15))
+LAST_TICK = datetime.combine(TODAY + timedelta(days=1), time(12))
 RETENTION_CUTOFF = TICKETS.day_start(first_kept_day(TODAY))
 
 

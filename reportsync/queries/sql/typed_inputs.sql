@@ -18,7 +18,7 @@ goods AS (
         CASE WHEN regexp_full_match(sold_at, '\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?') AND sold_at NOT LIKE '0000%'
             THEN try_strptime(sold_at, '%Y-%m-%d %H:%M:%S') END AS event_time,
         event_time::DATE AS business_date,
-        TRY_CAST(regexp_extract(COLUMNS('^(paid_amount)$'), '^-?\d{1,12}(\.\d\d?)?$')
+        TRY_CAST(regexp_extract(COLUMNS('^(paid_amount|quantity)$'), '^-?\d{1,12}(\.\d\d?)?$')
             AS DECIMAL(18, 2)) AS 'n_\1',
         list_value(*COLUMNS(* EXCLUDE (record_id, cinema_id, table_label, loaded_at))) AS cells,
         array_to_string([coalesce(cell, '') FOR cell IN cells], '|') AS row_text
@@ -51,7 +51,7 @@ stock AS (
         CASE WHEN regexp_full_match(counted_at, '\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?') AND counted_at NOT LIKE '0000%'
             THEN try_strptime(counted_at, '%Y-%m-%d %H:%M:%S') END AS event_time,
         event_time::DATE AS business_date,
-        TRY_CAST(regexp_extract(COLUMNS('^(.*_qty)$'), '^-?\d{1,12}(\.\d\d?)?$')
+        TRY_CAST(regexp_extract(COLUMNS('^(.*_qty|average_cost)$'), '^-?\d{1,12}(\.\d\d?)?$')
             AS DECIMAL(18, 2)) AS 'n_\1',
         list_value(*COLUMNS(* EXCLUDE (record_id, cinema_id, table_label, loaded_at))) AS cells,
         array_to_string([coalesce(cell, '') FOR cell IN cells], '|') AS row_text

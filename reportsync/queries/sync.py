@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from datetime import datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportsync.functions.cells import row_text
+from reportsync.functions.literals import lookup
 from reportsync.functions.times import moment
 from reportsync.operators.changes import union_all
 from reportsync.operators.routing import EVENT_BASIS, RUN_BASIS, routed_label
 from reportsync.periods import Period, last_days
-from reportsync.plans import append, cycle, outbox, publish, refresh, repair, timetable
-from reportsync.queries.scenario import NOW, TODAY, fresh_warehouse
+from reportsync.plans import append, cycle, evolution, outbox, publish, refresh, repair, timetable
+from reportsync.queries.scenario import DAILY_TICK, LAST_TICK, NOW, TODAY, fresh_warehouse
 from reportsync.scratch import materialize
+from reportsync.session import concurrently
 from reportsync.sources.inputs import HOSTED, Inputs
+from reportsync.sources.outbox import BATCH_KEY, Outbox
 from reportsync.sources.records import RecordTable, read_cells, table_sizes
 from reportsync.specs import CARD_ISSUES, GOODS, RECHARGES, SCREENINGS, SPENDING, STOCK, TICKETS, ReportSpec
 
-DAILY_TICK = datetime.combine(TODAY, time(8, 15))
-
 _HOSTED_DAILY = (GOODS, RECHARGES, SPENDING, STOCK)
 _SMALL_APPENDS = 8
 
@@ -50,11 +52,31 @@ def queue_sync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after the daily append, the schedule refresh, retention and the hourly refresh."""
     inputs = Inputs(spark, data_dir)
     warehouse = fresh_warehouse(inputs, *HOSTED.values())
-    outbox.sync_and_queue(warehouse, inputs.archive, NOW)
-    queued = outbox.read_outbox(warehouse, inputs.specs.values())
+    outbox.sync_and_queue(warehouse, inputs.archive, NOW, create_tables=False)
+    queued = Outbox(warehouse, inputs.specs.values()).batches()
     return queued.withColumnRenamed("item_count", "record_count").drop("run_key")
 
 
+def queue_load_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a first load, the manual uploads and a slide of the card spending window queue, each on its own tables."""
+    inputs = Inputs(spark, data_dir)
+    archive = inputs.archive
+
+    def queued_by(job: str, *starting: ReportSpec, **arguments: str) -> DataFrame:
+        warehouse = fresh_warehouse(inputs, *starting)
+        outbox.run_and_queue(warehouse, archive, job, NOW, **arguments)
+        return Outbox(warehouse, archive.specs.values()).batches()
+
+    jobs = [
+        partial(queued_by, "backfill_all"),
+        partial(queued_by, "slide_window", SPENDING, category=SPENDING.category, label=SPENDING.label(TODAY)),
+    ]
+    if not archive.requests.where(F.col("run_kind") == "manual").isEmpty():
+        jobs.append(partial(queued_by, "load_periods", label="{base_label} manual", run_kind="manual"))
+    queued = union_all(concurrently(spark, jobs))
+    return queued.select("job", *BATCH_KEY, "action", F.col("item_count").alias("record_count"), "payload")
+
+
 def compact_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ticket table that eight appends have filled, after compaction, with each day's files before and after."""
     inputs = Inputs(spark, data_dir)
@@ -122,8 +144,7 @@ def run_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every hourly and daily tick from this morning's daily job until tomorrow noon."""
     inputs = Inputs(spark, data_dir)
     warehouse = fresh_warehouse(inputs, *HOSTED.values())
-    last = datetime.combine(TODAY + timedelta(days=1), time(12))
-    return timetable.run_due_jobs(warehouse, inputs.archive, inputs.table("cinemas"), DAILY_TICK, last)
+    return timetable.run_due_jobs(warehouse, inputs.archive, inputs.table("cinemas"), DAILY_TICK, LAST_TICK)
 
 
 def year_to_date_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +188,19 @@ def load_added_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.selectExpr(*row, "column_no", "cell.header AS column_name", "cell.cells AS cell_value")
 
 
+def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored rows after the tables gained the columns of the drifted exports, and those were loaded too."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = fresh_warehouse(inputs)
+    specs = evolution.evolve_schema(warehouse, inputs.archive, NOW)
+    added = {code: spec.header_names[len(inputs.specs[code].header_names) :] for code, spec in specs.items()}
+    return read_cells(warehouse, specs.values()).select(
+        *("request_id", "file_no", "row_no", "cinema_id", "category"),
+        lookup(added, "category", "array<string>").alias("added_columns"),
+        _text(),
+    )
+
+
 def append_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the card issue and recharge tables before and after all daily exports were appended."""
     inputs = Inputs(spark, data_dir)
@@ -194,6 +228,12 @@ def delete_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_cells().select("record_id", "cinema_id", _text())
 
 
+def preview_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the staff's delete requests, the ticket that it would delete or why it would miss."""
+    inputs = Inputs(spark, data_dir)
+    return repair.preview_deletes(fresh_warehouse(inputs, TICKETS), TICKETS, inputs.table("delete_requests"))
+
+
 def drop_hosted_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The goods tables that are left, with their sizes, after last year's were dropped."""
     warehouse = fresh_warehouse(Inputs(spark, data_dir), GOODS)

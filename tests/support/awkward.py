@@ -173,6 +173,9 @@ class _Builder:
             table = {"cinema_id": self.pick(CINEMAS), "table_label": self.pick(["tickets", "tickets", "tickets ", ""])}
             status = self.pick([200, 299, 199, 300, 429, None])
             self.sample.add("service_replies", reply_id=reply_id, **table, http_status=status, id_prefix=f"r{reply_id}")
+        for reply_id, status in enumerate([200, 429, None, 299, 200, 599, 200] * 2, start=-40):
+            table = {"cinema_id": 1, "table_label": "tickets"}
+            self.sample.add("service_replies", reply_id=reply_id, **table, http_status=status, id_prefix=f"{reply_id}")
 
     def other_requests(self):
         moments = ["2024-04-04 10:00:00", "2024-04-06 15:30:00", "2024-04-06 15:30:00.000001", "2024-03-10 02:30:00"]

@@ -4,15 +4,15 @@ Each public function is named after a query, takes :class:`plain.Tables` and yie
 """
 
 import hmac
-import json
-import re
 from base64 import b64decode
 from collections import Counter
 from datetime import date, datetime, time, timedelta
 from hashlib import sha1
+from itertools import count
 
 from reportsync import layouts
 from tests.support.aes import decrypt_ecb
+from tests.support.hosted import HostedTables, batched, payload_text
 from tests.support.plain import Tables, grouped, nulls_first, row_text, total
 
 NOW = datetime(2024, 4, 6, 15, 30)
@@ -512,9 +512,7 @@ def queue_sync_changes(t):
         for start in range(0, len(items), size):
             numbers[table] += 1
             records = items[start : start + size]
-            payload = json.dumps({"records": records}, ensure_ascii=False, separators=(",", ":"))
-            payload = re.sub(r"\\(?:u(....)|.)", lambda escape: escape[0][:2] + (escape[1] or "").upper(), payload)
-            yield *table, numbers[table], job, action, len(records), payload
+            yield *table, numbers[table], job, action, len(records), payload_text({"records": records})
 
     def deletes(job, category, doomed):
         records = sorted(filter(doomed, t.records(category)), key=lambda r: nulls_first(r.time, r.record_id))
@@ -539,3 +537,122 @@ def queue_sync_changes(t):
     yield from deletes("expire_rows", "C01", lambda record: (record.day or TODAY) < HORIZON)
     yield from deletes("refresh_open_day", "C01", lambda record: _is_replaced(record, snapshots))
     yield from inserts("refresh_open_day", "C01", TODAY)
+
+
+@expected
+def parse_large_parts(t):
+    return parse_ragged_csv(t)
+
+
+@expected
+def scan_landing_area(t):
+    return scan_periods(t)
+
+
+@expected
+def stream_landing_folders(t):
+    landed = {(file.request_id, file.file_no): file.landed_at for file in t.read("export_files")}
+    for key, e in t.current(datetime.max).items():
+        released_at = max([e.requested_at, *(landed[e.request_id, file_no] for file_no in range(len(e.files)))])
+        for position, text in list(enumerate((row.text for row in e.rows), start=1)) or [(0, None)]:
+            yield *key, position, e.request_id, released_at, text
+
+
+@expected
+def evolve_schema(t):
+    for category, spec in t.specs.items():
+        loadable = [r for r in t.requests if r.category == category and r.status in ("good", "header_drift")]
+        files = [(r, file_no, file) for r in loadable for file_no, file in enumerate(r.files) if spec.header_names]
+        added = sorted({name for *_, file in files for name in file.header or []} - {"", *spec.header_names})
+        for request, file_no, file in files:
+            for row_no, cells in enumerate(file.rows, start=1):
+                by_name = dict(zip(reversed(file.header), reversed(cells)))
+                row = t.timed(category, [by_name.get(name) for name in spec.header_names + added])
+                yield request.request_id, file_no, row_no, request.cinema_id, category, added, row.text
+
+
+@expected
+def card_cohorts(t):
+    issues = [
+        (row.time, cinema, row.cells[layouts.CARD_ISSUE_CELLS.index("card_no")])
+        for (cinema, category, _), export in t.current(NOW).items()
+        for row in (export.rows if category == "C03" else [])
+    ]
+    issues = sorted(issue for issue in issues if issue[0] and issue[0] <= NOW and issue[2] is not None)
+    cards = {card: (cinema, issued) for issued, cinema, card in reversed(issues)}
+    activity = grouped(t.records("C05") + t.records("C04"), lambda record: record.card_no)
+    for cohort, own in grouped(cards, lambda card: (cards[card][0], cards[card][1].date().replace(day=1))).items():
+        used = [r for card in own for r in activity[card] if r.time and cards[card][1] <= r.time <= NOW]
+        by_month, month = grouped(used, lambda record: record.time.date().replace(day=1)), cohort[1]
+        while month <= TODAY:
+            sums = (total(vars(r).get(name) for r in by_month[month]) for name in ("spent_amount", "recharge_amount"))
+            yield *cohort, month, len(own), len({record.card_no for record in by_month[month]}), *sums
+            month = (month + 31 * DAY).replace(day=1)
+
+
+@expected
+def queue_load_jobs(t):
+    def queued(job, exports, label_of, stored=(), section=lambda export: 0):
+        held = grouped(stored, lambda record: record.cinema_id)
+        for table, own in grouped(exports, lambda e: (e.category, e.cinema_id, label_of(e))).items():
+            header = t.specs[table[0]].header_names or next((e.files[0].header for e in own if e.files), [])
+            create = {"table": {"name": table[2], "fields": [{"field_name": name, "type": 1} for name in header]}}
+            calls = [] if held[table[1]] else [("create", 0, create)]
+            dated = sorted((r for r in held[table[1]] if r.time), key=lambda r: (r.time, r.record_id))
+            ids = [record.record_id for record in dated if record.day == dated[0].day]
+            calls += [("delete", len(some), {"records": some}) for some in batched(ids, 500)]
+            for load in grouped(own, section).values():
+                rows = [{"fields": dict(zip(e.files[0].header, row.cells))} for e in load for row in e.rows]
+                calls += [("insert", len(some), {"records": some}) for some in batched(rows, 1000)]
+            for batch_no, (action, size, body) in enumerate(calls, start=1):
+                yield job, *table, batch_no, action, size, payload_text(body)
+
+    planned = dict.fromkeys(["C02", "C03", "C04", "C05", "C07", "C18"], YEAR_SO_FAR)
+    planned["C01"] = [str(TODAY - back * DAY) for back in range(1, 15)]
+    first_load = [e for _, e in sorted(t.current(NOW).items()) if e.period in planned.get(e.category, [])]
+    yield from queued("backfill_all", first_load, lambda e: t.label(e.category, e.start))
+
+    runs = sorted(grouped([r for r in t.requests if r.run_kind == "manual"], lambda r: r.run_id).items())
+    uploads = [r for _, run in runs if all(r.status == "good" for r in run) for r in run]
+    manual = {category: f"{spec.base_label} manual" for category, spec in t.specs.items()}
+    yield from queued("load_periods", uploads, lambda e: manual[e.category], section=lambda e: e.run_id)
+
+    label = "card spending 2024"
+    window = [record for record in t.records("C05") if record.table_label == label]
+    yield from queued("slide_window", t.current_of(NOW, "C05", TODAY - DAY).values(), lambda e: label, window)
+
+
+@expected
+def retry_batches(t):
+    hosted, named = HostedTables(t), {(r.cinema_id, r.table_label, r.record_id) for r in t.read("delete_requests")}
+    for table, own in grouped(t.records("C01"), lambda record: (record.cinema_id, record.table_label)).items():
+        doomed = sum((*table, record.record_id) in named for record in own)
+        batches = [("delete", len(some)) for some in batched(range(doomed), 500)]
+        batches += [("insert", len(some)) for some in batched(range(len(own) - doomed), 1000)]
+        for batch_no, batch in enumerate(batches, start=1):
+            prefix, statuses = hosted.call(table)
+            status = "delivered" if prefix is not None else "failed" if statuses else "waiting"
+            yield "C01", *table, batch_no, *batch, status, len(statuses), [None, *statuses][-1]
+
+
+@expected
+def adopt_hosted_ids(t):
+    hosted = HostedTables(t)
+    for cinema, export in t.current_of(NOW, "C01", TODAY).items():
+        hosted.refresh_tickets(cinema, export, NOW)
+    refreshed_again = t.current_of(NOW + timedelta(hours=1), "C01", TODAY)
+    tickets = [record for (category, _), own in hosted.stored.items() if category == "C01" for record in own]
+    for (cinema, _), own in grouped(tickets, lambda record: record.table).items():
+        deletes = count(1)
+        for r in sorted(own, key=lambda r: nulls_first(r.time, r.hosted_id, r.position)):
+            goes = cinema in refreshed_again and r.day is not None and r.day >= TODAY
+            change = "keep" if not goes else "cancel" if r.hosted_id is None else "delete"
+            kept_id, place = None if r.position else r.hosted_id, next(deletes) if change == "delete" else None
+            yield cinema, kept_id, r.position, r.hosted_id, change, place, r.text
+
+
+@expected
+def deliver_schedule(t):
+    hosted = HostedTables(t)
+    hosted.run_ticks(datetime(2024, 4, 6, 8, 15), datetime(2024, 4, 7, 12))
+    return hosted.states()
