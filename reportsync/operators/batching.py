@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +11,11 @@ from pyspark.sql import functions as F
 from reportsync.errors import InvalidRequest, SchemaMismatch
 from reportsync.functions.cells import cell_array, named_cells, or_zero
 from reportsync.functions.times import parse_time
+from reportsync.operators.changes import stacked
 from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import with_position
 from reportsync.operators.selection import HOSTED_TABLE
-from reportsync.scratch import materialize
+from reportsync.scratch import materialize, measured
 from reportsync.specs import ReportSpec
 
 # The most records and the most ids that the service takes in one call.
@@ -27,6 +27,8 @@ CREATE, DELETE, INSERT = "create", "delete", "insert"
 # The service's code for a text field.
 TEXT_FIELD = 1
 
+_SECTION = [*HOSTED_TABLE, "action", "section"]
+_BATCH_SIZE = f"if(action = '{DELETE}', {DELETE_BATCH_SIZE}, {INSERT_BATCH_SIZE})"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -65,55 +67,43 @@ def insert_batch_sizes(records: DataFrame, size: int = INSERT_BATCH_SIZE) -> Dat
 
 
 def change_batches(
-    spec: ReportSpec,
-    creates: DataFrame | None,
-    deletes: DataFrame | None,
-    inserts: DataFrame | None,
-    order: InsertOrder,
-    queued: DataFrame,
+    spec: ReportSpec, tables: DataFrame, deletes: DataFrame | None, inserts: DataFrame | None, order: InsertOrder
 ) -> DataFrame:
-    """One change as each hosted table's next batches, numbered on from the last ``batch_no`` of those ``queued``.
+    """One change as each hosted table's next batches.
 
-    ``creates`` are tables with their ``header``. The records have their ``header``, ``cells`` and origin, and
-    ``deletes`` also a ``hosted_id``; they go by time and that id. A batch has its ``action``, ``record_ids``, their
-    ``item_count`` and the ``items`` of its :func:`batch_payload`. Those stay apart so that one can be withdrawn.
+    ``tables`` tells what is known of the hosted tables, in any number of rows each. One with a ``batch_no`` exists,
+    and is numbered on from the greatest. One that only has a ``header`` is created with it first. The records have
+    their ``header``, ``cells`` and origin, and ``deletes`` also a ``hosted_id``; they go by time and that id.
+
+    A batch has its ``action``, ``record_ids``, their ``item_count`` and the ``items`` of its :func:`batch_payload`.
+    Those stay apart so that one can be withdrawn.
     """
     parts = []
-    if creates is not None:
-        parts.append(creates.selectExpr(*HOSTED_TABLE, f"'{CREATE}' AS action", "0L AS section", "header AS item"))
     if deletes is not None:
         parts.append(_sortable(deletes, spec, DELETE, "0L AS section", "hosted_id", "array(hosted_id) AS item"))
     if inserts is not None:
         item = "cells AS item" if spec.header_names else "concat(header, cells) AS item"
         place = f"bigint({order.section}) AS section", f"{order.rank} AS rank", "period"
         parts.append(_sortable(inserts, spec, INSERT, *place, item))
-    rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
-    if "record_id" not in rows.columns:
-        rows = rows.withColumn("record_id", F.lit(None).cast("string"))
-
-    section = [*HOSTED_TABLE, "action", "section"]
-    size = f"if(action = '{DELETE}', {DELETE_BATCH_SIZE}, {INSERT_BATCH_SIZE})"
-    in_table = Window.partitionBy(*HOSTED_TABLE).orderBy("action", "section")
-    earlier = F.sum(F.expr(f"(count - 1) div {size} + 1")).over(in_table.rowsBetween(Window.unboundedPreceding, -1))
-    starts = materialize(
-        rows.groupBy(*section)
-        .count()
-        .join(queued.groupBy(*HOSTED_TABLE).agg(F.max("batch_no").alias("last_queued")), HOSTED_TABLE, "left")
-        .select(*section, "count", (or_zero("last_queued") + or_zero(earlier)).alias("batches_before"))
+    sections, sizes = measured(materialize, _sections(tables, parts), largest=or_zero(F.max("size")))
+    creates = sections.where(F.col("action") == CREATE).selectExpr(
+        *HOSTED_TABLE, "1 AS batch_no", "action", "0 AS item_count", "slice(header, 1, 0) AS record_ids", "header AS items"
     )
+    if not parts:
+        return creates
+
+    rows = stacked(parts)
     keys = ["rank", "period", "event_time", "hosted_id", "second_key", "file_no", "row_no", "record_id"]
-    largest = starts.select(F.max("count")).first()[0] or 0
-    numbered = with_position(rows, section, [key for key in keys if key in rows.columns], largest_group=largest)
-    record_ids = F.array_compact("entries.record_id")
+    numbered = with_position(rows, _SECTION, [key for key in keys if key in rows.columns], largest_group=sizes["largest"])
     items = F.flatten("entries.item")
     if inserts is not None:
         items = F.when(F.col("action") == INSERT, _encoded_records(spec)).otherwise(items)
-    return (
-        skew_join(numbered, starts.drop("count"), section, spread_by="position")
-        .groupBy(*section, F.expr(f"int(batches_before + (position - 1) div {size} + 1)").alias("batch_no"))
+    return creates.unionByName(
+        skew_join(numbered, sections.select(*_SECTION, "batches_before"), _SECTION, spread_by="position")
+        .groupBy(*_SECTION, F.expr(f"int(batches_before + (position - 1) div {_BATCH_SIZE} + 1)").alias("batch_no"))
         .agg(F.sort_array(F.collect_list(F.struct("position", "record_id", "item"))).alias("entries"))
-        .withColumns({"record_ids": record_ids, "item_count": F.array_size(record_ids), "items": items})
-        .select(*HOSTED_TABLE, "batch_no", "action", "item_count", "record_ids", "items")
+        .withColumns({"record_ids": F.col("entries.record_id"), "item_count": F.array_size("entries"), "items": items})
+        .select(*creates.columns)
     )
 
 
@@ -128,6 +118,22 @@ def batch_payload() -> Column:
     )
 
 
+def _sections(tables: DataFrame, records: list[DataFrame]) -> DataFrame:
+    """Each run of batches with its ``size`` in records and the ``batches_before`` it. A create is a run of one."""
+    openings = tables.selectExpr(*HOSTED_TABLE, f"'{CREATE}' AS action", "0L AS section", "batch_no", "header")
+    is_opening = F.col("action") == CREATE
+    batches = F.when(is_opening, F.coalesce("last_queued", F.lit(1))).otherwise(F.expr(f"(size - 1) div {_BATCH_SIZE} + 1"))
+    earlier = Window.partitionBy(*HOSTED_TABLE).orderBy("action", "section").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        stacked([openings, *(part.select(*_SECTION) for part in records)])
+        .groupBy(*_SECTION)
+        .agg(F.count("*").alias("size"), F.max("batch_no").alias("last_queued"), F.max("header").alias("header"))
+        .withColumn("batches_before", F.sum(batches).over(earlier))
+        .where(F.col("last_queued").isNull())
+        .fillna({"batches_before": 0})
+    )
+
+
 def _sortable(records: DataFrame, spec: ReportSpec, action: str, *columns: str) -> DataFrame:
     second_key = F.lit(None) if spec.second_index is None else F.get("cells", spec.second_index)
     return records.select(

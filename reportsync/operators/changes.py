@@ -33,6 +33,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda merged, other: merged.unionByName(other), others, first)
 
 
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more frames, with nulls in the columns that only others have."""
+    return reduce(lambda merged, other: merged.unionByName(other, allowMissingColumns=True), frames)
+
+
 def surplus_rows(rows: DataFrame, key: Sequence[str], side: str, order: Sequence[str]) -> DataFrame:
     """The rows left over when equal rows of two sides are paired off in ``order``.
 

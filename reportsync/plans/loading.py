@@ -137,7 +137,7 @@ def same_dates(exports: DataFrame) -> DataFrame:
 
 def target_tables(archive: ExportArchive, spec: ReportSpec, exports: DataFrame) -> DataFrame:
     """The hosted tables that a category's exports go to, with its header or else the first that each is loaded with."""
-    tables = exports.select(*HOSTED_TABLE).distinct()
+    tables = exports.select(*HOSTED_TABLE)
     if spec.header_names:
         return tables.withColumn("header", constant(spec.header_names, "array<string>"))
     order = F.struct("seq") if "seq" in exports.columns else F.struct("run_id", *REQUEST_ORDER)

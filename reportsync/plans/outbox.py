@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from reportsync.errors import InvalidRequest
 from reportsync.functions.literals import small_frame
 from reportsync.operators.batching import InsertOrder, change_batches
+from reportsync.operators.changes import stacked
 from reportsync.operators.selection import HOSTED_TABLE, RECORD_KEY
 from reportsync.periods import Period, yesterday
 from reportsync.plans import append, refresh
 from reportsync.plans.loading import known_cinemas, plan_periods, scope_of
 from reportsync.plans.timetable import needed_between
-from reportsync.scratch import materialize, scratch_scope
+from reportsync.scratch import materialize, measured, scratch_scope
 from reportsync.sources.exports import ExportArchive, made_by
 from reportsync.sources.journal import Journal, Run, logged_runs
 from reportsync.sources.outbox import CANCEL, FIRST_DELIVERY, Outbox
@@ -147,14 +148,16 @@ def queue_change(journal: Journal, change: Change, order: InsertOrder | None = N
     outbox, order = Outbox(warehouse, [spec]), order or InsertOrder.closed_first(journal.run.at.date())
 
     def entries() -> DataFrame:
-        queued, deletes, creates = outbox.entries(), _deleted_records(journal, outbox, change), None
-        if change.targets is not None:
-            imported = Directory(warehouse).read([spec.category]).where("imported")
-            known = imported.select(*HOSTED_TABLE).union(queued.select(*HOSTED_TABLE))
-            creates = change.targets.join(known, HOSTED_TABLE, "left_anti")
-        hosted = None if deletes is None else deletes.dropna(subset="hosted_id")
-        batches = change_batches(spec, creates, hosted, change.added, order, queued)
-        return batches if deletes is None else batches.unionByName(_cancellations(deletes), allowMissingColumns=True)
+        imported = Directory(warehouse).read([spec.category]).where("imported")
+        tables = [
+            imported.selectExpr(*HOSTED_TABLE, "0 AS batch_no", "cast(NULL AS array<string>) AS header"),
+            outbox.entries().select(*HOSTED_TABLE, "batch_no"),
+            *([] if change.targets is None else [change.targets]),
+        ]
+        if (deleted := _deleted_records(journal, outbox, change)) is None:
+            return change_batches(spec, stacked(tables), None, change.added, order)
+        batches = change_batches(spec, stacked(tables), deleted.dropna(subset="hosted_id"), change.added, order)
+        return stacked([batches, _cancellations(deleted)])
 
     if any(part is not None for part in (change.deleted, change.added, change.targets)):
         journal.write_once(table_name(spec, "outbox"), entries, bulky=True)
@@ -201,8 +204,12 @@ def _deleted_records(journal: Journal, outbox: Outbox, change: Change) -> DataFr
     if change.deleted is None:
         return None
     kept = [*RECORD_KEY, "loaded_at", "request_id", "file_no", "row_no", "cells"]
-    removed = journal.write(table_name(change.spec, "removed"), change.deleted.select(*kept))
-    loaded_since = removed.where("request_id IS NOT NULL").select(F.min("loaded_at")).first()[0] or journal.run.at
+    log = partial(journal.write, table_name(change.spec, "removed"))
+    first_load = F.min(F.when(F.col("request_id").isNotNull(), F.col("loaded_at"))).cast("string")
+    removed, found = measured(log, change.deleted.select(*kept), count=F.count("*"), first_load=first_load)
+    if not found["count"]:
+        return None
+    loaded_since = datetime.fromisoformat(found["first_load"]) if found["first_load"] else journal.run.at
     sort_cells = max(change.spec.time_index, change.spec.second_index or 0, 0) + 1
     narrow = removed.withColumns({"category": F.lit(change.spec.category), "cells": F.slice("cells", 1, sort_cells)})
     return materialize(outbox.with_hosted_ids(narrow, loaded_since.replace(microsecond=0)))

@@ -8,12 +8,15 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reportsync.errors import InvalidConfiguration
 from reportsync.jvm import hadoop_path
 
+T = TypeVar("T")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Parquet reads thousands of rows at a time, but never across a row group. Small groups keep rows of
@@ -66,6 +69,13 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), bulky: bool =
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def measured(write: Callable[[DataFrame], T], rows: DataFrame, **metrics: Column) -> tuple[T, dict]:
+    """``write(rows)``, and some aggregates of the rows that are taken on the way instead of by another job."""
+    observation = Observation()
+    written = write(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return written, observation.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, and no others.

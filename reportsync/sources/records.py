@@ -60,7 +60,7 @@ class Change:
     """What a job is about to do to a category's records, as a warehouse's watcher is shown it.
 
     ``deleted`` and ``added`` are shaped as by :meth:`RecordTable.read_cells`. ``targets`` are the hosted tables that
-    are loaded, even with nothing, each once and with the ``header`` that it would be created with.
+    are loaded, even with nothing, with the ``header`` that it would be created with.
     """
 
     spec: ReportSpec
