@@ -44,7 +44,8 @@ def dedup_lines(
     doc_id = F.col("doc_id").cast("bigint")
     keys = _line_keys(docs.select(doc_id.alias("doc_id"), "text"), min_length)
     counted = keys.groupBy("high", "low").agg(F.count("*").alias("count"), F.max("doc_id").alias("keeper"))
-    index = docs.sparkSession.sparkContext.broadcast(LineIndex.build(materialize(counted), min_documents, cached_shards))
+    built = LineIndex.build(materialize(counted), min_documents, cached_shards)
+    index = docs.sparkSession.sparkContext.broadcast(built)
 
     @F.arrow_udf("text string, n_lines bigint, n_dropped bigint")
     def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -165,17 +165,19 @@ def _stretches(draws: DataFrame, arcs: DataFrame) -> DataFrame:
         )
     )
     draw, is_taken, last_draw = F.col("draw"), F.col("is_taken"), F.col("last_draw")
-    fitting = beside_each(crossings).where((size <= F.col("gap")) & (draw != last_draw) & (is_taken == (draw < last_draw)))
+    helps = F.when(is_taken, draw < last_draw).otherwise(draw > last_draw)
+    fitting = beside_each(crossings).where(helps & (size <= F.col("gap")))
     outwards = F.when(is_taken, F.bitwise_not(draw)).otherwise(draw)
     nearest = top_per_group(fitting.drop("offset"), end, [outwards], ADJUSTING_DOCUMENTS, spread_by="draw")
-    lined_up = nearest.groupBy(*end).agg(F.sort_array(F.collect_list(F.struct("rank", "size", "draw"))).alias("nearest"))
+    in_turn = F.sort_array(F.collect_list(F.struct("rank", "size", "draw")))
+    lined_up = nearest.groupBy(*end).agg(in_turn.alias("nearest"))
 
     def flip_if_it_fits(state: Column, document: Column) -> Column:
         gap, flipped = state["gap"] - document["size"], F.array_append(state["flipped"], document["draw"])
         return F.when(gap >= 0, F.struct(gap.alias("gap"), flipped.alias("flipped"))).otherwise(state)
 
-    left_out = F.when(is_taken, F.array()).otherwise(F.array(last_draw)).cast("array<bigint>")
-    adjusted = F.aggregate(F.coalesce("nearest", F.array()), F.struct("gap", left_out.alias("flipped")), flip_if_it_fits)
+    left_out = F.when(is_taken, F.array()).otherwise(F.array(last_draw)).cast("array<bigint>").alias("flipped")
+    adjusted = F.aggregate(F.coalesce("nearest", F.array()), F.struct("gap", left_out), flip_if_it_fits)
     ends = arcs.join(crossings, end, "left").join(lined_up, end, "left").withColumn("flipped", adjusted["flipped"])
     stretch = F.struct("place", "source", "source_size", "target", "epochs", "last_draw", "flipped")
     return materialize_narrow(ends.groupBy("pattern").agg(F.sort_array(F.collect_list(stretch)).alias("stretches")))

@@ -43,7 +43,7 @@ def top_k_search(
     Ties go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all. Rows with
     a null id, vector or component take no part. A shorter vector counts as padded with zeros. A repeated
     candidate is ranked each time; a repeated query id is searched once, with its greatest vector. A score
-    beyond 64 bits stops at the end of that range.
+    beyond 64 bits stops at the end of that range. An empty table gives no rows, and other columns are ignored.
     """
     if k < 1:
         raise InvalidRequest("k must be at least 1")

@@ -18,6 +18,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, batch_bytes: int = BAT
 
     No special tokens are added, and those spelled out in a text count as one token each. A null or
     empty text has 0 tokens; a text of any length is counted in full; repeated rows each get their count.
+    An empty table gives no rows. Other columns stay, but for one named ``n_tokens``.
     """
     encoder = TextEncoder.broadcast(docs.sparkSession, tokenizer_path)
 

@@ -54,7 +54,8 @@ def write_token_files(
     writes the same file again. A folder that has a manifest already is refused.
 
     A null or empty text is the end id alone. Null document ids come first, equal ones go by text, and
-    repeated rows are all written. A text longer than ``block_text_bytes`` makes its block larger.
+    repeated rows are all written. A text longer than ``block_text_bytes`` makes its block larger. An empty
+    table gives an empty manifest, and other columns are ignored.
     """
     if end_id < 0:
         raise InvalidRequest("the end id must not be negative")

@@ -53,7 +53,8 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
         ("", []),
         ("just  text", ["just text"]),
         ("<nav><a href='/'>Home</a></nav><footer>Imprint and more</footer>", []),
-        ("<p>a &amp; b&#33; &lt;p&gt; 1 < 2\n\t<b>bo</b>ld<br>next<p>&nbsp;<p>end", ["a & b! <p> 1 < 2 bold next", "end"]),
+        ("<p>a &amp; b&#33; &lt;p&gt; 1 < 2", ["a & b! <p> 1 < 2"]),
+        ("<p>so\n\t<b>bo</b>ld<br>next<p>&nbsp;<p>end", ["so bold next", "end"]),
         ('<title>no</title><script>x="</p>no"</script><!-- <p>no --><P title="a>b">yes<style>no', ["yes"]),
         (f"<div class=ad>{LEAD} {BODY}</div><article><h1>Short</h1><p>One.</article>", ["Short", "One."]),
         (

@@ -74,8 +74,8 @@ def test_sources_meet_their_targets_however_the_rows_are_laid_out(spark, spread_
 
 @pytest.mark.parametrize("total", [600, 1800, 3400])
 def test_shorter_documents_make_up_for_a_long_one_at_the_end(spark, total):
-    docs = spark.range(404).selectExpr("id AS doc_id", "'' AS text", "string(id % 4) AS source", "if(id < 4, 500, 5) AS n")
-    mixed = mix_sources(docs, cyclic_weights(1), total=total, size=F.col("n"))
+    docs = spark.range(404).selectExpr("id AS doc_id", "'' AS text", "string(id % 4) AS source")
+    mixed = mix_sources(docs, cyclic_weights(1), total=total, size=F.expr("if(doc_id < 4, 500, 5)"))
     assert rows_of(mixed.groupBy("source").sum("taken")) == [(str(source), total // 4) for source in range(4)]
 
 

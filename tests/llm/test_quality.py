@@ -67,7 +67,8 @@ def test_junk_goes_and_clean_text_stays_even_when_junk_is_part_of_the_reference(
 def test_the_same_junk_is_rejected_in_languages_of_any_size(spark):
     junk, rows = prose(1, 99).upper(), [(n, text, None, "web") for n, text in enumerate(CLEAN)]
     for size in (1, 9, 10):
-        rows += [(-size, junk, str(size), None), *((100 * size + n, CLEAN[n], str(size), None) for n in range(size - 1))]
+        rows += [(-size, junk, str(size), None)]
+        rows += [(100 * size + n, CLEAN[n], str(size), None) for n in range(size - 1)]
     scored = score_quality(table(spark, [*rows, (99, CLEAN[0], "clean and alone", None)])).collect()
     assert all(row.kept == (row.doc_id >= 0) for row in scored)
     assert all(row.word_distance is None and row.char_distance < 0.1 for row in scored if row.lang is None)

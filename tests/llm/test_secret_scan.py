@@ -73,7 +73,7 @@ def test_every_kind_of_candidate_is_proposed(spark, model):
     body = made_up(rng, LETTERS, 30)
     block = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n{body}==\n-----END RSA PRIVATE KEY-----"
     encrypted = block.replace("-----\n", "-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n", 1)
-    armoured = f"-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 1.0\n\n{body}\n=ab\n-----END PGP PRIVATE KEY BLOCK-----"
+    armoured = f"-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: 1.0\n{body}\n=a\n-----END PGP PRIVATE KEY BLOCK-----"
     cases = [
         ("", encrypted, " rest"),
         ("", encrypted[: encrypted.index("\n-----END")], "; cut off"),
@@ -100,7 +100,7 @@ def test_secrets_planted_at_known_places_are_exactly_the_candidates(spark, model
         text, places = "", []
         for _ in range(rng.randint(0, 4)):
             blanks, quote = " " * rng.choice([0, 1, 2, 90]), rng.choice(["", '"', "'"])
-            lead, trail = rng.choice([(f"apiKey{blanks}={blanks}{quote}", quote), (f"ftp://{'u' * len(blanks)}:", "@h")])
+            lead, trail = rng.choice([(f"apiKey{blanks}={blanks}{quote}", quote), (f"s://{'u' * len(blanks)}:", "@h")])
             value = made_up(rng, LETTERS + "!#%", rng.choice([6, 19, 200, 5000]))
             text += f"{prose(rng.random(), 9)} {lead}"
             places.append((len(text), len(value)))
@@ -112,8 +112,8 @@ def test_secrets_planted_at_known_places_are_exactly_the_candidates(spark, model
 
 
 def test_the_forest_scores_as_mllib_does(spark):
-    examples = spark.range(400).selectExpr("array(sin(id), id % 7, cos(id) / 1e5) AS values", "double(id % 3 = 0) AS label")
-    examples = examples.withColumn("features", array_to_vector("values"))
+    examples = spark.range(400).selectExpr("array(sin(id), id % 7, cos(id) / 1e5) AS values", "id")
+    examples = examples.withColumns({"features": array_to_vector("values"), "label": F.expr("double(id % 3 = 0)")})
     fitted = RandomForestRegressor(numTrees=5, maxDepth=7, seed=1).fit(examples)
     scored = fitted.transform(examples).select("prediction", Forest.from_model(fitted).probability(F.col("values")))
     theirs, own = zip(*scored.collect())

@@ -56,7 +56,8 @@ def test_a_dense_vocabulary_equals_brute_force(spread_spark):
 def test_chains_ties_nulls_and_very_long_words(spark):
     chain = {"chain" + "s" * step: 3 * 2**step for step in range(7)}
     long_word = "ab" * 20_000
-    others = {"tiedb": 6, "tieda": 6, "tiedc": 3, "rarer": 2, "tied": 50, long_word: 6, long_word[1:]: 3, None: 9, "": 9}
+    others = {"tiedb": 6, "tieda": 6, "tiedc": 3, "rarer": 2, "tied": 50}
+    others |= {long_word: 6, long_word[1:]: 3, None: 9, "": 9}
     words = list(Counter(chain | others).elements())
     found = {row.word: row for row in group_variants(occurrence_table(spark, words)).collect()}
     assert_same_rows(found.values(), variants(words))
