@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, sf_dir). Its result is written as Parquet to the shared checkpoint
 folder and read again by the next, so a lost executor never repeats an earlier stage. Nulls, empty texts and
-repeated rows are treated as each stage's operator describes, and further columns pass through.
+repeated rows are treated as each stage's operator describes, further columns pass through every stage, and
+an empty table stays empty.
 """
 
 from __future__ import annotations

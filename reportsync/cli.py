@@ -450,7 +450,9 @@ def _stream(call: Call, name: str) -> None:
         return table_stream(inputs, table)
 
     writers = {
-        "snapshots": lambda: ingest.refresh_snapshots(warehouse, inputs, arrivals("export_requests"), lambda: call.now),
+        "snapshots": lambda: ingest.refresh_snapshots(
+            warehouse, inputs, arrivals("export_requests"), lambda: call.now, files=arrivals("export_files")
+        ),
         "files": lambda: ingest.append_files(warehouse, inputs, arrivals("export_files"), lambda: call.now),
         "completion": lambda: monitors.track_completion(warehouse, *map(arrivals, ["export_requests", "export_files"])),
         "takings": lambda: monitors.track_takings(warehouse, arrivals("ticket_records")),

@@ -28,6 +28,7 @@ CREATE, DELETE, INSERT = "create", "delete", "insert"
 TEXT_FIELD = 1
 
 _SECTION = [*HOSTED_TABLE, "action", "section"]
+_RECORD_ORDER = ["rank", "period", "event_time", "hosted_id", "second_key", "file_no", "row_no", "record_id"]
 _BATCH_SIZE = f"if(action = '{DELETE}', {DELETE_BATCH_SIZE}, {INSERT_BATCH_SIZE})"
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -87,14 +88,15 @@ def change_batches(
         parts.append(_sortable(inserts, spec, INSERT, *place, item))
     sections, sizes = measured(materialize, _sections(tables, parts), largest=or_zero(F.max("size")))
     creates = sections.where(F.col("action") == CREATE).selectExpr(
-        *HOSTED_TABLE, "1 AS batch_no", "action", "0 AS item_count", "slice(header, 1, 0) AS record_ids", "header AS items"
+        *(*HOSTED_TABLE, "1 AS batch_no", "action", "0 AS item_count"),
+        *("cast(array() AS array<string>) AS record_ids", "header AS items"),
     )
     if not parts:
         return creates
 
     rows = stacked(parts)
-    keys = ["rank", "period", "event_time", "hosted_id", "second_key", "file_no", "row_no", "record_id"]
-    numbered = with_position(rows, _SECTION, [key for key in keys if key in rows.columns], largest_group=sizes["largest"])
+    keys = [key for key in _RECORD_ORDER if key in rows.columns]
+    numbered = with_position(rows, _SECTION, keys, largest_group=sizes["largest"])
     items = F.flatten("entries.item")
     if inserts is not None:
         items = F.when(F.col("action") == INSERT, _encoded_records(spec)).otherwise(items)
@@ -121,8 +123,7 @@ def batch_payload() -> Column:
 def _sections(tables: DataFrame, records: list[DataFrame]) -> DataFrame:
     """Each run of batches with its ``size`` in records and the ``batches_before`` it. A create is a run of one."""
     openings = tables.selectExpr(*HOSTED_TABLE, f"'{CREATE}' AS action", "0L AS section", "batch_no", "header")
-    is_opening = F.col("action") == CREATE
-    batches = F.when(is_opening, F.coalesce("last_queued", F.lit(1))).otherwise(F.expr(f"(size - 1) div {_BATCH_SIZE} + 1"))
+    batches = F.expr(f"if(action = '{CREATE}', coalesce(last_queued, 1), (size - 1) div {_BATCH_SIZE} + 1)")
     earlier = Window.partitionBy(*HOSTED_TABLE).orderBy("action", "section").rowsBetween(Window.unboundedPreceding, -1)
     return (
         stacked([openings, *(part.select(*_SECTION) for part in records)])

@@ -123,5 +123,6 @@ def _widen_all(
         RecordTable(warehouse, old)
     if widened:
         versions = [(spec.category, spec.header_names, spec.cells) for spec in widened.values()]
-        Journal(warehouse, Run.unique("widen", now)).write(SPEC_TABLE, small_frame(warehouse.spark, versions, _SPEC_COLUMNS))
+        journal = Journal(warehouse, Run.unique("widen", now))
+        journal.write(SPEC_TABLE, small_frame(warehouse.spark, versions, _SPEC_COLUMNS))
     return {new.category: RecordTable(warehouse, new).spec for _, new in changes}

@@ -185,7 +185,7 @@ class ExportArchive:
     def headers(self, exports: DataFrame) -> DataFrame:
         """Add the ``header`` of each good export with files. Only unconfigured ones are read again."""
         unconfigured = exports.where(self.expected_digest().isNull()).select("request_id", F.lit(0).alias("file_no"))
-        found = self._file_headers(unconfigured).select("request_id", "header")
+        found = self.split(unconfigured).select("request_id", "header").distinct()
         configured = self.setting(lambda spec: spec.header_names, "array<string>")
         return (
             exports.where(F.col("listed_files") > 0)
@@ -238,9 +238,6 @@ class ExportArchive:
     def _parsed(self, exports: DataFrame, listed: DataFrame) -> DataFrame:
         return file_rows(self._files_near(exports), listed)
 
-    def _file_headers(self, wanted: DataFrame) -> DataFrame:
-        return self.split(wanted)
-
     def _files_near(self, requests: DataFrame) -> DataFrame:
         """The files of some requests, and whichever others are stored together with them."""
         nearby = picked_files(self.files, lambda files: files.join(requests, "request_id", "left_semi"))

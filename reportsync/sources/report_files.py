@@ -114,10 +114,14 @@ def numbered_lines(files: DataFrame) -> DataFrame:
 
 
 def explode_rows(split: DataFrame) -> DataFrame:
-    """The CSV rows of :func:`split_files`: ``row_no``, ``found_cells`` and header-wide ``cells``."""
+    """The CSV rows of :func:`split_files`: ``row_no``, ``found_cells`` and header-wide ``cells``.
+
+    Pieces of a file are numbered on from their ``rows_before``.
+    """
     cells = F.col("parsed")
+    rows_before = F.col("rows_before") if "rows_before" in split.columns else 0
     row = F.struct(
-        (F.col("place").cast("bigint") + 1).alias("row_no"),
+        (F.col("place").cast("bigint") + 1 + rows_before).alias("row_no"),
         F.array_size(cells).alias("found_cells"),
         fitted(cells, F.col("width")).alias("cells"),
     )
@@ -128,7 +132,7 @@ def explode_rows(split: DataFrame) -> DataFrame:
         .select("*", F.posexplode(csv_records("data_lines")).alias("place", "record"))
         .withColumn("parsed", csv_cells("record"))
         .select("*", F.inline(F.array(row)))
-        .drop("data_lines", "width", "place", "record", "parsed")
+        .drop("data_lines", "width", "place", "record", "parsed", "rows_before")
     )
 
 

@@ -55,7 +55,8 @@ class HostedTables:
         """Delete some records, then add the rows of each list of exports."""
         fates = grouped(self.stored[category, cinema], lambda record: bool(record.day and doomed(record)))
         self.stored[category, cinema] = fates[False]
-        known = sorted((r for r in fates[True] if r.hosted_id is not None), key=lambda r: nulls_first(r.time, r.hosted_id))
+        known = [record for record in fates[True] if record.hosted_id is not None]
+        known.sort(key=lambda record: nulls_first(record.time, record.hosted_id))
         for table, own in grouped(known, lambda record: record.table).items():
             for batch in batched(own, 500):
                 if self.call(table)[0] is None:

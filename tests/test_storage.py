@@ -82,7 +82,8 @@ def test_a_move_that_copied_some_files_is_finished_without_repeating_them(spark,
 def test_a_compaction_that_stops_inside_its_commit_ends_in_even_files(spark, warehouse):
     table = Table(warehouse, "things", "id bigint, day date", "day")
     table.append_in_place(spark.range(240_000, numPartitions=30).selectExpr("xxhash64(id) AS id", "date'2024' AS day"))
-    before, target = table.read().selectExpr("count(*)", "bit_xor(id)").first(), table.file_sizes().first().bytes // 12 + 1
+    before = table.read().selectExpr("count(*)", "bit_xor(id)").first()
+    target = table.file_sizes().first().bytes // 12 + 1
     with stopped_inside_commit("things"):
         table.compact(target_bytes=target)
     assert not data_files(table)
