@@ -13,8 +13,10 @@ SPREAD_OUT = {
     "spark.sql.shuffle.partitions": "3",
 }
 
-# Thousands of tiny jobs: the optimising compiler would cost more than it saves.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of tiny jobs: the optimising compiler would cost more than it saves, and every new file starts a chmod.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 def pytest_addoption(parser):
