@@ -262,7 +262,7 @@ def read_cells(warehouse: Warehouse, specs: Iterable[ReportSpec]) -> DataFrame:
 def table_sizes(warehouse: Warehouse, specs: Sequence[ReportSpec]) -> DataFrame:
     """The number of ``records`` in each hosted table of some categories, empty tables included."""
     counts = read_cells(warehouse, specs).groupBy(*DIRECTORY_KEY).agg(F.count("*").alias("records"))
-    tables = Directory(warehouse).read([spec.category for spec in specs])
+    tables = Directory(warehouse).read([spec.category for spec in specs]).drop("imported")
     return tables.join(counts, DIRECTORY_KEY, "left").fillna({"records": 0})
 
 
