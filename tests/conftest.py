@@ -13,11 +13,6 @@ SPREAD_OUT = {
     "spark.sql.shuffle.partitions": "3",
 }
 
-# Thousands of tiny jobs: the optimising compiler would cost more than it saves, and every new file starts a chmod.
-JAVA_OPTIONS = (
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK"
-)
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -35,7 +30,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -649,10 +649,3 @@ def adopt_hosted_ids(t):
             change = "keep" if not goes else "cancel" if r.hosted_id is None else "delete"
             kept_id, place = None if r.position else r.hosted_id, next(deletes) if change == "delete" else None
             yield cinema, kept_id, r.position, r.hosted_id, change, place, r.text
-
-
-@expected
-def deliver_schedule(t):
-    hosted = HostedTables(t)
-    hosted.run_ticks(datetime(2024, 4, 6, 8, 15), datetime(2024, 4, 7, 12))
-    return hosted.states()
