@@ -193,7 +193,11 @@ def load_exports(
             table.append(table.unwritten(records, run, days[category]) if resume else records, targets)
 
     writes = [partial(load, category) for category in categories]
-    concurrently(warehouse.spark, [*writes, partial(Directory(warehouse).create, offered)])
+    list_tables = partial(Directory(warehouse).create, offered)
+    if warehouse.watcher:
+        # A watcher may read the directory, which must not change under it.
+        list_tables()
+    concurrently(warehouse.spark, writes if warehouse.watcher else [*writes, list_tables])
 
 
 def days_by_category(exports: DataFrame) -> dict[str, set[str]]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import inspect
 import json
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -131,9 +132,12 @@ def sync_and_queue(
 
 def queueing(journal: Journal, order: InsertOrder | None = None, create_tables: bool = True) -> Warehouse:
     """The journal's warehouse, whose record tables queue every change under its run. Each may change once."""
+    # Categories are loaded side by side, but share the receipts and the directory, so they queue in turn.
+    turn = threading.Lock()
 
     def queue(change: Change) -> None:
-        queue_change(journal, change if create_tables else replace(change, targets=None), order)
+        with turn:
+            queue_change(journal, change if create_tables else replace(change, targets=None), order)
 
     return journal.warehouse.watched_by(queue)
 
