@@ -32,6 +32,7 @@ from reportsync.session import concurrently
 from reportsync.sources.exports import ExportArchive, days_of
 from reportsync.sources.journal import Journal, Run
 from reportsync.sources.records import Directory, RecordTable, loaded_by
+from reportsync.sources.snapshots import Snapshot
 from reportsync.sources.warehouse import Warehouse
 from reportsync.specs import SCREENINGS, TICKETS, ReportSpec
 
@@ -52,10 +53,11 @@ def refresh_open_day(
     journal = Journal(warehouse, Run("refresh", now, today.isoformat()))
     plan = plan_periods(archive.spec(TICKETS.category), [Period.day(today)])
     selection = select_exports(archive, plan, known_cinemas(warehouse, archive), now)
+    snapshot = Snapshot(selection.exports, archive.rows(selection.exports))
     table, _ = concurrently(
         warehouse.spark,
         [
-            partial(replace_open_day, warehouse, archive, selection.exports, today, journal.run),
+            partial(replace_open_day, warehouse, archive, snapshot, today, journal.run),
             partial(journal.write, SKIPPED_TABLE, selection.skipped),
         ],
     )
@@ -64,12 +66,14 @@ def refresh_open_day(
 
 
 def replace_open_day(
-    warehouse: Warehouse, archive: ExportArchive, exports: DataFrame, today: date, run: Run
+    warehouse: Warehouse, archive: ExportArchive, snapshot: Snapshot, today: date, run: Run
 ) -> RecordTable:
     """Put each export in place of everything its cinema has stored from the start of ``today`` on."""
     table = RecordTable(warehouse, archive.spec(TICKETS.category))
     open_days = {today, *table.days_after(today)}
-    records, targets = table.new_records(archive.rows(exports), run), target_tables(archive, table.spec, exports)
+    label = F.lit(table.spec.label(today))
+    exports, rows = (part.withColumn("table_label", label) for part in (snapshot.exports, snapshot.rows))
+    records, targets = table.new_records(rows, run), target_tables(archive, table.spec, exports)
     concurrently(
         warehouse.spark,
         [
