@@ -21,6 +21,7 @@ TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption ca
 LIST_BLOCKS = frozenset("ul ol li dl dt dd table thead tbody tfoot tr td th".split())
 CONTAINERS = frozenset("html body main article section div header center address details summary fieldset hr".split())
 INLINE = frozenset("a abbr b br cite code del em font i img ins kbd mark q s small span strong sub sup time u".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = frozenset("nav aside footer form menu dialog".split())
 _CONTROLS = frozenset("button select label template svg canvas object audio video".split())
 _RAW_TEXT = "script style title textarea noscript noframes iframe".split()
@@ -41,6 +42,11 @@ _FURNITURE_NAMES = frozenset(
     """.split()
 )
 
+# Words by which sites name a post, the classes that state its topics, and those that state what an element has or lacks.
+_POST_NAMES = frozenset("article entry hentry post".split())
+_TOPIC_CLASS = re.compile("(?:tag|category|topic)[-_]")
+_STATE_CLASS = re.compile("(?:has|no|with|without)[-_]|.*[-_](?:open|closed|enabled|disabled|free)$")
+
 _TAG = r"""(/?)([A-Za-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>?"""
 _MARKUP = re.compile(rf"<(?:{_TAG}|!--(?:-?>|.*?(?:-->|\Z))|[!?/][^>]*+>?)", re.DOTALL)
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
@@ -171,24 +177,41 @@ def _scan(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _opened(name: str, attributes: str, parent: _Element) -> _Element:
-    names, is_hidden = _read_attributes(attributes) if name != "a" or "class" in attributes else (frozenset(), False)
-    is_page_header = "header" in {name, *names} and not parent.in_article and not names & {"article", "entry", "post"}
+    block = name if name in _BLOCKS else parent.block
+    is_plain_link = name == "a" and "class" not in attributes
+    names, is_hidden, is_declared = _read_attributes(name, block, "" if is_plain_link else attributes)
+    is_page_header = "header" in {name, *names} and not parent.in_article and not names & _POST_NAMES
     is_furniture = name in _FURNITURE or name in _CONTROLS or is_hidden or is_page_header or names & _FURNITURE_NAMES
     return _Element(
         name,
         parent,
-        block=name if name in _BLOCKS else parent.block,
+        block=block,
         named_furniture=bool(is_furniture) and name not in ("html", "body", "main"),
-        in_article=parent.in_article or name in ("article", "main"),
+        in_article=parent.in_article or is_declared,
         in_link=parent.in_link or name == "a",
         has_headline=name in ("h1", "main"),
     )
 
 
 @lru_cache(maxsize=256)
-def _read_attributes(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words in an element's class, id and role, and whether it is hidden."""
-    values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+def _read_attributes(name: str, block: str, attributes: str) -> tuple[frozenset[str], bool, bool]:
+    """The words by which an element names itself, whether it is hidden, and whether it claims to be the article."""
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     is_hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
-    return frozenset(map(str.lower, names)), bool(is_hidden)
+    is_declared = {name, values.get("role")} & {"article", "main"} or values.get("itemprop") == "articleBody"
+    names = _NAME_PART.findall(" ".join(_own_names(name, block, values)))
+    return frozenset(map(str.lower, names)), bool(is_hidden), bool(is_declared)
+
+
+def _own_names(name: str, block: str, values: dict[str, str]) -> list[str]:
+    """Those of an element's classes, its id and its role that say what it is, and not what it is about.
+
+    A ``comment`` in a code listing is highlighted code, ``related-work`` on a heading is made from its text, and a
+    post with ``tag-cookies`` is a recipe.
+    """
+    if block == "pre":
+        return []
+    classes = [own for own in values.get("class", "").split() if not _STATE_CLASS.match(own)]
+    if _POST_NAMES & {name, *classes}:
+        classes = [own for own in classes if not _TOPIC_CLASS.match(own)]
+    return [*classes, values.get("role", ""), "" if block in _HEADINGS else values.get("id", "")]

@@ -65,6 +65,20 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
         ),
         (f"<form><div class=has-sidebar><h1>Title</h1><p>{LEAD}</p><div class=sidebar>no</div>", ["Title", LEAD]),
         (f"<div><div><a>Home</a> | <a>News</a></div><div><p>{LEAD}<p>{BODY}</div><div>All rights kept", [LEAD, BODY]),
+        (
+            f"<article class='post tag-cookies category-social comments-open'><h2>Recipe</h2><p>{LEAD}</article>"
+            f"<div class=category-menu>{BODY} {BODY}</div>",
+            ["Recipe", LEAD],
+        ),
+        (f"<div class='has-sidebar ad-free'><p>{LEAD}<div class='menu menu-open'>{BODY}</div></div>", [LEAD]),
+        (
+            f"<p>{LEAD}<h2 id=related-work>Related work</h2><h3><span id=Search>Search</span></h3><p>{BODY}"
+            "<h3 class=comments-title>Two replies so far</h3><p id=cookie-notice>We use them",
+            [LEAD, "Related work", "Search", BODY],
+        ),
+        (f"<p>{LEAD}<pre><code>x = 1 <span class='token comment'># one</span></code></pre>", [LEAD, "x = 1 # one"]),
+        ("<div role='main'><div>first one</div><div>later one</div></div>", ["first one", "later one"]),
+        ("<div itemprop=articleBody><div>first one</div><div>later one</div></div>", ["first one", "later one"]),
         ("<div>first one</div><div>later one</div>", ["first one"]),
         ("&#" + "9" * 5000 + "; &#000000000065;", ["� A"]),
     ],
