@@ -5,6 +5,10 @@ class InvalidRequest(ValueError):
     """An argument of a job makes no sense: a blank label, an impossible date, an unknown category."""
 
 
+class UnfinishedDelivery(InvalidRequest):
+    """A batch was to be withdrawn that a stopped delivery may already have sent."""
+
+
 class InvalidConfiguration(ValueError):
     """The report specs, the credentials or the session cannot support the job."""
 

@@ -147,6 +147,7 @@ def queue_change(journal: Journal, change: Change, order: InsertOrder | None = N
 
     A target that was neither imported nor queued for before is created. A record is deleted by the id that the
     service knows. If its insert is still unsent, that is cancelled instead, and if it was never queued, nothing is.
+    After a stopped delivery, a change that would cancel an insert is refused before it touches the table.
     """
     warehouse, spec = journal.warehouse, change.spec
     outbox, order = Outbox(warehouse, [spec]), order or InsertOrder.closed_first(journal.run.at.date())
@@ -160,8 +161,11 @@ def queue_change(journal: Journal, change: Change, order: InsertOrder | None = N
         ]
         if (deleted := _deleted_records(journal, outbox, change)) is None:
             return change_batches(spec, stacked(tables), None, change.added, order)
+        cancellations = _cancellations(deleted)
+        if outbox.in_flight.stopped() and not cancellations.isEmpty():
+            outbox.in_flight.require_none()
         batches = change_batches(spec, stacked(tables), deleted.dropna(subset="hosted_id"), change.added, order)
-        return stacked([batches, _cancellations(deleted)])
+        return stacked([batches, cancellations])
 
     if any(part is not None for part in (change.deleted, change.added, change.targets)):
         journal.write_once(table_name(spec, "outbox"), entries, bulky=True)

@@ -56,6 +56,19 @@ def stopped_inside_commit(table_name, moved=0):
             yield
 
 
+@contextmanager
+def stopped_before_receipts():
+    """Expect the block to crash when the service has been called and no receipt is stored yet."""
+
+    def failing(table, receipts):
+        receipts.collect()
+        raise Stopped("the application stopped")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "append_in_place", failing)
+        yield
+
+
 def reopened(warehouse):
     """The same folder under a catalog that has never seen its tables."""
     return Warehouse(warehouse.spark, warehouse.folder, database=f"{warehouse.database}_again")
