@@ -21,6 +21,7 @@ from reportsync.periods import Period, yesterday
 from reportsync.plans import (
     append,
     cycle,
+    dead_letters,
     delivery,
     download,
     evolution,
@@ -107,7 +108,7 @@ _GATEWAY = {"help": "the drop folder of the service's gateway"}
 _REPLAY = _SWITCH | {"help": "take the answers from service_replies instead of using a gateway"}
 
 # These may run beside a writer, so they leave unfinished changes alone.
-_READING_COMMANDS = {"report", "tables", "dead-letters"}
+_READING_COMMANDS = {"report", "tables", "dead-letters", "backlog"}
 
 
 def _command(name: str, arguments: dict[str, dict] | None = None) -> Callable:
@@ -398,6 +399,19 @@ def _dead_letters(call: Call) -> DataFrame:
     return blocking.groupBy(*BATCH_KEY, "action").agg(*attempts).orderBy(*BATCH_KEY)
 
 
+@_command("backlog")
+def _backlog(call: Call) -> DataFrame:
+    """List the hosted tables that are behind, with what they lack and why."""
+    behind = dead_letters.backlog(Outbox(call.warehouse, call.inputs.specs.values()))
+    return behind.orderBy("category", "cinema_id", "table_label")
+
+
+@_command("abandon", {"category": _CATEGORY, "--attempts": {"type": int, "default": dead_letters.MAX_ATTEMPTS}})
+def _abandon(call: Call, category: str, attempts: int) -> DataFrame:
+    """Give up the batches that have failed in so many deliveries, so that those behind them can go."""
+    return dead_letters.abandon(call.warehouse, call.spec(category), call.now, attempts).orderBy(*BATCH_KEY)
+
+
 REPORTS: dict[str, Callable[[Call], DataFrame]] = {
     "freshness": lambda call: health.table_freshness(call.cinemas, call.inputs.archive.requests, call.now),
     "retries": lambda call: health.retry_list(call.inputs.archive, call.now),

@@ -104,4 +104,53 @@ page_items AS (
             unnest(data -> '$.items[*]') AS item, unnest(range(json_array_length(data, '$.items')::INT)) AS item_no
         FROM readable_pages
     )
+),
+-- A first delivery of the ticket tables: the requested deletes, then inserts of all other records.
+ticket_batches AS (
+    SELECT 'C01' AS category, cinema_id, table_label,
+        (row_number() OVER (PARTITION BY cinema_id, table_label ORDER BY action, start))::INT AS batch_no,
+        action, least(size - start, capacity)::INT AS item_count
+    FROM (
+        SELECT *, unnest(range(0, size, capacity)) AS start
+        FROM (
+            SELECT cinema_id, table_label, if(doomed, 'delete', 'insert') AS action, if(doomed, 500, 1000) AS capacity,
+                count(*) AS size
+            FROM ticket_records
+            LEFT JOIN (SELECT DISTINCT cinema_id, table_label, record_id, true AS doomed FROM delete_requests)
+                USING (cinema_id, table_label, record_id)
+            GROUP BY ALL
+        )
+    )
+),
+-- The answer to each call of a ticket table: its logged replies, then enough timeouts for three deliveries.
+call_answers AS (
+    SELECT cinema_id, table_label, http_status, row_number() OVER own AS call_no,
+        count(*) FILTER (http_status <> 429 AND http_status NOT BETWEEN 500 AND 599)
+            OVER (own ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS final_answers_before
+    FROM (
+        SELECT cinema_id, table_label, false AS unlogged, reply_id, http_status FROM service_replies
+        UNION ALL
+        SELECT cinema_id, table_label, true, unnest(range(9)), NULL FROM ticket_batches WHERE batch_no = 1
+    )
+    WINDOW own AS (PARTITION BY cinema_id, table_label ORDER BY unlogged, reply_id)
+),
+-- A try is the calls that one delivery makes for one batch: up to a final answer, and three at most.
+-- An accepted try moves on to the next batch, and a failed one to the next delivery.
+batch_tries AS (
+    SELECT *, 1 + count(*) FILTER (accepted) OVER earlier AS batch_no,
+        1 + count(*) FILTER (NOT accepted) OVER earlier AS delivery
+    FROM (
+        SELECT cinema_id, table_label, min(call_no) AS first_call, count(*) AS calls,
+            last(http_status ORDER BY call_no) AS last_status,
+            coalesce(last_status BETWEEN 200 AND 299, false) AS accepted
+        FROM (
+            SELECT *, (call_no - min(call_no) OVER (PARTITION BY cinema_id, table_label, final_answers_before)) // 3
+                AS spent_budgets
+            FROM call_answers
+        )
+        GROUP BY cinema_id, table_label, final_answers_before, spent_budgets
+    )
+    WINDOW earlier AS (
+        PARTITION BY cinema_id, table_label ORDER BY first_call ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 )
