@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,9 +17,10 @@ from reportsync.functions.cells import cell_array, named_cells, or_zero
 from reportsync.functions.times import parse_time
 from reportsync.operators.changes import stacked
 from reportsync.operators.joins import skew_join
-from reportsync.operators.ordering import with_position
+from reportsync.operators.ordering import in_runs, with_position
 from reportsync.operators.selection import HOSTED_TABLE
 from reportsync.scratch import materialize, measured
+from reportsync.shipping import ship_package
 from reportsync.specs import ReportSpec
 
 # The most records and the most ids that the service takes in one call.
@@ -94,19 +99,19 @@ def change_batches(
     if not parts:
         return creates
 
-    rows = stacked(parts)
+    rows = skew_join(stacked(parts), sections.select(*_SECTION, "batches_before"), _SECTION, spread_by="record_id")
     keys = [key for key in _RECORD_ORDER if key in rows.columns]
-    numbered = with_position(rows, _SECTION, keys, largest_group=sizes["largest"])
-    items = F.flatten("entries.item")
+    item = F.get("item", 0)
     if inserts is not None:
-        items = F.when(F.col("action") == INSERT, _encoded_records(spec)).otherwise(items)
-    return creates.unionByName(
-        skew_join(numbered, sections.select(*_SECTION, "batches_before"), _SECTION, spread_by="position")
-        .groupBy(*_SECTION, F.expr(f"int(batches_before + (position - 1) div {_BATCH_SIZE} + 1)").alias("batch_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("position", "record_id", "item"))).alias("entries"))
-        .withColumns({"record_ids": F.col("entries.record_id"), "item_count": F.array_size("entries"), "items": items})
-        .select(*creates.columns)
+        item = F.when(F.col("action") == INSERT, _encoded_record(spec)).otherwise(item)
+    lined_up = in_runs(rows, _SECTION, keys, _BATCH_SIZE, sizes["largest"]).select(
+        *HOSTED_TABLE,
+        F.expr("int(batches_before + run + 1) AS batch_no"),
+        *("action", "record_id", item.alias("item")),
+        F.expr(f"(position - 1) % {_BATCH_SIZE} = 0 AS opens"),
     )
+    ship_package(rows.sparkSession)
+    return creates.unionByName(lined_up.mapInArrow(_packed, creates.schema.toNullable()))
 
 
 def batch_payload() -> Column:
@@ -146,29 +151,54 @@ def _sortable(records: DataFrame, spec: ReportSpec, action: str, *columns: str)
     )
 
 
-def _encoded_records(spec: ReportSpec) -> Column:
-    """Each of a batch's ``entries`` as JSON. Without a configured header, an item's first half is its own."""
+def _packed(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold records that come in order into their batches, holding one at a time.
+
+    ``collect_list`` would keep hundreds of whole batches per task, in memory that Spark can neither count nor spill.
+    """
+    pieces = []
+    for chunk in chunks:
+        cuts = {0, *pc.indices_nonzero(chunk["opens"]).to_pylist(), len(chunk)}
+        for start, end in pairwise(sorted(cuts)):
+            if pieces and chunk["opens"][start].as_py():
+                yield _one_batch(pieces)
+                pieces = []
+            pieces.append(chunk[start:end])
+    if pieces:
+        yield _one_batch(pieces)
+
+
+def _one_batch(pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
+    count = sum(map(len, pieces))
+    columns = {name: pieces[0][name][:1] for name in (*HOSTED_TABLE, "batch_no", "action")}
+    columns["item_count"] = pa.array([count], pa.int32())
+    for name in ("record_id", "item"):
+        columns[f"{name}s"] = pa.ListArray.from_arrays([0, count], pa.concat_arrays([piece[name] for piece in pieces]))
+    return pa.record_batch(columns)
+
+
+def _encoded_record(spec: ReportSpec) -> Column:
+    """A record's ``item`` as JSON. Without a configured header, its first half is its own."""
     if spec.header_names:
-        return F.transform(_named_records(spec), lambda record: F.to_json(record, _KEEP_NULLS))
+        return F.to_json(F.expr(_named_record(spec, "item")), _KEEP_NULLS)
+    width = F.shiftright(F.array_size("item"), 1)
 
-    def encoded(item: Column) -> Column:
-        width = F.shiftright(F.array_size(item), 1)
+    def member(name: Column, place: Column) -> Column:
+        alone = F.to_json(F.create_map(name, F.get("item", width + place)))
+        return F.substr(alone, F.lit(2), F.length(alone) - 2)
 
-        def member(name: Column, place: Column) -> Column:
-            alone = F.to_json(F.create_map(name, F.get(item, width + place)))
-            return F.substr(alone, F.lit(2), F.length(alone) - 2)
+    members = F.array_join(F.transform(F.slice("item", 1, width), member), ",")
+    return F.concat(F.lit('{"fields":{'), members, F.lit("}}"))
 
-        members = F.array_join(F.transform(F.slice(item, 1, width), member), ",")
-        return F.concat(F.lit('{"fields":{'), members, F.lit("}}"))
 
-    return F.transform("entries.item", encoded)
+def _named_record(spec: ReportSpec, cells: str) -> str:
+    if len(spec.header_names) != len(spec.cells):
+        raise SchemaMismatch(f"{spec.category} needs a header name for each of its {len(spec.cells)} cells")
+    return f"struct(struct({', '.join(named_cells(spec.header_names, cells))}) AS fields)"
 
 
 def _named_records(spec: ReportSpec) -> Column:
-    if len(spec.header_names) != len(spec.cells):
-        raise SchemaMismatch(f"{spec.category} needs a header name for each of its {len(spec.cells)} cells")
-    fields = ", ".join(named_cells(spec.header_names, "entry.item"))
-    return F.expr(f"transform(entries, entry -> struct(struct({fields}) AS fields))")
+    return F.expr(f"transform(entries, entry -> {_named_record(spec, 'entry.item')})")
 
 
 def _payload(records: Column) -> Column:
