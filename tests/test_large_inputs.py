@@ -3,12 +3,14 @@
 import json
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reportsync.operators import ordering
 from reportsync.operators.batching import InsertOrder, change_batches
 from reportsync.session import temporary_settings
+from reportsync.sources.warehouse import Table
 from reportsync.specs import TICKETS
 from tests.support.compare import rows_of
 
@@ -31,3 +33,12 @@ def test_batches_are_packed_in_turn_and_not_gathered_in_a_hash_table(spark, monk
     assert packed == [(str(number), {"fields": {"号": str(number), "注": None}}) for number in range(2300)]
     batches.explain()
     assert "collect_list" not in capsys.readouterr().out
+
+
+def test_a_small_first_row_does_not_let_a_bulky_row_group_grow(spark, warehouse, tmp_path):
+    digests = "transform(sequence(0, if(id = 0, 0, 4000)), place -> sha2(string(id * 5000 + place), 256))"
+    rows = spark.range(80, numPartitions=1).selectExpr(f"array_join({digests}, '') AS payload", "'only' AS run")
+    Table(warehouse, "payloads", "payload string, run string", "run", bulky=True).append_in_place(rows)
+    [stored] = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert stored.num_rows == 80
+    assert max(stored.row_group(number).total_byte_size for number in range(stored.num_row_groups)) < 6 << 20
