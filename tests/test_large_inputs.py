@@ -1,15 +1,19 @@
 """What keeps memory and shuffles bounded as tables grow. The records and replies are made up for the tests."""
 
 import json
+import tracemalloc
 from dataclasses import replace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reportsync.operators import ordering
 from reportsync.operators.batching import InsertOrder, change_batches
+from reportsync.plans import delivery
 from reportsync.session import temporary_settings
+from reportsync.sources.service import OK, Reply, RetryPolicy
 from reportsync.sources.warehouse import Table
 from reportsync.specs import TICKETS
 from tests.support.compare import rows_of
@@ -42,3 +46,18 @@ def test_a_small_first_row_does_not_let_a_bulky_row_group_grow(spark, warehouse,
     [stored] = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert stored.num_rows == 80
     assert max(stored.row_group(number).total_byte_size for number in range(stored.num_row_groups)) < 6 << 20
+
+
+def test_a_sending_task_holds_one_payload_at_a_time():
+    batch = {"category": "C01", "cinema_id": 1, "table_label": "tickets", "action": "delete", "item_count": 1}
+    batch |= {"run_key": "run", "attempt": "first", "payload": "x" * (1 << 20)}
+    chunk = pa.RecordBatch.from_pylist([batch | {"batch_no": number} for number in range(40)])
+    schema = pa.schema({"batch_no": pa.int32(), "accepted": pa.bool_()})
+    tracemalloc.start()
+    try:
+        [receipts] = delivery._send_in_order(lambda: lambda _: Reply(OK), RetryPolicy(), schema, iter([chunk]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert receipts.to_pylist() == [{"batch_no": number, "accepted": True} for number in range(40)]
+    assert peak < 5 << 20
