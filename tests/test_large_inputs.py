@@ -3,6 +3,7 @@
 import json
 import tracemalloc
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 from reportsync.operators import ordering
 from reportsync.operators.batching import InsertOrder, change_batches
 from reportsync.plans import delivery
+from reportsync.plans.outbox import queue_table
 from reportsync.session import temporary_settings
-from reportsync.sources.service import OK, Reply, RetryPolicy
+from reportsync.sources.outbox import Outbox
+from reportsync.sources.service import OK, Reply, RetryPolicy, Service
 from reportsync.sources.warehouse import Table
 from reportsync.specs import TICKETS
 from tests.support.compare import rows_of
@@ -61,3 +64,18 @@ def test_a_sending_task_holds_one_payload_at_a_time():
         tracemalloc.stop()
     assert receipts.to_pylist() == [{"batch_no": number, "accepted": True} for number in range(40)]
     assert peak < 5 << 20
+
+
+def test_a_larger_wave_is_sent_by_more_tasks(spark, warehouse, sample, monkeypatch):
+    for cinema in range(6):
+        sample.record(TICKETS, None, cinema=cinema)
+    inputs, widths, sent = sample.inputs(spark), [], delivery._sent
+    spec = inputs.specs[TICKETS.category]
+    queue_table(warehouse, spec, inputs.records(spec), inputs.table("delete_requests"), datetime(2024, 4, 6))
+    monkeypatch.setattr(delivery, "RECORDS_PER_TASK", 2)
+    monkeypatch.setattr(delivery, "shuffle_width", lambda rows: 1)
+    monkeypatch.setattr(delivery, "_sent", lambda *arguments: widths.append(arguments[-1]) or sent(*arguments))
+    outbox = Outbox(warehouse, [spec])
+    delivery.send_unsent(outbox, Service(lambda: lambda batch: Reply(OK, batch["record_ids"])), "first")
+    assert widths == [3]
+    assert rows_of(outbox.receipts.read(), "cinema_id", "accepted") == [(cinema, True) for cinema in range(6)]
