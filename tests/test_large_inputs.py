@@ -15,11 +15,14 @@ from reportsync.operators.batching import InsertOrder, change_batches
 from reportsync.plans import delivery
 from reportsync.plans.outbox import queue_table
 from reportsync.session import temporary_settings
+from reportsync.sources.landing_area import LandingArea
 from reportsync.sources.outbox import Outbox
 from reportsync.sources.service import OK, Reply, RetryPolicy, Service
 from reportsync.sources.warehouse import Table
 from reportsync.specs import TICKETS
+from reportsync.streaming.running import run_available
 from tests.support.compare import rows_of
+from tests.support.sample import cells_of
 
 
 @pytest.mark.parametrize("window_rows", [ordering.MAX_WINDOW_ROWS, 0])
@@ -79,3 +82,22 @@ def test_a_larger_wave_is_sent_by_more_tasks(spark, warehouse, sample, monkeypat
     delivery.send_unsent(outbox, Service(lambda: lambda batch: Reply(OK, batch["record_ids"])), "first")
     assert widths == [3]
     assert rows_of(outbox.receipts.read(), "cinema_id", "accepted") == [(cinema, True) for cinema in range(6)]
+
+
+def test_a_stream_sees_every_landed_file_once_without_keeping_their_names(spark, sample, tmp_path):
+    own = sample.export(TICKETS, "2024-04-06", "2024-04-06 15:00", cells_of(TICKETS))
+    log, area = sample.inputs(spark).archive, LandingArea(spark, str(tmp_path / "landing"))
+
+    def new_arrivals():
+        seen = []
+        writer = area.arrivals().writeStream.foreachBatch(lambda batch, _: seen.extend(rows_of(batch, "request_id")))
+        run_available(writer, str(tmp_path / "checkpoint"))
+        return seen
+
+    area.land_files(log.files, log.requests)
+    assert new_arrivals() == [(own,)]
+    [landed] = (tmp_path / "landing").rglob("*.csv")
+    landed.with_name("request_77_part_0_at_20240406T160000000000.csv").write_text("made up for the test")
+    assert new_arrivals() == [(77,)]
+    remembered = [path.read_text() for path in (tmp_path / "checkpoint").glob("sources/0/[0-9]*")]
+    assert remembered and not any("request_" in entries for entries in remembered)
