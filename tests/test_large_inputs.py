@@ -10,10 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from reportsync import jvm
 from reportsync.operators import ordering
 from reportsync.operators.batching import InsertOrder, change_batches
+from reportsync.operators.joins import skew_join
 from reportsync.plans import delivery
 from reportsync.plans.outbox import queue_table
+from reportsync.scratch import materialize
 from reportsync.session import temporary_settings
 from reportsync.sources.landing_area import LandingArea
 from reportsync.sources.outbox import Outbox
@@ -101,3 +104,14 @@ def test_a_stream_sees_every_landed_file_once_without_keeping_their_names(spark,
     assert new_arrivals() == [(77,)]
     remembered = [path.read_text() for path in (tmp_path / "checkpoint").glob("sources/0/[0-9]*")]
     assert remembered and not any("request_" in entries for entries in remembered)
+
+
+def test_many_rows_that_compress_well_are_not_broadcast(spark, capsys):
+    rows = materialize(spark.range(50_000, numPartitions=1).selectExpr("id div 50 AS key", "string(id) AS cell"))
+    other = spark.range(50_000, numPartitions=1).selectExpr("id AS key")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        assert jvm.will_broadcast(rows.select("key")) and not jvm.will_broadcast(other)
+        joined = skew_join(rows, other, ["key"], spread_by="key").select("key")
+        joined.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert joined.count() == 50_000
