@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reportsync import jvm
+from reportsync.functions import csv_text
 from reportsync.operators import ordering
 from reportsync.operators.batching import InsertOrder, change_batches
 from reportsync.operators.joins import skew_join
@@ -115,3 +116,24 @@ def test_many_rows_that_compress_well_are_not_broadcast(spark, capsys):
         joined.explain()
         assert "Broadcast" not in capsys.readouterr().out
         assert joined.count() == 50_000
+
+
+def test_lines_without_quotes_are_read_without_patterns(spark, monkeypatch):
+    monkeypatch.setattr(csv_text, "_CELL", "(never)")
+    records = csv_text.csv_records(csv_text.report_lines(F.lit("a,,影\r\n\n#note\n,b,\n")))
+    [cells] = spark.range(1).select(F.transform(records, csv_text.csv_cells)).first()
+    assert cells == [["a", None, "影"], [None, "b", None]]
+
+
+def test_the_shortcuts_read_every_short_text_as_the_patterns_do(spark):
+    letters = "transform(sequence(0, 6), place -> get(alphabet, int(id div int(pow(5, place)) % 5)))"
+    texts = spark.range(5**7).withColumn("alphabet", F.lit(["", "a", ",", '"', "\n"]))
+    lines = texts.select(csv_text.report_lines(F.array_join(F.expr(letters), "")).alias("lines"))
+    by_pattern = F.regexp_extract_all(F.array_join("lines", "\n"), F.lit(csv_text._RECORD), 0)
+
+    def same_cells(record):
+        names = F.transform(csv_text.csv_names(record), lambda name: F.when(name != "", name))
+        return csv_text.csv_cells(record).eqNullSafe(names)
+
+    agrees = csv_text.csv_records("lines").eqNullSafe(by_pattern) & F.forall(by_pattern, same_cells)
+    assert lines.where(agrees).count() == 5**7
