@@ -173,9 +173,7 @@ def load_exports(
     if skip_loaded and (stored := _stored_on(warehouse, archive, days)):
         exports = materialize(_not_loaded(exports, union_all(stored)))
         days = days_by_category(exports)
-    rows = archive.ordered_rows(exports, numbered_within) if numbered_within else archive.rows(exports)
-    if len(days) > 1:
-        rows = materialize(rows, ["category"])
+    rows_of = archive.rows_by_category(exports, days, numbered_within)
 
     def load(category: str) -> None:
         of_category = F.col("category") == category
@@ -186,7 +184,7 @@ def load_exports(
             if warehouse.watcher:
                 warehouse.watcher(Change(spec, targets=targets))
             return
-        records = table.new_records(rows.where(of_category), run)
+        records = table.new_records(rows_of(category), run)
         if replacing:
             table.replace(days[category], replacing(own), records, targets)
         else:

@@ -19,11 +19,12 @@ from reportsync.plans import delivery
 from reportsync.plans.outbox import queue_table
 from reportsync.scratch import materialize
 from reportsync.session import temporary_settings
+from reportsync.sources.exports import EACH_EXPORT, good
 from reportsync.sources.landing_area import LandingArea
 from reportsync.sources.outbox import Outbox
 from reportsync.sources.service import OK, Reply, RetryPolicy, Service
 from reportsync.sources.warehouse import Table
-from reportsync.specs import TICKETS
+from reportsync.specs import GOODS, TICKETS
 from reportsync.streaming.running import run_available
 from tests.support.compare import rows_of
 from tests.support.sample import cells_of
@@ -137,3 +138,13 @@ def test_the_shortcuts_read_every_short_text_as_the_patterns_do(spark):
 
     agrees = csv_text.csv_records("lines").eqNullSafe(by_pattern) & F.forall(by_pattern, same_cells)
     assert lines.where(agrees).count() == 5**7
+
+
+def test_several_categories_are_set_aside_as_lines_and_parsed_once(spark, sample):
+    for spec in (TICKETS, GOODS):
+        sample.export(spec, "2024-04-06", "2024-04-06 15:00", *(cells_of(spec, f"2024-4-6 {h}:0:0") for h in (9, 7, 8)))
+    archive, columns = sample.inputs(spark).archive, ["position", "row_no", "business_date", "cells"]
+    exports = good(archive.assess())
+    tickets = archive.rows_by_category(exports, ["C01", "C02"], EACH_EXPORT)("C01")
+    assert rows_of(tickets, *columns) == rows_of(archive.ordered_rows(exports).where("category = 'C01'"), *columns)
+    assert spark.read.parquet(*tickets.inputFiles()).count() == 2
