@@ -17,6 +17,7 @@ from reportsync.operators.batching import InsertOrder, change_batches
 from reportsync.operators.joins import skew_join
 from reportsync.plans import delivery
 from reportsync.plans.outbox import queue_table
+from reportsync.queries import hosted
 from reportsync.scratch import materialize
 from reportsync.session import temporary_settings
 from reportsync.sources.exports import EACH_EXPORT, good
@@ -148,3 +149,15 @@ def test_several_categories_are_set_aside_as_lines_and_parsed_once(spark, sample
     tickets = archive.rows_by_category(exports, ["C01", "C02"], EACH_EXPORT)("C01")
     assert rows_of(tickets, *columns) == rows_of(archive.ordered_rows(exports).where("category = 'C01'"), *columns)
     assert spark.read.parquet(*tickets.inputFiles()).count() == 2
+
+
+def test_refreshed_tickets_are_set_aside_without_a_shuffle(spark, sample, monkeypatch):
+    kept, shuffled = sample.record(TICKETS, "2024-04-05 10:00:00"), []
+
+    def watched(rows):
+        shuffled.append(jvm.needs_shuffle(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(hosted, "materialize", watched)
+    assert rows_of(hosted.adopt_hosted_ids(spark, sample.write()), "hosted_id", "next_change") == [(kept, "keep")]
+    assert shuffled == [False]
