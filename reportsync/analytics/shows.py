@@ -11,6 +11,7 @@ from reportsync.functions.cells import number, or_zero, total
 from reportsync.functions.times import minute_of_day, parse_date, plus_minutes
 from reportsync.operators.joins import skew_join
 from reportsync.operators.ordering import last_per_group
+from reportsync.scratch import materialize
 from reportsync.specs import SCREENINGS
 
 SHOW_KEY = ["cinema_id", "show_no"]
@@ -29,13 +30,13 @@ def hall_conflicts(screenings: DataFrame) -> DataFrame:
     """The pairs of shows that overlap in one hall; shows that merely touch do not.
 
     A show meets only those that start in an hour during which it runs, so the work follows the number
-    of conflicts and not the square of a hall's shows.
+    of conflicts and not the square of a hall's shows. The shows are worked out once for both sides of that join.
     """
     hall = ["cinema_id", "hall_code"]
     length = number("film_minutes")
     clock = minute_of_day("show_time")
     start = F.unix_date("business_date").cast("bigint") * MINUTES_PER_DAY + clock
-    shows = (
+    shows = materialize(
         latest_shows(screenings, "hall_code", "show_time", "film_minutes")
         .where(F.col("hall_code").isNotNull() & start.isNotNull())
         .where(length.between(1, MINUTES_PER_DAY) & (length % 1 == 0))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reportsync import jvm
+from reportsync.analytics.shows import hall_conflicts
 from reportsync.functions import csv_text
 from reportsync.operators import ordering
 from reportsync.operators.batching import InsertOrder, change_batches
@@ -25,7 +26,7 @@ from reportsync.sources.landing_area import LandingArea
 from reportsync.sources.outbox import Outbox
 from reportsync.sources.service import OK, Reply, RetryPolicy, Service
 from reportsync.sources.warehouse import Table
-from reportsync.specs import GOODS, TICKETS
+from reportsync.specs import GOODS, SCREENINGS, TICKETS
 from reportsync.streaming.running import run_available
 from tests.support.compare import rows_of
 from tests.support.sample import cells_of
@@ -161,3 +162,11 @@ def test_refreshed_tickets_are_set_aside_without_a_shuffle(spark, sample, monkey
     monkeypatch.setattr(hosted, "materialize", watched)
     assert rows_of(hosted.adopt_hosted_ids(spark, sample.write()), "hosted_id", "next_change") == [(kept, "keep")]
     assert shuffled == [False]
+
+
+def test_both_sides_of_a_hall_conflict_come_from_one_reading_of_the_schedule(spark, sample):
+    for show_no, show_time in [("a", "10:00"), ("b", "11:00")]:
+        sample.record(SCREENINGS, "2024-04-06", show_no=show_no, show_time=show_time, hall_code="1", film_minutes="90")
+    conflicts = hall_conflicts(sample.inputs(spark).records(SCREENINGS))
+    assert not any("screening_records" in path for path in conflicts.inputFiles())
+    assert rows_of(conflicts, "first_show_no", "second_show_no", "overlap_minutes") == [("a", "b", 30)]
