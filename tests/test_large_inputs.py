@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reportsync import jvm
 from reportsync.analytics.shows import hall_conflicts
 from reportsync.functions import csv_text
-from reportsync.operators import ordering
+from reportsync.operators import changes, ordering
 from reportsync.operators.batching import InsertOrder, change_batches
 from reportsync.operators.joins import skew_join
 from reportsync.plans import delivery
@@ -170,3 +170,16 @@ def test_both_sides_of_a_hall_conflict_come_from_one_reading_of_the_schedule(spa
     conflicts = hall_conflicts(sample.inputs(spark).records(SCREENINGS))
     assert not any("screening_records" in path for path in conflicts.inputFiles())
     assert rows_of(conflicts, "first_show_no", "second_show_no", "overlap_minutes") == [("a", "b", 30)]
+
+
+def test_rows_that_pair_off_are_dropped_before_the_join(spread_spark, monkeypatch):
+    joined = []
+
+    def counting(rows, *arguments, **options):
+        joined.append(rows.count())
+        return skew_join(rows, *arguments, **options)
+
+    monkeypatch.setattr(changes, "skew_join", counting)
+    rows = spread_spark.range(2001).selectExpr("id", "least(id div 2, 999) AS key", "id % 2 = 0 AS stored")
+    assert rows_of(changes.surplus_rows(rows, ["key"], "stored", ["id"]), "id") == [(2000,)]
+    assert joined == [3]
