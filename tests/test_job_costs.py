@@ -4,9 +4,10 @@ import threading
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
-from reportsync import RecordTable
+from reportsync import RecordTable, Warehouse
 from reportsync.plans import outbox, refresh
 from reportsync.session import concurrently
 from reportsync.sources import records
@@ -83,3 +84,20 @@ def test_unsent_batches_are_found_in_one_shuffle(spark, warehouse, sample, capsy
     unsent.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert rows_of(unsent, "batch_no", "action", "item_count", "withdrawn") == [(1, "insert", 1, None)]
+
+
+def test_only_the_keys_and_the_time_of_records_get_statistics(tickets, tmp_path):
+    [stored] = map(pq.read_metadata, tmp_path.glob("warehouse/records_c01/*/*.parquet"))
+    columns = map(stored.row_group(0).column, range(stored.num_columns))
+    ranged = {column.path_in_schema for column in columns if column.statistics and column.statistics.has_min_max}
+    assert ranged == {"record_id", "cinema_id", "table_label", "loaded_at", "sold_at"}
+    assert rows_of(tickets.read().where("seat = 'a' AND paid_amount IS NULL"), "record_id") == [("old",)]
+
+
+@pytest.mark.parametrize("chosen, limit", [(None, "8000"), ("65535", "65535")])
+def test_generated_methods_stay_compilable_unless_the_session_says_otherwise(spark, tmp_path, chosen, limit):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.codegen.hugeMethodLimit", chosen)
+    Warehouse(session, str(tmp_path / "warehouse"))
+    assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == limit
