@@ -1,5 +1,6 @@
 """Work that the jobs must not repeat or wait for. The records and exports are made up for the tests."""
 
+import re
 import threading
 from datetime import date, datetime
 from functools import partial
@@ -9,12 +10,13 @@ import pytest
 
 from reportsync import RecordTable, Warehouse
 from reportsync.plans import outbox, refresh
-from reportsync.session import concurrently
+from reportsync.session import concurrently, temporary_settings
 from reportsync.sources import records
 from reportsync.sources.journal import Journal, Run
 from reportsync.sources.outbox import Outbox
 from reportsync.sources.snapshots import staged_snapshots
 from reportsync.sources.staging import StagedChange
+from reportsync.sources.warehouse import Table
 from reportsync.specs import GOODS, TICKETS
 from tests.support.compare import rows_of
 from tests.support.faults import Stopped
@@ -101,3 +103,25 @@ def test_generated_methods_stay_compilable_unless_the_session_says_otherwise(spa
         session.conf.set("spark.sql.codegen.hugeMethodLimit", chosen)
     Warehouse(session, str(tmp_path / "warehouse"))
     assert session.conf.get("spark.sql.codegen.hugeMethodLimit") == limit
+
+
+def test_files_are_counted_by_their_first_rows_however_they_are_split(spark, warehouse, tmp_path, capsys):
+    table = Table(warehouse, "things", "id string, day int", "day")
+    with temporary_settings(spark, {"parquet.block.size": "4096", "spark.sql.files.maxPartitionBytes": "16k"}):
+        table.append_in_place(spark.range(3000, numPartitions=2).selectExpr("md5(string(id)) AS id", "1 AS day"))
+        files, sizes = list(tmp_path.rglob("*.parquet")), table.file_sizes()
+        sizes.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        assert all(pq.read_metadata(path).num_row_groups > 1 for path in files)
+        assert rows_of(sizes) == [(1, 2, sum(path.stat().st_size for path in files))]
+
+
+def test_a_compaction_deals_rows_by_id_and_begins_with_the_largest_day(spark, warehouse, monkeypatch, capsys):
+    table, dealt = Table(warehouse, "things", "id string, note string, day int", "day", id_column="id"), []
+    day = "int(if(id % 100 < 4, id % 100, 2)) AS day"
+    table.append_in_place(spark.range(2000, numPartitions=2).selectExpr("md5(string(id)) AS id", "'x' AS note", day))
+    monkeypatch.setattr(table, "_write_over", dealt.append)
+    table.compact()
+    dealt[0].explain()
+    assert re.search(r"xxhash64\(id#\d+, 42\)", capsys.readouterr().out)
+    assert dealt[0].collect()[0].day == 2
