@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from reportsync import RecordTable, Warehouse
-from reportsync.plans import outbox, refresh
+from reportsync.plans import outbox, refresh, timetable
+from reportsync.scratch import materialize
 from reportsync.session import concurrently, temporary_settings
 from reportsync.sources import records
 from reportsync.sources.journal import Journal, Run
@@ -17,8 +18,8 @@ from reportsync.sources.outbox import Outbox
 from reportsync.sources.snapshots import staged_snapshots
 from reportsync.sources.staging import StagedChange
 from reportsync.sources.warehouse import Table
-from reportsync.specs import GOODS, TICKETS
-from tests.support.compare import rows_of
+from reportsync.specs import GOODS, SCREENINGS, TICKETS
+from tests.support.compare import logged, rows_of
 from tests.support.faults import Stopped
 from tests.support.sample import cells_of
 
@@ -125,3 +126,21 @@ def test_a_compaction_deals_rows_by_id_and_begins_with_the_largest_day(spark, wa
     dealt[0].explain()
     assert re.search(r"xxhash64\(id#\d+, 42\)", capsys.readouterr().out)
     assert dealt[0].collect()[0].day == 2
+
+
+def test_the_sync_jobs_assess_only_the_days_that_they_may_load(spark, sample):
+    for spec in (TICKETS, GOODS, SCREENINGS):
+        for day in (4, 5, 6, 7):
+            sample.export(spec, f"2024-04-0{day}", "2024-04-06 08:15")
+    assessed = sample.inputs(spark).archive.assess(timetable.needed_between(NOW, NOW))
+    days = [(category, start.day) for category, start in rows_of(assessed, "category", "period_start")]
+    assert days == [("C01", 6), ("C02", 5), ("C18", 5), ("C18", 6), ("C18", 7)]
+
+
+def test_deletes_are_ordered_without_reading_all_cells_again(warehouse, tickets, monkeypatch, capsys):
+    monkeypatch.setattr(outbox, "materialize", lambda rows: rows.explain("formatted") or materialize(rows))
+    RecordTable(outbox.queueing(Journal(warehouse, Run("expire", NOW))), TICKETS).expire([NOW.date()])
+    read = "".join(re.findall("ReadSchema: .*", capsys.readouterr().out))
+    assert "sold_at:" in read and "seat:" not in read and "cells:" not in read
+    assert rows_of(Outbox(warehouse, [TICKETS]).batches(), "payload") == [('{"records":["old"]}',)]
+    assert logged(warehouse, "removed_c01", *TICKETS.pick("seat")) == [("a",)]
